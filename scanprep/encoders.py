@@ -1,0 +1,73 @@
+"""Frozen image encoders: each turns a picture of any size into an embedding, inside a task."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from scanprep import storage
+
+# The geometry of a ViT/16 input, and the ImageNet channel statistics that such networks expect.
+INPUT_SIZE = 224
+PATCH_SIZE = 16
+CHANNEL_MEANS = (0.485, 0.456, 0.406)
+CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
+
+
+def network_input(picture: np.ndarray, size: int = INPUT_SIZE) -> np.ndarray:
+    """Resize bilinearly to 3 x size x size floats from 0 to 1."""
+    height, width, _ = picture.shape
+    planes = np.ascontiguousarray(picture.transpose(2, 0, 1), np.float32) / 255
+    return _resampling(height, size) @ planes @ _resampling(width, size).T
+
+
+def grey_patches(picture: np.ndarray) -> np.ndarray:
+    """The patches of the resized picture's brightness, one per row, from the top left."""
+    side = INPUT_SIZE // PATCH_SIZE
+    grid = network_input(picture).mean(axis=0).reshape(side, PATCH_SIZE, side, PATCH_SIZE)
+    return grid.swapaxes(1, 2).reshape(side * side, -1)
+
+
+class OnnxEncoder:
+    """A pretrained network without its head, such as a vision transformer, exported to ONNX.
+
+    It must take a batch of normalised 3 x size x size inputs. Needs ``onnxruntime`` on the executors.
+    """
+
+    def __init__(self, location: str, size: int = INPUT_SIZE):
+        self.location, self.size, self._session = location, size, None
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.location, self.size)
+
+    def __call__(self, picture: np.ndarray) -> np.ndarray:
+        if self._session is None:
+            import onnxruntime
+
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = 1
+            self._session = onnxruntime.InferenceSession(storage.read_file(self.location), options)
+        means, deviations = np.float32([CHANNEL_MEANS, CHANNEL_DEVIATIONS])[:, :, None, None]
+        batch = ((network_input(picture, self.size) - means) / deviations)[None]
+        return self._session.run(None, {self._session.get_inputs()[0].name: batch})[0].ravel()
+
+
+class PatchEncoder(NamedTuple):
+    """A linear patch embedding, for when no pretrained network is at hand; see ``pretrain_patch_encoder``.
+
+    Retinal layers run across a scan, so the embeddings are averaged over each half of a row of patches.
+    """
+
+    components: np.ndarray
+
+    def __call__(self, picture: np.ndarray) -> np.ndarray:
+        side = INPUT_SIZE // PATCH_SIZE
+        return (grey_patches(picture) @ self.components).reshape(side, 2, side // 2, -1).mean(axis=2).ravel()
+
+
+def _resampling(old: int, new: int) -> np.ndarray:
+    """The new x old matrix of a triangle filter, widened when shrinking so that no pixel is passed over."""
+    centres = (np.arange(new) + 0.5) * old / new - 0.5
+    weights = (1 - np.abs(np.arange(old) - centres[:, None]) / max(old / new, 1)).clip(0)
+    return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)

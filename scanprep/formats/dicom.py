@@ -17,6 +17,8 @@ EXPLICIT_SYNTAX = "1.2.840.10008.1.2.1"
 META_GROUP = 0x0002
 NAMED_TAGS = frozenset(TAGS.values())
 
+_CUT_SHORT = "the file is cut short"
+_TRANSFER_SYNTAX = TAGS["TransferSyntaxUID"]
 _PIXEL_DATA = 0x7FE00010
 _ITEM_GROUP = 0xFFFE
 _DELIMITERS = (0xFFFEE00D, 0xFFFEE0DD)
@@ -87,30 +89,32 @@ class DicomFile:
         stream.seek(0)
         if stream.read(134)[128:] != b"DICM\x02\x00":
             raise DamagedFile("no DICOM preamble and meta group")
-        position = stream.seek(132)
-        implicit = False
+        position, implicit = stream.seek(132), False
         while position < self._size:
             tag, representation, length = self._element_head(implicit)
             self.tags.append(tag)
-            position = stream.tell()
+            start = stream.tell()
             if tag == _PIXEL_DATA:
-                self._pixel_start = position
-                self._pixel_bytes = 0 if length == _UNDEFINED_LENGTH else min(length, self._size - position)
+                self._pixel_start = start
+                self._pixel_bytes = 0 if length == _UNDEFINED_LENGTH else min(length, self._size - start)
                 return
+            position = start + length
             if length == _UNDEFINED_LENGTH:
                 self._skip_sequence(implicit or representation == b"UN")
-            elif position + length > self._size:
-                raise DamagedFile("the file is cut short")
+                position = stream.tell()
+            elif position > self._size:
+                raise DamagedFile(_CUT_SHORT)
             elif tag in wanted:
-                self._values[tag] = stream.read(length)
-                if tag == TAGS["TransferSyntaxUID"]:
-                    implicit = self._values[tag].rstrip(b" \0") == IMPLICIT_SYNTAX.encode()
+                value = self._values[tag] = stream.read(length)
+                if tag == _TRANSFER_SYNTAX:
+                    implicit = value.rstrip(b" \0") == IMPLICIT_SYNTAX.encode()
             else:
-                stream.seek(length, io.SEEK_CUR)
-            position = stream.tell()
+                stream.seek(position)
 
     def _element_head(self, implicit: bool) -> tuple[int, bytes | None, int]:
-        head = self._take(8)
+        head = self._stream.read(8)
+        if len(head) < 8:
+            raise DamagedFile(_CUT_SHORT)
         group, element, representation, length = struct.unpack("<HH2sH", head)
         if group == _ITEM_GROUP or (implicit and group != META_GROUP):
             representation, length = None, int.from_bytes(head[4:], "little")
@@ -133,15 +137,18 @@ class DicomFile:
     def _take(self, length: int) -> bytes:
         data = self._stream.read(length)
         if len(data) < length:
-            raise DamagedFile("the file is cut short")
+            raise DamagedFile(_CUT_SHORT)
         return data
 
     def _count(self, keyword: str, default: int | None = None) -> int | None:
-        text = self.get(keyword)
-        if not text:
+        tag = TAGS[keyword]
+        raw = self._values.get(tag, b"")
+        if tag in UNSIGNED_SHORT_TAGS:
+            return int.from_bytes(raw[:2], "little") if raw else default
+        if not raw.strip(b" \0"):
             return default
         try:
-            number = int(text)
+            number = int(raw.rstrip(b"\0"))
         except ValueError:
             return None
         return number if 0 <= number < 2**31 else None

@@ -1,15 +1,11 @@
-"""Expressions over an array column that holds one logit per class.
-
-Higher-order functions such as ``aggregate`` are interpreted. Up to ``MAX_SPELLED_OUT_CLASSES`` the
-terms are therefore written out one by one, which keeps them in generated code.
-"""
+"""Expressions over an array column that holds one logit per class."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SPELLED_OUT_CLASSES = 32
+SOFTMAX_TERMS = ("_peak", "_weights", "_mass")
 
 
 def is_valid_prediction(logits_col: str, label_col: str, num_classes: int) -> Column:
@@ -30,35 +26,35 @@ def predicted_class(logits_col: str) -> Column:
     return (F.array_position(logits_col, F.array_max(logits_col)) - 1).cast("int")
 
 
-def true_class_rank(logits_col: str, label_col: str, num_classes: int) -> Column:
-    """The place of the true class, from 1, when classes are ordered by logit with ties to the lower index."""
-    own, other = f"`{logits_col}`[`{label_col}`]", f"`{logits_col}`[{{i}}]"
-    ahead = f"int({other} > {own} OR ({other} = {own} AND {{i}} < `{label_col}`))"
-    return F.expr(f"1 + int({_sum_over_classes(ahead, num_classes)})")
+def true_class_rank(logits_col: str, label_col: str) -> Column:
+    """The place of the true class, from 1, when classes are ordered by logit, ties to the lower index."""
+    label = F.col(label_col).cast("int")
+    own = F.get(logits_col, label)
+    tied_before = label - F.array_size(F.array_remove(F.slice(logits_col, 1, label), own))
+    return F.array_position(F.reverse(F.sort_array(logits_col)), own) + tied_before
 
 
-def with_softmax_terms(df: DataFrame, logits_col: str, num_classes: int) -> DataFrame:
-    """Add ``_peak`` and ``_mass``, which ``softmax`` and ``negative_log_likelihood`` read.
+def with_softmax_terms(df: DataFrame, logits_col: str) -> DataFrame:
+    """Add the ``SOFTMAX_TERMS`` that ``softmax`` and ``negative_log_likelihood`` read.
 
     The largest logit is subtracted before any exponential is taken, so nothing overflows.
     """
-    mass = _sum_over_classes(f"exp(`{logits_col}`[{{i}}] - _peak)", num_classes)
-    with_peak = df.withColumn("_peak", F.array_max(logits_col).cast("double"))
-    return with_peak.withColumn("_mass", _once_per_row(mass, "_peak"))
+    weights = _once_per_row("_peak", F.transform(logits_col, lambda logit: F.exp(logit - F.col("_peak"))))
+    return (
+        df.withColumn("_peak", F.array_max(logits_col).cast("double"))
+        .withColumn("_weights", weights)
+        .withColumn("_mass", F.aggregate("_weights", F.lit(0.0), lambda mass, weight: mass + weight))
+    )
 
 
-def softmax(logits_col: str, num_classes: int) -> Column:
+def softmax() -> Column:
     """The class probabilities as an array of doubles."""
-    term = f"exp(`{logits_col}`[{{i}}] - _peak) / _mass"
-    if num_classes <= MAX_SPELLED_OUT_CLASSES:
-        return F.expr(f"array({', '.join(term.format(i=i) for i in range(num_classes))})")
-    each = f"transform(sequence(0, {num_classes - 1}), _i -> {term.format(i='_i')})"
-    return _once_per_row(each, "_peak", "_mass")
+    return _once_per_row("_mass", F.transform("_weights", lambda weight: weight / F.col("_mass")))
 
 
 def negative_log_likelihood(logits_col: str, label_col: str) -> Column:
     """Minus the natural log of the true class's probability; finite however small that is."""
-    return F.expr(f"_peak - `{logits_col}`[`{label_col}`] + ln(_mass)")
+    return F.col("_peak") - F.get(logits_col, F.col(label_col).cast("int")) + F.ln("_mass")
 
 
 def indicator(class_index: Column, num_classes: int) -> Column:
@@ -67,12 +63,6 @@ def indicator(class_index: Column, num_classes: int) -> Column:
     return F.concat(F.array_repeat(F.lit(0), before), F.array(F.lit(1)), F.array_repeat(F.lit(0), after))
 
 
-def _sum_over_classes(term: str, num_classes: int) -> str:
-    if num_classes <= MAX_SPELLED_OUT_CLASSES:
-        return " + ".join(term.format(i=i) for i in range(num_classes))
-    return f"aggregate(sequence(0, {num_classes - 1}), 0D, (_sum, _i) -> _sum + {term.format(i='_i')})"
-
-
-def _once_per_row(sql: str, *inputs: str) -> Column:
-    """Name ``inputs`` outside the lambda too. A column used once is inlined and recomputed per element."""
-    return F.expr(f"CASE WHEN {' AND '.join(f'{name} IS NOT NULL' for name in inputs)} THEN {sql} END")
+def _once_per_row(name: str, with_lambda: Column) -> Column:
+    """Name a column outside the lambda too. One that is used once is inlined and recomputed per element."""
+    return F.when(F.isnotnull(name), with_lambda)

@@ -28,6 +28,11 @@ def succeeded() -> Column:
     return F.isnotnull("filename") & (scans.logged_eligibility() == scans.ELIGIBLE)
 
 
+def outcome() -> Column:
+    """What came of a visit: ``skipped``, ``saved`` or ``rejected``."""
+    return F.when(F.isnull("filename"), "skipped").when(succeeded(), "saved").otherwise("rejected")
+
+
 def image_eligibility(df: DataFrame, modalities: Sequence[str] = scans.IMAGE_MODALITIES) -> DataFrame:
     """Add ``reason``, judged by modality, pixel presence and rank in that order, and the flag ``eligible``."""
     judged = df.withColumn("reason", scans.logged_eligibility(modalities))
@@ -72,13 +77,11 @@ def extraction_backlog(catalog: DataFrame, audit: DataFrame) -> DataFrame:
 
 
 def hourly_progress(visits: DataFrame) -> DataFrame:
-    """Visits per run and UTC hour, batch or streaming, divided into skipped, saved and rejected."""
+    """Visits per run and UTC hour, in all and by their ``outcome`` column."""
     # date_trunc would follow the session's time zone.
     micros = F.unix_micros("logged_at")
     hour_start = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000))).alias("hour_start")
     return visits.groupBy("run_name", hour_start).agg(
         F.count("*").alias("n_visits"),
-        F.count_if(F.isnull("filename")).alias("n_skipped"),
-        F.count_if(succeeded()).alias("n_saved"),
-        F.count_if(F.isnotnull("filename") & ~succeeded()).alias("n_rejected"),
+        *(F.count_if(F.col("outcome") == kind).alias(f"n_{kind}") for kind in ("skipped", "saved", "rejected")),
     )

@@ -108,8 +108,8 @@ def lookup_rows(df: DataFrame, key: str, values: DataFrame | Sequence[object]) -
         df = df.where(F.col(key).isin(list(values)))
         values = small_table(df.sparkSession, zip(values), df.select(key).schema)
     wanted = values.select(key).dropna().distinct()
-    absent = wanted.join(df.select(key).distinct(), key, "left_anti").withColumn("found", F.lit(False))
     present = join_skewed(df, wanted, key, "left_semi").withColumn("found", F.lit(True))
+    absent = wanted.join(present.select(key).distinct(), key, "left_anti").withColumn("found", F.lit(False))
     return present.unionByName(absent, allowMissingColumns=True)
 
 

@@ -30,10 +30,10 @@ def valid_predictions(
     return df.where(logits.is_valid_prediction(logits_col, label_col, num_classes))
 
 
-def decode_logits(df: DataFrame, num_classes: int, logits_col: str = "logits") -> DataFrame:
+def decode_logits(df: DataFrame, logits_col: str = "logits") -> DataFrame:
     """Add the predicted class ``y_pred`` and the softmax probabilities ``probs`` to valid rows."""
-    decoded = {"y_pred": logits.predicted_class(logits_col), "probs": logits.softmax(logits_col, num_classes)}
-    return logits.with_softmax_terms(df, logits_col, num_classes).withColumns(decoded).drop("_peak", "_mass")
+    decoded = {"y_pred": logits.predicted_class(logits_col), "probs": logits.softmax()}
+    return logits.with_softmax_terms(df, logits_col).withColumns(decoded).drop(*logits.SOFTMAX_TERMS)
 
 
 def one_hot(df: DataFrame, num_classes: int, label_col: str = "y_true") -> DataFrame:
@@ -60,12 +60,12 @@ def confusion_cells(
         rows = df.select(*by, F.when(valid, label).alias("y_true"), F.when(valid, values).alias("logits"))
     else:
         rows = df.where(valid).select(*by, label.alias("y_true"), values.alias("logits"))
-    scored = logits.with_softmax_terms(rows, "logits", num_classes).select(
+    scored = logits.with_softmax_terms(rows, "logits").select(
         *by,
         "y_true",
         logits.predicted_class("logits").alias("y_pred"),
         logits.negative_log_likelihood("logits", "y_true").alias("loss"),
-        logits.true_class_rank("logits", "y_true", num_classes).alias("rank"),
+        logits.true_class_rank("logits", "y_true").alias("rank"),
     )
     return scored.groupBy(*by, "y_true", "y_pred").agg(
         F.count("*").alias("n"),

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanprep.session import shuffle_partitions
+from scanprep.session import estimated_bytes, shuffle_partitions
 
 # A key is hot from this share of the rows, so there are never more than a few hundred hot keys.
 HOT_SHARE = 0.005
@@ -19,7 +19,7 @@ _COUNTERS_PER_VALUE = 20
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(df) <= threshold
 
 
 def frequent_values(df: DataFrame, value: Column, min_share: float) -> DataFrame:

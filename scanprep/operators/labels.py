@@ -22,7 +22,12 @@ from scanprep.sources.tables import small_table
 DROPPED_TAG = "(disorder)"
 DIAGNOSIS_COLUMNS = ["label_seq", "patient_id", "label", "subdiscipline"]
 
-_FOURTH_TO_NEXT_TO_LAST_FIELD = r"(?s)\A(?:[^,]*+,){3}(.*),"
+_DISEASE_TERM = r"""(?x)
+    \A [^,]*+, [^,]*+, [^,]*+,  # three fields
+    [^|]*+ \|                   # up to the first bar after them
+    ([^|]*)                     # the term, which ends at the next bar or at the last comma
+    (?: \| [^,]*+ )? ,
+"""
 
 
 def parse_labels(lines: DataFrame, raw_col: str = "raw") -> DataFrame:
@@ -33,17 +38,16 @@ def parse_labels(lines: DataFrame, raw_col: str = "raw") -> DataFrame:
     the label follows the first bar from the fourth field on. A record without that bar is not ``ok``
     and has nulls in the three values.
     """
-    coded_term = F.regexp_extract(raw_col, _FOURTH_TO_NEXT_TO_LAST_FIELD, 1)
-    ok = F.coalesce(coded_term.contains("|"), F.lit(False))
-    between_bars = F.substring_index(F.substring_index(coded_term, "|", 2), "|", -1)
-    return lines.withColumns(
-        {
-            "ok": ok,
-            "patient_id": F.when(ok, F.substring_index(F.substring_index(raw_col, ",", 2), ",", -1)),
-            "label": F.when(ok, strip(F.replace(between_bars, F.lit(DROPPED_TAG)))),
-            "subdiscipline": F.when(ok, F.substring_index(raw_col, ",", -1)),
-        }
-    )
+    # As a generator the match runs once per record; a plain expression is copied into every later filter.
+    term = F.explode_outer(F.regexp_extract_all(raw_col, F.lit(_DISEASE_TERM), 1))
+    ok = F.isnotnull("_term")
+    fields = {
+        "ok": ok,
+        "patient_id": F.when(ok, F.substring_index(F.substring_index(raw_col, ",", 2), ",", -1)),
+        "label": strip(F.replace("_term", F.lit(DROPPED_TAG))),
+        "subdiscipline": F.when(ok, F.substring_index(raw_col, ",", -1)),
+    }
+    return lines.withColumn("_term", term).withColumns(fields).drop("_term")
 
 
 def diagnoses_of(parsed: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def number_rows(
     Each range of the order is numbered by its own task and then shifted by the sizes of the ranges
     before it. A caller that has counted the rows passes ``n_rows``, and few rows make a single range.
     """
-    if n_rows is not None and n_rows <= MAX_ROWS_FOR_ONE_TASK:
+    if _fits_one_task(n_rows):
         one_range = df.repartition(1).sortWithinPartitions(*order_by)
         return one_range.withColumn(name, F.monotonically_increasing_id() + start)
     ranges = _sorted_ranges(df, order_by)
@@ -51,12 +51,23 @@ def number_rows(
     return ranges.withColumn(name, rows_before + position + start).drop("_id")
 
 
-def running_totals(df: DataFrame, order_by: Sequence[Column | str], counts: Sequence[str]) -> DataFrame:
-    """For each count column ``c`` add ``c_before``, its sum over all earlier rows, and ``c_total``."""
-    ranges = _sorted_ranges(df, order_by)
-    so_far = Window.partitionBy(_range_number()).orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+def running_totals(
+    df: DataFrame, order_by: Sequence[Column | str], counts: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
+    """For each count column ``c`` add ``c_before``, its sum over all earlier rows, and ``c_total``.
+
+    ``order_by`` and ``n_rows`` are as for ``number_rows``.
+    """
+    in_range = Window.partitionBy(_range_number())
+    if _fits_one_task(n_rows):
+        ranges = number_rows(df, order_by, "_id", n_rows=n_rows)
+        offsets_and_totals = [(0, F.sum(name).over(in_range)) for name in counts]
+    else:
+        ranges = _sorted_ranges(df, order_by)
+        offsets_and_totals = _range_offsets(ranges, counts)
+    so_far = in_range.orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
     added = {}
-    for name, (offset, grand_total) in zip(counts, _range_offsets(ranges, counts)):
+    for name, (offset, grand_total) in zip(counts, offsets_and_totals):
         added[f"{name}_before"] = offset + F.sum(name).over(so_far) - F.col(name)
         added[f"{name}_total"] = F.lit(grand_total).cast("bigint")
     return ranges.withColumns(added).drop("_id")
@@ -102,6 +113,10 @@ def fill_gaps(df: DataFrame, by: Sequence[str], index_col: str, size: int) -> Da
     )
 
 
+def _fits_one_task(n_rows: int | None) -> bool:
+    return n_rows is not None and n_rows <= MAX_ROWS_FOR_ONE_TASK
+
+
 def _sorted_ranges(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Sort into ranges and store the result, because range bounds are drawn anew on each evaluation."""
     ranges = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)

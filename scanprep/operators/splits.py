@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scanprep.functions.numbers import exact, floor_div, seeded_hash, total
 from scanprep.operators.joins import join_skewed
-from scanprep.operators.ordering import number_rows, rank_in_random_order
+from scanprep.operators.ordering import rank_in_random_order, running_totals
 from scanprep.operators.profiling import group_counts
 from scanprep.session import checkpoint, materialize
 
@@ -67,7 +67,7 @@ def split_quotas(sizes: DataFrame, label_col: str = "label", ratios: Sequence[fl
     n_test = math.ceil((1 - val / (val + test)) * held_out) if val + test else 0
     quotas = _apportion(sizes, label_col, n_classes, F.col("n"), n_rows, n_rows - held_out, "n_train")
     rest = F.col("n") - F.col("n_train")
-    quotas = _apportion(checkpoint(quotas), label_col, n_classes, rest, held_out, held_out - n_test, "n_val")
+    quotas = _apportion(quotas, label_col, n_classes, rest, held_out, held_out - n_test, "n_val")
     return quotas.withColumn("n_test", rest - F.col("n_val"))
 
 
@@ -104,7 +104,7 @@ def _apportion(
 ) -> DataFrame:
     """Share out ``n_wanted`` in proportion to ``size`` by largest remainder, ties to the lower label."""
     scaled, divisor = exact(size) * n_wanted, F.lit(max(n_rows, 1))
-    whole_part = floor_div(scaled, divisor)
-    left_over = n_wanted - classes.agg(total(whole_part)).first()[0]
-    turns = number_rows(classes, [(scaled % divisor).desc(), label_col], "_turn", n_rows=n_classes)
-    return turns.withColumn(name, whole_part + (F.col("_turn") < left_over).cast("int")).drop("_turn")
+    shares = classes.withColumns({"_whole": floor_div(scaled, divisor), "_one": F.lit(1)})
+    queued = running_totals(shares, [(scaled % divisor).desc(), label_col], ["_whole", "_one"], n_classes)
+    gets_one_more = F.col("_one_before") < n_wanted - F.col("_whole_total")
+    return queued.select(*classes.columns, (F.col("_whole") + gets_one_more.cast("int")).alias(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from scanprep.functions import scans
 from scanprep.operators import balance, tree
 from scanprep.operators.labels import diagnoses_of, first_label_per_file, malformed_records, parse_labels
 from scanprep.operators.splits import MIN_SAMPLES, RATIOS, SEED, SPLIT_NAMES, check_ratios, stratified_split
-from scanprep.session import materialize
-from scanprep.sinks.tables import write_splits, write_tables
+from scanprep.session import materialize, run_together
+from scanprep.sinks.tables import write_splits, write_table, write_tables
 from scanprep.sources.files import open_files
 from scanprep.sources.tables import find_splits, read_input, read_splits
 
@@ -65,8 +66,9 @@ def release_dataset(
 ) -> DataFrame:
     """Drop the rare classes, split the rest, write ``report`` and ``splits``, and return the split rows."""
     dataset = materialize(stratified_split(labelled, "label", "filename", ratios, seed, min_samples))
-    write_tables(out, report=balance.split_summary(dataset))
-    write_splits(dataset, f"{out}/splits")
+    report = balance.split_summary(dataset)
+    writes = [partial(write_splits, dataset, f"{out}/splits"), partial(write_table, report, f"{out}/report")]
+    run_together(labelled.sparkSession, writes)
     return dataset
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from scanprep.plans.dataset import organize_release, release_dataset
 from scanprep.plans.extraction import publish_audit
 from scanprep.plans.labels import import_workbooks
 from scanprep.plans.settings import pin_settings
-from scanprep.session import qualify
+from scanprep.session import qualify, run_together
 from scanprep.sinks.tables import publish
 from scanprep.sources.files import open_files
 from scanprep.sources.tables import read_published
@@ -38,8 +39,8 @@ def archive_to_image_tree(
     """Catalog, label, extract and split an archive's tomography scans into ``out/dataset/tree``.
 
     The steps write to ``scans``, ``diagnoses``, ``extraction`` and ``dataset`` under ``out``, and each
-    leaves a mark when it is finished. After a stop, the same call goes on with the first unfinished
-    step. Returns, per label, its files, their numbers in each split, and the images placed and missing.
+    leaves a mark when it is finished. After a stop, the same call goes on with the unfinished
+    steps. Returns, per label, its files, their numbers in each split, and the images placed and missing.
     """
     check_ratios(ratios)
     out, image_format = qualify(spark, out), choose_format(image_format)
@@ -60,10 +61,8 @@ def archive_to_image_tree(
         tomography = catalog_archive(spark, archive, f"{out}/scans").where(is_oct_image())
         publish(first_per_key(tomography.drop("route", "error"), ["filename"], ["path"]), f"{out}/scans/chosen")
 
-    def label() -> None:
-        diagnoses = diagnoses_of(import_workbooks(spark, workbooks, f"{out}/diagnoses"))
-        labelled = first_label_per_file(stored("scans/chosen"), diagnoses)
-        publish(labelled.select(schemas.column_names(schemas.SPLIT_FILE)), f"{out}/dataset/labelled")
+    def diagnoses() -> None:
+        import_workbooks(spark, workbooks, f"{out}/diagnoses")
 
     def extract() -> None:
         files, chosen = open_files(spark, archive), stored("scans/chosen").select("path")
@@ -71,18 +70,21 @@ def archive_to_image_tree(
         publish_audit(audit, f"{out}/extraction")
 
     def split() -> None:
-        release_dataset(stored("dataset/labelled"), f"{out}/dataset", ratios, min_samples, seed)
+        matches = first_label_per_file(stored("scans/chosen"), diagnoses_of(stored("diagnoses/records")))
+        labelled = publish(matches.select(schemas.column_names(schemas.SPLIT_FILE)), f"{out}/dataset/labelled")
+        release_dataset(labelled, f"{out}/dataset", ratios, min_samples, seed)
 
     def organize() -> None:
         placed = organize_release(spark, f"{out}/dataset/splits", f"{out}/extraction/images", f"{out}/dataset", image_format)
         publish(_summary(stored("dataset/labelled"), placed), f"{out}/dataset/summary")
 
-    for step in (catalog, label, extract, split, organize):
-        _run_once(step, f"{out}/_finished/{step.__name__}")
+    for independent_steps in ((catalog, diagnoses), (extract, split), (organize,)):
+        run_together(spark, [partial(_run_once, step, out) for step in independent_steps])
     return stored("dataset/summary")
 
 
-def _run_once(step: Callable[[], None], mark: str) -> None:
+def _run_once(step: Callable[[], None], out: str) -> None:
+    mark = f"{out}/_finished/{step.__name__}"
     if not storage.is_file(mark):
         step()
         storage.write_file(mark, b"")

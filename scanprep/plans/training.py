@@ -7,16 +7,14 @@ library laid out.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanprep import storage
 from scanprep.models import GRID, LinearHead, head_from_table, head_to_table
 from scanprep.operators import scoring, training
 from scanprep.operators.evaluation import decode_logits
 from scanprep.operators.joins import join_skewed
+from scanprep.plans.epochs import LOSS_HISTORY, head_after, run_epochs
 from scanprep.plans.settings import pin_settings
 from scanprep.schemas import STUDY_TABLES
 from scanprep.session import materialize, qualify
@@ -24,8 +22,6 @@ from scanprep.sinks.tables import publish, write_table
 from scanprep.sources.images import read_image_folder, usable
 from scanprep.sources.tables import read_published, small_table
 
-LOSS_HISTORY = "epoch int, train_loss double, val_loss double, val_accuracy double"
-
 
 def train_classifier(spark: SparkSession, tree: str, out: str, balanced: bool = False, escaped: bool = False) -> DataFrame:
     """Train a classifier on the pixels of the train split and predict the val and test images.
@@ -44,7 +40,7 @@ def train_classifier(spark: SparkSession, tree: str, out: str, balanced: bool =
 
 def predict_held_out(examples: DataFrame, head: LinearHead, out: str) -> DataFrame:
     """Write and return each example's ``predicted_label`` and ``confidence``, and its label's ``class_recall``."""
-    decoded = decode_logits(scoring.classify(examples, head), len(head.classes))
+    decoded = decode_logits(scoring.classify(examples, head))
     confidence = F.array_max("probs").alias("confidence")
     predictions = publish(decoded.select("path", "split_name", "label", "predicted_label", confidence), f"{out}/predictions")
     recall = F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("class_recall")
@@ -69,47 +65,17 @@ def finetune_head(
     ``model`` and the CSV table ``loss_history``, which is returned: one row per epoch from 0, the start.
     """
     out = qualify(spark, out)
-    head = head_from_table(read_published(spark, model, STUDY_TABLES["model_head"]))
-    head.check_fits(num_classes, GRID * GRID)
-    pin_settings(
-        out, tree=qualify(spark, tree), model=qualify(spark, model), learning_rate=learning_rate, weight_decay=weight_decay
-    )
-    checkpoints = Checkpoints(f"{out}/checkpoints")
-    head, history = checkpoints.latest(epochs) or (head, [])
+    start = head_from_table(read_published(spark, model, STUDY_TABLES["model_head"]))
+    start.check_fits(num_classes, GRID * GRID)
+    settings = {"learning_rate": learning_rate, "weight_decay": weight_decay}
+    pin_settings(out, tree=qualify(spark, tree), model=qualify(spark, model), **settings)
 
-    images = read_image_folder(spark, tree, escaped=escaped).withColumn("y_true", scoring.index_among(head.classes))
+    images = read_image_folder(spark, tree, escaped=escaped).withColumn("y_true", scoring.index_among(start.classes))
     wanted = images.where(F.isnotnull("y_true") & F.col("split_name").isin("train", "val"))
     with training.example_blocks(usable(scoring.model_inputs(wanted))) as blocks:
-        for epoch in range(len(history), epochs + 1):
-            metrics, stepped = training.gradient_step(blocks, head, learning_rate, weight_decay)
-            history.append((epoch, *metrics))
-            if epoch < epochs:
-                head = stepped
-                checkpoints.save(head, history)
+        history = run_epochs(start, lambda head, _: training.full_batch_epoch(blocks, head, **settings), epochs, out)
 
-    publish(head_to_table(spark, head), f"{out}/model")
+    publish(head_to_table(spark, head_after(out, epochs)), f"{out}/model")
     losses = small_table(spark, history, LOSS_HISTORY)
     write_table(losses.coalesce(1), f"{out}/loss_history")
     return losses
-
-
-class Checkpoints:
-    """One JSON file per finished epoch, with the head after it and the metrics before it."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def save(self, head: LinearHead, history: list) -> None:
-        state = {"head": head.to_rows(), "history": history}
-        storage.write_file(self._location(len(history)), json.dumps(state).encode())
-
-    def latest(self, max_epochs: int) -> tuple[LinearHead, list] | None:
-        """The state after the most epochs, up to ``max_epochs``."""
-        for location in map(self._location, range(max_epochs, 0, -1)):
-            if storage.is_file(location):
-                state = json.loads(storage.read_file(location))
-                return LinearHead.from_rows(state["head"]), state["history"]
-        return None
-
-    def _location(self, epochs_done: int) -> str:
-        return f"{self.folder}/epoch-{epochs_done:06d}.json"

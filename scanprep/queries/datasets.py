@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanprep.operators import balance, sampling, splits, tree
 from scanprep.plans import dataset
 from scanprep.queries import study
-from scanprep.session import materialize, scratch_folder
+from scanprep.session import materialize, run_together, scratch_folder
 from scanprep.sinks.tables import write_splits
 from scanprep.sources.tables import load_table, read_splits
 
@@ -26,13 +26,15 @@ def dataset_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the photograph and the tomography dataset and count each disease in their written splits."""
     out = scratch_folder(spark, "datasets")
     diagnoses = dataset.store_labels(load_table(spark, data_dir, "label_lines"), out)
-    counts = []
-    for route in dataset.DATASET_ROUTES:
+
+    def build_and_count(route: str) -> DataFrame:
         scans = dataset.scans_on_route(study.catalog(spark, data_dir), route)
         dataset.release_dataset(dataset.label_scans(scans, diagnoses), f"{out}/{route}")
-        written = dataset.split_counts(spark, f"{out}/{route}/splits")
-        counts.append(written.select(F.lit(route).alias("dataset"), "label", "split_name", F.col("n").alias("n_files")))
-    return reduce(DataFrame.union, counts)
+        counts = dataset.split_counts(spark, f"{out}/{route}/splits")
+        return counts.select(F.lit(route).alias("dataset"), "label", "split_name", F.col("n").alias("n_files"))
+
+    builds = [partial(build_and_count, route) for route in dataset.DATASET_ROUTES]
+    return reduce(DataFrame.union, run_together(spark, builds))
 
 
 def split_labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from scanprep.sources.tables import load_table
 def decode_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities, predicted class and the true class's indicator vector for every valid row."""
     valid = evaluation.valid_predictions(_outputs(spark, data_dir), NUM_CLASSES)
-    decoded = evaluation.one_hot(evaluation.decode_logits(valid, NUM_CLASSES), NUM_CLASSES)
+    decoded = evaluation.one_hot(evaluation.decode_logits(valid), NUM_CLASSES)
     return decoded.select("filename", *EVALUATION, "y_true", "y_pred", "probs", "one_hot")
 
 

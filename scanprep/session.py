@@ -6,8 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -19,6 +22,9 @@ DEFAULT_SETTINGS = {
     # Recording the call site of every column expression costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_STEPS_AT_ONCE = 8
+
+Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,6 +44,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``df``. No job is run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps side by side, so that one's small jobs do not leave the cluster idle."""
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def scratch_folder(spark: SparkSession, purpose: str = "table") -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``, where every executor can reach it."""
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanprep import versions
-from scanprep.session import qualify
+from scanprep.session import qualify, run_together
 from scanprep.sources.tables import CSV_DIALECT, read_published
 
 # CSV with line breaks in its values cannot be split when it is read, so the parts are kept small.
@@ -71,10 +70,4 @@ def write_audit(audit: DataFrame, folder: str, saved: Column) -> None:
 def write_tables(folder: str, **tables: DataFrame) -> None:
     """Write each table as CSV to the subfolder of its name. The jobs run side by side."""
     spark = next(iter(tables.values())).sparkSession
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write_table), table, f"{folder}/{name}")
-            for name, table in tables.items()
-        ]
-    for write in writes:
-        write.result()
+    run_together(spark, [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()])

@@ -26,7 +26,7 @@ from scanprep.formats import DamagedFile
 from scanprep.functions.names import base_name, is_writable_name
 from scanprep.functions.numbers import total
 from scanprep.schemas import column_names
-from scanprep.session import materialize, qualify
+from scanprep.session import estimated_bytes, materialize, qualify
 from scanprep.tasks import flat_map_rows
 
 FOLDERS_PER_LISTING_TASK = 512
@@ -34,6 +34,8 @@ ENTRIES_PER_LISTING_TASK = 20_000
 BYTES_PER_READ_TASK = 512 * 1024 * 1024
 OPEN_COST_BYTES = 128 * 1024
 MIN_FILES_PER_READ_TASK = 64
+MIN_PACKED_BYTES_PER_TASK = 64 * 1024
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 DIGEST_PIECE_BYTES = 1024 * 1024
 
 _ENTRIES = "path string, is_folder boolean, size_bytes bigint, modified_micros bigint"
@@ -143,7 +145,7 @@ def map_files(
 
     only = F.lit(True) if only is None else only
     if is_packed(files):
-        source = F.when(only, F.col("content"))
+        files, source = _spread_if_few_splits(files), F.when(only, F.col("content"))
     else:
         files, source = _spread_by_size(files, only, max_read_bytes), F.col("location")
     return flat_map_rows(files, visit, [only, source, *arguments], f"{schema}, error string", drop=["content"])
@@ -161,6 +163,15 @@ def file_digests(files: DataFrame, algorithm: str, only: Column | None = None) -
     return map_files(files, read, "digest string", only=only)
 
 
+def _spread_if_few_splits(files: DataFrame) -> DataFrame:
+    """Deal out a packed table that is too small to give every core a split. A larger one is never shuffled."""
+    if files.isStreaming:
+        return files
+    cores, size = files.sparkSession.sparkContext.defaultParallelism, estimated_bytes(files)
+    tasks = min(cores, size // MIN_PACKED_BYTES_PER_TASK)
+    return files.repartition(tasks, "path") if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else files
+
+
 def _spread_by_size(files: DataFrame, only: Column, max_read_bytes: int | None) -> DataFrame:
     """Size tasks by the bytes behind the names. Spark sees only the names and would put millions in a task."""
     read_bytes = F.zeroifnull(F.least("size_bytes", F.lit(max_read_bytes))) + OPEN_COST_BYTES

@@ -23,6 +23,7 @@ PARTIAL_PREFIX = ".partial-"
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 _ATOMIC_UPLOADS = {"s3", "gcs"}
+_MOUNTED = fs.LocalFileSystem()
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -91,9 +92,12 @@ def write_file(location: str, content: bytes) -> None:
         return
     folder = posixpath.dirname(path)
     own_partial = f"{folder}/{PARTIAL_PREFIX}{uuid.uuid4().hex}"
-    store.create_dir(folder)
     try:
-        _upload(store, own_partial, content)
+        try:
+            _upload(store, own_partial, content)
+        except FileNotFoundError:
+            store.create_dir(folder)
+            _upload(store, own_partial, content)
         store.move(own_partial, path)
     except BaseException:
         with contextlib.suppress(OSError):
@@ -124,7 +128,7 @@ def _list_mounted_folder(path: str) -> Iterator[Entry]:
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     parts = _LOCATION.fullmatch(location)
     if parts is None or parts["scheme"] == "file":
-        return fs.LocalFileSystem(), os.path.abspath(parts["path"] if parts else location)
+        return _MOUNTED, os.path.abspath(parts["path"] if parts else location)
     root = f"{_SCHEME_ALIASES.get(parts['scheme'], parts['scheme'])}://{parts['host'] or ''}"
     if root not in _connections:
         _connections[root] = fs.FileSystem.from_uri(f"{root}/")

@@ -11,6 +11,7 @@ from scanprep.operators.catalog import eye_counts
 from scanprep.operators.labels import first_diagnoses, join_labels
 from scanprep.session import materialize
 from scanprep.sinks.keyed import KeyedTable
+from scanprep.streaming.distinct import add_once, is_new_group, with_batch_time
 from scanprep.streaming.runner import start
 
 KIND = ["modality", "sop_class_uid"]
@@ -24,26 +25,18 @@ LABELLED = "filename string, row_id bigint, patient_id string, label_seq bigint,
 def summarize_arrivals(rows: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
     """Keep rows, eyes and exact distinct patients per modality and SOP class in ``running_summary``.
 
-    A stream cannot count distinct values, and ``dropDuplicates`` would send all rows of a default
-    patient id to one task. So the state is an aggregate, which shrinks before the shuffle, with one
-    entry per kind and one per kind and patient. A patient whose rows all carry one batch's timestamp
-    is new in that batch.
+    The state has one entry per kind of scan, with its running totals, and one per kind and patient.
     """
-    stamped = rows.fillna(scans.UNKNOWN, KIND).withColumn("batch_time", F.current_timestamp())
-    tallies = stamped.groupingSets([KIND, [*KIND, "patient_id"]], *KIND, "patient_id").agg(
-        F.count("*").alias("n_rows"), *eye_counts(), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
+    stamped = with_batch_time(rows.fillna(scans.UNKNOWN, KIND))
+    entries = stamped.groupingSets([KIND, [*KIND, "patient_id"]], *KIND, "patient_id")
+    tallies = entries.agg(F.count("*").alias("n_rows"), *eye_counts(), is_new_group())
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        summary = running_summary(changed.sparkSession, out)
         # The entry of the whole kind is at least as large as that of any of its patients.
         totals = (F.max(name).alias(name) for name in ("n_rows", "n_left", "n_right"))
-        newcomers = F.count_if(F.col("is_new") & F.isnotnull("patient_id")).alias("newcomers")
-        stored = summary.read().select(*KIND, "n_patients", "last_batch")
-        kinds = changed.groupBy(*KIND).agg(*totals, newcomers).join(stored, KIND, "left")
-        is_replay = F.col("last_batch").eqNullSafe(batch_id)
-        n_patients = F.zeroifnull("n_patients") + F.when(is_replay, 0).otherwise(F.col("newcomers"))
-        summary.upsert(kinds.withColumns({"n_patients": n_patients, "last_batch": F.lit(batch_id)}))
+        newcomers = F.count_if(F.col("is_new") & F.isnotnull("patient_id")).alias("n_patients")
+        kinds = changed.groupBy(*KIND).agg(*totals, newcomers)
+        add_once(running_summary(changed.sparkSession, out), kinds, ["n_patients"], batch_id)
 
     writer = tallies.writeStream.outputMode("update").foreachBatch(update)
     return start(rows.sparkSession, writer, out, interval, large_state=True)

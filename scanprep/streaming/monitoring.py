@@ -1,29 +1,32 @@
-"""Running counts over audit rows and model outputs.
-
-The counts live in Spark's state. Each batch upserts the new totals of the groups it touched, so a late
-row corrects an old group and a replayed batch writes the same totals again.
-"""
+"""Running counts over audit rows and model outputs. A late row corrects the stored group it belongs to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from scanprep.operators.audit import hourly_progress
+from scanprep.operators.audit import hourly_progress, outcome
 from scanprep.operators.evaluation import EVALUATION, confusion_cells
 from scanprep.sinks.keyed import KeyedTable
+from scanprep.streaming.distinct import add_once, is_new_group, with_batch_time
 from scanprep.streaming.runner import start
 
-HOURS = "run_name string, hour_start timestamp, n_visits bigint, n_skipped bigint, n_saved bigint, n_rejected bigint"
+HOURLY_COUNTS = ["n_visits", "n_skipped", "n_saved", "n_rejected"]
+HOURS = f"run_name string, hour_start timestamp, {' bigint, '.join(HOURLY_COUNTS)} bigint, last_batch bigint"
 CELLS = "run_name string, epoch int, split_name string, y_true int, y_pred int, n bigint, mean_loss double"
 
 
 def follow_audit(rows: DataFrame, out: str, interval: str | None = None) -> StreamingQuery:
     """Keep the visits of each run and hour in ``audit_hours``, counting every ``audit_id`` once."""
-    hours = hourly_progress(rows.dropDuplicates(["audit_id"]))
-    spark = rows.sparkSession
-    return start(spark, _upserting(hours, audit_hours(spark, out)), out, interval, large_state=True)
+    copies = with_batch_time(rows).groupBy("audit_id", "run_name", "logged_at", outcome().alias("outcome"))
+
+    def update(visits: DataFrame, batch_id: int) -> None:
+        hours = hourly_progress(visits.where("is_new"))
+        add_once(audit_hours(visits.sparkSession, out), hours, HOURLY_COUNTS, batch_id)
+
+    writer = copies.agg(is_new_group()).writeStream.outputMode("update").foreachBatch(update)
+    return start(rows.sparkSession, writer, out, interval, large_state=True)
 
 
 def audit_hours(spark: SparkSession, out: str) -> KeyedTable:
@@ -32,14 +35,14 @@ def audit_hours(spark: SparkSession, out: str) -> KeyedTable:
 
 def follow_predictions(rows: DataFrame, num_classes: int, out: str, interval: str | None = None) -> StreamingQuery:
     """Keep the count and mean loss of each evaluation's confusion cells in ``confusion_counts``."""
-    cells = confusion_cells(rows, num_classes, EVALUATION, ks=()).withColumn("mean_loss", F.col("loss_sum") / F.col("n"))
-    spark = rows.sparkSession
-    return start(spark, _upserting(cells, confusion_counts(spark, out)), out, interval)
+    cells = confusion_cells(rows, num_classes, EVALUATION, ks=())
 
+    def update(changed: DataFrame, _: int) -> None:
+        totals = changed.withColumn("mean_loss", F.col("loss_sum") / F.col("n"))
+        confusion_counts(changed.sparkSession, out).upsert(totals)
 
-def confusion_counts(spark: SparkSession, out: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out}/cells", CELLS, [*EVALUATION, "y_true", "y_pred"])
+    return start(rows.sparkSession, cells.writeStream.outputMode("update").foreachBatch(update), out, interval)
 
 
-def _upserting(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+def confusion_counts(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/cells", CELLS, [*EVALUATION, "y_true", "y_pred"])

@@ -1,9 +1,11 @@
-"""The one bridge from DataFrames to per-file Python: Arrow batches in, Arrow batches of bounded size out."""
+"""The bridge from DataFrames to Python in tasks: Arrow batches in, Arrow batches of bounded size out."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 MAX_BATCH_ROWS = 10_000
 MAX_BATCH_VALUES = 8 * 1024 * 1024
+MAX_SUMS_PER_TASK = 256
 
 
 def flat_map_rows(
@@ -57,3 +60,23 @@ def flat_map_rows(
     inputs = [(F.col(a) if isinstance(a, str) else a).alias(f"_argument{i}") for i, a in enumerate(arguments)]
     output = StructType([df.schema[name] for name in carried] + added.fields).toNullable()
     return df.select(*carried, *inputs).mapInArrow(run, output)
+
+
+def sum_over_rows(df: DataFrame, term: Callable[..., np.ndarray], length: int) -> np.ndarray:
+    """Add up the vectors ``term(*row)`` as a tree, so that no process receives more than a few hundred."""
+
+    def partial_sums(rows: DataFrame, vector_of: Callable[..., np.ndarray]) -> DataFrame:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            subtotal = np.zeros(length)
+            for batch in batches:
+                for row in zip(*(column.to_pylist() for column in batch.columns)):
+                    subtotal += vector_of(*row)
+            yield pa.record_batch([[subtotal.tobytes()]], names=["subtotal"])
+
+        return rows.mapInArrow(add, "subtotal binary")
+
+    sums, n_sums = partial_sums(df, term), df.rdd.getNumPartitions()
+    while n_sums > MAX_SUMS_PER_TASK:
+        n_sums = math.ceil(n_sums / MAX_SUMS_PER_TASK)
+        sums = partial_sums(sums.repartition(n_sums), np.frombuffer)
+    return sum((np.frombuffer(subtotal) for (subtotal,) in sums.collect()), np.zeros(length))
