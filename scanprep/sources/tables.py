@@ -84,6 +84,8 @@ def read_table(
     stored = StructType([StructField(heading, kind) for heading, kind in zip(headings, types)])
     # With enforceSchema off, Spark checks the headings of every part; it cannot check an empty one.
     options = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "" in headings}
+    # The parser's default here is NUL, which it then drops next to a quote; U+FFFF is never in a text.
+    options["charToEscapeQuoteEscaping"] = chr(0xFFFF)
     if not header.endswith("\r\n"):
         options["lineSep"] = "\n"
     if keep_empty:
