@@ -94,7 +94,9 @@ def judge_files(
 
     def narrow(rows: DataFrame) -> DataFrame:
         rows = rows if allowlist is None else filter_allowlist(rows, allowlist, on=allowlist.columns[0])
-        return rows.withColumn("pending", F.lit(True)) if existing is None else mark_pending(rows, existing, image_format)
+        if existing is None:
+            return rows.withColumn("pending", F.lit(True))
+        return mark_pending(rows, existing, image_format)
 
     is_dicom = is_dicom_name("filename")
     if is_packed(files):

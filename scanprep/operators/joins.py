@@ -13,8 +13,8 @@ from scanprep.session import estimated_bytes, shuffle_partitions
 
 # A key is hot from this share of the rows, so there are never more than a few hundred hot keys.
 HOT_SHARE = 0.005
-# Salts land in tasks by hash, so it takes many of them per task to come out even.
-SALTS_PER_TASK = 16
+# Salts land in tasks by hash. With this many, the fullest of 10,000 tasks has about 1.3 times the mean.
+SALTS_PER_TASK = 64
 
 _COUNTERS_PER_VALUE = 20
 
@@ -67,8 +67,8 @@ def side_by_side(reports: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFr
 def _salts_per_key(df: DataFrame, key: str) -> Column | None:
     """The number of salts of a row's key, or None if no key is hot. Keys are collected as hashes."""
     key_hash = F.xxhash64(F.col(key).cast("string"))
-    hot = frequent_values(df, key_hash, HOT_SHARE).collect()
-    slots = SALTS_PER_TASK * shuffle_partitions(df.sparkSession)
-    salts = {row.value: math.ceil(slots * row.approx_rows / row.total_rows) for row in hot}
-    entries = ", ".join(f"{value}L, {count}" for value, count in salts.items() if count > 1)
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1)) if entries else None
+    tasks = shuffle_partitions(df.sparkSession)
+    loads = {value: tasks * n / n_rows for value, n, n_rows in frequent_values(df, key_hash, HOT_SHARE).collect()}
+    # A key that fills less than a quarter of one task is left alone.
+    entries = [f"{value}L, {math.ceil(load * SALTS_PER_TASK)}" for value, load in loads.items() if load > 0.25]
+    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(entries)})"), key_hash), F.lit(1)) if entries else None

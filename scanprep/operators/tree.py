@@ -38,7 +38,8 @@ def organize_images(splits: DataFrame, images: DataFrame, tree: str, image_forma
     """
     has_label = F.coalesce(F.col("label") != "", F.lit(False))
     target = F.concat_ws("/", escape_segment("split_name"), escape_segment("label"), "image_name")
-    planned = resolve_images(splits, images, image_format).withColumn("target", F.when(has_label & F.col("found"), target))
+    resolved = resolve_images(splits, images, image_format)
+    planned = resolved.withColumn("target", F.when(has_label & F.col("found"), target))
     is_copied = F.isnotnull("md5")
     return copy_files(planned, tree).select(
         "split_name",

@@ -100,7 +100,9 @@ def distribution_report(spark: SparkSession, splits: str, out: str, label_col: s
     return balance.class_split_long(wide, names).select(label_col, "split_name", "n", "class_rank")
 
 
-def organize_release(spark: SparkSession, splits: str, images: str, out: str, image_format: str | None = None) -> DataFrame:
+def organize_release(
+    spark: SparkSession, splits: str, images: str, out: str, image_format: str | None = None
+) -> DataFrame:
     """Copy the images of every split file in a folder into ``out/tree`` as ``split/label/image``.
 
     Writes the rows that got no copy to the CSV table ``not_copied``. Returns the status of every row.

@@ -75,7 +75,8 @@ def archive_to_image_tree(
         release_dataset(labelled, f"{out}/dataset", ratios, min_samples, seed)
 
     def organize() -> None:
-        placed = organize_release(spark, f"{out}/dataset/splits", f"{out}/extraction/images", f"{out}/dataset", image_format)
+        splits, images = f"{out}/dataset/splits", f"{out}/extraction/images"
+        placed = organize_release(spark, splits, images, f"{out}/dataset", image_format)
         publish(_summary(stored("dataset/labelled"), placed), f"{out}/dataset/summary")
 
     for independent_steps in ((catalog, diagnoses), (extract, split), (organize,)):

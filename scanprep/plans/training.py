@@ -23,7 +23,9 @@ from scanprep.sources.images import read_image_folder, usable
 from scanprep.sources.tables import read_published, small_table
 
 
-def train_classifier(spark: SparkSession, tree: str, out: str, balanced: bool = False, escaped: bool = False) -> DataFrame:
+def train_classifier(
+    spark: SparkSession, tree: str, out: str, balanced: bool = False, escaped: bool = False
+) -> DataFrame:
     """Train a classifier on the pixels of the train split and predict the val and test images.
 
     ``balanced`` weights all classes alike. The predictions come from the model as loaded again from
@@ -41,8 +43,8 @@ def train_classifier(spark: SparkSession, tree: str, out: str, balanced: bool =
 def predict_held_out(examples: DataFrame, head: LinearHead, out: str) -> DataFrame:
     """Write and return each example's ``predicted_label`` and ``confidence``, and its label's ``class_recall``."""
     decoded = decode_logits(scoring.classify(examples, head))
-    confidence = F.array_max("probs").alias("confidence")
-    predictions = publish(decoded.select("path", "split_name", "label", "predicted_label", confidence), f"{out}/predictions")
+    columns = ["path", "split_name", "label", "predicted_label", F.array_max("probs").alias("confidence")]
+    predictions = publish(decoded.select(columns), f"{out}/predictions")
     recall = F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("class_recall")
     recalls = publish(predictions.groupBy("label").agg(recall), f"{out}/class_recall")
     return join_skewed(predictions, recalls, "label").select(*predictions.columns, "class_recall")

@@ -38,8 +38,8 @@ def audit_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the files that the audit lists more than once."""
-    log = load_table(spark, data_dir, "audit_rows")
-    return profiling.duplicate_rows(log.select("audit_id", "run_name", "filename", "modality", "patient_name"), "filename")
+    columns = ["audit_id", "run_name", "filename", "modality", "patient_name"]
+    return profiling.duplicate_rows(load_table(spark, data_dir, "audit_rows").select(columns), "filename")
 
 
 def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

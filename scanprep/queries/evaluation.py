@@ -60,7 +60,8 @@ def best_epoch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_eye(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy on left and right eyes in every evaluation."""
-    return evaluation.accuracy_by_eye(_outputs(spark, data_dir), study.catalog(spark, data_dir), NUM_CLASSES, EVALUATION)
+    catalog = study.catalog(spark, data_dir)
+    return evaluation.accuracy_by_eye(_outputs(spark, data_dir), catalog, NUM_CLASSES, EVALUATION)
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ def scan_manifest(manifest: DataFrame, root: str, file_col: str = "filename") ->
     name = F.col("path")
     names = manifest.select(F.col(file_col).alias("path")).where(is_writable_name(name) & ~name.contains("/"))
     location = F.concat(F.lit(qualify(manifest.sparkSession, root).rstrip("/") + "/"), name)
-    return names.distinct().withColumns({"filename": name, "size_bytes": F.lit(None).cast("bigint"), "location": location})
+    unknown_size = F.lit(None).cast("bigint")
+    return names.distinct().withColumns({"filename": name, "size_bytes": unknown_size, "location": location})
 
 
 def packed_files(table: DataFrame, path_col: str = "path") -> DataFrame:

@@ -1,5 +1,6 @@
 """A small study of awkward rows. Every patient, disease and damaged file in it is made up for the tests."""
 
+import itertools
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -13,8 +14,10 @@ from scanprep.schemas import STUDY_TABLES
 from tests.support import builders as b
 
 START = datetime(2023, 3, 26, tzinfo=timezone.utc)
-LABELS = ["Alpha", "alpha", "Beta, mild", "a/b", "5% + x", "_hidden", '"Q"', "..", "É", "E\N{COMBINING ACUTE ACCENT}", "ｚ", "😀", ""]
+LABELS = ["Alpha", "alpha", "Beta, mild", "a/b", "5% + x", "_hidden", '"Q"', ".."]
+LABELS += ["É", "E\N{COMBINING ACUTE ACCENT}", "ｚ", "😀", ""]
 PATIENTS = ["007", "7", " 7", "NA", "p1", "P1", "#1", "\\", "süd"]
+TRUE_CLASSES = [0, 0, 1, 2, 7, 19, -1, 20, None]
 UNRULY_TEXT = [None, "", " ", 'a "b", c', "line\nbreak", "cr\rlf\r\n", '\\"', "null"]
 CLASSES = sorted([label for label in LABELS if label not in ("a/b", "..", "")] + [f"Class {i}" for i in range(10)])
 
@@ -115,28 +118,33 @@ def tables():
     def visit(number):
         name = pick(["7.dcm", filename(), pick([filename(), None, ""])])
         header = (*kind(), laterality(), pick(["P^D", "P", "007^D^X", "^D", "", None]))
-        return number, pick("ab"), time(), None, name, "Saved", *header, pick([True, True, False, None]), pick([2, 3, -1, None])
+        logged = (number, pick("ab"), time(), None, name, "Saved")
+        return *logged, *header, pick([True, True, False, None]), pick([2, 3, -1, None])
 
     visits = [visit(number) for number in range(300)]
     lines = [b.record("000", "Beta, mild"), b.record("007", "Beta, mild"), b.record("NA", "")]
     lines += [b.record(pick([*PATIENTS, "", "unscanned"]), pick(LABELS)) for _ in range(60)]
-    lines += [None, "", ",,,,", "7,P7,1 |Short|,u", "1,x,a,|\t Padded\xa0|,", "1,x,a,b|(dis(disorder)order),u", "1,y,a,\n|Two\nlines,u"]
+    lines += [None, "", ",,,,", "7,P7,1 |Short|,u", "1,x,a,|\t Padded\xa0|,"]
+    lines += ["1,x,a,b|(dis(disorder)order),u", "1,y,a,\n|Two\nlines,u"]
     split_rows = [
         (pick(["train"] * 5 + ["test", "Train", "old.v2"]), pick(["", "dir/"]) + f"{rng.randrange(60)}.dcm", patient())
         + (pick([*LABELS, "Alpha", "Alpha", " Alpha", "x" * 300, None]), pick(UNRULY_TEXT), *kind()[::-1], laterality())
         for _ in range(200)
     ]
+    evaluations = [("a", 0, "val"), ("a", 1, "val"), ("a", 1, "test"), ("b", 0, "train"), ("c", 0, "val")]
     outputs = [
-        (pick(["7.dcm", filename(), filename()]), run, epoch, split, pick([0, 0, 1, 2, 7, 19, -1, 20, None]), logits(), time())
-        for run, epoch, split in [("a", 0, "val"), ("a", 1, "val"), ("a", 1, "test"), ("b", 0, "train"), ("c", 0, "val")]
+        (pick(["7.dcm", filename(), filename()]), *evaluation, pick(TRUE_CLASSES), logits(), time())
+        for evaluation in evaluations
         for _ in range(60)
     ] + [("x", "single", 0, "val", 3, [0.0] * 20, START), ("x", "no valid row", 0, "val", None, None, START)]
     wanted = ["top.dcm", "top.dcm", "shared.dcm", "photo.dcm", "cut_header.dcm", "cut_header.dcm", "notes.txt", "7.dcm"]
     wanted += ["absent.dcm", "TOP.dcm", " top.dcm", "../top.dcm", "a/shared.dcm", "", None]
-    old_images = {f"{i}.dcm": b.png(b.volume(1, seed=i)[0]) for i in range(45)} | {"3.dcm": b"", "photo.dcm": b"", "report.dcm": b"x"}
+    old_images = {f"{i}.dcm": b.png(b.volume(1, seed=i)[0]) for i in range(45)}
+    old_images |= {"3.dcm": b"", "photo.dcm": b"", "report.dcm": b"x"}
+    languages = ["a"] * 60 + ["b"] * 40 + ["c"] * 29 + ["", None] * 35
     return {
         "archive_objects": [(key, time(), content) for key, content in archive().items()],
-        "manifest_rows": [(-i, name, file) for i, (name, file) in enumerate((n, f) for n in ("op", "opt") for f in wanted)],
+        "manifest_rows": [(-i, *line) for i, line in enumerate(itertools.product(("op", "opt"), wanted))],
         "scan_catalog": [(i, filename(), patient(), *kind()[::-1], laterality(), time()) for i in range(-5, 1200)],
         "audit_rows": visits + visits[:40] + visits[:1] * 60,
         "label_lines": [(3 * i, raw) for i, raw in enumerate(lines)][::-1],
@@ -147,7 +155,7 @@ def tables():
         "tree_images": list(image_tree().items()),
         "model_head": [(name, rng.random(), [rng.gauss(0, 1) for _ in range(64)]) for name in CLASSES[::-1]],
         "model_outputs": outputs + outputs[:30],
-        "documents": [(i, "same", lang, None, 4) for i, lang in enumerate(["a"] * 60 + ["b"] * 40 + ["c"] * 29 + ["", None] * 35)],
+        "documents": [(i, "same", lang, None, 4) for i, lang in enumerate(languages)],
     }
 
 

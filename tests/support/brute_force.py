@@ -84,9 +84,10 @@ class Scan:
         return int.from_bytes(self.elements.get(tag, b""), "little")
 
     def _pixels(self):
-        shape, bits = (self.frames, self.number(0x00280010), self.number(0x00280011), self.samples), self.number(0x00280100)
-        stored = self.elements.get(PIXELS, b"")
-        if self.text(0x00020010) in (IMPLICIT, EXPLICIT) and bits in (8, 16) and 0 < math.prod(shape) * bits <= 8 * len(stored):
+        shape = (self.frames, self.number(0x00280010), self.number(0x00280011), self.samples)
+        bits, stored = self.number(0x00280100), self.elements.get(PIXELS, b"")
+        plain = self.text(0x00020010) in (IMPLICIT, EXPLICIT) and bits in (8, 16)
+        if plain and 0 < math.prod(shape) * bits <= 8 * len(stored):
             return np.ndarray(shape, f"<{'ui'[self.number(0x00280103) == 1]}{bits // 8}", stored)
         return None
 
@@ -113,7 +114,8 @@ class Scan:
     def catalog_fields(self):
         if not self.readable:
             return (None,) * 4
-        return self.patient, *("Unknown" if value is None else value for value in (self.sop, self.modality, self.laterality))
+        values = (self.sop, self.modality, self.laterality)
+        return self.patient, *("Unknown" if value is None else value for value in values)
 
     def route(self):
         by_modality = {"OP": "op", "OPT": "opt_image" if self.sop == OCT_SOP else "opt_other"}
@@ -152,12 +154,16 @@ def saved_keys(data_dir, modalities=("OPT", "OP")):
     return {base(key): key for key, scan in reversed(scans(data_dir).items()) if scan.status(modalities) == "saved"}
 
 
+def picture_if_saved(scan, status):
+    return scan.picture() if status == "saved" else (None, None, None)
+
+
 def bucket_audit(data_dir):
     rows, done = [], set()
     for key in files_of(data_dir, "archive_objects"):
         scan = scans(data_dir).get(key)
         status = "not_dicom" if scan is None else "already_exists" if base(key) in done else scan.status()
-        rows.append((key, status, *(scan.picture() if status == "saved" else [None] * 3)))
+        rows.append((key, status, *picture_if_saved(scan, status)))
         if status == "saved":
             done.add(base(key))
     return rows
@@ -170,7 +176,7 @@ def manifest_audit(data_dir):
         scan = scans(data_dir).get(lowest.get(name))
         status = "not_dicom" if not is_dicom(name) else "error" if scan is None else scan.status()
         status = "already_exists" if (manifest, name) in done else status
-        rows.append((line_id, manifest, name, lowest.get(name), status, *(scan.picture() if status == "saved" else [None] * 3)))
+        rows.append((line_id, manifest, name, lowest.get(name), status, *picture_if_saved(scan, status)))
         if status == "saved":
             done.add((manifest, name))
     return rows
@@ -204,7 +210,8 @@ def workbook_records(data_dir):
         targets = {r.getAttribute("Id"): r.getAttribute("Target") for r in parts["workbook.xml.rels"]("Relationship")}
         for cell in parts[base(targets[parts["workbook.xml"]("sheet")[0].getAttribute("r:id")])]("c"):
             stored = "".join(v.firstChild.data for v in cell.getElementsByTagName("v"))
-            raw = text(parts["sharedStrings.xml"]("si")[int(stored)]) if cell.getAttribute("t") == "s" else text(cell) or stored
+            is_shared = cell.getAttribute("t") == "s"
+            raw = text(parts["sharedStrings.xml"]("si")[int(stored)]) if is_shared else text(cell) or stored
             place = cell.getAttribute("r")
             if raw and place[0] == "A" and place != "A1":
                 rows.append((path, int(place[1:]), len(rows), raw, *parse_record(raw)))
@@ -218,7 +225,8 @@ def quotas(sizes, ratios=(0.7, 0.15, 0.15)):
         n = sum(available.values())
         wanted = n - math.ceil(left_behind * n)
         shares = {label: divmod(size * wanted, n or 1) for label, size in available.items()}
-        lucky = sorted(shares, key=lambda label: (-shares[label][1], label))[: wanted - sum(q for q, _ in shares.values())]
+        left_over = wanted - sum(whole for whole, _ in shares.values())
+        lucky = sorted(shares, key=lambda label: (-shares[label][1], label))[:left_over]
         return {label: whole + (label in lucky) for label, (whole, _) in shares.items()}
 
     train = take(sizes, 1 - ratios[0])
@@ -227,7 +235,7 @@ def quotas(sizes, ratios=(0.7, 0.15, 0.15)):
 
 
 def tree_summary(data_dir):
-    first_label = {patient: label for *_, ok, patient, label, _ in reversed(workbook_records(data_dir)) if ok and patient}
+    first_label = {patient: label for *_, patient, label, _ in reversed(workbook_records(data_dir)) if patient}
     chosen = {base(key): scan for key, scan in reversed(scans(data_dir).items()) if scan.route() == "opt_image"}
     labelled = [(first_label[scan.patient], scan) for scan in chosen.values() if scan.patient in first_label]
     sizes = Counter(label for label, _ in labelled)
@@ -262,7 +270,8 @@ def decode_png(data):
     for kind, *residuals in np.frombuffer(zlib.decompress(packed), "u1").reshape(height, -1).tolist():
         line, above = [0] * channels, lines[-1]
         for x, residual in enumerate(residuals):
-            line.append((residual + line_guess(kind, line[x], above[x + channels], above[x])) % 256 if kind else residual)
+            guess = line_guess(kind, line[x], above[x + channels], above[x]) if kind else 0
+            line.append((residual + guess) % 256)
         lines.append(line)
     return np.array(lines, "u1")[1:, channels:].reshape(height, width, channels).repeat(3 // channels, 2)
 
@@ -270,8 +279,13 @@ def decode_png(data):
 @cache
 def pictures(data_dir):
     """The usable images of the tree by path."""
-    named = {p: c for p, c in files_of(data_dir, "tree_images").items() if p.count("/") >= 2 and p.lower().endswith(".png")}
-    return {path: picture for path, content in named.items() if (picture := decode_png(content)) is not None}
+    files = files_of(data_dir, "tree_images")
+    named = [path for path in files if path.count("/") >= 2 and path.lower().endswith(".png")]
+    return {path: picture for path in named if (picture := decode_png(files[path])) is not None}
+
+
+def held_out_paths(data_dir):
+    return [path for path in pictures(data_dir) if path.startswith(("val/", "test/"))]
 
 
 def label_of(path):
@@ -284,7 +298,10 @@ def class_indexes(data_dir):
 
 def indexed_images(data_dir):
     index = class_indexes(data_dir)
-    return [(p, *p.split("/")[:2], index[label_of(p)], *rgb.shape[:2], md5(rgb)) for p, rgb in pictures(data_dir).items()]
+    return [
+        (path, *path.split("/")[:2], index[label_of(path)], *picture.shape[:2], md5(picture))
+        for path, picture in pictures(data_dir).items()
+    ]
 
 
 @cache
@@ -324,8 +341,8 @@ def split_metrics(data_dir):
             cells = Counter(zip(targets == k, order[:, 0] == k))
             tp, fp, fn, tn = cells[True, True], cells[False, True], cells[True, False], cells[False, False]
             spread = math.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
-            parts = [(tp, tp + fn), (tn, tn + fp), (tp, tp + fp), (2 * tp, 2 * tp + fp + fn), (tp * tn - fp * fn, spread)]
-            measures.append([a / b if b else 0 for a, b in parts])
+            parts = [(tp, tp + fn), (tn, tn + fp), (tp, tp + fp), (2 * tp, 2 * tp + fp + fn)]
+            measures.append([a / b if b else 0 for a, b in [*parts, (tp * tn - fp * fn, spread)]])
         top = [(order[:, :k] == targets[:, None]).any(axis=1).mean() for k in (1, 2)]
         rows.append((split, len(targets), cross_entropy(logits, targets), *top, *np.mean(measures, axis=0)))
     return rows
@@ -340,5 +357,6 @@ def finetuning_history(data_dir, epochs):
         accuracy = float(np.mean(val_logits.argmax(axis=1) == val_targets))
         history.append((epoch, cross_entropy(logits, train_targets), cross_entropy(val_logits, val_targets), accuracy))
         errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1)[:, None]) - np.eye(len(classes))[train_targets]
-        bias, weights = bias - 0.005 * errors.mean(axis=0), weights - 0.005 * (errors.T @ train / len(train) + 0.05 * weights)
+        bias = bias - 0.005 * errors.mean(axis=0)
+        weights = weights - 0.005 * (errors.T @ train / len(train) + 0.05 * weights)
     return history

@@ -42,7 +42,12 @@ def volume(frames=3, height=2, width=3, samples=1, dtype="u1", seed=0):
 def dicom(pixels=None, modality="OPT", sop=OCT_SOP, name="P1^D1", laterality="L", syntax=EXPLICIT, extra=None):
     """A file with the given values; None leaves a tag out. ``extra`` maps tags to (VR, value) or to bytes."""
     implicit = syntax == IMPLICIT
-    fields = {0x00080016: ("UI", sop), 0x00080060: ("CS", modality), 0x00100010: ("PN", name), 0x00200060: ("CS", laterality)}
+    fields = {
+        0x00080016: ("UI", sop),
+        0x00080060: ("CS", modality),
+        0x00100010: ("PN", name),
+        0x00200060: ("CS", laterality),
+    }
     if pixels is not None:
         frames, height, width, samples = pixels.shape
         fields |= {
@@ -106,8 +111,9 @@ def workbook(records=(), rows_xml="", shared_xml=""):
         rows = "".join(cell.format(number, escape(text)) for number, text in enumerate(texts, 1))
         return f"<worksheet {main}><sheetData>{rows}{more}</sheetData></worksheet>"
 
+    tabs = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}">{tabs}</workbook>',
         "xl/_rels/workbook.xml.rels": (
             '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
             f'<Relationship Id="a" Type="{links}/worksheet" Target="worksheets/sheet1.xml"/>'

@@ -28,7 +28,8 @@ def test_worked_confusion_matrix(spark):
 
 
 def test_measures_of_huge_counts(spark):
-    counts = small_table(spark, [(3 * n, n, n, 5 * n) for n in (1, 10**17)], "tp bigint, fp bigint, fn bigint, tn bigint")
+    rows = [(3 * n, n, n, 5 * n) for n in (1, 10**17)]
+    counts = small_table(spark, rows, "tp bigint, fp bigint, fn bigint, tn bigint")
     small, huge = evaluation.classification_measures(counts).select(*evaluation.MEASURES).collect()
     assert small.mcc == pytest.approx(14 / 24) and tuple(huge) == pytest.approx(tuple(small))
 

@@ -14,7 +14,8 @@ from scanprep.sources.tables import small_table
 from tests.support import awkward, builders
 from tests.support.checks import plan_of, read_folder, rows_of, write_folder
 
-TREE = {"top": b"1", ".hidden": b"22", "_a/b/c/d/empty": b"", "ü %41+/[x]:y": b"333"} | {f"f{i}/g/h": b"4" for i in range(5)}
+TREE = {"top": b"1", ".hidden": b"22", "_a/b/c/d/empty": b"", "ü %41+/[x]:y": b"333"}
+TREE |= {f"f{i}/g/h": b"4" for i in range(5)}
 
 
 def sizes(listing):
@@ -112,7 +113,8 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
 
 def test_output_batches_are_flushed_without_losing_rows(spark, monkeypatch):
     monkeypatch.setattr(tasks, "MAX_BATCH_VALUES", 5)
-    rows = tasks.flat_map_rows(spark.range(0, 6, 1, 1), lambda n: [(bytes(i),) for i in range(n)], ["id"], "data binary")
+    numbers = spark.range(0, 6, 1, 1)
+    rows = tasks.flat_map_rows(numbers, lambda n: [(bytes(i),) for i in range(n)], ["id"], "data binary")
     assert rows_of(rows) == [(n, bytes(i)) for n in range(6) for i in range(n)]
 
 

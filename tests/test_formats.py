@@ -155,4 +155,5 @@ def test_resizing_keeps_brightness_and_orientation():
     picture[:, 300:, 0] = 255
     resized = network_input(picture)
     assert resized.shape == (3, 224, 224) and not resized[1:].any()
-    np.testing.assert_allclose([resized[0, :, :110].max(), resized[0].mean(), resized[0, :, 114:].min()], [0, 0.5, 1], atol=1e-5)
+    red = resized[0]
+    np.testing.assert_allclose([red[:, :110].max(), red.mean(), red[:, 114:].min()], [0, 0.5, 1], atol=1e-5)

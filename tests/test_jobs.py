@@ -41,7 +41,7 @@ def test_catalog_job(spark, awkward_study, archive, out):
     assert_same_rows(catalog.catalog_archive(spark, archive, out).drop("error"), expected)
     as_csv = read_table(spark, f"{out}/catalog_csv", schemas.CATALOG, required=[], keep_empty=True)
     assert_same_rows(as_csv.drop("error"), expected)
-    tables = {"op": "manifests/op", "opt_image": "manifests/opt_image", "opt_other": "manifests/opt_other", "error": "unreadable"}
+    tables = {route: f"manifests/{route}" for route in ("op", "opt_image", "opt_other")} | {"error": "unreadable"}
     for route, table in tables.items():
         assert column(spark, f"{out}/{table}", "path") == [row[0] for row in expected if row[-1] == route]
     report = rows_of(read_table(spark, f"{out}/report", "field string, value string, n int"))
@@ -49,7 +49,8 @@ def test_catalog_job(spark, awkward_study, archive, out):
 
 
 def test_catalog_trial_takes_the_first_files(spark, awkward_study, archive, out):
-    assert_same_rows(catalog.catalog_archive(spark, archive, out, limit=3).drop("error"), brute.catalog(awkward_study)[:3])
+    trial = catalog.catalog_archive(spark, archive, out, limit=3)
+    assert_same_rows(trial.drop("error"), brute.catalog(awkward_study)[:3])
 
 
 def test_bucket_summary(spark, awkward_study, archive):
@@ -75,7 +76,8 @@ def test_extraction_writes_exactly_the_saved_images_once(spark, awkward_study, a
     again = extraction.extract_bucket(spark, archive, out, image_format="png")
     assert write_marks(f"{out}/images") == marks
     assert again.where("status = 'saved' OR status = 'already_exists' AND modality IS NOT NULL").isEmpty()
-    assert Counter(row.run for row in extraction.read_audits(spark, out).collect()) == {1: len(expected), 2: len(expected)}
+    rows_per_run = Counter(row.run for row in extraction.read_audits(spark, out).collect())
+    assert rows_per_run == {1: len(expected), 2: len(expected)}
 
 
 def test_resumed_extraction_keeps_what_is_there(spark, archive, tmp_path, out):
@@ -180,7 +182,8 @@ def test_whole_job_goes_on_after_a_stop(spark, awkward_study, archive, workbooks
         patch.setattr(image_tree, "organize_release", stop)
         image_tree.archive_to_image_tree(spark, archive, workbooks, out)
     finished = write_marks(out)
-    assert_same_rows(image_tree.archive_to_image_tree(spark, archive, workbooks, out), brute.tree_summary(awkward_study))
+    summary = image_tree.archive_to_image_tree(spark, archive, workbooks, out)
+    assert_same_rows(summary, brute.tree_summary(awkward_study))
     assert finished.items() <= write_marks(out).items()
     with pytest.raises(ValueError, match="another seed"):
         image_tree.archive_to_image_tree(spark, archive, workbooks, out, seed=1)
@@ -200,4 +203,5 @@ def test_command_line_runs_a_job(spark, archive, out, capsys):
 
 def test_command_line_types_follow_the_job():
     options = cli.build_parser().parse_args("prepare-dataset a b c --ratios .8 .1 .1 --min-samples 5".split())
-    assert (options.job, options.ratios, options.min_samples, options.seed) == (dataset.prepare_dataset, [0.8, 0.1, 0.1], 5, 42)
+    assert options.job is dataset.prepare_dataset
+    assert (options.ratios, options.min_samples, options.seed) == ([0.8, 0.1, 0.1], 5, 42)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scanprep import transforms
+from scanprep import schemas, transforms
 from scanprep.functions.text import count_caption
 from scanprep.operators import balance, catalog, extraction, images, labels, profiling
 from scanprep.queries import archive
@@ -40,8 +40,8 @@ def test_label_records(spark):
 
 
 def test_first_label_without_row_ids(spark):
-    scans = small_table(spark, [("f", "P", "R"), ("f", "P", "L")], "filename string, patient_id string, laterality string")
-    diagnoses = small_table(spark, [(2, "P", "Alpha"), (1, "P", "Zeta")], "label_seq int, patient_id string, label string")
+    scans = small_table(spark, [("f", "P", None, None, "R"), ("f", "P", None, None, "L")], schemas.CATALOG_FIELDS)
+    diagnoses = small_table(spark, [(2, "P", "Alpha", "u"), (1, "P", "Zeta", "u")], schemas.DIAGNOSES)
     assert rows_of(labels.first_label_per_file(scans, diagnoses).select("laterality", "label")) == [("L", "Zeta")]
 
 
@@ -75,7 +75,7 @@ def test_captions_take_halves_up_at_any_size(spark):
 
 
 def test_stacked_shares_with_a_missing_split_and_shared_short_names(spark):
-    rows = small_table(spark, [("train", "b")] * 3 + [("train", "a"), ("train", None)], "split_name string, label string")
+    rows = small_table(spark, [("train", label) for label in [*"bbba", None]], "split_name string, label string")
     shares = balance.label_distribution(rows, splits=["train", "val"], mapping={"a": "z", "b": "z"})
     expected = [
         ("train", "a", "z", 1, 4, 25.0, 0.0, 12.5, 25.0, "1 (25.0%)"),

@@ -58,7 +58,8 @@ def test_numbering_and_running_totals_equal_a_global_window(skewed, no_broadcast
 def test_ranks_by_blocks_equal_a_window_per_group(skewed, no_broadcast):
     rows, random = skewed.dropna(), seeded_hash(1, "test", "id")
     ranked = ordering.rank_in_random_order(rows, "key", "id", random, "rank", rows.select("key").distinct())
-    assert_same_rows(ranked, rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(random)) - 1))
+    plain_rank = F.row_number().over(Window.partitionBy("key").orderBy(random)) - 1
+    assert_same_rows(ranked, rows.withColumn("rank", plain_rank))
     assert largest_share(ranked) < 0.4
 
 

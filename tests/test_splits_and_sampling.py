@@ -76,7 +76,8 @@ def test_minimum_support(spark):
 
 
 def test_prepared_dataset_meets_its_quotas(spark, study):
-    files = rows_of(run_sql(f"WITH {LABELLED_FILES} SELECT filename, patient_id, label, subdiscipline, laterality FROM labelled", study))
+    sql = f"WITH {LABELLED_FILES} SELECT filename, patient_id, label, subdiscipline, laterality FROM labelled"
+    files = rows_of(run_sql(sql, study))
     sizes = {label: n for label, n in Counter(row[2] for row in files).items() if label and n >= 30}
     rows = datasets.prepare_dataset(spark, study).collect()
     assert_same_rows([row[:5] for row in rows], [row for row in files if row[2] in sizes])
