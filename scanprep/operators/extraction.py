@@ -26,13 +26,13 @@ from scanprep.formats.pictures import choose_format
 from scanprep.functions import scans
 from scanprep.functions.names import image_name, is_dicom_name, is_writable_name
 from scanprep.operators.catalog import filter_allowlist
-from scanprep.operators.joins import join_skewed
+from scanprep.operators.joins import fits_broadcast, join_skewed
 from scanprep.operators.ordering import first_per_key
 from scanprep.schemas import column_names
 from scanprep.session import materialize, qualify
 from scanprep.sinks.images import write_images
 from scanprep.sources.dicom import read_dicom_catalog, read_pictures
-from scanprep.sources.files import is_packed, scan_files
+from scanprep.sources.files import OUTPUT_EXISTS, is_packed
 
 SAVED = "saved"
 ALREADY_EXISTS = "already_exists"
@@ -67,14 +67,13 @@ def extract_images(
 ) -> DataFrame:
     """Write the missing images of ``files`` to ``folder``, now, and return the audit.
 
-    The folder is listed before anything is written and what is there is never touched, so a stopped
-    run is finished by running it again; with ``resume`` off every image is written anew. An ``allowlist``
-    is a single column, ``filename`` or ``path``, and the files that it does not name are left out.
+    An image that is already there is never touched, so a stopped run is finished by running it again;
+    with ``resume`` off every image is written anew. An ``allowlist`` is a single column, ``filename``
+    or ``path``, and the files that it does not name are left out.
     """
-    spark, image_format = files.sparkSession, choose_format(image_format)
-    folder = qualify(spark, folder)
-    existing = scan_files(spark, folder, recursive=False) if resume and storage.is_folder(folder) else None
-    judged = judge_files(files, image_format, modalities, allowlist, existing)
+    folder, image_format = qualify(files.sparkSession, folder), choose_format(image_format)
+    resume_in = folder if resume and storage.is_folder(folder) else None
+    judged = judge_files(files, image_format, modalities, allowlist, resume_in)
     return audit_of(judged, save_pictures(winners_of(judged), folder, image_format, modalities))
 
 
@@ -83,37 +82,40 @@ def judge_files(
     image_format: str,
     modalities: Sequence[str] = scans.IMAGE_MODALITIES,
     allowlist: DataFrame | None = None,
-    existing: DataFrame | None = None,
+    resume_in: str | None = None,
 ) -> DataFrame:
-    """Give each file the ``status`` it would have if no other file had its name, and store the result.
+    """Give each file the ``status`` it would have if no other file had its name.
 
-    In a folder tree the joins come first and then only the headers of the remaining files are read.
-    Packed files are scanned whole in any case; they are cut down to their middle frame on the way, so
-    that the archive is read once and no volume enters a shuffle.
+    Files whose image is in the folder ``resume_in`` are not opened. The result is stored before any
+    image is written, so a retried task cannot mistake this run's images for old ones.
+
+    In a folder tree only headers are read. Packed files are scanned whole in any case; they are cut
+    down to their middle frame on the way, so that the archive is read once and no volume is shuffled.
     """
 
-    def narrow(rows: DataFrame) -> DataFrame:
-        rows = rows if allowlist is None else filter_allowlist(rows, allowlist, on=allowlist.columns[0])
-        if existing is None:
-            return rows.withColumn("pending", F.lit(True))
-        return mark_pending(rows, existing, image_format)
+    def allowed(rows: DataFrame) -> DataFrame:
+        return rows if allowlist is None else filter_allowlist(rows, allowlist, on=allowlist.columns[0])
 
-    is_dicom = is_dicom_name("filename")
-    if is_packed(files):
-        headers = narrow(materialize(read_pictures(files, modalities, only=is_dicom)))
+    is_dicom, name = is_dicom_name("filename"), image_name("filename", image_format)
+    image = resume_in and F.when(is_writable_name(name), F.concat(F.lit(f"{resume_in}/"), name))
+    if not is_packed(files):
+        headers = read_dicom_catalog(allowed(files), is_dicom, image)
+    elif allowlist is None or fits_broadcast(allowlist):
+        headers = read_pictures(allowed(files), modalities, is_dicom, image)
     else:
-        headers = materialize(read_dicom_catalog(narrow(files), only=is_dicom & F.col("pending")))
+        headers = allowed(materialize(read_pictures(files, modalities, is_dicom, image)))
 
     frames = F.col("frames")
     wrong_frames = F.when(F.col("modality") == scans.TOMOGRAPHY, frames == 1).otherwise(frames > 1)
-    skipped = F.when(~is_dicom, "not_dicom").when(~F.col("pending"), ALREADY_EXISTS)
+    skipped = F.when(~is_dicom, "not_dicom").when(F.col("error") == OUTPUT_EXISTS, ALREADY_EXISTS)
     rejected = F.when(F.isnull("error"), scans.rejection(modalities, (F.col("samples") > 1) | wrong_frames))
     failure = F.coalesce(
         F.col("error"),
         F.when(F.col("ndim") < 0, "the pixels are cut or compressed"),
-        F.when(~is_writable_name(image_name("filename", image_format)), "the image's name cannot be written"),
+        F.when(~is_writable_name(name), "the image's name cannot be written"),
     )
-    judged = headers.withColumn("status", F.coalesce(skipped, rejected, F.nvl2(failure, F.lit("error"), F.lit(SAVED))))
+    status = F.coalesce(skipped, rejected, F.when(failure.isNull(), SAVED).otherwise("error"))
+    judged = materialize(headers).withColumn("status", status)
     return judged.withColumn("error", F.when(F.col("status") == "error", failure))
 
 

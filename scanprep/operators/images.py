@@ -9,13 +9,17 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scanprep.functions.numbers import seeded_hash
+from scanprep.operators.sampling import first_draws
 from scanprep.operators.splits import SEED
 from scanprep.pixels import as_columns
 from scanprep.session import materialize
 from scanprep.sources.images import PICTURE, check_images, map_images, usable
 
+SPARE_CANDIDATES = 8
+
 Transform = Callable[[np.ndarray], np.ndarray]
 RandomTransform = Callable[[np.ndarray, np.random.Generator], "np.ndarray | tuple"]
 
@@ -72,10 +76,23 @@ def to_tensor(images: DataFrame, layout: str = "CHW") -> DataFrame:
     return map_images(images, convert, "shape array<int>, tensor array<float>")
 
 
-def draw_images(images: DataFrame, draw: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The images that ``draw`` picks from the ``path`` and ``label`` of all usable ones, with its columns.
+def draw_images(images: DataFrame, draw: Callable[..., DataFrame], per_class: int, seed: int = SEED) -> DataFrame:
+    """The images that a sampler picks among the usable ones, with the columns that it adds.
 
-    The draw works on names alone; only the chosen pictures are fetched afterwards.
+    ``draw(rows, key=..., seed=...)`` is a sampler of ``operators.sampling`` that takes at most
+    ``per_class`` rows of a class. Whether an image is usable shows only when it is decoded, but the
+    order of the draw is known from the names. So each class's first few images are checked, and all of
+    a class only if too many of those are damaged. The result is that of checking every image.
     """
-    chosen = materialize(draw(usable(check_images(images)).select("path", "label")))
+
+    def checked(names: DataFrame, on: str) -> DataFrame:
+        return materialize(check_images(named.join(names, on, "left_semi")).select("path", "label", "error"))
+
+    named, depth = images.where(F.isnull("error")), per_class + SPARE_CANDIDATES
+    leading = checked(materialize(first_draws(named.select("path", "label"), "label", "path", depth, seed)), "path")
+    is_open = (F.count("*") == depth) & (F.count_if(F.isnull("error")) < per_class)
+    open_classes = leading.groupBy("label").agg(is_open.alias("is_open")).where("is_open")
+    if not open_classes.isEmpty():
+        leading = leading.union(checked(materialize(open_classes), "label")).distinct()
+    chosen = materialize(draw(usable(leading), key="path", seed=seed))
     return images.join(chosen.drop("label"), "path")

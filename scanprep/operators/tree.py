@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from scanprep.formats.pictures import available_formats
 from scanprep.functions.names import escape_segment, image_name
 from scanprep.sinks.images import copy_files
+from scanprep.sources.files import is_table, locate, open_files
 
 
 def resolve_images(splits: DataFrame, images: DataFrame, image_format: str | None = None) -> DataFrame:
     """Each distinct ``split_name``, ``label`` and ``image_name`` with its file, and whether it was ``found``."""
-    name = image_name("filename", image_format or available_formats()[0]).alias("image_name")
-    wanted = splits.select("split_name", "label", name).distinct()
-    matched = wanted.join(images.withColumnRenamed("filename", "image_name"), "image_name", "left")
+    files = images.withColumnRenamed("filename", "image_name")
+    matched = _wanted_images(splits, image_format).join(files, "image_name", "left")
     return matched.withColumn("found", F.isnotnull("path"))
 
 
@@ -30,16 +30,20 @@ def image_coverage(splits: DataFrame, images: DataFrame, image_format: str | Non
     return counts.withColumn("coverage", F.col("n_found") / F.col("n_files"))
 
 
-def organize_images(splits: DataFrame, images: DataFrame, tree: str, image_format: str | None = None) -> DataFrame:
+def organize_images(splits: DataFrame, images: str, tree: str, image_format: str | None = None) -> DataFrame:
     """Copy each split row's image into ``tree``, now, and report ``copied``, ``missing`` or ``no_label``.
 
-    ``target`` is the copy's path inside the tree, with split and label escaped as in ``escape_segment``.
-    Running it again completes a stopped run and rewrites nothing that is already right.
+    ``images`` is a flat folder, which is not listed, or a table of files. ``target`` is the copy's path
+    inside the tree, with split and label escaped as in ``escape_segment``. Running it again completes a
+    stopped run and rewrites nothing that is already right.
     """
+    if is_table(images):
+        sources = resolve_images(splits, open_files(splits.sparkSession, images, recursive=False), image_format)
+    else:
+        sources = locate(_wanted_images(splits, image_format), images, "image_name")
     has_label = F.coalesce(F.col("label") != "", F.lit(False))
     target = F.concat_ws("/", escape_segment("split_name"), escape_segment("label"), "image_name")
-    resolved = resolve_images(splits, images, image_format)
-    planned = resolved.withColumn("target", F.when(has_label & F.col("found"), target))
+    planned = sources.withColumn("target", F.when(has_label, target))
     is_copied = F.isnotnull("md5")
     return copy_files(planned, tree).select(
         "split_name",
@@ -49,3 +53,8 @@ def organize_images(splits: DataFrame, images: DataFrame, tree: str, image_forma
         "md5",
         F.when(is_copied, F.col("target")).alias("target"),
     )
+
+
+def _wanted_images(splits: DataFrame, image_format: str | None) -> DataFrame:
+    name = image_name("filename", image_format or available_formats()[0]).alias("image_name")
+    return splits.select("split_name", "label", name).distinct()

@@ -15,7 +15,6 @@ from scanprep.operators.labels import diagnoses_of, first_label_per_file, malfor
 from scanprep.operators.splits import MIN_SAMPLES, RATIOS, SEED, SPLIT_NAMES, check_ratios, stratified_split
 from scanprep.session import materialize, run_together
 from scanprep.sinks.tables import write_splits, write_table, write_tables
-from scanprep.sources.files import open_files
 from scanprep.sources.tables import find_splits, read_input, read_splits
 
 DATASET_ROUTES = {"op": scans.is_photograph, "opt_image": scans.is_oct_image}
@@ -108,6 +107,6 @@ def organize_release(
     Writes the rows that got no copy to the CSV table ``not_copied``. Returns the status of every row.
     """
     rows = read_splits(spark, splits, "filename string, label string", keep_empty=True)
-    placed = tree.organize_images(rows, open_files(spark, images, recursive=False), f"{out}/tree", image_format)
+    placed = tree.organize_images(rows, images, f"{out}/tree", image_format)
     write_tables(out, not_copied=placed.where(F.col("status") != "copied").drop("md5", "target"))
     return placed

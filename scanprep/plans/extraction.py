@@ -23,7 +23,7 @@ from scanprep.operators.ordering import highest_first
 from scanprep.session import materialize, qualify
 from scanprep.sinks.keyed import KeyedTable
 from scanprep.sinks.tables import publish, write_audit, write_table
-from scanprep.sources.files import file_digests, open_files, scan_files, scan_manifest
+from scanprep.sources.files import file_digests, locate, open_files, scan_manifest
 from scanprep.sources.tables import read_published, read_table
 
 
@@ -109,16 +109,12 @@ def image_inventory(spark: SparkSession, out: str, image_format: str | None = No
     ``origin`` is ``new`` if a finished run saved the image, and ``md5`` is then the digest of its RGB
     bytes. Otherwise the runs found it there: it is ``kept``, and ``md5`` is the digest of the file.
     """
-    audited = filter_suffix(read_audits(spark, out)).groupBy(F.col("filename").alias("scan"))
-    scans = audited.agg(F.max_by("rgb_md5", F.when(F.col("status") == SAVED, F.col("run"))).alias("rgb_md5"))
-    named = scans.withColumn("filename", image_name("scan", choose_format(image_format)))
-    images = scan_files(spark, f"{out}/images", recursive=False).join(named, "filename")
-    is_kept = F.isnull("rgb_md5")
-    return file_digests(images, "md5", only=is_kept).select(
-        F.col("scan").alias("filename"),
-        F.when(is_kept, "kept").otherwise("new").alias("origin"),
-        F.coalesce("rgb_md5", "digest").alias("md5"),
-    )
+    last_saved = F.max_by("rgb_md5", F.when(F.col("status") == SAVED, F.col("run"))).alias("rgb_md5")
+    scans = filter_suffix(read_audits(spark, out)).groupBy("filename").agg(last_saved)
+    named = scans.withColumn("image_name", image_name("filename", choose_format(image_format)))
+    images = file_digests(locate(named, f"{out}/images", "image_name"), "md5").dropna(subset=["digest"])
+    origin = F.when(F.isnull("rgb_md5"), "kept").otherwise("new").alias("origin")
+    return images.select("filename", origin, F.coalesce("rgb_md5", "digest").alias("md5"))
 
 
 def merge_audit_log(spark: SparkSession, log: str, table: str) -> DataFrame:

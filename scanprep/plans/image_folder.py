@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ def sample_sheet(
 ) -> DataFrame:
     """Draw random images of every class, or of a range of class indexes, as channel-last tensors."""
     images = read_image_folder(spark, tree, escaped=escaped)
-    drawn = draw_images(images, lambda rows: sample_per_class(rows, "label", "path", per_class, class_range, seed))
+    draw = partial(sample_per_class, label_col="label", n=per_class, class_range=class_range)
+    drawn = draw_images(images, draw, per_class, seed)
     height, width = (F.get("shape", axis).alias(name) for axis, name in enumerate(("height", "width")))
     return to_tensor(drawn, "HWC").select("label", "class_index", "draw", "path", height, width, "tensor")

@@ -38,6 +38,17 @@ def catalog_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.code_frequencies(study.catalog(spark, data_dir), ["laterality", "modality", "sop_class_uid"])
 
 
+def other_scan_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the tomography files that are not images hold: their rows per SOP class."""
+    routed = catalog.route_modality(study.catalog(spark, data_dir))
+    return profiling.group_counts(routed.where(F.col("route") == "opt_other"), ["modality", "sop_class_uid"])
+
+
+def eyes_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of left and of right eyes on each route."""
+    return catalog.laterality_counts(catalog.route_modality(study.catalog(spark, data_dir)), by=["route"])
+
+
 def take_catalog_rows(spark: SparkSession, data_dir: str, n: int = 1000, offset: int = 32) -> DataFrame:
     """A page of the catalog's DICOM rows in file order."""
     rows = catalog.filter_suffix(study.catalog(spark, data_dir)).select("row_id", "filename", "patient_id", "modality")

@@ -1,6 +1,6 @@
 """DuckDB statements of the catalog queries."""
 
-from scanprep.queries.study_sql import IS_OCT_IMAGE
+from scanprep.queries.study_sql import IS_LEFT_EYE, IS_OCT_IMAGE, IS_RIGHT_EYE
 
 ROUTED_CATALOG = f"""
 SELECT row_id, filename, coalesce(patient_id, '') AS patient_id,
@@ -33,3 +33,10 @@ FILE_LOOKUP = """
 SELECT filename, row_id, row_id IS NOT NULL AS found, patient_id, modality, laterality
 FROM (SELECT DISTINCT filename FROM manifest_rows WHERE filename IS NOT NULL)
 LEFT JOIN scan_catalog USING (filename)"""
+
+OTHER_SCAN_KINDS = f"""
+SELECT modality, sop_class_uid, count(*) AS n FROM ({ROUTED_CATALOG}) WHERE route = 'opt_other' GROUP BY ALL"""
+
+EYES_BY_ROUTE = f"""
+SELECT route, count(*) FILTER ({IS_LEFT_EYE}) AS n_left, count(*) FILTER ({IS_RIGHT_EYE}) AS n_right
+FROM ({ROUTED_CATALOG}) GROUP BY route"""

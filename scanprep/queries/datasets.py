@@ -55,6 +55,11 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.split_summary(load_table(spark, data_dir, "split_rows"))
 
 
+def class_split_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release's classes with their train, val and test rows side by side."""
+    return balance.class_split_matrix(load_table(spark, data_dir, "split_rows"))
+
+
 def image_coverage_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each split and class of the release, the files that have an extracted image."""
     rows = load_table(spark, data_dir, "split_rows")

@@ -40,6 +40,11 @@ SELECT split_name, count(*) AS n_rows, count(*) / (SELECT count(*) FROM split_ro
        count(DISTINCT label) AS n_classes
 FROM split_rows GROUP BY ROLLUP (split_name) HAVING n_rows > 0"""
 
+CLASS_SPLIT_MATRIX = """
+SELECT label, count(*) FILTER (split_name = 'train') AS train, count(*) FILTER (split_name = 'val') AS val,
+       count(*) FILTER (split_name = 'test') AS test
+FROM split_rows WHERE label IS NOT NULL AND split_name IN ('train', 'val', 'test') GROUP BY label"""
+
 IMAGE_COVERAGE = """
 WITH wanted AS (
     SELECT DISTINCT split_name, label, string_split(filename, '/')[-1] || '_middle_slice_rgb.png' AS image_name

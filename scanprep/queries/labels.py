@@ -8,7 +8,7 @@ from scanprep.functions.scans import is_oct_image
 from scanprep.operators import coverage, labels, splits
 from scanprep.plans.labels import merge_deliveries, store_master_sheet
 from scanprep.queries import study
-from scanprep.session import scratch_folder
+from scanprep.session import materialize, scratch_folder
 from scanprep.sources.tables import load_table
 
 
@@ -46,6 +46,11 @@ def class_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.class_support(first_label_per_file(spark, data_dir))
 
 
+def supported_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled tomography files of the classes that are large enough to be split."""
+    return splits.filter_min_support(materialize(first_label_per_file(spark, data_dir)))
+
+
 def label_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well diagnoses and catalog cover each other, and how much their join multiplies rows."""
     return coverage.join_coverage(study.catalog(spark, data_dir), study.diagnoses(spark, data_dir))

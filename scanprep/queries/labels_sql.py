@@ -23,6 +23,8 @@ FIRST_LABELS = f"""
 WITH {LABELLED_FILES}
 SELECT filename, row_id, patient_id, laterality, label_seq, label FROM labelled"""
 
+SUPPORTED_FILES = f"{FIRST_LABELS} WHERE label <> '' QUALIFY count(*) OVER (PARTITION BY label) >= 30"
+
 CLASS_SUPPORT = f"""
 WITH {LABELLED_FILES},
 sizes AS (SELECT label, count(*) AS n_files FROM labelled WHERE label <> '' GROUP BY label)

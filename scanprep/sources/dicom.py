@@ -33,15 +33,18 @@ _SHAPE = "frames int, height int, width int, samples int"
 _HEADER = ", ".join([*(f"{name} string" for name in _TEXT_FIELDS), _SHAPE, "has_pixel_array boolean, ndim int"])
 
 
-def read_dicom_catalog(files: DataFrame, only: Column | None = None) -> DataFrame:
+def read_dicom_catalog(files: DataFrame, only: Column | None = None, unless_exists: Column | None = None) -> DataFrame:
     """One row per file with its main header values; absent ones are null. No pixel is read.
 
     ``ndim`` is the rank that the pixel array would have: 2, plus 1 for several frames, plus 1 for
     colour. It is -1 if the pixels are absent, compressed or cut.
+    ``only`` and ``unless_exists`` skip files as in ``map_files``.
     """
-    return map_files(
-        files, lambda stream: [_header(DicomFile(stream))], _HEADER, only=only, max_read_bytes=READ_AHEAD_BYTES
-    )
+
+    def read(stream: BinaryIO) -> Iterator[tuple]:
+        yield _header(DicomFile(stream))
+
+    return map_files(files, read, _HEADER, only=only, unless_exists=unless_exists, max_read_bytes=READ_AHEAD_BYTES)
 
 
 def read_dicom_tags(files: DataFrame, keywords: Sequence[str] | None = None) -> DataFrame:
@@ -112,7 +115,9 @@ def read_middle_slices(files: DataFrame) -> DataFrame:
     return _without_errors(map_files(files, read, schema, max_read_bytes=TYPICAL_FRAME_BYTES))
 
 
-def read_pictures(files: DataFrame, modalities: Sequence[str], only: Column | None = None) -> DataFrame:
+def read_pictures(
+    files: DataFrame, modalities: Sequence[str], only: Column | None = None, unless_exists: Column | None = None
+) -> DataFrame:
     """Like ``read_dicom_catalog``, plus the normalised middle frame as ``grey`` bytes.
 
     ``grey`` is null unless the scan has one of ``modalities`` and decodable grey pixels.
@@ -123,7 +128,8 @@ def read_pictures(files: DataFrame, modalities: Sequence[str], only: Column | No
         frame = _middle_frame(scan)[1] if scan.get("Modality") in modalities else None
         yield *_header(scan), None if frame is None else stretch_to_bytes(frame).tobytes()
 
-    return map_files(files, read, f"{_HEADER}, grey binary", only=only, max_read_bytes=TYPICAL_FRAME_BYTES)
+    schema = f"{_HEADER}, grey binary"
+    return map_files(files, read, schema, only=only, unless_exists=unless_exists, max_read_bytes=TYPICAL_FRAME_BYTES)
 
 
 def _header(scan: DicomFile) -> tuple:

@@ -27,6 +27,7 @@ from scanprep.functions.names import base_name, is_writable_name
 from scanprep.functions.numbers import total
 from scanprep.schemas import column_names
 from scanprep.session import estimated_bytes, materialize, qualify
+from scanprep.sources.tables import read_published
 from scanprep.tasks import flat_map_rows
 
 FOLDERS_PER_LISTING_TASK = 512
@@ -37,9 +38,9 @@ MIN_FILES_PER_READ_TASK = 64
 MIN_PACKED_BYTES_PER_TASK = 64 * 1024
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 DIGEST_PIECE_BYTES = 1024 * 1024
+OUTPUT_EXISTS = "its output exists"
 
 _ENTRIES = "path string, is_folder boolean, size_bytes bigint, modified_micros bigint"
-_UNREADABLE = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
 
 
 def scan_files(spark: SparkSession, root: str, recursive: bool = True, with_content: bool = False) -> DataFrame:
@@ -49,9 +50,7 @@ def scan_files(spark: SparkSession, root: str, recursive: bool = True, with_cont
     the whole listing in one process. Here tasks walk the tree. Each hands back the folders beyond its
     budget, and these are spread over the tasks of the next pass.
     """
-    root = qualify(spark, root)
-    if not storage.is_folder(root):
-        raise FileNotFoundError(f"{root} is not a folder.")
+    root = _existing_folder(spark, root)
     walk = partial(_walk, root, recursive, FOLDERS_PER_LISTING_TASK, ENTRIES_PER_LISTING_TASK)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     passes = []
@@ -70,7 +69,7 @@ def scan_files(spark: SparkSession, root: str, recursive: bool = True, with_cont
         base_name("path").alias("filename"),
         "size_bytes",
         F.timestamp_micros("modified_micros").alias("modified_at"),
-        F.concat(F.lit(root.rstrip("/") + "/"), "path").alias("location"),
+        F.concat(F.lit(root), "path").alias("location"),
     )
     if not with_content:
         return files
@@ -82,11 +81,19 @@ def scan_manifest(manifest: DataFrame, root: str, file_col: str = "filename") ->
 
     A name that is not there shows as an ``error`` when it is read.
     """
-    name = F.col("path")
-    names = manifest.select(F.col(file_col).alias("path")).where(is_writable_name(name) & ~name.contains("/"))
-    location = F.concat(F.lit(qualify(manifest.sparkSession, root).rstrip("/") + "/"), name)
-    unknown_size = F.lit(None).cast("bigint")
-    return names.distinct().withColumns({"filename": name, "size_bytes": unknown_size, "location": location})
+    names = manifest.select(F.col(file_col).alias("filename")).distinct()
+    return locate(names.where(~F.col("filename").contains("/")), root, "filename").dropna(subset=["path"])
+
+
+def locate(df: DataFrame, root: str, name_col: str) -> DataFrame:
+    """Make each row the file that it names under ``root``, whether or not that file exists.
+
+    Tasks that try their own names scale, whereas one flat folder can only be listed by one task.
+    ``path`` is null for a name that no file can have.
+    """
+    path = F.when(is_writable_name(F.col(name_col)), F.col(name_col))
+    location = F.concat(F.lit(_existing_folder(df.sparkSession, root)), path)
+    return df.withColumns({"path": path, "size_bytes": F.lit(None).cast("bigint"), "location": location})
 
 
 def packed_files(table: DataFrame, path_col: str = "path") -> DataFrame:
@@ -96,17 +103,23 @@ def packed_files(table: DataFrame, path_col: str = "path") -> DataFrame:
 
 
 def open_files(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:
-    """The files at a location: a folder tree, or a packed table if the name ends in ``.parquet``.
+    """The files at a location: a folder tree or, if the name ends in ``.parquet``, a table.
 
-    The first column of a packed table holds the paths.
+    The table's first column holds the paths. It is either packed, or an inventory with ``size_bytes``
+    and ``location``, which spares listing a very large bucket.
     """
-    if not str(location).rstrip("/").endswith(".parquet"):
+    if not is_table(location):
         return scan_files(spark, location, recursive)
-    table = spark.read.parquet(str(location))
-    files = packed_files(table, table.columns[0])
+    table = read_published(spark, location)
+    named = table.withColumnRenamed(table.columns[0], "path")
+    files = packed_files(named) if is_packed(named) else named.withColumn("filename", base_name("path"))
     return files if recursive else files.where(~F.col("path").contains("/"))
 
 
+def is_table(location: str) -> bool:
+    return str(location).rstrip("/").endswith(".parquet")
+
+
 def is_packed(files: DataFrame) -> bool:
     return "content" in files.columns
 
@@ -117,39 +130,40 @@ def map_files(
     schema: str,
     arguments: Sequence[Column | str] = (),
     only: Column | None = None,
+    unless_exists: Column | None = None,
     max_read_bytes: int | None = None,
 ) -> DataFrame:
     """Open each file in a task and give a row per tuple of ``read(stream, *arguments)``, plus ``error``.
 
     A damaged or vanished file gives one row of nulls with the reason in ``error``. Any other I/O
-    failure fails the task, so that Spark tries it again. Files for which ``only`` is not true are not
-    opened and give a row of nulls. ``max_read_bytes`` says how much of a large file ``read`` is
-    expected to touch; it only serves to size the tasks.
+    failure fails the task, so that Spark tries it again.
+
+    A file is not opened, and gives a row of nulls, if ``only`` is not true for it, or if there is a file
+    at the location ``unless_exists``; in that case ``error`` is ``OUTPUT_EXISTS``. ``max_read_bytes``
+    says how much of a large file ``read`` is expected to touch, and only serves to size the tasks.
     """
     nulls = (None,) * len(column_names(schema))
 
-    def visit(wanted: bool, source: bytes | str | None, *values) -> Iterator[tuple]:
-        if not wanted:
+    def visit(source: bytes | str | None, output: str | None, *values) -> Iterator[tuple]:
+        if source is None:
             yield *nulls, None
-            return
-        try:
-            stream = storage.open_file(source) if isinstance(source, str) else io.BytesIO(source)
-        except _UNREADABLE as error:
-            yield *nulls, f"cannot be opened: {type(error).__name__}"
-            return
-        try:
-            with stream:
-                for result in read(stream, *values):
-                    yield *result, None
-        except DamagedFile as error:
-            yield *nulls, str(error)
+        elif output is not None and storage.is_file(output):
+            yield *nulls, OUTPUT_EXISTS
+        else:
+            try:
+                with _open(source) as stream:
+                    for result in read(stream, *values):
+                        yield *result, None
+            except DamagedFile as error:
+                yield *nulls, str(error)
 
     only = F.lit(True) if only is None else only
     if is_packed(files):
-        files, source = _spread_if_few_splits(files), F.when(only, F.col("content"))
+        files, source = _spread_if_few_splits(files), F.col("content")
     else:
         files, source = _spread_by_size(files, only, max_read_bytes), F.col("location")
-    return flat_map_rows(files, visit, [only, source, *arguments], f"{schema}, error string", drop=["content"])
+    inputs = [F.when(only, source), F.lit(unless_exists).cast("string"), *arguments]
+    return flat_map_rows(files, visit, inputs, f"{schema}, error string", drop=["content"])
 
 
 def file_digests(files: DataFrame, algorithm: str, only: Column | None = None) -> DataFrame:
@@ -164,6 +178,20 @@ def file_digests(files: DataFrame, algorithm: str, only: Column | None = None) -
     return map_files(files, read, "digest string", only=only)
 
 
+def _existing_folder(spark: SparkSession, location: str) -> str:
+    folder = qualify(spark, location)
+    if not storage.is_folder(folder):
+        raise FileNotFoundError(f"{folder} is not a folder.")
+    return folder.rstrip("/") + "/"
+
+
+def _open(source: bytes | str) -> BinaryIO:
+    try:
+        return storage.open_file(source) if isinstance(source, str) else io.BytesIO(source)
+    except (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError) as error:
+        raise DamagedFile(f"cannot be opened: {type(error).__name__}") from error
+
+
 def _spread_if_few_splits(files: DataFrame) -> DataFrame:
     """Deal out a packed table that is too small to give every core a split. A larger one is never shuffled."""
     if files.isStreaming:

@@ -35,6 +35,14 @@ def test_top_level_listing_with_content(spark, tmp_path):
     assert dict(rows_of(listing.select("path", "content"))) == {"top": b"1", ".hidden": b"22"}
 
 
+def test_inventory_stands_in_for_a_listing(spark, tmp_path):
+    root = write_folder(tmp_path / "bucket", {"a/b.dcm": builders.dicom()})
+    inventory = small_table(spark, [("a/b.dcm", 1, f"{root}/a/b.dcm")], "key string, size_bytes int, location string")
+    inventory.write.parquet(f"{tmp_path}/inventory.parquet")
+    headers = read_dicom_catalog(files.open_files(spark, f"{tmp_path}/inventory.parquet"))
+    assert rows_of(headers.select("filename", "modality")) == [("b.dcm", "OPT")]
+
+
 def test_missing_folder_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         files.scan_files(spark, str(tmp_path / "absent"))

@@ -8,8 +8,8 @@ from scanprep import cli, schemas, storage
 from scanprep.operators import extraction as steps
 from scanprep.plans import catalog, dataset, extraction, image_folder, image_tree, labels
 from scanprep.sinks.tables import write_splits
-from scanprep.sources.files import scan_files
-from scanprep.sources.tables import load_table, read_splits, read_table
+from scanprep.sources.files import packed_files, scan_files
+from scanprep.sources.tables import load_table, read_splits, read_table, small_table
 from tests.support import awkward, builders
 from tests.support import brute_force as brute
 from tests.support.checks import assert_same_rows, read_folder, rows_of, write_folder, write_marks
@@ -91,6 +91,15 @@ def test_resumed_extraction_keeps_what_is_there(spark, archive, tmp_path, out):
     assert_same_rows(inventory.drop("md5"), [("photo.dcm", "kept"), ("top.dcm", "new")])
 
 
+def test_packed_archive_with_a_large_allowlist_and_an_unwritable_name(spark, tmp_path, out, no_broadcast):
+    names = ["new.dcm", "done.dcm", "x" * 250 + ".dcm", "not allowed.dcm"]
+    scans = small_table(spark, [(n, builders.dicom(builders.volume())) for n in names], "path string, content binary")
+    write_folder(tmp_path / "out", {f"done.dcm{SUFFIX}": b""})
+    allowed = small_table(spark, zip(names[:3]), "filename string")
+    audit = steps.extract_images(packed_files(scans), out, "png", allowlist=allowed)
+    assert_same_rows(audit.select("path", "status"), zip(names, ["saved", "already_exists", "error"]))
+
+
 def test_scan_that_vanishes_during_extraction_is_an_error_row(spark, tmp_path, out):
     files = scan_files(spark, write_folder(tmp_path / "in", {"a.dcm": builders.dicom(builders.volume())}))
     judged = steps.judge_files(files, "png")
@@ -170,6 +179,7 @@ def test_organizing_completes_a_stopped_run(spark, awkward_study, tmp_path, out)
 
     (tmp_path / "out/tree" / min(tree)).unlink()
     marks = write_marks(f"{out}/tree")
+    dataset.organize_release(spark, f"{tmp_path}/splits", f"{awkward_study}/slice_images.parquet", out, "png")
     dataset.organize_release(spark, f"{tmp_path}/splits", images, out, "png")
     assert read_folder(f"{out}/tree") == tree and marks.items() <= write_marks(f"{out}/tree").items()
 

@@ -1,17 +1,19 @@
 """Hand-worked cases for the catalog, label, balance and image operators. All records are made up."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scanprep import schemas, transforms
 from scanprep.functions.text import count_caption
-from scanprep.operators import balance, catalog, extraction, images, labels, profiling
+from scanprep.operators import balance, catalog, extraction, images, labels, profiling, sampling
 from scanprep.queries import archive
 from scanprep.sources.files import packed_files, scan_files
-from scanprep.sources.images import decode_images, label_by_folder
+from scanprep.sources.images import check_images, decode_images, label_by_folder, usable
 from scanprep.sources.tables import small_table
-from tests.support import awkward
+from tests.support import awkward, builders
 from tests.support.checks import assert_same_rows, rows_of, write_folder
 
 RECORDS = {
@@ -111,3 +113,13 @@ def test_a_transform_that_works_in_place_still_gets_the_original(tree):
 
     variants = images.augment(tree.limit(1), brighten, copies=3)
     assert variants.count() == 3 and variants.select("rgb").distinct().count() == 1
+
+
+@pytest.mark.parametrize("sampler", [partial(sampling.sample_per_class, label_col="label"), sampling.sample_rows])
+def test_drawing_from_a_shortlist_equals_checking_every_image(spark, sampler):
+    whole = builders.png(builders.volume(1)[0])
+    files = {f"train/sound/{i}.png": whole for i in range(40)} | {f"train/ruined/{i}.png": b"" for i in range(40)}
+    files |= {f"val/mostly ruined/{i}.png": whole if i < 2 else b"" for i in range(200)}
+    tree = label_by_folder(packed_files(small_table(spark, files.items(), "path string, content binary")))
+    expected = sampler(usable(check_images(tree)).select("path", "label"), key="path", n=2)
+    assert_same_rows(images.draw_images(tree, partial(sampler, n=2), 2).select(expected.columns), expected)

@@ -29,11 +29,14 @@ CASES = [
     (catalog.route_catalog, catalog_sql.ROUTED_CATALOG),
     (catalog.catalog_csv_round_trip, catalog_sql.CATALOG_AFTER_CSV),
     (catalog.catalog_value_counts, catalog_sql.VALUE_COUNTS),
+    (catalog.other_scan_kinds, catalog_sql.OTHER_SCAN_KINDS),
+    (catalog.eyes_by_route, catalog_sql.EYES_BY_ROUTE),
     (catalog.take_catalog_rows, catalog_sql.CATALOG_PAGE),
     (catalog.lookup_files, catalog_sql.FILE_LOOKUP),
     (datasets.dataset_split_counts, datasets_sql.SPLIT_COUNTS),
     (datasets.split_folder_round_trip, datasets_sql.SPLITS_AFTER_CSV),
     (datasets.split_summary, datasets_sql.SPLIT_SUMMARY),
+    (datasets.class_split_matrix, datasets_sql.CLASS_SPLIT_MATRIX),
     (datasets.image_coverage_by_class, datasets_sql.IMAGE_COVERAGE),
     (evaluation.decode_logits, evaluation_sql.DECODED_LOGITS),
     (evaluation.confusion_matrix, evaluation_sql.CONFUSION_MATRIX),
@@ -50,6 +53,7 @@ CASES = [
     (labels.join_labels, labels_sql.LABEL_PAIRS),
     (labels.first_label_per_file, labels_sql.FIRST_LABELS),
     (labels.class_support, labels_sql.CLASS_SUPPORT),
+    (labels.supported_files, labels_sql.SUPPORTED_FILES),
     (labels.label_join_coverage, labels_sql.JOIN_COVERAGE),
     (labels.data_check_report, labels_sql.DATA_CHECK),
     (labels.dataset_funnel, labels_sql.DATASET_FUNNEL),
