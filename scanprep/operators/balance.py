@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanprep.functions.numbers import ratio
@@ -81,7 +81,7 @@ def split_summary(df: DataFrame, distinct: Mapping[str, str] | None = None) -> D
     counts = df.rollup("split_name").agg(
         F.count("*").alias("n_rows"), *(F.count_distinct(col).alias(name) for name, col in distinct.items())
     )
-    share = F.col("n_rows") / F.max("n_rows").over(Window.partitionBy())
+    share = F.col("n_rows") / df.agg(F.count("*")).scalar()
     return counts.select("split_name", "n_rows", share.alias("share"), *distinct)
 
 

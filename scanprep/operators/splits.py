@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanprep.functions.numbers import exact, floor_div, seeded_hash, total
@@ -41,14 +41,14 @@ def filter_min_support(df: DataFrame, label_col: str = "label", min_samples: int
 def class_support(df: DataFrame, label_col: str = "label", min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Each class's size, whether it is ``kept``, and what would remain if its size were the threshold."""
     sizes = checkpoint(class_sizes(df, label_col).withColumnRenamed("n", "n_files"))
-    # N rows allow fewer than sqrt(2N) different class sizes, so one window over the sizes is safe.
-    this_large = Window.orderBy(F.desc("n_files"))
-    thresholds = group_counts(sizes, ["n_files"]).select(
+    per_size = sizes.groupBy("n_files").agg(F.count("*").alias("classes"), F.sum("n_files").alias("files"))
+    amounts = ["classes", "files"]
+    thresholds = running_totals(per_size, [F.desc("n_files")], amounts).select(
         "n_files",
         (F.col("n_files") >= min_samples).alias("kept"),
-        F.sum("n").over(this_large).alias("classes_at_threshold"),
-        F.sum(F.col("n") * F.col("n_files")).over(this_large).alias("files_at_threshold"),
+        *((F.col(f"{name}_before") + F.col(name)).alias(f"{name}_at_threshold") for name in amounts),
     )
+    # N rows allow fewer than sqrt(2N) different class sizes: 1.5 million for a trillion rows.
     return sizes.join(F.broadcast(thresholds), "n_files").select(label_col, *thresholds.columns)
 
 

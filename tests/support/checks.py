@@ -2,6 +2,7 @@
 
 import contextlib
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -43,8 +44,9 @@ def plan_of(df):
 
 
 def assert_scalable_plan(df):
-    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert node not in plan_of(df)
+    """No product of two tables, no row-at-a-time Python, and no window over everything."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(df))
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan_of(df))
 
 
 @contextlib.contextmanager
