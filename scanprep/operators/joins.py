@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanprep.operators.sketches import frequent_values
 from scanprep.session import estimated_bytes, shuffle_partitions
 
 # A key is hot from this share of the rows, so there are never more than a few hundred hot keys.
@@ -16,8 +17,6 @@ HOT_SHARE = 0.005
 # Salts land in tasks by hash. With this many, the fullest of 10,000 tasks has about 1.3 times the mean.
 SALTS_PER_TASK = 64
 
-_COUNTERS_PER_VALUE = 20
-
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -25,20 +24,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= threshold
 
 
-def frequent_values(df: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """The non-null values with about ``min_share`` of the rows or more: ``value, approx_rows, total_rows``.
-
-    One pass fills a frequent-items sketch of fixed size, and nothing is shuffled by value. A count is
-    off by less than a fifth of ``min_share`` of all rows.
-    """
-    most = math.ceil(1 / min_share)
-    sketch = F.expr(f"approx_top_k(value, {2 * most}, {_COUNTERS_PER_VALUE * most})")
-    values = df.select(value.alias("value")).where(F.isnotnull("value"))
-    top = values.agg(sketch.alias("top"), F.count("*").alias("total_rows"))
-    counts = top.select(F.inline("top").alias("value", "approx_rows"), "total_rows")
-    return counts.where(F.col("approx_rows") >= F.col("total_rows") * min_share)
-
-
 def join_skewed(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Equi-join in which any key may hold a large share of ``left``. ``how`` is inner or a left join.
 

@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from scanprep.functions.numbers import total
 from scanprep.operators.joins import join_skewed
-from scanprep.session import checkpoint
-
-# 2**14 registers per sketch give a standard error of 0.8%.
-SKETCH_PRECISION = 14
 
 
 def key_profile(df: DataFrame, keys: Sequence[str], weight: Column | str | None = None) -> DataFrame:
@@ -59,22 +55,3 @@ def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     """Every row whose non-null key occurs more than once, with that number as ``n_rows``."""
     repeated = group_counts(df, [key]).where(F.col("n") > 1).withColumnRenamed("n", "n_rows")
     return join_skewed(df, repeated, key).select(*df.columns, "n_rows")
-
-
-def approx_key_profile(df: DataFrame, by: str, keys: Sequence[str]) -> DataFrame:
-    """``n_rows`` and an estimate ``approx_<key>`` of each key's distinct values, per group and overall.
-
-    The overall row has a null group and covers the rows of no group too. Only HyperLogLog sketches
-    are shuffled, and the overall row merges those of the groups.
-    """
-    # Sketches ignore empty strings, so values are hashed first.
-    hashes = {key: F.when(F.isnotnull(key), F.xxhash64(key)) for key in keys}
-    sketches = df.groupBy(by).agg(
-        F.count("*").alias("n_rows"),
-        *(F.hll_sketch_agg(value, SKETCH_PRECISION).alias(f"_{key}") for key, value in hashes.items()),
-    )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(f"_{key}")).alias(f"approx_{key}") for key in keys]
-    merged = [total("n_rows").alias("n_rows"), *estimates]
-    sketches = checkpoint(sketches)
-    per_group = sketches.dropna(subset=[by]).groupBy(by).agg(*merged)
-    return per_group.unionByName(sketches.agg(*merged), allowMissingColumns=True)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanprep import schemas
-from scanprep.operators import catalog, profiling
-from scanprep.operators.joins import frequent_values
+from scanprep.operators import catalog, profiling, sketches
 from scanprep.queries import study
 from scanprep.session import scratch_folder
 from scanprep.sinks.tables import write_table
@@ -64,11 +63,11 @@ def lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct files and patients per modality and overall."""
-    profile = profiling.approx_key_profile(study.catalog(spark, data_dir), "modality", ["filename", "patient_id"])
+    profile = sketches.approx_key_profile(study.catalog(spark, data_dir), "modality", ["filename", "patient_id"])
     return profile.toDF("modality", "n_rows", "approx_files", "approx_patients")
 
 
 def approx_frequent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient ids with an outsized share of the catalog, such as device defaults."""
-    frequent = frequent_values(study.catalog(spark, data_dir), F.col("patient_id"), FREQUENT_PATIENT_SHARE)
+    frequent = sketches.frequent_values(study.catalog(spark, data_dir), F.col("patient_id"), FREQUENT_PATIENT_SHARE)
     return frequent.withColumnRenamed("value", "patient_id")

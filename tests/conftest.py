@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and two attempts per task.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

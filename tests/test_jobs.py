@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from scanprep import cli, schemas, storage
+from scanprep.formats import pictures
 from scanprep.operators import extraction as steps
 from scanprep.plans import catalog, dataset, extraction, image_folder, image_tree, labels
 from scanprep.sinks.tables import write_splits
@@ -80,6 +82,23 @@ def test_extraction_writes_exactly_the_saved_images_once(spark, awkward_study, a
     assert rows_per_run == {1: len(expected), 2: len(expected)}
 
 
+def test_extraction_survives_a_task_that_fails_halfway(spark, awkward_study, archive, tmp_path, out, monkeypatch):
+    encode, encoded = pictures.encode, []
+
+    def fail_on_first_attempt(rgb, image_format):
+        encoded.append(rgb)
+        if len(encoded) == 10 and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise OSError("made-up failure")
+        return encode(rgb, image_format)
+
+    monkeypatch.setattr(pictures, "encode", fail_on_first_attempt)
+    audit = extraction.extract_bucket(spark, archive, out, image_format="png")
+    assert (tmp_path / "failed").exists()
+    assert_same_rows(audit.select("path", "status", "height", "width", "rgb_md5"), brute.bucket_audit(awkward_study))
+    assert read_folder(f"{out}/images").keys() == {name + SUFFIX for name in brute.saved_keys(awkward_study)}
+
+
 def test_resumed_extraction_keeps_what_is_there(spark, archive, tmp_path, out):
     found = {f"photo.dcm{SUFFIX}": b"damaged", "notes.txt": b"mine", f"{storage.PARTIAL_PREFIX}1": b"half"}
     write_folder(tmp_path / "out/images", found)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from scanprep.functions.numbers import seeded_hash
 from scanprep.operators import ordering
-from scanprep.operators.joins import frequent_values, join_skewed
-from scanprep.operators.profiling import approx_key_profile
+from scanprep.operators.joins import join_skewed
+from scanprep.operators.sketches import approx_key_profile, frequent_values
 from scanprep.queries import archive, catalog, labels
 from scanprep.sources.tables import small_table
 from tests.support.checks import assert_same_rows, plan_of, rows_of, run_sql, settings_changed
@@ -75,6 +75,10 @@ def test_frequent_values_among_more_keys_than_the_sketch_holds(spark):
     assert (value, total) == (-1, 200_000) and abs(estimate - 4_000) <= 400
 
 
+def test_salted_join_of_an_empty_table(skewed, no_broadcast):
+    assert join_skewed(skewed.where("id < 0"), skewed, "key").isEmpty()
+
+
 def test_distinct_estimates_of_large_groups(spark):
     rows = spark.range(300_000).select((F.col("id") % 2).alias("group"), (F.col("id") % 100_000).alias("key"))
     estimates = {row.group: row.approx_key for row in approx_key_profile(rows, "group", ["key"]).collect()}
