@@ -1,14 +1,16 @@
-"""The command line. Each command is a job of ``scanprep.plans`` and takes that function's parameters."""
+"""The command line. Each command is one of the ``JOBS`` and takes that function's parameters."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from scanprep.plans import catalog, dataset, evaluation, extraction, image_folder, image_tree, labels, training, vision
 from scanprep.session import build_session
 from scanprep.sinks.tables import publish
+from scanprep.streaming import jobs as streams
 
 JOBS = (
     catalog.list_archive,
@@ -37,6 +39,12 @@ JOBS = (
     vision.finetune_vision_model,
     evaluation.evaluate_predictions,
     evaluation.evaluate_image_tree,
+    streams.stream_catalog,
+    streams.stream_images,
+    streams.stream_summary,
+    streams.stream_labels,
+    streams.stream_progress,
+    streams.stream_confusion,
 )
 
 _VALUE_TYPES = {"int": int, "float": float, "str": str}
@@ -45,6 +53,8 @@ _VALUE_TYPES = {"int": int, "float": float, "str": str}
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, show, save = (options.pop(name) for name in ("job", "show", "save"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("scanprep").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if save:
         result = publish(result, save)

@@ -1,7 +1,8 @@
-"""Headers and uncompressed frames of little-endian DICOM Part 10 files."""
+"""Headers and frames of little-endian DICOM Part 10 files. Compressed frames need pydicom 3 and its codecs."""
 
 from __future__ import annotations
 
+import contextlib
 import io
 import struct
 from collections.abc import Container
@@ -12,6 +13,11 @@ import numpy as np
 from scanprep.formats import DamagedFile
 from scanprep.formats.dicom_tags import TAGS, UNSIGNED_SHORT_TAGS
 
+try:
+    from pydicom.pixels import pixel_array as decompress
+except ImportError:
+    decompress = None
+
 IMPLICIT_SYNTAX = "1.2.840.10008.1.2"
 EXPLICIT_SYNTAX = "1.2.840.10008.1.2.1"
 META_GROUP = 0x0002
@@ -59,11 +65,12 @@ class DicomFile:
             self._count("Columns"),
             self._count("SamplesPerPixel"),
         )
+        self._compressed = self.get("TransferSyntaxUID") not in (IMPLICIT_SYNTAX, EXPLICIT_SYNTAX)
         self._dtype = self._pixel_type()
 
     @property
     def decodable(self) -> bool:
-        """Whether the pixels are uncompressed, of 8 or 16 bits, and all there."""
+        """Whether the pixels are of 8 or 16 bits and all there or, if compressed, read by a codec at hand."""
         return self._dtype is not None
 
     def value(self, tag: int) -> str | None:
@@ -80,6 +87,8 @@ class DicomFile:
 
     def frame(self, index: int) -> np.ndarray:
         """The stored values of one frame, flat. Only that frame is fetched."""
+        if self._compressed:
+            return self._decompress(index)
         length = self.shape.height * self.shape.width * self.shape.samples * self._dtype.itemsize
         self._stream.seek(self._pixel_start + index * length)
         return np.frombuffer(self._take(length), self._dtype)
@@ -155,10 +164,21 @@ class DicomFile:
 
     def _pixel_type(self) -> np.dtype | None:
         bits = self._count("BitsAllocated")
-        uncompressed = self.get("TransferSyntaxUID") in (IMPLICIT_SYNTAX, EXPLICIT_SYNTAX)
-        if not (uncompressed and bits in (8, 16) and all(self.shape)):
+        if not (self.has_pixels and bits in (8, 16) and all(self.shape)):
             return None
         frames, height, width, samples = self.shape
-        if frames * height * width * samples * bits // 8 > self._pixel_bytes:
-            return None
-        return np.dtype(f"<{'i' if self._count('PixelRepresentation') == 1 else 'u'}{bits // 8}")
+        if self._compressed:
+            with contextlib.suppress(DamagedFile):
+                return self._decompress(frames - 1).dtype
+        elif frames * height * width * samples * bits // 8 <= self._pixel_bytes:
+            return np.dtype(f"<{'i' if self._count('PixelRepresentation') == 1 else 'u'}{bits // 8}")
+        return None
+
+    def _decompress(self, index: int) -> np.ndarray:
+        if decompress is None:
+            raise DamagedFile("compressed pixels need pydicom")
+        self._stream.seek(0)
+        try:
+            return decompress(self._stream, index=index, raw=True).ravel()
+        except (AttributeError, EOFError, RuntimeError, ValueError, struct.error) as error:
+            raise DamagedFile(f"no codec reads the pixels: {error}") from error

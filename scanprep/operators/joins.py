@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from scanprep.operators.sketches import frequent_values
 from scanprep.session import estimated_bytes, shuffle_partitions
 
-# A key is hot from this share of the rows, so there are never more than a few hundred hot keys.
+# A key is hot if it has this share of all rows, so at most some 200 are, and this share of one task's rows.
 HOT_SHARE = 0.005
+MIN_TASKS_FILLED = 0.25
 # Salts land in tasks by hash. With this many, the fullest of 10,000 tasks has about 1.3 times the mean.
 SALTS_PER_TASK = 64
 
@@ -53,7 +54,9 @@ def _salts_per_key(df: DataFrame, key: str) -> Column | None:
     """The number of salts of a row's key, or None if no key is hot. Keys are collected as hashes."""
     key_hash = F.xxhash64(F.col(key).cast("string"))
     tasks = shuffle_partitions(df.sparkSession)
-    loads = {value: tasks * n / n_rows for value, n, n_rows in frequent_values(df, key_hash, HOT_SHARE).collect()}
-    # A key that fills less than a quarter of one task is left alone.
-    entries = [f"{value}L, {math.ceil(load * SALTS_PER_TASK)}" for value, load in loads.items() if load > 0.25]
+    entries = []
+    for value, n, n_rows in frequent_values(df, key_hash, HOT_SHARE).collect():
+        tasks_filled = tasks * n / n_rows
+        if tasks_filled > MIN_TASKS_FILLED:
+            entries.append(f"{value}L, {min(n, math.ceil(tasks_filled * SALTS_PER_TASK))}")
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(entries)})"), key_hash), F.lit(1)) if entries else None

@@ -13,7 +13,7 @@ from scanprep import versions
 from scanprep.operators.ordering import first_per_key
 from scanprep.session import qualify
 from scanprep.sinks.tables import write_table
-from scanprep.sources.tables import empty_table
+from scanprep.sources.tables import empty_table, without_wildcards
 
 PARTS_PER_COMPACTION = 8
 
@@ -69,5 +69,5 @@ class KeyedTable:
     def _scan(self, parts: Sequence[tuple[int, int]]) -> DataFrame:
         if not parts:
             return empty_table(self.spark, self._stored_schema)
-        folders = (versions.version_folder(self.folder, number) for number, _ in parts)
+        folders = (without_wildcards(versions.version_folder(self.folder, number)) for number, _ in parts)
         return self.spark.read.schema(self._stored_schema).parquet(*folders)

@@ -37,7 +37,7 @@ def read_dicom_catalog(files: DataFrame, only: Column | None = None, unless_exis
     """One row per file with its main header values; absent ones are null. No pixel is read.
 
     ``ndim`` is the rank that the pixel array would have: 2, plus 1 for several frames, plus 1 for
-    colour. It is -1 if the pixels are absent, compressed or cut.
+    colour. It is -1 if the pixels are absent, cut, or compressed beyond the codecs at hand.
     ``only`` and ``unless_exists`` skip files as in ``map_files``.
     """
 

@@ -39,7 +39,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_published(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """The newest version of a Parquet output."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(_without_wildcards(versions.current(qualify(spark, folder))))
+    return reader.parquet(without_wildcards(versions.current(qualify(spark, folder))))
 
 
 def read_input(spark: SparkSession, location: str, csv_schema: str) -> DataFrame:
@@ -90,7 +90,7 @@ def read_table(
         options["lineSep"] = "\n"
     if keep_empty:
         options["nullValue"] = uuid.uuid4().hex
-    table = spark.read.options(**options).csv(_without_wildcards(location), stored)
+    table = spark.read.options(**options).csv(without_wildcards(location), stored)
     table = table.toDF(*(f"_{position}" for position in range(len(names))))
     columns = (F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in declared.names)
     return table.select([column.cast(f.dataType).alias(f.name) for column, f in zip(columns, declared)])
@@ -152,6 +152,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
+def without_wildcards(location: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
+
+
 def _header_line(location: str) -> str | None:
     if storage.is_folder(location):
         parts = (e.name for e in storage.list_folder(location) if e.size_bytes and not _is_hidden(e.name))
@@ -165,7 +170,3 @@ def _header_line(location: str) -> str | None:
 
 def _is_hidden(name: str) -> bool:
     return name.startswith((".", "_"))
-
-
-def _without_wildcards(location: str) -> str:
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)

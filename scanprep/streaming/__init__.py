@@ -1,6 +1,7 @@
 """Structured Streaming versions of the jobs, for data that keeps arriving.
 
-Each job takes a streaming DataFrame and an ``out`` folder and returns the running query. Started again
-with the same folder it goes on where it stopped. Results depend neither on batch boundaries nor on the
-order of arrival, and no row is dropped for being late, so none of the jobs sets a watermark.
+Each stream takes a streaming DataFrame and an ``out`` folder and returns the running query; ``jobs`` runs
+them over an inbox folder. Started again with the same ``out``, a stream goes on where it stopped. Results
+depend neither on batch boundaries nor on the order of arrival. No row is dropped for being late, so
+there are no watermarks.
 """

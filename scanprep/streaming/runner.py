@@ -17,7 +17,8 @@ FILES_PER_BATCH = 1_000
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the rows of the Parquet files that appear anywhere under ``folder``."""
-    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
+    # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 

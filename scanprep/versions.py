@@ -7,6 +7,7 @@ Readers take the newest version that counts. Nothing is ever deleted. A folder h
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 
@@ -15,6 +16,7 @@ from scanprep import storage
 MARKER = "_COMMITTED"
 
 _VERSION_NAME = re.compile(r"v\d{6,}")
+_log = logging.getLogger(__name__)
 
 
 def next_version(folder: str) -> str:
@@ -25,6 +27,7 @@ def next_version(folder: str) -> str:
 def commit(version: str, note: str = "") -> None:
     """Make a fully written version the one that readers see."""
     storage.write_file(f"{version}/{MARKER}", note.encode())
+    _log.info("Published %s", version)
 
 
 def commit_note(version: str) -> str:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from scanprep.encoders import network_input
-from scanprep.formats import DamagedFile, pictures, png, xlsx
+from scanprep.formats import DamagedFile, dicom, pictures, png, xlsx
 from scanprep.formats.dicom import DicomFile
 from scanprep.pixels import stretch_to_bytes
 from tests.support import builders as b
@@ -80,6 +80,19 @@ def test_number_of_frames(frames, decodable):
     assert parse(b.dicom(b.volume(2), extra={0x00280008: ("IS", frames)})).decodable == decodable
 
 
+def test_compressed_pixels_go_to_a_codec_if_there_is_one(monkeypatch):
+    def refuse(*_, **__):
+        raise RuntimeError("made-up codec failure")
+
+    pixels = b.volume()
+    content = b.dicom(pixels, syntax=b.JPEG_2000)
+    for codec in (None, refuse):
+        monkeypatch.setattr(dicom, "decompress", codec)
+        assert parse(content).has_pixels and not parse(content).decodable
+    monkeypatch.setattr(dicom, "decompress", lambda stream, index, raw: pixels[index])
+    assert parse(content).decodable and parse(content).frame(1).tolist() == pixels[1].ravel().tolist()
+
+
 def test_no_cut_file_is_decodable():
     scan, picture = b.dicom(b.volume()), b.png(b.volume(1)[0])
     for length in range(len(scan)):

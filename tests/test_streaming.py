@@ -1,55 +1,60 @@
 """Each stream ends with the batch answer, although its rows come in a bad order and a batch is replayed."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
-from scanprep.queries import study
 from scanprep.queries.audit_sql import VISIT_SUCCEEDED
 from scanprep.queries.evaluation_sql import SCORED_OUTPUTS
 from scanprep.queries.labels_sql import FIRST_LABELS
 from scanprep.queries.study_sql import IS_LEFT_EYE, IS_RIGHT_EYE
-from scanprep.schemas import STUDY_TABLES
-from scanprep.sources.files import packed_files
-from scanprep.streaming import archive, catalog, monitoring
-from scanprep.streaming.runner import LARGE_STATE_SETTINGS, read_inbox
+from scanprep.streaming import jobs
+from scanprep.streaming.archive import read_audit
+from scanprep.streaming.runner import LARGE_STATE_SETTINGS
 from tests.support import brute_force as brute
 from tests.support.checks import assert_same_rows, read_folder, run_sql, settings_changed
 
+YEARS_AGO = 1_000_000_000
+
 
 @pytest.fixture
 def replay(spark, awkward_study, tmp_path):
     """Deliver a table in three files, highest keys first, with a crash before the second batch is committed."""
 
-    def run(table, start):
+    def run(table, job, **options):
         rows = pq.read_table(f"{awkward_study}/{table}.parquet")
         rows = rows.sort_by([(rows.column_names[0], "descending")])
         inbox, out, cuts = tmp_path / "inbox", tmp_path / "out", [0, len(rows) // 2, len(rows) - 4, len(rows)]
         inbox.mkdir()
-        for number in range(3):
+
+        def deliver(number):
             pq.write_table(rows[cuts[number] : cuts[number + 1]], inbox / f"{number}.parquet")
-            if number > 0:
-                start(read_inbox(spark, str(inbox), STUDY_TABLES[table], 1), str(out)).awaitTermination()
-            if number == 1:
-                for commit_record in ("1", ".1.crc"):
-                    (out / "_progress/commits" / commit_record).unlink()
-        return str(out)
 
-    return run
+        deliver(0)
+        deliver(1)
+        job(spark, str(inbox), str(out), files_per_batch=1, **options)
+        for commit_record in ("1", ".1.crc"):
+            (out / "_progress/commits" / commit_record).unlink()
+        deliver(2)
+        os.utime(inbox / "2.parquet", (YEARS_AGO, YEARS_AGO))
+        return job(spark, str(inbox), str(out), files_per_batch=1, **options)
 
+    return run
 
-def test_catalog_stream(spark, awkward_study, replay):
-    out = replay("archive_objects", lambda rows, out: archive.catalog_arrivals(packed_files(rows, "object_key"), out))
-    assert_same_rows(archive.read_catalog(spark, out).drop("error"), brute.catalog(awkward_study))
 
+def test_catalog_stream(awkward_study, replay):
+    assert_same_rows(replay("archive_objects", jobs.stream_catalog).drop("error"), brute.catalog(awkward_study))
 
-def test_lower_key_that_arrives_last_replaces_the_image(spark, awkward_study, replay):
-    def start(rows, out):
-        return archive.extract_arrivals(packed_files(rows, "object_key"), out, "png")
 
-    out, expected = replay("archive_objects", start), brute.bucket_audit(awkward_study)
-    assert_same_rows(archive.read_audit(spark, out).select("path", "status", "height", "width", "rgb_md5"), expected)
-    digests = [brute.md5(brute.decode_png(content)) for content in read_folder(f"{out}/images").values()]
-    assert sorted(digests) == sorted(row[-1] for row in expected if row[1] == "saved")
+def test_lower_key_that_arrives_last_replaces_the_image(spark, awkward_study, replay, tmp_path):
+    receipts = replay("archive_objects", jobs.stream_images, image_format="png")
+    audit, expected = read_audit(spark, f"{tmp_path}/out"), brute.bucket_audit(awkward_study)
+    assert_same_rows(audit.select("path", "status", "height", "width", "rgb_md5"), expected)
+    saved = {path: md5 for path, status, *_, md5 in expected if status == "saved"}
+    assert_same_rows(receipts.select("path", "rgb_md5"), saved.items())
+    digests = [brute.md5(brute.decode_png(content)) for content in read_folder(tmp_path / "out/images").values()]
+    assert sorted(digests) == sorted(saved.values())
 
 
 def test_running_summary(spark, awkward_study, replay):
@@ -57,16 +62,13 @@ def test_running_summary(spark, awkward_study, replay):
         SELECT coalesce(modality, 'Unknown'), coalesce(sop_class_uid, 'Unknown'), count(*),
                count(*) FILTER ({IS_LEFT_EYE}), count(*) FILTER ({IS_RIGHT_EYE}), count(DISTINCT patient_id)
         FROM scan_catalog GROUP BY 1, 2"""
-    summary = catalog.running_summary(spark, replay("scan_catalog", catalog.summarize_arrivals))
-    assert_same_rows(summary.read().drop("last_batch"), run_sql(sql, awkward_study))
+    assert_same_rows(replay("scan_catalog", jobs.stream_summary), run_sql(sql, awkward_study))
     assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
 
-def test_better_match_replaces_the_stored_label(spark, awkward_study, replay, no_broadcast):
-    diagnoses = study.diagnoses(spark, awkward_study)
-    out = replay("scan_catalog", lambda rows, out: catalog.label_arrivals(rows, diagnoses, out))
-    expected = run_sql(FIRST_LABELS, awkward_study).drop_columns("laterality")
-    assert_same_rows(catalog.labelled_scans(spark, out).read(), expected)
+def test_better_match_replaces_the_stored_label(awkward_study, replay, no_broadcast):
+    labelled = replay("scan_catalog", jobs.stream_labels, label_lines=f"{awkward_study}/label_lines.parquet")
+    assert_same_rows(labelled, run_sql(FIRST_LABELS, awkward_study).drop_columns("laterality"))
 
 
 def test_audit_hours_are_utc_hours_in_any_time_zone(spark, awkward_study, replay):
@@ -75,13 +77,12 @@ def test_audit_hours_are_utc_hours_in_any_time_zone(spark, awkward_study, replay
                count(filename) FILTER ({VISIT_SUCCEEDED}), count(filename) FILTER (NOT {VISIT_SUCCEEDED})
         FROM (SELECT DISTINCT * FROM audit_rows) GROUP BY 1, 2"""
     with settings_changed(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        out = replay("audit_rows", monitoring.follow_audit)
-    assert_same_rows(monitoring.audit_hours(spark, out).read().drop("last_batch"), run_sql(sql, awkward_study))
+        hours = replay("audit_rows", jobs.stream_progress)
+    assert_same_rows(hours, run_sql(sql, awkward_study))
 
 
-def test_confusion_counts(spark, awkward_study, replay):
+def test_confusion_counts(awkward_study, replay):
     sql = f"""
         WITH {SCORED_OUTPUTS}
         SELECT run_name, epoch, split_name, y_true, y_pred, count(*), avg(loss) FROM scored GROUP BY ALL"""
-    out = replay("model_outputs", lambda rows, out: monitoring.follow_predictions(rows, 20, out))
-    assert_same_rows(monitoring.confusion_counts(spark, out).read(), run_sql(sql, awkward_study))
+    assert_same_rows(replay("model_outputs", jobs.stream_confusion, num_classes=20), run_sql(sql, awkward_study))
