@@ -25,16 +25,15 @@ def write_images(
     Returns the rows without their pixels, with ``output_path`` and with ``rgb_md5``, the digest of the
     RGB bytes before encoding.
     """
-    folder = qualify(images.sparkSession, folder)
-    image_format = pictures.choose_format(image_format)
-    storage.make_folder(folder)
+    folder, image_format = qualify(images.sparkSession, folder), pictures.choose_format(image_format)
+    with storage.workspace_in(folder) as workspace:
 
-    def write(rgb: np.ndarray, name: str) -> Iterator[tuple]:
-        location = storage.join(folder, name)
-        storage.write_file(location, pictures.encode(rgb, image_format))
-        yield location, md5_hex(rgb.tobytes())
+        def write(rgb: np.ndarray, name: str) -> Iterator[tuple]:
+            location = storage.join(folder, name)
+            storage.write_file(location, pictures.encode(rgb, image_format), workspace)
+            yield location, md5_hex(rgb.tobytes())
 
-    return materialize(map_images(images, write, "output_path string, rgb_md5 string", [name_col]))
+        return materialize(map_images(images, write, "output_path string, rgb_md5 string", [name_col]))
 
 
 def copy_files(files: DataFrame, folder: str, target_col: str = "target") -> DataFrame:
@@ -43,12 +42,12 @@ def copy_files(files: DataFrame, folder: str, target_col: str = "target") -> Dat
     A target that already holds the same bytes is left untouched.
     """
     folder = qualify(files.sparkSession, folder)
-    storage.make_folder(folder)
+    with storage.workspace_in(folder) as workspace:
 
-    def copy(stream: BinaryIO, target: str) -> Iterator[tuple]:
-        content, location = stream.read(), storage.join(folder, target)
-        if not (storage.is_file(location) and storage.read_file(location) == content):
-            storage.write_file(location, content)
-        yield (md5_hex(content),)
+        def copy(stream: BinaryIO, target: str) -> Iterator[tuple]:
+            content, location = stream.read(), storage.join(folder, target)
+            if not (storage.is_file(location) and storage.read_file(location) == content):
+                storage.write_file(location, content, workspace)
+            yield (md5_hex(content),)
 
-    return materialize(map_files(files, copy, "md5 string", [target_col], only=F.isnotnull(target_col)))
+        return materialize(map_files(files, copy, "md5 string", [target_col], only=F.isnotnull(target_col)))

@@ -84,25 +84,45 @@ def read_file(location: str) -> bytes:
         return stream.read()
 
 
-def write_file(location: str, content: bytes) -> None:
-    """Write a file so that its name never shows a part of it, even if the task dies or runs twice."""
-    store, path = _resolve(location)
+@contextlib.contextmanager
+def workspace_in(folder: str) -> Iterator[str | None]:
+    """Create ``folder`` with a hidden place of this run's own for files that are not yet whole.
+
+    That place is removed afterwards, along with whatever killed tasks left in it. Object stores need none.
+    """
+    store, path = _resolve(folder)
     if store.type_name in _ATOMIC_UPLOADS:
-        _upload(store, path, content)
+        store.create_dir(path)
+        yield None
         return
-    folder = posixpath.dirname(path)
-    own_partial = f"{folder}/{PARTIAL_PREFIX}{uuid.uuid4().hex}"
+    own_workspace = f"{path}/{PARTIAL_PREFIX}{uuid.uuid4().hex}"
+    store.create_dir(own_workspace)
     try:
-        try:
-            _upload(store, own_partial, content)
-        except FileNotFoundError:
-            store.create_dir(folder)
-            _upload(store, own_partial, content)
-        store.move(own_partial, path)
-    except BaseException:
+        yield own_workspace
+    finally:
         with contextlib.suppress(OSError):
-            store.delete_file(own_partial)
-        raise
+            store.delete_dir(own_workspace)
+
+
+def write_file(location: str, content: bytes, workspace: str | None = None) -> None:
+    """Write a file so that its name never shows a part of it, even if the task dies or runs twice.
+
+    Tasks that write many files share one ``workspace_in`` a folder above them.
+    """
+    store, path = _resolve(location)
+    if store.type_name in _ATOMIC_UPLOADS:
+        _upload(store, path, content)
+    elif workspace is None:
+        with workspace_in(location.rpartition("/")[0]) as own_workspace:
+            write_file(location, content, own_workspace)
+    else:
+        draft = f"{workspace}/{uuid.uuid4().hex}"
+        _upload(store, draft, content)
+        try:
+            store.move(draft, path)
+        except OSError:
+            store.create_dir(posixpath.dirname(path))
+            store.move(draft, path)
 
 
 def _upload(store: fs.FileSystem, path: str, content: bytes) -> None:

@@ -1,12 +1,12 @@
 """The jobs on real folders: what they write, and how they behave when they are run again."""
 
+import os
 from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 
 from scanprep import cli, schemas, storage
-from scanprep.formats import pictures
 from scanprep.operators import extraction as steps
 from scanprep.plans import catalog, dataset, extraction, image_folder, image_tree, labels
 from scanprep.sinks.tables import write_splits
@@ -82,17 +82,19 @@ def test_extraction_writes_exactly_the_saved_images_once(spark, awkward_study, a
     assert rows_per_run == {1: len(expected), 2: len(expected)}
 
 
-def test_extraction_survives_a_task_that_fails_halfway(spark, awkward_study, archive, tmp_path, out, monkeypatch):
-    encode, encoded = pictures.encode, []
+def test_extraction_survives_a_worker_that_dies_in_a_write(spark, awkward_study, archive, tmp_path, out, monkeypatch):
+    upload, written = storage._upload, []
 
-    def fail_on_first_attempt(rgb, image_format):
-        encoded.append(rgb)
-        if len(encoded) == 10 and TaskContext.get().attemptNumber() == 0:
+    def die_on_first_attempt(store, path, content):
+        written.append(path)
+        task = TaskContext.get()
+        if task and task.attemptNumber() == 0 and len(written) == 10:
+            upload(store, path, content[:5])
             (tmp_path / "failed").touch()
-            raise OSError("made-up failure")
-        return encode(rgb, image_format)
+            os._exit(1)
+        upload(store, path, content)
 
-    monkeypatch.setattr(pictures, "encode", fail_on_first_attempt)
+    monkeypatch.setattr(storage, "_upload", die_on_first_attempt)
     audit = extraction.extract_bucket(spark, archive, out, image_format="png")
     assert (tmp_path / "failed").exists()
     assert_same_rows(audit.select("path", "status", "height", "width", "rgb_md5"), brute.bucket_audit(awkward_study))
