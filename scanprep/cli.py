@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from scanprep.plans import catalog, dataset, evaluation, extraction, image_folder, image_tree, labels, training, vision
+from scanprep.queries.by_name import query
 from scanprep.session import build_session
 from scanprep.sinks.tables import publish
 from scanprep.streaming import jobs as streams
@@ -27,6 +28,7 @@ JOBS = (
     labels.store_master_sheet,
     labels.merge_deliveries,
     dataset.prepare_dataset,
+    dataset.split_table,
     dataset.split_counts,
     dataset.balance_report,
     dataset.distribution_report,
@@ -45,6 +47,7 @@ JOBS = (
     streams.stream_labels,
     streams.stream_progress,
     streams.stream_confusion,
+    query,
 )
 
 _VALUE_TYPES = {"int": int, "float": float, "str": str}

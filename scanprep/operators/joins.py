@@ -28,14 +28,16 @@ def fits_broadcast(df: DataFrame) -> bool:
 def join_skewed(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Equi-join in which any key may hold a large share of ``left``. ``how`` is inner or a left join.
 
-    If ``right`` is small enough, Spark broadcasts it and skew does not matter. Otherwise a pass over
+    If ``right`` is small enough, it is broadcast and skew does not matter. Otherwise a pass over
     the key column finds the hot keys; their left rows are salted over as many tasks as their share
     calls for, and their right rows repeated for each salt. Adaptive execution alone does not suffice:
     it leaves a skewed join as it is when one side is an aggregate on the join key, as most here are.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted.")
-    salts = None if fits_broadcast(right) else _salts_per_key(left, on)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), on, how)
+    salts = _salts_per_key(left, on)
     if salts is None:
         return left.join(right, on, how)
     # The partition number tells apart rows that are exact copies.

@@ -89,7 +89,8 @@ def rank_in_random_order(
     blocks = rows.groupBy(*block).agg(F.count("*").alias("_size")).join(groups, group_col)
     offset = F.sum("_size").over(Window.partitionBy(group_col).orderBy("_block")) - F.col("_size")
     position = F.row_number().over(Window.partitionBy(*block).orderBy("_random", key_col))
-    ranked = rows.withColumn("_position", position).join(blocks.withColumn("_offset", offset), block)
+    # The window leaves the rows sorted by block, so a merge join costs them nothing more.
+    ranked = rows.withColumn("_position", position).join(blocks.withColumn("_offset", offset).hint("merge"), block)
     rank = (F.col("_offset") + F.col("_position") - 1).alias(name)
     return ranked.select(*df.columns, *groups.drop(group_col).columns, rank)
 

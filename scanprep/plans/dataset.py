@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from scanprep import schemas
 from scanprep.functions import scans
 from scanprep.operators import balance, tree
-from scanprep.operators.labels import diagnoses_of, first_label_per_file, malformed_records, parse_labels
+from scanprep.operators.labels import (
+    DIAGNOSIS_COLUMNS,
+    diagnoses_of,
+    first_label_per_file,
+    malformed_records,
+    parse_labels,
+)
 from scanprep.operators.splits import MIN_SAMPLES, RATIOS, SEED, SPLIT_NAMES, check_ratios, stratified_split
 from scanprep.session import materialize, run_together
 from scanprep.sinks.tables import write_splits, write_table, write_tables
@@ -23,24 +29,43 @@ DATASET_ROUTES = {"op": scans.is_photograph, "opt_image": scans.is_oct_image}
 def prepare_dataset(
     spark: SparkSession,
     catalog: str,
-    label_lines: str,
+    labels: str,
     out: str,
     route: str = "opt_image",
     ratios: Sequence[float] = RATIOS,
     min_samples: int = MIN_SAMPLES,
     seed: int = SEED,
 ) -> DataFrame:
-    """Label the scans of one route from raw diagnosis lines and split them into train, val and test.
+    """Label the scans of one route with their diagnoses and split them into train, val and test.
 
-    Writes, as CSV, the parsed ``labels``, the ``malformed_lines``, the ``splits`` and a ``report`` of
-    rows, files, patients and classes per split. Returns the split rows.
+    ``labels`` holds either the sheet's lines, as ``label_seq`` and ``raw``, or parsed diagnoses. Writes,
+    as CSV, the ``splits`` and a ``report`` of rows, patients and classes per split; for raw lines
+    also the parsed ``labels`` and the ``malformed_lines``. Returns the split rows.
     """
     check_ratios(ratios)
-    rows = scans_on_route(read_input(spark, catalog, schemas.CATALOG_FIELDS), route)
-    diagnoses = store_labels(read_input(spark, label_lines, schemas.LABEL_LINES), out)
+    rows = scans_on_route(read_input(spark, catalog), route)
+    sheet = read_input(spark, labels)
+    diagnoses = store_labels(sheet, out) if "raw" in sheet.columns else sheet.select(DIAGNOSIS_COLUMNS)
     return release_dataset(label_scans(rows, diagnoses), out, ratios, min_samples, seed)
 
 
+def split_table(
+    spark: SparkSession,
+    table: str,
+    label_col: str,
+    key: str,
+    out: str,
+    ratios: Sequence[float] = RATIOS,
+    min_samples: int = MIN_SAMPLES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Drop the rare classes of any labelled table with a unique key, and split the rest.
+
+    Writes ``splits`` and ``report`` as CSV and returns the split rows.
+    """
+    return release_dataset(read_input(spark, table), out, ratios, min_samples, seed, label_col, key)
+
+
 def scans_on_route(catalog: DataFrame, route: str) -> DataFrame:
     if route not in DATASET_ROUTES:
         raise ValueError(f"A dataset is made of one of the routes {list(DATASET_ROUTES)}, not {route!r}.")
@@ -61,11 +86,18 @@ def label_scans(catalog: DataFrame, diagnoses: DataFrame) -> DataFrame:
 
 
 def release_dataset(
-    labelled: DataFrame, out: str, ratios: Sequence[float] = RATIOS, min_samples: int = MIN_SAMPLES, seed: int = SEED
+    labelled: DataFrame,
+    out: str,
+    ratios: Sequence[float] = RATIOS,
+    min_samples: int = MIN_SAMPLES,
+    seed: int = SEED,
+    label_col: str = "label",
+    key: str = "filename",
 ) -> DataFrame:
     """Drop the rare classes, split the rest, write ``report`` and ``splits``, and return the split rows."""
-    dataset = materialize(stratified_split(labelled, "label", "filename", ratios, seed, min_samples))
-    report = balance.split_summary(dataset)
+    dataset = materialize(stratified_split(labelled, label_col, key, ratios, seed, min_samples))
+    counted = {"n_patients": "patient_id"} if "patient_id" in dataset.columns else {}
+    report = balance.split_summary(dataset, {**counted, "n_classes": label_col})
     writes = [partial(write_splits, dataset, f"{out}/splits"), partial(write_table, report, f"{out}/report")]
     run_together(labelled.sparkSession, writes)
     return dataset
@@ -83,7 +115,7 @@ def balance_report(spark: SparkSession, splits: str, aliases: str | None = None,
     ``aliases`` is a table of ``label`` and ``short_label``.
     """
     rows = read_splits(spark, splits, f"`{label_col}` string", SPLIT_NAMES, label_col, keep_empty=True)
-    mapping = None if aliases is None else read_input(spark, aliases, schemas.STUDY_TABLES["label_aliases"])
+    mapping = None if aliases is None else read_input(spark, aliases).select("label", "short_label")
     return balance.label_distribution(rows, label_col, mapping=mapping)
 
 

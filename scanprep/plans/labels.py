@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from scanprep.operators.labels import diagnoses_of, malformed_records, merge_diagnoses, parse_labels
 from scanprep.operators.ordering import number_rows
-from scanprep.schemas import LABEL_LINES
 from scanprep.session import materialize
 from scanprep.sinks.keyed import KeyedTable
 from scanprep.sinks.tables import publish, write_tables
@@ -44,7 +43,7 @@ def store_master_sheet(spark: SparkSession, lines: str, out: str) -> DataFrame:
 
     Its other lines go to ``malformed_lines``. Returns the stored table.
     """
-    table, parsed = stored_diagnoses(spark, out), parse_labels(read_input(spark, lines, LABEL_LINES))
+    table, parsed = stored_diagnoses(spark, out), parse_labels(read_input(spark, lines))
     write_tables(out, malformed_lines=malformed_records(parsed))
     merge_diagnoses(table, diagnoses_of(parsed), ["label_seq"], source="stored")
     return table.read()

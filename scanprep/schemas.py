@@ -7,6 +7,7 @@ CATALOG = f"path string, {CATALOG_FIELDS}, route string, error string"
 MANIFEST = "line_id bigint, filename string"
 LABEL_LINES = "label_seq bigint, raw string"
 DIAGNOSES = "label_seq bigint, patient_id string, label string, subdiscipline string"
+ORDER_COLUMNS = ("row_id", "line_id", "label_seq")
 SPLIT_FILE = (
     "filename string, patient_id string, label string, subdiscipline string, "
     "sop_class_uid string, modality string, laterality string"

@@ -42,11 +42,17 @@ def read_published(spark: SparkSession, folder: str, schema: StructType | str |
     return reader.parquet(without_wildcards(versions.current(qualify(spark, folder))))
 
 
-def read_input(spark: SparkSession, location: str, csv_schema: str) -> DataFrame:
-    """A job's input table: headed CSV if its name ends in ``.csv``, else Parquet."""
-    if str(location).endswith(".csv"):
-        return read_table(spark, location, csv_schema, keep_empty=True)
-    return read_published(spark, location)
+def read_input(spark: SparkSession, location: str) -> DataFrame:
+    """A job's input table, Parquet or headed CSV.
+
+    CSV columns are text, except the ``schemas.ORDER_COLUMNS``. An unnamed index column is left out.
+    """
+    current = versions.current(qualify(spark, location))
+    if not (_first_part(current) or "").endswith(".csv"):
+        return read_published(spark, current)
+    names = [schemas.LEGACY_HEADINGS.get(heading, heading) for heading in next(csv.reader([_header_line(current)]))]
+    fields = (f"`{name}` {'bigint' if name in schemas.ORDER_COLUMNS else 'string'}" for name in names if name)
+    return read_table(spark, current, ", ".join(fields), keep_empty=True)
 
 
 def read_table(
@@ -157,14 +163,20 @@ def without_wildcards(location: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
 
 
+def _first_part(location: str) -> str | None:
+    """The file itself, or the first data file of a folder."""
+    if not storage.is_folder(location):
+        return location
+    parts = (entry.name for entry in storage.list_folder(location) if entry.size_bytes and not _is_hidden(entry.name))
+    first = min(parts, default=None)
+    return first and storage.join(location, first)
+
+
 def _header_line(location: str) -> str | None:
-    if storage.is_folder(location):
-        parts = (e.name for e in storage.list_folder(location) if e.size_bytes and not _is_hidden(e.name))
-        first = min(parts, default=None)
-        if first is None:
-            return None
-        location = storage.join(location, first)
-    with storage.open_file(location) as stream:
+    part = _first_part(location)
+    if part is None:
+        return None
+    with storage.open_file(part) as stream:
         return stream.readline().decode("utf-8-sig") or None
 
 

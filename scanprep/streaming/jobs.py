@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scanprep.operators.labels import diagnoses_of, parse_labels
-from scanprep.schemas import LABEL_LINES, STUDY_TABLES
+from scanprep.schemas import STUDY_TABLES
 from scanprep.sources.files import packed_files
 from scanprep.sources.tables import read_input
 from scanprep.streaming import archive, catalog, monitoring
@@ -56,7 +56,7 @@ def stream_labels(
 ) -> DataFrame:
     """Label tomography scans from a finished diagnosis sheet as their catalog rows arrive."""
     rows = read_inbox(spark, inbox, STUDY_TABLES["scan_catalog"], files_per_batch)
-    diagnoses = diagnoses_of(parse_labels(read_input(spark, label_lines, LABEL_LINES)))
+    diagnoses = diagnoses_of(parse_labels(read_input(spark, label_lines)))
     catalog.label_arrivals(rows, diagnoses, out, interval).awaitTermination()
     return catalog.labelled_scans(spark, out).read()
 

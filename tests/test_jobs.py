@@ -190,6 +190,23 @@ def test_dataset_job_and_its_reports(spark, awkward_study, out):
     assert wide == list(enumerate(sorted((n for _, n in wide), reverse=True), 1))
 
 
+def test_dataset_from_the_csv_outputs_of_earlier_jobs(spark, archive, workbooks, out):
+    catalog.catalog_archive(spark, archive, out)
+    labels.import_workbooks(spark, workbooks, out)
+    from_csv = dataset.prepare_dataset(spark, f"{out}/manifests/opt_image", f"{out}/labels", f"{out}/a")
+    assert from_csv.count() > 60
+    assert_same_rows(from_csv, dataset.prepare_dataset(spark, f"{out}/catalog", f"{out}/records", f"{out}/b"))
+
+
+def test_any_csv_table_can_be_split(spark, tmp_path, out):
+    lines = [",id,kind", *(f"{i},{i:03},{'a' if i < 60 else 'b'}" for i in range(100))]
+    write_folder(tmp_path, {"table.csv": "\n".join(lines).encode()})
+    dataset.split_table(spark, f"{tmp_path}/table.csv", "kind", "id", out)
+    written = read_splits(spark, f"{out}/splits", "id string, kind string", label_col="kind").collect()
+    assert sorted(row.id for row in written) == [f"{i:03}" for i in range(100)]
+    assert Counter(row.split_name for row in written) == {"train": 69, "val": 15, "test": 16}
+
+
 def test_organizing_completes_a_stopped_run(spark, awkward_study, tmp_path, out):
     images = write_folder(tmp_path / "images", brute.files_of(awkward_study, "slice_images"))
     write_splits(load_table(spark, awkward_study, "split_rows"), f"{tmp_path}/splits")
@@ -232,6 +249,13 @@ def test_command_line_runs_a_job(spark, archive, out, capsys):
     assert "notes.txt" in printed and "many/" not in printed
 
 
+def test_command_line_runs_a_query_by_name(spark, awkward_study, capsys):
+    cli.main(["query", "eyes_by_route", awkward_study])
+    assert "opt_image" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="Choose from: accuracy_by_eye"):
+        cli.main(["query", "load_table", awkward_study])
+
+
 def test_command_line_types_follow_the_job():
     options = cli.build_parser().parse_args("prepare-dataset a b c --ratios .8 .1 .1 --min-samples 5".split())
     assert options.job is dataset.prepare_dataset

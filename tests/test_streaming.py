@@ -9,11 +9,13 @@ from scanprep.queries.audit_sql import VISIT_SUCCEEDED
 from scanprep.queries.evaluation_sql import SCORED_OUTPUTS
 from scanprep.queries.labels_sql import FIRST_LABELS
 from scanprep.queries.study_sql import IS_LEFT_EYE, IS_RIGHT_EYE
+from scanprep.sources.files import packed_files
 from scanprep.streaming import jobs
-from scanprep.streaming.archive import read_audit
+from scanprep.streaming.archive import catalog_arrivals, read_audit, read_catalog
 from scanprep.streaming.runner import LARGE_STATE_SETTINGS
 from tests.support import brute_force as brute
-from tests.support.checks import assert_same_rows, read_folder, run_sql, settings_changed
+from tests.support import builders
+from tests.support.checks import assert_same_rows, read_folder, run_sql, settings_changed, write_folder
 
 YEARS_AGO = 1_000_000_000
 
@@ -47,6 +49,14 @@ def test_catalog_stream(awkward_study, replay):
     assert_same_rows(replay("archive_objects", jobs.stream_catalog).drop("error"), brute.catalog(awkward_study))
 
 
+def test_loose_files_can_be_streamed(spark, tmp_path):
+    folder = write_folder(tmp_path / "scans", {"a.dcm": builders.dicom()})
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = packed_files(spark.readStream.format("binaryFile").schema(schema).load(folder))
+    catalog_arrivals(files, f"{tmp_path}/out").awaitTermination()
+    assert_same_rows(read_catalog(spark, f"{tmp_path}/out").select("filename", "route"), [("a.dcm", "opt_image")])
+
+
 def test_lower_key_that_arrives_last_replaces_the_image(spark, awkward_study, replay, tmp_path):
     receipts = replay("archive_objects", jobs.stream_images, image_format="png")
     audit, expected = read_audit(spark, f"{tmp_path}/out"), brute.bucket_audit(awkward_study)
