@@ -27,7 +27,7 @@ def class_split_long(matrix: DataFrame, splits: Sequence[str] = SPLIT_NAMES) ->
     """Melt the split columns of a matrix into ``split_name`` and ``n``; its other columns stay."""
     others = [name for name in matrix.columns if name not in splits]
     by_position = matrix.toDF(*(f"_n{splits.index(name)}" if name in splits else name for name in matrix.columns))
-    return by_position.select(*others, _one_row_per_split(splits, n=""))
+    return by_position.select(*others, _one_row_per_split(splits, n="_n{}"))
 
 
 def rank_classes(matrix: DataFrame, label_col: str = "label", by: str = "train") -> DataFrame:
@@ -58,7 +58,7 @@ def label_distribution(
         stacked = stacked.withColumn("display_label", F.col(label_col))
     else:
         stacked = relabel(stacked, mapping, label_col)
-    segments = _one_row_per_split(splits, n="", below="_before", split_total="_total")
+    segments = _one_row_per_split(splits, n="_n{}", below="_n{}_before", split_total="_n{}_total")
     n, below, split_total = F.col("n"), F.col("below"), F.col("split_total")
     heights = {"pct": n, "pct_bottom": below, "pct_mid": below + n / 2, "pct_top": below + n}
     return stacked.select(label_col, "display_label", segments).select(
@@ -89,16 +89,14 @@ def _count_by_position(df: DataFrame, label_col: str, splits: Sequence[str]) ->
     """Counts in columns ``_n0``, ``_n1``, ...: a split's own name may hold dots or differ only in case."""
     rows = df.where(F.isnotnull(label_col) & F.col("split_name").isin(list(splits)))
     counts = [F.count_if(F.col("split_name") == name).alias(f"_n{i}") for i, name in enumerate(splits)]
-    return rows.groupBy(label_col).agg(*counts) if counts else rows.select(label_col)
+    return rows.groupBy(label_col).agg(*counts)
 
 
-def _one_row_per_split(splits: Sequence[str], **suffixes: str) -> Column:
-    """Unpivot the columns ``_n<position><suffix>`` into ``split_name`` and one column per suffix."""
+def _one_row_per_split(splits: Sequence[str], **patterns: str) -> Column:
+    """Unpivot into ``split_name`` and one column per pattern, which names the source by the split's position."""
 
-    def row(split_name: str | None, position: int | None) -> Column:
-        values = (F.lit(0).cast("bigint") if position is None else F.col(f"_n{position}{s}") for s in suffixes.values())
-        named = (value.alias(name) for name, value in zip(suffixes, values))
-        return F.struct(F.lit(split_name).cast("string").alias("split_name"), *named)
+    def row(position: int, split_name: str) -> Column:
+        values = (F.col(pattern.format(position)).alias(name) for name, pattern in patterns.items())
+        return F.struct(F.lit(split_name).alias("split_name"), *values)
 
-    rows = [row(name, position) for position, name in enumerate(splits)]
-    return F.inline(F.array(*rows) if rows else F.array_repeat(row(None, None), 0))
+    return F.inline(F.array(*(row(position, name) for position, name in enumerate(splits))))

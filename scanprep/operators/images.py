@@ -1,6 +1,6 @@
 """Transforms, augmentation and tensors over an images DataFrame; see ``sources.images``.
 
-Nothing here shuffles pixels. A file that is not a usable image gives one row with an ``error``.
+A file that is not a usable image gives one row with an ``error``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanprep.functions.numbers import seeded_hash
+from scanprep.operators.joins import join_skewed
 from scanprep.operators.sampling import first_draws
 from scanprep.operators.splits import SEED
 from scanprep.pixels import as_columns
@@ -84,15 +85,14 @@ def draw_images(images: DataFrame, draw: Callable[..., DataFrame], per_class: in
     order of the draw is known from the names. So each class's first few images are checked, and all of
     a class only if too many of those are damaged. The result is that of checking every image.
     """
-
-    def checked(names: DataFrame, on: str) -> DataFrame:
-        return materialize(check_images(named.join(names, on, "left_semi")).select("path", "label", "error"))
-
     named, depth = images.where(F.isnull("error")), per_class + SPARE_CANDIDATES
-    leading = checked(materialize(first_draws(named.select("path", "label"), "label", "path", depth, seed)), "path")
+    leading = materialize(first_draws(named.select("path", "label"), "label", "path", depth, seed))
+    candidates = materialize(named.join(leading, "path", "left_semi"))
+    checked = materialize(check_images(candidates))
     is_open = (F.count("*") == depth) & (F.count_if(F.isnull("error")) < per_class)
-    open_classes = leading.groupBy("label").agg(is_open.alias("is_open")).where("is_open")
+    open_classes = checked.groupBy("label").agg(is_open.alias("is_open")).where("is_open")
     if not open_classes.isEmpty():
-        leading = leading.union(checked(materialize(open_classes), "label")).distinct()
-    chosen = materialize(draw(usable(leading), key="path", seed=seed))
-    return images.join(chosen.drop("label"), "path")
+        whole_classes = join_skewed(named, open_classes, "label", "left_semi")
+        candidates, checked = named, materialize(checked.unionByName(check_images(whole_classes)).distinct())
+    chosen = materialize(draw(usable(checked).select("path", "label"), key="path", seed=seed))
+    return candidates.join(chosen.drop("label"), "path")

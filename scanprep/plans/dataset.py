@@ -124,7 +124,7 @@ def distribution_report(spark: SparkSession, splits: str, out: str, label_col: s
 
     Writes ``class_counts`` as CSV with one column per split, and returns one row per class and split.
     """
-    names = list(find_splits(spark, splits))
+    names = list(find_splits(spark, splits) or SPLIT_NAMES)
     rows = read_splits(spark, splits, f"`{label_col}` string", label_col=label_col, keep_empty=True)
     wide = balance.rank_classes(balance.class_split_matrix(rows, label_col, names), label_col)
     write_tables(out, class_counts=wide)
@@ -136,7 +136,8 @@ def organize_release(
 ) -> DataFrame:
     """Copy the images of every split file in a folder into ``out/tree`` as ``split/label/image``.
 
-    Writes the rows that got no copy to the CSV table ``not_copied``. Returns the status of every row.
+    Nothing is removed from the tree, so splits that have changed need a new ``out``. Writes the rows that
+    got no copy to the CSV table ``not_copied``. Returns the status of every row.
     """
     rows = read_splits(spark, splits, "filename string, label string", keep_empty=True)
     placed = tree.organize_images(rows, images, f"{out}/tree", image_format)

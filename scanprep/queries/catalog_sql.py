@@ -40,3 +40,10 @@ SELECT modality, sop_class_uid, count(*) AS n FROM ({ROUTED_CATALOG}) WHERE rout
 EYES_BY_ROUTE = f"""
 SELECT route, count(*) FILTER ({IS_LEFT_EYE}) AS n_left, count(*) FILTER ({IS_RIGHT_EYE}) AS n_right
 FROM ({ROUTED_CATALOG}) GROUP BY route"""
+
+# The exact figures that the two estimating queries are held to.
+EXACT_KEY_PROFILE = """
+SELECT modality, count(*) AS n_rows, count(DISTINCT filename) AS n_files, count(DISTINCT patient_id) AS n_patients
+FROM scan_catalog GROUP BY ROLLUP (modality) HAVING modality IS NOT NULL OR grouping(modality) = 1"""
+
+EXACT_PATIENT_ROWS = "SELECT patient_id, count(*) AS n FROM scan_catalog WHERE patient_id IS NOT NULL GROUP BY ALL"

@@ -1,7 +1,12 @@
-"""DuckDB statements of the dataset queries whose results involve no random draw."""
+"""DuckDB statements of the dataset queries, as far as their results involve no random draw."""
 
 from scanprep.queries.study_sql import IS_OCT_IMAGE, LABELLED_FILES
 
+DATASET_FILES = f"""
+WITH {LABELLED_FILES}
+SELECT filename, patient_id, label, subdiscipline, laterality FROM labelled
+WHERE label <> '' QUALIFY count(*) OVER (PARTITION BY label) >= 30"""
+
 SPLIT_COUNTS = f"""
 WITH {LABELLED_FILES},
 files AS (

@@ -62,7 +62,7 @@ def test_callers_model_gets_batches_of_the_given_size(spark):
         return lambda batch: np.full((len(batch), 1), float(len(batch)))
 
     rows = spark.range(0, 19, 1, 1).select(F.array(F.lit(0.5)).alias("inputs"))
-    assert [row.logits for row in score_batches(rows, load_model, [1]).collect()] == [[16]] * 16 + [[3]] * 3
+    assert [row.logits for row in score_batches(rows, load_model).collect()] == [[16]] * 16 + [[3]] * 3
 
 
 def test_prediction_job_reports_what_it_left_out(spark, tmp_path):

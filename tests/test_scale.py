@@ -8,7 +8,7 @@ from scanprep.functions.numbers import seeded_hash
 from scanprep.operators import ordering
 from scanprep.operators.joins import join_skewed
 from scanprep.operators.sketches import approx_key_profile, frequent_values
-from scanprep.queries import archive, catalog, labels
+from scanprep.queries import archive, catalog, catalog_sql, labels
 from scanprep.sources.tables import small_table
 from tests.support.checks import assert_same_rows, plan_of, rows_of, run_sql, settings_changed
 
@@ -86,15 +86,13 @@ def test_distinct_estimates_of_large_groups(spark):
 
 
 def test_catalog_estimates_are_close(spark, study):
-    counts = "count(*), count(DISTINCT filename), count(DISTINCT patient_id) FROM scan_catalog"
-    sql = f"SELECT modality, {counts} WHERE modality IS NOT NULL GROUP BY 1 UNION ALL SELECT NULL, {counts}"
-    exact = {modality: rest for modality, *rest in rows_of(run_sql(sql, study))}
+    exact = {modality: rest for modality, *rest in rows_of(run_sql(catalog_sql.EXACT_KEY_PROFILE, study))}
     estimated = rows_of(catalog.approx_key_profile(spark, study))
     assert len(estimated) == len(exact)
     for modality, n_rows, *distinct in estimated:
         assert n_rows == exact[modality][0] and distinct == pytest.approx(exact[modality][1:], rel=0.05)
 
-    sizes = dict(rows_of(run_sql("SELECT patient_id, count(patient_id) FROM scan_catalog GROUP BY 1", study)))
+    sizes = dict(rows_of(run_sql(catalog_sql.EXACT_PATIENT_ROWS, study)))
     n, frequent = sum(sizes.values()), rows_of(catalog.approx_frequent_patients(spark, study))
     assert {patient for patient, size in sizes.items() if size > 0.002 * n} <= {row[0] for row in frequent}
     for patient, estimate, total in frequent:

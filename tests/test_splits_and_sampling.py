@@ -6,8 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scanprep.operators import ordering, sampling, splits
-from scanprep.queries import datasets
-from scanprep.queries.study_sql import LABELLED_FILES
+from scanprep.queries import datasets, datasets_sql
 from scanprep.sources.tables import small_table
 from tests.support import brute_force as brute
 from tests.support.checks import assert_same_rows, rows_of, run_sql, settings_changed
@@ -76,11 +75,9 @@ def test_minimum_support(spark):
 
 
 def test_prepared_dataset_meets_its_quotas(spark, study):
-    sql = f"WITH {LABELLED_FILES} SELECT filename, patient_id, label, subdiscipline, laterality FROM labelled"
-    files = rows_of(run_sql(sql, study))
-    sizes = {label: n for label, n in Counter(row[2] for row in files).items() if label and n >= 30}
     rows = datasets.prepare_dataset(spark, study).collect()
-    assert_same_rows([row[:5] for row in rows], [row for row in files if row[2] in sizes])
+    assert_same_rows([row[:5] for row in rows], run_sql(datasets_sql.DATASET_FILES, study))
+    sizes = Counter(row.label for row in rows)
     assert counts_per_split((row.label, row.split_name) for row in rows) == brute.quotas(sizes)
 
 

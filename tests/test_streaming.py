@@ -1,17 +1,20 @@
 """Each stream ends with the batch answer, although its rows come in a bad order and a batch is replayed."""
 
 import os
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from scanprep.queries.audit_sql import VISIT_SUCCEEDED
-from scanprep.queries.evaluation_sql import SCORED_OUTPUTS
+from scanprep.operators.catalog import eye_counts
+from scanprep.operators.evaluation import EVALUATION, confusion_cells
 from scanprep.queries.labels_sql import FIRST_LABELS
-from scanprep.queries.study_sql import IS_LEFT_EYE, IS_RIGHT_EYE
 from scanprep.sources.files import packed_files
+from scanprep.sources.tables import load_table
 from scanprep.streaming import jobs
 from scanprep.streaming.archive import catalog_arrivals, read_audit, read_catalog
+from scanprep.streaming.catalog import KIND
 from scanprep.streaming.runner import LARGE_STATE_SETTINGS
 from tests.support import brute_force as brute
 from tests.support import builders
@@ -68,11 +71,9 @@ def test_lower_key_that_arrives_last_replaces_the_image(spark, awkward_study, re
 
 
 def test_running_summary(spark, awkward_study, replay):
-    sql = f"""
-        SELECT coalesce(modality, 'Unknown'), coalesce(sop_class_uid, 'Unknown'), count(*),
-               count(*) FILTER ({IS_LEFT_EYE}), count(*) FILTER ({IS_RIGHT_EYE}), count(DISTINCT patient_id)
-        FROM scan_catalog GROUP BY 1, 2"""
-    assert_same_rows(replay("scan_catalog", jobs.stream_summary), run_sql(sql, awkward_study))
+    kinds = load_table(spark, awkward_study, "scan_catalog").fillna("Unknown", KIND).groupBy(KIND)
+    expected = kinds.agg(F.count("*"), *eye_counts(), F.count_distinct("patient_id"))
+    assert_same_rows(replay("scan_catalog", jobs.stream_summary), expected)
     assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
 
@@ -82,17 +83,18 @@ def test_better_match_replaces_the_stored_label(awkward_study, replay, no_broadc
 
 
 def test_audit_hours_are_utc_hours_in_any_time_zone(spark, awkward_study, replay):
-    sql = f"""
-        SELECT run_name, to_timestamp(epoch_ms(logged_at) // 3600000 * 3600), count(*), count(*) - count(filename),
-               count(filename) FILTER ({VISIT_SUCCEEDED}), count(filename) FILTER (NOT {VISIT_SUCCEEDED})
-        FROM (SELECT DISTINCT * FROM audit_rows) GROUP BY 1, 2"""
+    outcomes = defaultdict(Counter)
+    for visit in {row["audit_id"]: row for row in brute.table(awkward_study, "audit_rows")}.values():
+        is_saved = visit["has_pixel_array"] and (visit["modality"], visit["ndim"]) in (("OPT", 3), ("OP", 2))
+        outcome = "skipped" if visit["filename"] is None else "saved" if is_saved else "rejected"
+        outcomes[visit["run_name"], visit["logged_at"].replace(minute=0)][outcome] += 1
     with settings_changed(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         hours = replay("audit_rows", jobs.stream_progress)
-    assert_same_rows(hours, run_sql(sql, awkward_study))
+    expected = [(*hour, n.total(), n["skipped"], n["saved"], n["rejected"]) for hour, n in outcomes.items()]
+    assert_same_rows(hours, expected)
 
 
-def test_confusion_counts(awkward_study, replay):
-    sql = f"""
-        WITH {SCORED_OUTPUTS}
-        SELECT run_name, epoch, split_name, y_true, y_pred, count(*), avg(loss) FROM scored GROUP BY ALL"""
-    assert_same_rows(replay("model_outputs", jobs.stream_confusion, num_classes=20), run_sql(sql, awkward_study))
+def test_confusion_counts(spark, awkward_study, replay):
+    cells = confusion_cells(load_table(spark, awkward_study, "model_outputs"), 20, EVALUATION, ks=())
+    expected = cells.withColumn("loss_sum", F.col("loss_sum") / F.col("n"))
+    assert_same_rows(replay("model_outputs", jobs.stream_confusion, num_classes=20), expected)
