@@ -32,6 +32,7 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
     the key column finds the hot keys; their left rows are salted over as many tasks as their share
     calls for, and their right rows repeated for each salt. Adaptive execution alone does not suffice:
     it leaves a skewed join as it is when one side is an aggregate on the join key, as most here are.
+    It does split a key that is hot in a ``right`` of plain rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted.")

@@ -105,13 +105,13 @@ def packed_files(table: DataFrame, path_col: str = "path") -> DataFrame:
 def open_files(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:
     """The files at a location: a folder tree or, if the name ends in ``.parquet``, a table.
 
-    The table's first column holds the paths. It is either packed, or an inventory with ``size_bytes``
-    and ``location``, which spares listing a very large bucket.
+    The table's first text column holds the paths. It is either packed, or an inventory with
+    ``size_bytes`` and ``location``, which spares listing a very large bucket.
     """
     if not is_table(location):
         return scan_files(spark, location, recursive)
     table = read_published(spark, location)
-    named = table.withColumnRenamed(table.columns[0], "path")
+    named = table.withColumnRenamed(next(name for name, kind in table.dtypes if kind == "string"), "path")
     files = packed_files(named) if is_packed(named) else named.withColumn("filename", base_name("path"))
     return files if recursive else files.where(~F.col("path").contains("/"))
 

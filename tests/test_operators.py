@@ -1,5 +1,7 @@
 """Hand-worked cases for the catalog, label, balance and image operators. All records are made up."""
 
+import itertools
+import unicodedata
 from functools import partial
 
 import numpy as np
@@ -14,6 +16,7 @@ from scanprep.sources.files import packed_files, scan_files
 from scanprep.sources.images import check_images, decode_images, label_by_folder, usable
 from scanprep.sources.tables import small_table
 from tests.support import awkward, builders
+from tests.support.brute_force import parse_record
 from tests.support.checks import assert_same_rows, rows_of, write_folder
 
 RECORDS = {
@@ -41,6 +44,18 @@ def test_label_records(spark):
     assert dict(rows_of(parsed.select("raw", "label"))) == RECORDS
 
 
+def test_every_short_arrangement_of_commas_and_bars_parses_like_splitting(spark):
+    records = ["".join(letters) for n in range(10) for letters in itertools.product(",|a", repeat=n)]
+    parsed = labels.parse_labels(small_table(spark, zip(records), "raw string"))
+    assert set(rows_of(parsed)) == {(raw, *parse_record(raw)) for raw in records}
+
+
+def test_all_unicode_white_space_is_stripped(spark):
+    spaces = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c)[0] == "Z")
+    lines = small_table(spark, [(builders.record("P", f"{spaces}a b\N{ZERO WIDTH SPACE}{spaces}"),)], "raw string")
+    assert labels.parse_labels(lines).first().label == "a b\N{ZERO WIDTH SPACE}"
+
+
 def test_first_label_without_row_ids(spark):
     scans = small_table(spark, [("f", "P", None, None, "R"), ("f", "P", None, None, "L")], schemas.CATALOG_FIELDS)
     diagnoses = small_table(spark, [(2, "P", "Alpha", "u"), (1, "P", "Zeta", "u")], schemas.DIAGNOSES)

@@ -39,6 +39,18 @@ def test_salted_join_spreads_the_hot_key(skewed, no_broadcast):
     assert largest_share(join_skewed(skewed, counts, "key")) < 0.35
 
 
+def test_key_that_is_hot_on_the_right_is_split_too(spark, skewed, no_broadcast):
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    left = small_table(spark, zip(["hot", *map(str, range(3000))]), "key string")
+    with settings_changed(spark, scaled_down):
+        joined = join_skewed(left, skewed, "key")
+        assert len(joined.collect()) == skewed.dropna().count() and "skew=true" in plan_of(joined)
+
+
 def test_small_side_is_broadcast_without_salt(spark, skewed):
     plan = plan_of(join_skewed(skewed, small_table(spark, [("hot",)], "key string"), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
