@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scanprep.llm import settings
+from scanprep.llm.decontamination import flag_contaminated
 from scanprep.llm.embedding_duplicates import embedding_duplicates
+from scanprep.llm.language import fit_language_model, identify_language
+from scanprep.llm.license_notices import common_notices
+from scanprep.llm.licenses import scan_licenses
+from scanprep.llm.mixing import mix_sources
 from scanprep.llm.near_duplicates import near_duplicates
-
-
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One Parquet table of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+from scanprep.llm.personal_data import fit_span_model, redact_personal_data
+from scanprep.llm.quality import fit_quality_model, score_quality
+from scanprep.llm.settings import load
+from scanprep.llm.sharding import assign_shards
+from scanprep.llm.span_candidates import STRICT_GENERATORS
+from scanprep.llm.span_examples import example_sentences
+from scanprep.llm.url_rules import judge_urls
+from scanprep.sources.tables import small_table
 
 
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +28,68 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(load(spark, data_dir, "embeddings"))
 
 
-def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its group of near copies, by five-word shingles and a similarity of 0.75."""
-    return near_duplicates(load(spark, data_dir, "documents"))
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being clean prose, by a classifier that the corpus itself has taught."""
+    docs = load(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality_model(docs)).select("doc_id", "quality_score", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds half or more of a benchmark item, and which."""
+    flagged = flag_contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "containment")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the training mix, once for each epoch in which they are drawn."""
+    mix = mix_sources(load(spark, data_dir, "documents"), settings.training_mix())
+    leaf = [settings.domain().alias("domain"), "lang", "source"]
+    return mix.select("doc_id", *leaf, "epoch", "epoch_order", "n_tokens", "leaf_budget")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot, with a checksum by which a reader can verify its text.
+
+    The shards follow the law of equal ``bytes``. That law says nothing about adding a shard, so
+    ``grown_shard`` is null.
+    """
+    docs = load(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    sharded = assign_shards(docs, settings.shard_dimensions(), settings.N_SHARDS)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with the rule that allows or blocks its URL. Pages under no rule are allowed."""
+    rules = small_table(spark, settings.URL_RULES, "host string, path string, verdict string")
+    return judge_urls(load(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, without repeating it: counts and a digest of the base spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = redact_personal_data(load(spark, data_dir, "documents"), fit_span_model(example_sentences(spark)))
+    base = F.filter("spans", lambda span: span.is_base)
+    counts = (count(generator.kind) for generator in STRICT_GENERATORS)
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the strictest of their terms."""
+    scanned = scan_licenses(load(spark, data_dir, "documents"), common_notices(spark))
+    return scanned.select("doc_id", F.size("licenses").alias("n_licenses"), "licenses", "terms", "containment")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A quarter are ``held_out`` from training, to measure accuracy on."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")

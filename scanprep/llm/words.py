@@ -61,8 +61,11 @@ def bare_words(texts: pa.Array) -> Words:
     return words._replace(vocabulary=vocabulary).where(pc.not_equal(vocabulary, ""))
 
 
-def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``size`` words as sorted 64-bit hashes. Fewer words make a single shingle."""
+def shingle_sets(words: Words, size: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> list[np.ndarray]:
+    """Each text's distinct runs of ``size`` words as sorted 64-bit hashes, or those of them that are ``wanted``.
+
+    Fewer words make a single shingle.
+    """
     n = len(words.codes)
     hashes = np.pad(words.hashes(), (0, size))
     owners = np.pad(words.owners, (0, size), constant_values=-1)
@@ -71,6 +74,8 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
         in_text = owners[step : step + n] == words.owners
         shingles = scramble(shingles + hashes[step : step + n] * in_text)
     starts_shingle = in_text | (np.diff(words.owners, prepend=-1) != 0)
+    if wanted is not None:
+        starts_shingle &= wanted(shingles)
     ends = np.bincount(words.owners[starts_shingle], minlength=words.n_texts).cumsum()
     return [_distinct(own) for own in np.split(shingles[starts_shingle], ends)[:-1]]
 
@@ -93,19 +98,21 @@ def hash_lists(rows: Sequence[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), values)
 
 
-def pieces(texts: pa.Array) -> Iterator[np.ndarray]:
+def pieces(texts: pa.Array, piece_bytes: int = BYTES_PER_PIECE) -> Iterator[np.ndarray]:
     """Row numbers that cut a batch into pieces of bounded bytes, each with texts of similar length."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     order = np.argsort(sizes, kind="stable")
-    piece_numbers = sizes[order].cumsum() // BYTES_PER_PIECE
+    piece_numbers = sizes[order].cumsum() // piece_bytes
     yield from np.split(order, np.flatnonzero(np.diff(piece_numbers)) + 1)
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], text: Column | str, return_type: str) -> Column:
+def per_text(
+    function: Callable[[pa.Array], pa.Array], text: Column | str, return_type: str, piece_bytes: int = BYTES_PER_PIECE
+) -> Column:
     """The column that ``function`` computes from whole texts. It is called on pieces, to bound its memory."""
 
     def in_pieces(texts: pa.Array) -> pa.Array:
-        parts = list(pieces(texts))
+        parts = list(pieces(texts, piece_bytes))
         results = pa.concat_arrays([function(texts.take(rows)) for rows in parts])
         return results.take(np.argsort(np.concatenate(parts)))
 
