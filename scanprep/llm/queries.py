@@ -47,6 +47,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", *leaf, "epoch", "epoch_order", "n_tokens", "leaf_budget")
 
 
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to, and whether it is the one to keep."""
+    return near_duplicates(load(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, with a checksum by which a reader can verify its text.
 
