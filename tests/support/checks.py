@@ -4,10 +4,11 @@ import contextlib
 import math
 import re
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from scanprep.schemas import STUDY_TABLES
 
@@ -49,6 +50,30 @@ def assert_scalable_plan(df):
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan_of(df))
 
 
+def shuffled_columns(df):
+    """The names of all columns that the plan sends through a shuffle."""
+    described = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", described)
+    return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
+
+
+@contextlib.contextmanager
+def written_tables():
+    """Gathers every DataFrame that is written meanwhile, so that a job's inner plans can be inspected too."""
+    tables = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            tables.append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return record
+
+    replacements = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "save")}
+    with mock.patch.multiple(DataFrameWriter, **replacements):
+        yield tables
+
+
 @contextlib.contextmanager
 def settings_changed(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}
