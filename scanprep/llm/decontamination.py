@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -106,12 +107,14 @@ def find_leaks(
     distinct = materialize(distinct)
 
     index = materialize(items.select("item", _buckets(search.index_keys, "shingles")))
-    probes = materialize(distinct.select("number", _buckets(lambda own: search.probe_keys(own, smallest_items), "trace")))
+    probe_keys = partial(search.probe_keys, smallest_items=smallest_items)
+    probes = materialize(distinct.select("number", _buckets(probe_keys, "trace")))
     candidates = materialize(join_skewed(probes, index, "bucket").select("number", "item").distinct())
     containment = F.size(F.array_intersect("shingles", "trace")) / F.size("shingles")
     verified = join_skewed(candidates, items, "item").join(distinct, "number").withColumn("containment", containment)
-    leaks = verified.where(F.col("containment") >= search.threshold).select("trace", "group_size", "item_id", "containment")
-    per_document = join_groups(traces, materialize(leaks), "trace", "key").groupBy("key", "item_id")
+    leaks = verified.where(F.col("containment") >= search.threshold)
+    leaks = materialize(leaks.select("trace", "group_size", "item_id", "containment"))
+    per_document = join_groups(traces, leaks, "trace", "key").groupBy("key", "item_id")
     return per_document.agg(F.max("containment").alias("containment"))
 
 

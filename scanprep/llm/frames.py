@@ -25,20 +25,26 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column
 
     ``groups`` is a stored table whose ``group_size`` says how many rows have the key; that column is not
     passed on. It is broadcast if its size allows. Otherwise the largest groups, a few per task, are
-    salted by ``spread_by``; each of the others is then smaller than a fraction of a task's share.
+    salted by ``spread_by``; each of the others is then smaller than a fraction of a task's share. Only a
+    hash and a count are broadcast for each salted key.
     """
     facts = groups.drop("group_size")
     if fits_broadcast(groups):
         return rows.join(F.broadcast(facts), key)
     tasks = shuffle_partitions(rows.sparkSession)
-    salt = spare_name("salt", rows, groups)
-    largest = groups.where(F.col("group_size") > ROWS_PER_SALT).orderBy(F.desc("group_size"), key)
+    salt, key_hash = (spare_name(stem, rows, groups) for stem in ("salt", "key_hash"))
     wanted = F.least(F.ceil(F.col("group_size") / ROWS_PER_SALT), F.lit(SALTS_PER_TASK * tasks)).cast("int")
-    salts = F.broadcast(largest.limit(SALTED_KEYS_PER_TASK * tasks).select(key, wanted.alias(salt)).distinct())
+    largest = groups.where(F.col("group_size") > ROWS_PER_SALT).select(F.xxhash64(key).alias(key_hash), "group_size")
+    largest = largest.orderBy(F.desc("group_size"), key_hash).limit(SALTED_KEYS_PER_TASK * tasks)
+    salts = F.broadcast(largest.groupBy(key_hash).agg(F.max(wanted).alias(salt)))
+
+    def salted(df: DataFrame, value: Column) -> DataFrame:
+        return df.withColumn(key_hash, F.xxhash64(key)).join(salts, key_hash, "left").withColumn(salt, value)
+
     n_salts = F.coalesce(salt, F.lit(1))
-    salted = rows.join(salts, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
-    repeated = facts.join(salts, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [key, salt]).drop(salt)
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts).cast("int")).drop(key_hash)
+    repeated = salted(facts, F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(key_hash)
+    return spread.join(repeated, [key, salt]).drop(salt)
 
 
 def with_group_values(rows: DataFrame, key: str, spread_by: Column | str, *aggregates: Column) -> DataFrame:

@@ -136,7 +136,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
 
 
 def label_words(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``words``: each ``word`` with a letter, in lower case, with its likeliest ``lang`` and that ``probability``."""
+    """Add ``words``: each lower-cased ``word`` with a letter, its likeliest ``lang`` and that ``probability``."""
     schema = "array<struct<word: string, lang: string, probability: double>>"
     text = F.make_valid_utf8(F.col(text_col))
     return docs.withColumn("words", per_text(model.label, text, schema, PIECE_BUDGET // len(model.languages)))
@@ -197,7 +197,9 @@ def _features(vocabulary: pa.Array, lexicon: Lexicon) -> Features:
     return Features(np.concatenate(rows), columns.view(np.int64), np.concatenate(values))
 
 
-def _fit_field(words: Words, labels: np.ndarray, n_labels: int, lexicon: Lexicon, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit_field(
+    words: Words, labels: np.ndarray, n_labels: int, lexicon: Lexicon, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights and transitions of the greatest penalised likelihood on spliced sequences."""
     order, lengths = _splice(len(labels), np.random.default_rng(seed))
     codes, truth = words.codes[order], np.eye(n_labels)[labels[order]]
@@ -214,7 +216,8 @@ def _fit_field(words: Words, labels: np.ndarray, n_labels: int, lexicon: Lexicon
         loss = posterior.log_partition - (scores * truth).sum() - (transitions * true_transitions).sum()
         errors = [np.bincount(codes, own, len(words.vocabulary)) for own in (posterior.marginals - truth).T]
         gradient = np.hstack([by_feature.times(errors, len(seen)), posterior.transitions - true_transitions])
-        return (loss + L2_PENALTY / 2 * point @ point) / len(codes), (gradient.ravel() + L2_PENALTY * point) / len(codes)
+        loss, gradient = loss + L2_PENALTY / 2 * point @ point, gradient.ravel() + L2_PENALTY * point
+        return loss / len(codes), gradient / len(codes)
 
     best = minimize(objective, n_labels * (len(seen) + n_labels), max_steps=25)
     weights = np.zeros((n_labels, 1 << FEATURE_BITS), np.float32)

@@ -17,7 +17,11 @@ _SINGLE_LICENSES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    ("Apache-2.0", "permissive"): ("Apache License, Version 2.0", "Apache License 2.0", "apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "permissive"): (
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "apache.org/licenses/LICENSE-2.0",
+    ),
     ("BSD-2-Clause", "permissive"): (
         "BSD 2-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -25,7 +29,8 @@ _SINGLE_LICENSES = {
     ),
     ("BSD-3-Clause", "permissive"): (
         "BSD 3-Clause License",
-        "may be used to endorse or promote products derived from this software without specific prior written permission",
+        "may be used to endorse or promote products derived from this software without specific prior written "
+        "permission",
     ),
     ("ISC", "permissive"): (
         "under the ISC License",
@@ -71,7 +76,8 @@ def notices() -> Iterator[tuple[str, str, str, str]]:
             f"free software: you can redistribute it and/or modify it under the terms of the {title} as published by "
             f"the Free Software Foundation, either version {version} of the License"
         )
-        yield from ((name, "GNU", "copyleft", text) for text in (f"{title}, version {version}", f"{title} v{version}", header))
+        for text in (f"{title}, version {version}", f"{title} v{version}", header):
+            yield name, "GNU", "copyleft", text
         yield name, "SPDX", "copyleft", f"SPDX-License-Identifier: {name}"
     for code, terms in _COMMONS_LICENSES.items():
         title = "-".join(_COMMONS_ELEMENTS[element] for element in code.split("-"))

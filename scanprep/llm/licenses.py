@@ -58,8 +58,8 @@ def find_notices(
     most_bands = search.n_bands(2 * F.col("stride"), F.col("smallest"))
     index = materialize(known.select("template", _buckets("wording", most_bands, search)))
 
-    shingles = _shingles(docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text")), search)
-    stretch = F.floor(F.col("position") / F.col("stride"))
+    texts = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    shingles, stretch = _shingles(texts, search), F.floor(F.col("position") / F.col("stride"))
     hits = join_skewed(shingles, vocabulary, "shingle").withColumn("window", F.explode(F.array(stretch - 1, stretch)))
     windows = hits.groupBy("key", "stride", "smallest", "window").agg(
         F.collect_set("shingle").alias("shingles"), F.min("position").alias("near_word")
@@ -83,9 +83,10 @@ def find_notices(
 def scan_licenses(
     docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings
 ) -> DataFrame:
-    """Add what ``find_notices`` finds to every row: sorted ``licenses``, the strictest ``terms``, the best ``containment``.
+    """Add to every row its sorted ``licenses``, their strictest ``terms`` and the best ``containment``.
 
-    A document without a notice has an empty list, null and 0. Columns of these names are replaced.
+    See ``find_notices`` for what matches. A document without a notice, or without a text, has an empty
+    list, null and 0. Rows with null or repeated ids each come back. Columns of these names are replaced.
     """
     strictness = F.struct(F.array_position(F.lit(list(TERMS)), F.col("terms")), "terms")
     findings = (

@@ -107,7 +107,7 @@ def _leaf_budgets(index: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = nodes.agg(capacity.alias("capacity"), F.max(weight).alias("weight"))
         funded = nodes.withColumn("budget", F.lit(float(budget))) if above is None else nodes.join(above, "parent")
         above = _share_among_siblings(funded).toDF("parent", "budget")
-    budgets = leaves.join(above.select(F.col("parent").alias("leaf"), F.round("budget").cast("long").alias("budget")), "leaf")
+    budgets = leaves.join(above.selectExpr("parent AS leaf", "bigint(round(budget)) AS budget"), "leaf")
     epochs = ["int(budget div available) AS n_full", "budget % available AS rest"]
     return materialize(budgets.selectExpr("leaf", "group_size", "budget", *epochs))
 

@@ -106,16 +106,16 @@ def near_duplicates(
     sketched = per_text(sketch, "text", "n_shingles bigint, digest binary, buckets array<bigint>")
     sketches = materialize(texts.select("doc", F.inline(F.array(sketched))))
     can_link = F.isnotnull("doc") & (F.col("n_shingles") > 0)
-    equal_sets = sketches.where(can_link).groupBy("digest")
-    originals = materialize(equal_sets.agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets"), group_size()))
+    first_of_equals = [F.min("doc").alias("doc"), F.first("buckets").alias("buckets"), group_size()]
+    originals = materialize(sketches.where(can_link).groupBy("digest").agg(*first_of_equals))
 
     shingles = per_text(lambda batch: hash_lists(sets_of(batch)), "text", "array<bigint>")
     candidates = materialize(_with_pivots(originals).join(texts, "doc").withColumn("shingles", shingles).drop("text"))
     components = connected_components(_verified_links(candidates, Fraction(str(threshold)), shingles_per_tile))
 
     classes = originals.join(components, F.col("doc") == F.col("node"), "left")
-    classes = materialize(classes.select("digest", "group_size", F.coalesce("component_id", "doc").alias("component_id")))
-    linked = join_groups(sketches.where(can_link), classes, "digest", "doc")
+    classes = classes.select("digest", "group_size", F.coalesce("component_id", "doc").alias("component_id"))
+    linked = join_groups(sketches.where(can_link), materialize(classes), "digest", "doc")
     everyone = linked.unionByName(sketches.where(~can_link).withColumn("component_id", F.col("doc")))
     kept = F.col("doc").eqNullSafe(F.col("component_id"))
     return everyone.select(F.col("doc").alias(id_col), "n_shingles", "component_id", kept.alias("kept"))
@@ -183,7 +183,11 @@ def _verified_links(candidates: DataFrame, threshold: Fraction, shingles_per_til
 
 
 def _open_comparisons(cells: DataFrame) -> DataFrame:
-    """One row per document and ``pair`` of cells that meet in one of its buckets and are not known to be linked."""
+    """One row per document and ``pair`` of cells that meet in one of its buckets and are not known to be linked.
+
+    A member's pivot comes from a bucket at least as large as this one, and large buckets are few. So a bucket
+    has at most twice the square root of all memberships as cells, however many documents it holds.
+    """
     members = cells.select("doc", "cell", "weight", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.collect_set("cell").alias("cells"), group_size())
     unsettled = materialize(buckets.where((F.size("cells") > 1) | ~F.col("cells")[0]["is_core"]))

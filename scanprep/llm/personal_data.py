@@ -20,6 +20,8 @@ from scanprep.llm.fitting import minimize, sigmoid
 from scanprep.llm.span_candidates import KINDS, propose_spans
 
 CALIBRATION_FOLDS = 3
+# Put before each piece of UTF-32, so that a like character of the text itself is not taken for the mark.
+BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,8 @@ def fit_span_model(
     texts = annotated.select("text", "spans").dropna().orderBy(F.xxhash64("text")).limit(max_texts)
     spread = texts.repartition(annotated.sparkSession.sparkContext.defaultParallelism)
     proposals = spread.select("*", F.inline(propose_spans(F.col("text")))).where(~F.col("is_base"))
-    is_true = F.exists("spans", lambda own: F.struct(own["kind"], own["start"], own["end"]) == F.struct("kind", "start", "end"))
+    proposed = F.struct("kind", "start", "end")
+    is_true = F.exists("spans", lambda own: F.struct(own["kind"], own["start"], own["end"]) == proposed)
     is_held_out = F.crc32("text") % CALIBRATION_FOLDS == 0
     tally = sorted(proposals.groupBy(is_held_out, "kind", "features").agg(F.count_if(is_true), F.count("*")).collect())
     if len({row[0] for row in tally}) < 2:
@@ -105,12 +108,21 @@ def _uncovered(spans: Column) -> Column:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    def lead_and_marker(span: Column, reach: Column) -> Column:
-        marker = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.when(span["start"] >= reach, F.concat(F.substr(text, reach + 1, span["start"] - reach), marker))
+    """At four bytes per character, each piece can be cut out without walking the text from its start."""
 
-    tail = F.substr(text, F.coalesce(F.array_max(spans["end"]), F.lit(0)) + 1)
-    return F.concat(F.array_join(F.zip_with(spans, _reach_before(spans), lead_and_marker), ""), tail)
+    def rebuilt(wide: Column) -> Column:
+        def piece(start: Column, length: Column | None = None) -> Column:
+            cut_out = F.substr(wide, 4 * start + 1, None if length is None else 4 * length)
+            return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), cut_out), "UTF-32")
+
+        def lead_and_marker(span: Column, reach: Column) -> Column:
+            marker = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= reach, F.concat(piece(reach, span["start"] - reach), marker))
+
+        up_to_last_span = F.array_join(F.zip_with(spans, _reach_before(spans), lead_and_marker), "")
+        return F.concat(up_to_last_span, piece(F.array_max(spans["end"])))
+
+    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), rebuilt)).otherwise(text)
 
 
 def _reach_before(spans: Column) -> Column:

@@ -71,7 +71,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds personal data, without repeating it: counts and a digest of the base spans, and all spans."""
+    """Where each document holds personal data: counts and a digest of the base spans, and a list of all spans."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

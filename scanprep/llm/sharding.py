@@ -75,7 +75,7 @@ def assign_shards(
     values = F.array(*(_as_number(docs, dimension) for dimension in dimensions))
     point = F.struct(size.alias("size"), identity.alias("identity"), values.alias("values"))
     index = materialize(docs.select(point.alias("point")))
-    bounds = [F.array(F.min(value), F.max(value)) for value in (F.col("point.values")[d] for d in range(len(dimensions)))]
+    bounds = _extents("point.values", len(dimensions))
     total, largest, *ranges = index.agg(F.sum("point.size"), F.max("point.size"), *bounds).first()
     n_shards = n_shards or math.ceil((total or 1) / target_bytes)
 
@@ -89,7 +89,8 @@ def assign_shards(
 
     levels, nodes = [], [_Node(0, n_shards, 0)]
     while total and len(nodes) < n_shards:
-        level, nodes = _split(located(index, "point", "keys", "node"), nodes, len(dimensions), total / n_shards, largest)
+        points = located(index, "point", "keys", "node")
+        level, nodes = _split(points, nodes, len(dimensions), total / n_shards, largest)
         levels.append(level)
 
     own, keys, shard, block, offset = (spare_name(stem, docs) for stem in ("point", "keys", "node", "block", "offset"))
@@ -119,6 +120,10 @@ def _as_number(docs: DataFrame, dimension: Column | str) -> Column:
     return F.when(F.abs(column.cast("double")) < math.inf, column.cast("double"))
 
 
+def _extents(array_col: str, n_dims: int) -> list[Column]:
+    return [F.array(F.min(F.col(array_col)[axis]), F.max(F.col(array_col)[axis])) for axis in range(n_dims)]
+
+
 def _keys(point: Column, ranges: Sequence[Sequence[float | None]]) -> Column:
     keys = []
     for axis, (low, high) in enumerate(ranges):
@@ -137,7 +142,7 @@ def _split(
 ) -> tuple[tuple[list[int], list[int], list[int]], list[_Node]]:
     """One level of the tree, as each node's axis, cut and first child, and the nodes below it."""
     goals = [(node.first_shard + node.n_shards // 2) * shard_bytes for node in nodes]
-    extents = [F.array(F.min(F.col("keys")[axis]), F.max(F.col("keys")[axis])) for axis in range(n_dims)]
+    extents = _extents("keys", n_dims)
     for number, n_bytes, *spans in points.groupBy("node").agg(F.sum("point.size"), *extents).collect():
         if (node := nodes[number]).n_shards > 1:
             widths = [(high >> TIE_BITS) - (low >> TIE_BITS) for low, high in spans]

@@ -35,7 +35,9 @@ STRICT_GENERATORS = (
 )
 GENERATORS = (
     *STRICT_GENERATORS,
-    Generator("email", "spelled_at", r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"),
+    Generator(
+        "email", "spelled_at", r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"
+    ),
     Generator("ip", "digit", r"(?<![\w:])\p{XDigit}{1,4}+(?::\p{XDigit}{0,4}+){2,7}+(?![\w:])"),
     Generator("phone", "digit", r"(?<![\w+])[(0-9][ ().0-9-]{5,18}[0-9](?!\w)"),
     Generator("ssn", "digit", r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),

@@ -26,15 +26,19 @@ _CLEAR_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ##
 _DIGITS = ("#" * 7, "#" * 9, "#" * 10, "#" * 11)
 _LONG_DIGITS = ("#" * 15, "#" * 16, "#### #### #### ####", "####-####-####-####")
 _KEYS = ("%" * 32, "%" * 40, "%" * 64, "?" * 22 + "#", "#" + "?" * 39)
-_NUMBERS = ("19##-20##", "1#:##:##", "####.###", "9##.#.#.####", "# ### ###", "## ## ###", "978-#-####-####-#", "#" * 13)
+_BOOK_NUMBERS = ("978-#-####-####-#", "#" * 13)
+_NUMBERS = ("19##-20##", "1#:##:##", "####.###", "9##.#.#.####", "# ### ###", "## ## ###", *_BOOK_NUMBERS)
+_NUMBER_ROWS = tuple(" ".join([cell] * n) for cell in ("#", "##", "#.#", "##.##") for n in (7, 12))
+_SPELLED_ADDRESSES = ("~~~~ [at] ~~~~~ [dot] ~~~", "~~~.~~~~~(at)~~~~.~~", "~~##[at]~~~.~~~")
+_CALLS = ("call ", "Phone: ", "Tel. ", "mobile ", "teléfono ", "reach me at ")
 _NAMES = ("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~-~~~~~~-~~~~~-20##", "~~~~~~_~~~~~~~~_~~~_v#")
 
 # The kind of each group of examples (none if harmless), what may stand before a value, and the values' masks.
 PATTERNS = (
-    ("email", (*_PLAIN, "mail: ", "write to "), ("~~~~ [at] ~~~~~ [dot] ~~~", "~~~.~~~~~(at)~~~~.~~", "~~##[at]~~~.~~~")),
+    ("email", (*_PLAIN, "mail: ", "write to "), _SPELLED_ADDRESSES),
     ("ip", (*_PLAIN, "host ", "IP address: "), ("2001:%%%:%%%%::%%%%", "fe80::%%%:%%%%", ":".join(["%%%%"] * 8))),
     ("card", ("card number ", "Visa: ", "Kreditkarte ", "carte ", "tarjeta "), _LONG_DIGITS),
-    ("phone", ("call ", "Phone: ", "Tel. ", "mobile ", "teléfono ", "reach me at "), (*_CLEAR_PHONES, *_DIGITS, "###-####")),
+    ("phone", _CALLS, (*_CLEAR_PHONES, *_DIGITS, "###-####")),
     ("phone", _PLAIN, _CLEAR_PHONES),
     ("ssn", ("SSN: ", "social security number ", "insurance no. "), ("###-##-####", "### ## ####", "#" * 9)),
     ("ssn", _PLAIN, ("###-##-####",)),
@@ -46,6 +50,7 @@ PATTERNS = (
     (None, _PLAIN, (*_KEYS, *_NAMES, "^^" + "#" * 10)),
     (None, (*_PLAIN, "published ", "on "), _DATES),
     (None, _PLAIN, _NUMBERS),
+    (None, _PLAIN, _NUMBER_ROWS),
     (None, _HARMLESS, (*_DIGITS, *_LONG_DIGITS, *_NUMBERS, "###-###-####", "###-##-####")),
     (None, _HARMLESS, (*_KEYS, *_NAMES, "^^" + "#" * 14)),
 )

@@ -26,7 +26,9 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 SAMPLES_PER_RANGE = 32
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow"
+) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides on it, if any, and the ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's path
@@ -35,7 +37,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
 
     A URL that is null or lacks ``://`` has an empty host and path. Without a rule, the verdict is ``default``.
     A rule without host or verdict is ignored, and its null path is empty. Every row comes back, repeated
-    ones too. Columns with the four new names are replaced.
+    ones too; the id only spreads the pages of a very common address over tasks. Columns with the four new
+    names are replaced.
     """
     host, path = (F.coalesce(F.regexp_extract(F.col(url_col), HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
     address = F.struct(_lower_ascii(host).alias("host"), path.alias("path"))
@@ -52,7 +55,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
 
     key, decided = spare_name("address", pages), spare_name("decision", pages)
     verdicts = addresses.join(decisions, "address", "left").toDF(key, "group_size", decided)
-    judged = join_groups(pages.withColumn(key, address), materialize(verdicts), key, F.monotonically_increasing_id())
+    judged = join_groups(pages.withColumn(key, address), materialize(verdicts), key, F.col(id_col))
     added = {name: F.col(key)[name] for name in ("host", "path")}
     added |= {"rule": F.col(decided)["rule"], "verdict": F.coalesce(F.col(decided)["verdict"], F.lit(default))}
     return judged.withColumns(added).drop(key, decided)
@@ -76,7 +79,8 @@ def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     # No UTF-8 text holds the byte FF, so this lies after every key that starts with the prefix.
     start = F.col("prefix").cast("binary")
     touched = F.sequence(range_of(start), range_of(F.concat(start, F.lit(b"\xff"))))
-    intervals = prefixes.select(F.explode(touched).alias("range"), start.alias("position"), F.struct("*").alias("interval"))
+    interval = F.struct("*").alias("interval")
+    intervals = prefixes.select(F.explode(touched).alias("range"), start.alias("position"), interval)
     point = F.struct(*points.drop("position").columns).alias("point")
     events = intervals.unionByName(points.select(range_of("position").alias("range"), "position", point), True)
     in_order = events.repartitionById(len(borders) + 1, "range").sortWithinPartitions("position", F.isnull("interval"))

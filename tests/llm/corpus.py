@@ -2,8 +2,12 @@
 
 import os
 import random
+import re
+
+import pyarrow.parquet as pq
 
 from scanprep.sources.tables import small_table
+from tests.support.checks import plan_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 SYLLABLES = {
@@ -11,11 +15,16 @@ SYLLABLES = {
     "de": "sch ein ung keit ver ge ch pf tz ä ö ü ß lich ber".split(),
     "es": "ción ado os as ñ ll rr mente ez í ó ja ga bo ue".split(),
 }
-FUNCTION_WORDS = {"en": "the of and to a is".split(), "de": "der die und zu mit im".split(), "es": "el la y de un su".split()}
+FUNCTION_WORDS = {
+    "en": "the of and to a is".split(),
+    "de": "der die und zu mit im".split(),
+    "es": "el la y de un su".split(),
+}
 # Names that the operators use for their own columns, given to unrelated columns of the input.
 CLASHING_NAMES = (
     "key doc id salt rank kept group_size component_id shingles size shard slot epoch n_tokens leaf plan host path "
-    "rule verdict spans score quality lang_pred licenses containment contaminated block node SALT_ odd.name"
+    "rule verdict spans score quality lang_pred licenses containment contaminated block node SALT_ odd.name "
+    "key_hash address decision draw own point keys offset language group redacted quality_score terms item_id"
 ).split()
 
 
@@ -23,13 +32,20 @@ def sample_folder(scale="sf0.01"):
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def sample_rows(table, *columns):
+    """Some columns of a sample table, as tuples."""
+    return list(zip(*pq.read_table(f"{sample_folder()}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
 def prose(seed, n_words, lang="en"):
     """Sentences of invented words that look like a language."""
     rng = random.Random(f"{lang}{seed}")
     words, starts_sentence = [], True
     for position in range(n_words):
-        is_short = rng.random() < 0.3
-        word = rng.choice(FUNCTION_WORDS[lang]) if is_short else "".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4)))
+        if rng.random() < 0.3:
+            word = rng.choice(FUNCTION_WORDS[lang])
+        else:
+            word = "".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4)))
         word = word.capitalize() if starts_sentence else word
         starts_sentence = rng.random() < 0.1 or position == n_words - 1
         words.append(word + "." * starts_sentence)
@@ -44,6 +60,18 @@ def edited(text, seed, n_edits):
     return " ".join(words)
 
 
+def junk(seed, n_words):
+    """Prose that is spoilt on purpose, in one of four ways."""
+    rng, words = random.Random(seed), prose(seed, n_words).split()
+    kinds = [
+        " ".join(word + rng.choice(["###", "$$$", "***"]) for word in words),
+        " ".join(f"{word.upper()}!!" for word in words),
+        " | ".join(words),
+        " ".join([words[0]] * n_words),
+    ]
+    return kinds[seed % len(kinds)]
+
+
 def texts_table(spark, rows):
     return small_table(spark, rows, "doc_id bigint, text string")
 
@@ -57,6 +85,10 @@ def with_clashing_columns(df):
     return df.selectExpr("*", *(f"'unrelated' AS `{name}`" for name in CLASHING_NAMES if name not in df.columns))
 
 
+def assert_only_built_in_functions(tables):
+    assert not any(re.search("Python|Pandas|Arrow|ExistingRDD", plan_of(table)) for table in tables)
+
+
 def components_of(nodes, links):
     """Each node's smallest reachable node, by plain label passing."""
     labels = {node: node for node in nodes}
