@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanprep.llm.frames import attach, document_key
+from scanprep.llm.frames import attach, document_key, group_size, join_groups
 from scanprep.llm.license_notices import TERMS
 from scanprep.operators.joins import join_skewed
 from scanprep.session import materialize
@@ -55,24 +55,19 @@ def find_notices(
     """
     known = materialize(_template_sets(templates, search))
     vocabulary = materialize(known.select(F.explode("wording").alias("shingle"), "stride", "smallest").distinct())
-    most_bands = search.n_bands(2 * F.col("stride"), F.col("smallest"))
-    index = materialize(known.select("template", _buckets("wording", most_bands, search)))
-
     texts = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     shingles, stretch = _shingles(texts, search), F.floor(F.col("position") / F.col("stride"))
     hits = join_skewed(shingles, vocabulary, "shingle").withColumn("window", F.explode(F.array(stretch - 1, stretch)))
     windows = hits.groupBy("key", "stride", "smallest", "window").agg(
-        F.collect_set("shingle").alias("shingles"), F.min("position").alias("near_word")
+        F.struct("stride", "smallest", F.sort_array(F.collect_set("shingle")).alias("shingles")).alias("content"),
+        F.min("position").alias("near_word"),
     )
-    windows = materialize(windows.where(F.size("shingles") / F.col("smallest") >= search.threshold))
-
-    own_bands = search.n_bands(F.size("shingles"), F.col("smallest"))
-    probes = windows.select("key", "shingles", "near_word", _buckets("shingles", own_bands, search))
-    retrieved = materialize(join_skewed(probes, index, "bucket").drop("bucket").distinct())
-    containment = F.size(F.array_intersect("wording", "shingles")) / F.size("wording")
-    verified = join_skewed(retrieved, known, "template").withColumn("containment", containment)
+    is_full_enough = F.size("content.shingles") / F.col("smallest") >= search.threshold
+    windows = materialize(windows.where(is_full_enough).select("key", "near_word", "content"))
+    # Windows around the same notice have the same content, which is searched once.
+    contents = materialize(windows.groupBy("content").agg(group_size()))
     matches = (
-        verified.where(F.col("containment") >= search.threshold)
+        join_groups(windows, _contained_templates(contents, known, search), "content", "key")
         .groupBy("key", "family", "license", "terms")
         .agg(F.max("containment").alias("containment"), F.min("near_word").alias("near_word"))
         .withColumn("best", F.max("containment").over(Window.partitionBy("key", "family")))
@@ -103,6 +98,20 @@ def scan_licenses(
     return scanned.withColumns({name: F.coalesce(name, value) for name, value in none.items()})
 
 
+def _contained_templates(contents: DataFrame, known: DataFrame, search: NoticeSearch) -> DataFrame:
+    """Each window ``content`` with the templates that its bands retrieve and its exact shingles confirm."""
+    most_bands = search.n_bands(2 * F.col("stride"), F.col("smallest"))
+    index = materialize(known.select("template", _buckets("wording", most_bands, search)))
+    named = contents.withColumn("content_hash", F.xxhash64("content"))
+    own_buckets = _buckets("shingles", search.n_bands(F.size("shingles"), F.col("smallest")), search)
+    probes = materialize(named.select("content_hash", "content.*").select("content_hash", own_buckets))
+    retrieved = materialize(join_skewed(probes, index, "bucket").drop("bucket").distinct())
+    containment = F.size(F.array_intersect("wording", "content.shingles")) / F.size("wording")
+    pairs = join_skewed(retrieved, known, "template").join(named, "content_hash").withColumn("containment", containment)
+    confirmed = pairs.where(F.col("containment") >= search.threshold)
+    return materialize(confirmed.select("content", "group_size", "family", "license", "terms", "containment"))
+
+
 def _shingles(texts: DataFrame, search: NoticeSearch) -> DataFrame:
     """Replace ``text`` by one row per ``shingle``, a 64-bit hash, with the ``position`` of its first word."""
     split = texts.withColumn("text", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
