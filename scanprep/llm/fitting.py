@@ -7,14 +7,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanprep.llm.frames import with_group_values
+from scanprep.session import materialize
 from scanprep.sources.tables import small_table
 
-# Up to this rank Spark cuts every group down inside each task, before the shuffle.
-MAX_TEXTS_PER_GROUP = 1000
-
 
 def text_marks() -> list[Column]:
     """The columns by which ``bounded_sample`` chooses among the texts of a ``text`` column."""
@@ -25,13 +24,19 @@ def bounded_sample(texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes
     """Groups and whole texts of a repeatable sample within both bounds. A text comes once per group.
 
     ``marks`` holds the ``text_marks`` and a ``group`` of each text. Groups take turns, so rare ones are
-    well covered. A text of over a hundredth of ``max_bytes`` is taken only if room is left at the end.
+    well covered. A text of over a hundredth of ``max_bytes`` is taken only if room is left at the end, or
+    if its group has no shorter one.
     """
     is_long = F.col("n_bytes") > max_bytes // 100
-    turn = F.row_number().over(Window.partitionBy("group").orderBy(is_long, "text_hash"))
-    leading = marks.distinct().withColumn("turn", turn).where(F.col("turn") <= MAX_TEXTS_PER_GROUP)
+    preference = F.struct((F.col("n_bytes") * is_long.cast("int")).alias("excess"), "text_hash")
+    per_group = [F.min(preference).alias("first"), F.count("*").alias("n_texts")]
+    fitting = materialize(marks.where(F.col("n_bytes") <= max_bytes).distinct())
+    counted = with_group_values(fitting, "group", "text_hash", *per_group)
+    # Hashes are uniform, so this is a text's expected rank in its group, and no group needs sorting.
+    turn = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("n_texts")
+    in_turn = counted.orderBy(preference != F.col("first"), is_long, turn, "text_hash", "group")
     chosen, room = [], max_bytes
-    for row in leading.orderBy(is_long, "turn", "text_hash", "group").limit(max_texts).collect():
+    for row in in_turn.limit(max_texts).collect():
         if row.n_bytes <= room:
             chosen.append(row)
             room -= row.n_bytes

@@ -76,8 +76,8 @@ def test_empty_table(spark):
 
 
 def test_sample_keeps_its_bounds_and_covers_rare_groups(spark):
-    rows = [(0, prose(seed, 20)) for seed in range(300)] + [(1, "rare"), (2, "x" * 50_000)]
+    rows = [(0, prose(seed, 20)) for seed in range(300)] + [(1, "rare"), (2, "x" * 5000), (3, "x" * 50_000)]
     texts = texts_table(spark, rows).withColumnRenamed("doc_id", "group")
     groups, sample = bounded_sample(texts, texts.select(*text_marks(), "group"), max_texts=50, max_bytes=30_000)
-    assert len(sample) == 50 and set(groups) == {0, 1}
+    assert len(sample) == 50 and set(groups) == {0, 1, 2}
     assert set(zip(groups, sample.to_pylist())) <= set(rows)
