@@ -70,15 +70,18 @@ def embedding_duplicates(
     )
     found = materialize(links)
     partners = found.groupBy("point").agg(F.sum("n_links").alias("n_partners"))
-    classes = points.join(partners, "point", "left").join(connected_components(found), "node", "left")
-    classes = classes.select(
-        "vector",
+    # Rows find their point again by 128 bits of hash, so that the vectors are not shuffled once more.
+    digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(seed), "vector")).alias("digest")
+    classes = points.select(digest, "point", "node", "group_size").join(partners, "point", "left")
+    classes = classes.join(connected_components(found), "node", "left").select(
+        "digest",
         "group_size",
         (F.coalesce("n_partners", F.lit(0)) + F.col("group_size") - 1).alias("n_links"),
         F.coalesce("component_id", "node").alias("component_id"),
     )
-    alone = rows.where(~can_link).withColumns({"n_links": F.lit(0), "component_id": F.col("id")})
-    everyone = join_groups(rows.where(can_link), materialize(classes), "vector", "id").unionByName(alone)
+    alone = rows.where(~can_link).select("id", F.lit(0).alias("n_links"), F.col("id").alias("component_id"))
+    linked = join_groups(rows.where(can_link).select("id", digest), materialize(classes), "digest", "id")
+    everyone = linked.drop("digest").unionByName(alone)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return everyone.select(F.col("id").alias(id_col), "n_links", "component_id", kept.alias("kept"))
 
