@@ -1,74 +1,28 @@
 """Near-duplicate documents by circulant MinHash, banding and exact Jaccard verification.
 
-Signatures follow C-MinHash (Li and Li, 2022): one permutation shuffles the shingles, and the circular
-shifts of a second give all coordinates. Documents that agree on a band share a bucket.
-
-A bucket may hold much of the corpus, so its pairs are never listed. Equal sets are merged first. Each
-remaining document is then verified against one *pivot*, the most typical member of its largest bucket.
-Those that match form the pivot's *core* and need no comparing with each other; those that fail form its
-*fringe*. What is still open in any bucket lies between two such *cells* or inside a fringe, and is
-settled exactly in tiles of bounded size, which return only enough links to connect what they found.
+Documents with equal sets of shingles are merged first. The others meet in a bucket if their signatures
+agree on a band (``minhash``), are verified there on their full sets (``buckets``), and are grouped along
+the links that hold (``components``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanprep.llm.components import connected_components, merge_roots
-from scanprep.llm.frames import group_size, join_groups, spare_name, with_group_values
-from scanprep.llm.words import hash_lists, per_text, scramble, shingle_sets, split_words
+from scanprep.llm.buckets import verified_links, with_pivots
+from scanprep.llm.components import connected_components
+from scanprep.llm.frames import group_size, join_groups, spare_name
+from scanprep.llm.minhash import CirculantMinHash
+from scanprep.llm.words import hash_lists, per_text, shingle_sets, split_words
 from scanprep.session import materialize
 
-SHINGLES_AT_ONCE = 2048
-# A document weighs its shingles plus this, which keeps a tile of short documents to a few thousand of them.
-DOCUMENT_WEIGHT = 250
-
-
-@dataclass(frozen=True)
-class CirculantMinHash:
-    """The signature's shape. With the defaults, a pair at similarity 0.75 is missed once in 190,000 times."""
-
-    n_bands: int = 32
-    rows_per_band: int = 4
-    universe: int = 1 << 22
-    seed: int = 42
-
-    def miss_probability(self, similarity: float) -> float:
-        """The chance that two sets of this Jaccard similarity agree on no band."""
-        return (1 - similarity**self.rows_per_band) ** self.n_bands
-
-    def permutations(self) -> tuple[np.ndarray, np.ndarray]:
-        """The initial permutation, and the circulant one followed by its own start, so that shifts wrap."""
-        random = np.random.default_rng(self.seed)
-        initial, circulant = (random.permutation(np.arange(self.universe, dtype=np.uint32)) for _ in range(2))
-        return initial, np.pad(circulant, (0, self.n_bands * self.rows_per_band - 1), "wrap")
-
-    def signatures(self, sets: list[np.ndarray], permutations: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """One row per set. Coordinate ``k`` is the least value of the circulant permutation shifted by ``k``."""
-        initial, circulant = permutations
-        shifts = np.lib.stride_tricks.sliding_window_view(circulant, self.n_bands * self.rows_per_band)
-        signatures = np.full((len(sets), shifts.shape[1]), self.universe, np.uint32)
-        for signature, shingles in zip(signatures, sets):
-            positions = initial[shingles % self.universe]
-            for start in range(0, len(positions), SHINGLES_AT_ONCE):
-                np.minimum(signature, shifts[positions[start : start + SHINGLES_AT_ONCE]].min(axis=0), out=signature)
-        return signatures
-
-    def buckets(self, signatures: np.ndarray) -> np.ndarray:
-        """A hash of each band's number and coordinates."""
-        keys = np.arange(self.n_bands, dtype=np.uint64) << 32
-        for row in range(self.rows_per_band):
-            keys = scramble(keys + signatures[:, row :: self.rows_per_band])
-        return keys
-
 
 def near_duplicates(
     docs: DataFrame,
@@ -110,8 +64,8 @@ def near_duplicates(
     originals = materialize(sketches.where(can_link).groupBy("digest").agg(*first_of_equals))
 
     shingles = per_text(lambda batch: hash_lists(sets_of(batch)), "text", "array<bigint>")
-    candidates = materialize(_with_pivots(originals).join(texts, "doc").withColumn("shingles", shingles).drop("text"))
-    components = connected_components(_verified_links(candidates, Fraction(str(threshold)), shingles_per_tile))
+    candidates = materialize(with_pivots(originals).join(texts, "doc").withColumn("shingles", shingles).drop("text"))
+    components = connected_components(verified_links(candidates, Fraction(str(threshold)), shingles_per_tile))
 
     classes = originals.join(components, F.col("doc") == F.col("node"), "left")
     classes = classes.select("digest", "group_size", F.coalesce("component_id", "doc").alias("component_id"))
@@ -133,120 +87,3 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         named = named.withColumn(rank, position).where(F.col(rank) == 1).drop(rank)
     survivors = named.join(surplus.where(~F.col("kept")).select(doc), F.col(id_col) == F.col(doc), "left_anti")
     return survivors.union(docs.where(F.isnull(id_col)))
-
-
-def _with_pivots(originals: DataFrame) -> DataFrame:
-    """``doc, pivot, buckets`` for the documents that share a bucket, with only the buckets that they share.
-
-    The typical member of a family of near copies meets the most others in buckets, so it becomes the pivot.
-    """
-    members = originals.select("doc", F.explode("buckets").alias("bucket"))
-    shared = materialize(members.groupBy("bucket").agg(group_size()).where(F.col("group_size") > 1))
-    meetings = join_groups(members, shared.withColumn("size", F.col("group_size")), "bucket", "doc")
-    profiles = materialize(
-        meetings.groupBy("doc").agg(
-            F.sum("size").alias("n_met"),
-            F.max_by("bucket", F.struct("size", "bucket")).alias("home"),
-            F.collect_set("bucket").alias("buckets"),
-        )
-    )
-    visits = profiles.select("doc", "n_met", F.col("home").alias("own"), F.explode("buckets").alias("home"))
-    pivots = visits.groupBy("home").agg(
-        F.min_by("doc", F.struct(-F.col("n_met"), "doc")).alias("pivot"),
-        F.count_if(F.col("own") == F.col("home")).alias("group_size"),
-    )
-    homes = materialize(pivots.where(F.col("group_size") > 0))
-    return materialize(join_groups(profiles, homes, "home", "doc").select("doc", "pivot", "buckets"))
-
-
-def _verified_links(candidates: DataFrame, threshold: Fraction, shingles_per_tile: int) -> DataFrame:
-    """Links ``(a, b)`` that connect every two similar documents of any bucket."""
-    followers = candidates.groupBy("pivot").agg(group_size())
-    pivots = followers.join(candidates.select(F.col("doc").alias("pivot"), F.col("shingles").alias("model")), "pivot")
-    common = F.size(F.array_intersect("shingles", "model")).cast("long")
-    is_core = _similar(common, F.size("shingles").cast("long") + F.size("model"), threshold)
-    cells = materialize(
-        join_groups(candidates, materialize(pivots), "pivot", "doc").select(
-            "doc",
-            F.struct("pivot", is_core.alias("is_core")).alias("cell"),
-            (F.size("shingles") + DOCUMENT_WEIGHT).alias("weight"),
-            "buckets",
-        )
-    )
-    to_pivots = cells.where("cell.is_core").select(F.col("doc").alias("a"), F.col("cell.pivot").alias("b"))
-    open_members = materialize(_open_comparisons(cells))
-    if open_members.isEmpty():
-        return to_pivots
-    tiles = _into_tiles(open_members, candidates.select("doc", "shingles"), shingles_per_tile)
-    in_tiles = tiles.groupBy("tile").applyInArrow(lambda tile: _links_in_tile(tile, threshold), "a bigint, b bigint")
-    return to_pivots.union(in_tiles)
-
-
-def _open_comparisons(cells: DataFrame) -> DataFrame:
-    """One row per document and ``pair`` of cells that meet in one of its buckets and are not known to be linked.
-
-    A member's pivot comes from a bucket at least as large as this one, and large buckets are few. So a bucket
-    has at most twice the square root of all memberships as cells, however many documents it holds.
-    """
-    members = cells.select("doc", "cell", "weight", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.collect_set("cell").alias("cells"), group_size())
-    unsettled = materialize(buckets.where((F.size("cells") > 1) | ~F.col("cells")[0]["is_core"]))
-    meetings = join_groups(members, unsettled, "bucket", "doc").withColumn("other", F.explode("cells"))
-    cell, other = F.col("cell"), F.col("other")
-    return (
-        meetings.where((cell != other) | ~cell["is_core"])
-        .select(
-            "doc",
-            "weight",
-            F.when(cell["is_core"], cell["pivot"]).otherwise(F.col("doc")).alias("node"),
-            F.struct(F.least(cell, other).alias("first"), F.greatest(cell, other).alias("second")).alias("pair"),
-            (cell <= other).alias("in_first"),
-            (cell >= other).alias("in_second"),
-        )
-        .distinct()
-    )
-
-
-def _into_tiles(members: DataFrame, shingles: DataFrame, shingles_per_tile: int) -> DataFrame:
-    """Cut both cells of a pair into blocks, and send each document to the tiles of its block with any other."""
-
-    def n_blocks(side: str) -> Column:
-        return F.ceil(2 * F.sum(F.col("weight") * F.col(side).cast("int")) / shingles_per_tile)
-
-    sized = with_group_values(members, "pair", "doc", F.array(n_blocks("in_first"), n_blocks("in_second")).alias("n"))
-    side = F.when(F.col("in_first"), 0).otherwise(1)
-    copies = sized.join(shingles, "doc").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n")[1 - side] - 1)))
-    blocks = F.array(F.pmod(F.xxhash64("doc"), F.col("n")[side]), "other")
-    in_order = F.when(~F.col("in_second"), blocks).when(~F.col("in_first"), F.reverse(blocks))
-    tile = F.xxhash64("pair", in_order.otherwise(F.sort_array(blocks)))
-    return copies.select(tile.alias("tile"), "node", "shingles")
-
-
-def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Count the common shingles of all documents of a tile as a matrix product, and span the similar ones."""
-    nodes, node_of = np.unique(tile["node"].to_numpy(), return_inverse=True)
-    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
-    shingles = pc.list_flatten(tile["shingles"]).to_numpy()
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    # Only shingles that occur under two different nodes can make a new link.
-    bridges = np.unique(shingles[1:][(shingles[1:] == shingles[:-1]) & (np.diff(node_of[owners]) != 0)])
-    is_bridge = np.isin(shingles, bridges)
-    owners, columns = owners[is_bridge], np.searchsorted(bridges, shingles[is_bridge])
-    common = np.zeros((len(sizes), len(sizes)), np.int32)
-    for start in range(0, len(bridges), SHINGLES_AT_ONCE):
-        part = slice(*np.searchsorted(columns, [start, start + SHINGLES_AT_ONCE]))
-        has_shingle = np.zeros((len(sizes), min(SHINGLES_AT_ONCE, len(bridges) - start)), np.float32)
-        has_shingle[owners[part], columns[part] - start] = 1
-        common += (has_shingle @ has_shingle.T).astype(np.int32)
-    roots = np.arange(len(nodes))
-    for row, (counts, size) in enumerate(zip(common, sizes)):
-        partners = node_of[_similar(counts.astype(np.int64), size + sizes, threshold)]
-        roots = merge_roots(roots, partners, np.full_like(partners, node_of[row]))
-    merged = roots != np.arange(len(nodes))
-    return pa.table({"a": nodes[merged], "b": nodes[roots[merged]]})
-
-
-def _similar(common: Column | np.ndarray, both_sizes: Column | np.ndarray, threshold: Fraction) -> Column | np.ndarray:
-    """Whether ``common / (both_sizes - common)`` reaches the threshold, in whole numbers."""
-    return common * (threshold.denominator + threshold.numerator) >= both_sizes * threshold.numerator

@@ -3,15 +3,24 @@
 import itertools
 import random
 import re
+from unittest import mock
 
 import numpy as np
-import pyarrow.parquet as pq
 
-from scanprep.llm import queries
+from scanprep.llm import buckets, queries
 from scanprep.llm.components import connected_components
-from scanprep.llm.near_duplicates import CirculantMinHash, drop_near_duplicates, near_duplicates
+from scanprep.llm.minhash import CirculantMinHash
+from scanprep.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from scanprep.sources.tables import small_table
-from tests.llm.corpus import components_of, edited, prose, sample_folder, texts_table, with_clashing_columns
+from tests.llm.corpus import (
+    components_of,
+    edited,
+    prose,
+    sample_folder,
+    sample_rows,
+    texts_table,
+    with_clashing_columns,
+)
 from tests.support.checks import assert_same_rows
 
 
@@ -35,8 +44,7 @@ def brute_force(rows):
 
 
 def test_query_matches_brute_force(spark):
-    rows = pq.read_table(f"{sample_folder()}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
-    expected = brute_force([(row["doc_id"], row["text"]) for row in rows])
+    expected = brute_force(sample_rows("documents", "doc_id", "text"))
     assert sum(not kept for *_, kept in expected) > 50
     assert_same_rows(queries.duplicate_documents(spark, sample_folder()), expected)
 
@@ -47,7 +55,22 @@ def test_crowded_buckets_are_settled_exactly_in_small_tiles(spark, no_broadcast)
     texts += [f"{passage} {prose(seed, 6 + seed % 20)}" for seed in range(100, 150)]
     texts += itertools.accumulate(range(12), lambda text, seed: edited(text, seed, 3), initial=prose(3, 150))
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
-    assert_same_rows(near_duplicates(texts_table(spark, rows), shingles_per_tile=8000), brute_force(rows))
+    with mock.patch.object(buckets, "_break_up_crowds", wraps=buckets._break_up_crowds) as break_up_crowds:
+        assert_same_rows(near_duplicates(texts_table(spark, rows), shingles_per_tile=3000), brute_force(rows))
+    assert break_up_crowds.called
+
+
+def test_a_common_passage_brings_only_real_relatives_into_tiles(spark):
+    passage = prose(1, 64)
+    texts = [f"{passage} {prose(seed, 30)}" for seed in range(10, 610)]
+    # 90 shingles lie exactly at the threshold within 120, and just below it within 121.
+    texts += [f"{text} {prose(1000 + n, 30 + n % 2)}" for n, text in enumerate(texts[:20])]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert sum(not kept for *_, kept in expected) == 10
+    with mock.patch.object(buckets, "_into_tiles", wraps=buckets._into_tiles) as into_tiles:
+        assert_same_rows(near_duplicates(texts_table(spark, rows), shingles_per_tile=700), expected)
+    assert into_tiles.call_args.args[0].select("doc").distinct().count() < 60
 
 
 def test_odd_rows(spark):
