@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import struct
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
 from scanprep.formats import DamagedFile
-from scanprep.formats.dicom_tags import TAGS, UNSIGNED_SHORT_TAGS
+from scanprep.formats.dicom_tags import REPRESENTATIONS, TAGS
 
 try:
     from pydicom.pixels import pixel_array as decompress
@@ -21,7 +22,7 @@ except ImportError:
 IMPLICIT_SYNTAX = "1.2.840.10008.1.2"
 EXPLICIT_SYNTAX = "1.2.840.10008.1.2.1"
 META_GROUP = 0x0002
-NAMED_TAGS = frozenset(TAGS.values())
+NAMED_TAGS = frozenset(tag for tag, representation in REPRESENTATIONS.items() if representation not in (b"OB", b"SQ"))
 
 _CUT_SHORT = "the file is cut short"
 _TRANSFER_SYNTAX = TAGS["TransferSyntaxUID"]
@@ -31,6 +32,11 @@ _DELIMITERS = (0xFFFEE00D, 0xFFFEE0DD)
 _UNDEFINED_LENGTH = 0xFFFFFFFF
 # Value representations whose length takes four bytes.
 _LONG_FORMS = frozenset(b"OB OD OF OL OV OW SQ SV UC UN UR UT UV".split())
+# Those that hold sequences or byte strings, and those that hold binary numbers.
+_NO_TEXT = frozenset(b"OB OD OF OL OV OW SQ UN".split())
+_NUMBER_TYPES = dict(zip(b"AT FD FL SL SS SV UL US UV".split(), "<u2 <f8 <f4 <i4 <i2 <i8 <u4 <u2 <u8".split()))
+_ITEM_START = b"\xfe\xff\x00\xe0"
+_PRINTABLE = re.compile(rb"[^\x00-\x08\x0e-\x1f]*\x00?")
 
 
 class Shape(NamedTuple):
@@ -45,12 +51,15 @@ class Shape(NamedTuple):
 class DicomFile:
     """The top-level elements of an open file, read up to the pixel element and no further.
 
-    ``tags`` lists all of them; values are kept for the ``wanted`` tags only. Raises ``DamagedFile``
-    unless the header is whole.
+    ``tags`` lists all of them; values are kept for the ``wanted`` tags, or with None for all. Compressed
+    pixels are decodable only with ``use_codecs``. Raises ``DamagedFile`` unless the header is whole.
     """
 
-    def __init__(self, stream: BinaryIO, wanted: Container[int] = NAMED_TAGS):
-        self._stream = stream
+    def __init__(self, stream: BinaryIO, wanted: Container[int] | None = NAMED_TAGS, use_codecs: bool = False):
+        if use_codecs and decompress is None:
+            raise ImportError("Codecs for compressed pixels need pydicom.")
+        self._stream, self._use_codecs = stream, use_codecs
+        self._stated_types: dict[int, bytes | None] = {}
         self._size = stream.seek(0, io.SEEK_END)
         self._values: dict[int, bytes] = {}
         self._pixel_start = self._pixel_bytes = 0
@@ -70,18 +79,24 @@ class DicomFile:
 
     @property
     def decodable(self) -> bool:
-        """Whether the pixels are of 8 or 16 bits and all there or, if compressed, read by a codec at hand."""
+        """Whether the pixels are of 8 or 16 bits and all there or, if compressed, read by a codec."""
         return self._dtype is not None
 
     def value(self, tag: int) -> str | None:
-        """An element as text without its padding, or None if it is absent."""
+        """An element as text without its padding. None if it is absent, a sequence or a byte string."""
         raw = self._values.get(tag)
-        if raw is None:
+        if raw is None or (representation := self._type_of(tag)) in _NO_TEXT:
             return None
-        if tag in UNSIGNED_SHORT_TAGS:
-            return "\\".join(map(str, struct.unpack_from(f"<{len(raw) // 2}H", raw)))
+        if representation in _NUMBER_TYPES:
+            number_type = np.dtype(_NUMBER_TYPES[representation])
+            return "\\".join(map(str, np.frombuffer(raw, number_type, len(raw) // number_type.itemsize)))
         return raw.rstrip(b" \0").decode(self._encoding, "replace")
 
+    def elements(self) -> Iterator[tuple[int, bytes | None, str | None]]:
+        """Each tag before the pixels with its stored bytes, None for a sequence, and its ``value``."""
+        for tag in self._stated_types:
+            yield tag, None if self._type_of(tag) == b"SQ" else self._values.get(tag), self.value(tag)
+
     def get(self, keyword: str) -> str | None:
         return self.value(TAGS[keyword])
 
@@ -93,7 +108,18 @@ class DicomFile:
         self._stream.seek(self._pixel_start + index * length)
         return np.frombuffer(self._take(length), self._dtype)
 
-    def _read_header(self, wanted: Container[int]) -> None:
+    def _type_of(self, tag: int) -> bytes:
+        """The standard's type of an element, else the file's. If neither is known, the bytes have to tell."""
+        stated = self._stated_types[tag]
+        known = stated if stated == b"SQ" else REPRESENTATIONS.get(tag, stated)
+        if known:
+            return known
+        if tag & 0xFFFF == 0:
+            return b"UL"
+        raw = self._values.get(tag, b"")
+        return b"SQ" if raw.startswith(_ITEM_START) else b"LO" if _PRINTABLE.fullmatch(raw) else b"UN"
+
+    def _read_header(self, wanted: Container[int] | None) -> None:
         stream = self._stream
         stream.seek(0)
         if stream.read(134)[128:] != b"DICM\x02\x00":
@@ -108,12 +134,13 @@ class DicomFile:
                 self._pixel_bytes = 0 if length == _UNDEFINED_LENGTH else min(length, self._size - start)
                 return
             position = start + length
+            self._stated_types[tag] = b"SQ" if length == _UNDEFINED_LENGTH else representation
             if length == _UNDEFINED_LENGTH:
                 self._skip_sequence(implicit or representation == b"UN")
                 position = stream.tell()
             elif position > self._size:
                 raise DamagedFile(_CUT_SHORT)
-            elif tag in wanted:
+            elif wanted is None or tag in wanted:
                 value = self._values[tag] = stream.read(length)
                 if tag == _TRANSFER_SYNTAX:
                     implicit = value.rstrip(b" \0") == IMPLICIT_SYNTAX.encode()
@@ -152,7 +179,7 @@ class DicomFile:
     def _count(self, keyword: str, default: int | None = None) -> int | None:
         tag = TAGS[keyword]
         raw = self._values.get(tag, b"")
-        if tag in UNSIGNED_SHORT_TAGS:
+        if REPRESENTATIONS[tag] == b"US":
             return int.from_bytes(raw[:2], "little") if raw else default
         if not raw.strip(b" \0"):
             return default
@@ -175,8 +202,8 @@ class DicomFile:
         return None
 
     def _decompress(self, index: int) -> np.ndarray:
-        if decompress is None:
-            raise DamagedFile("compressed pixels need pydicom")
+        if not self._use_codecs:
+            raise DamagedFile("the pixels are compressed")
         self._stream.seek(0)
         try:
             return decompress(self._stream, index=index, raw=True).ravel()

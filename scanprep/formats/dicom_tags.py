@@ -1,12 +1,17 @@
 """The DICOM elements known by name: keyword, tag and value representation, as published in PS3.6."""
 
 ELEMENTS = {
+    "FileMetaInformationGroupLength": (0x00020000, "UL"),
+    "FileMetaInformationVersion": (0x00020001, "OB"),
     "MediaStorageSOPClassUID": (0x00020002, "UI"),
     "MediaStorageSOPInstanceUID": (0x00020003, "UI"),
     "TransferSyntaxUID": (0x00020010, "UI"),
     "ImplementationClassUID": (0x00020012, "UI"),
+    "ImplementationVersionName": (0x00020013, "SH"),
     "SpecificCharacterSet": (0x00080005, "CS"),
     "ImageType": (0x00080008, "CS"),
+    "InstanceCreationDate": (0x00080012, "DA"),
+    "InstanceCreationTime": (0x00080013, "TM"),
     "SOPClassUID": (0x00080016, "UI"),
     "SOPInstanceUID": (0x00080018, "UI"),
     "StudyDate": (0x00080020, "DA"),
@@ -15,6 +20,9 @@ ELEMENTS = {
     "ContentDate": (0x00080023, "DA"),
     "AcquisitionDateTime": (0x0008002A, "DT"),
     "StudyTime": (0x00080030, "TM"),
+    "SeriesTime": (0x00080031, "TM"),
+    "AcquisitionTime": (0x00080032, "TM"),
+    "ContentTime": (0x00080033, "TM"),
     "AccessionNumber": (0x00080050, "SH"),
     "Modality": (0x00080060, "CS"),
     "Manufacturer": (0x00080070, "LO"),
@@ -23,22 +31,41 @@ ELEMENTS = {
     "StationName": (0x00081010, "SH"),
     "StudyDescription": (0x00081030, "LO"),
     "SeriesDescription": (0x0008103E, "LO"),
+    "InstitutionalDepartmentName": (0x00081040, "LO"),
+    "OperatorsName": (0x00081070, "PN"),
     "ManufacturerModelName": (0x00081090, "LO"),
+    "ReferencedImageSequence": (0x00081140, "SQ"),
+    "RelatedSeriesSequence": (0x00081250, "SQ"),
+    "AnatomicRegionSequence": (0x00082218, "SQ"),
     "PatientName": (0x00100010, "PN"),
     "PatientID": (0x00100020, "LO"),
     "PatientBirthDate": (0x00100030, "DA"),
     "PatientSex": (0x00100040, "CS"),
+    "PatientAge": (0x00101010, "AS"),
+    "PatientComments": (0x00104000, "LT"),
+    "BodyPartExamined": (0x00180015, "CS"),
+    "SliceThickness": (0x00180050, "DS"),
+    "SpacingBetweenSlices": (0x00180088, "DS"),
     "DeviceSerialNumber": (0x00181000, "LO"),
     "SoftwareVersions": (0x00181020, "LO"),
     "ProtocolName": (0x00181030, "LO"),
+    "DetectorType": (0x00187004, "CS"),
+    "AcquisitionDuration": (0x00189073, "FD"),
     "StudyInstanceUID": (0x0020000D, "UI"),
     "SeriesInstanceUID": (0x0020000E, "UI"),
     "StudyID": (0x00200010, "SH"),
     "SeriesNumber": (0x00200011, "IS"),
+    "AcquisitionNumber": (0x00200012, "IS"),
     "InstanceNumber": (0x00200013, "IS"),
+    "PatientOrientation": (0x00200020, "CS"),
+    "FrameOfReferenceUID": (0x00200052, "UI"),
     "Laterality": (0x00200060, "CS"),
     "ImageLaterality": (0x00200062, "CS"),
     "ImageComments": (0x00204000, "LT"),
+    "HorizontalFieldOfView": (0x0022000C, "FL"),
+    "PupilDilated": (0x0022000D, "CS"),
+    "AcquisitionDeviceTypeCodeSequence": (0x00220015, "SQ"),
+    "AxialLengthOfTheEye": (0x00220030, "FL"),
     "SamplesPerPixel": (0x00280002, "US"),
     "PhotometricInterpretation": (0x00280004, "CS"),
     "PlanarConfiguration": (0x00280006, "US"),
@@ -56,9 +83,22 @@ ELEMENTS = {
     "RescaleIntercept": (0x00281052, "DS"),
     "RescaleSlope": (0x00281053, "DS"),
     "LossyImageCompression": (0x00282110, "CS"),
+    "AcquisitionContextSequence": (0x00400555, "SQ"),
     "DocumentTitle": (0x00420010, "ST"),
+    "EncapsulatedDocument": (0x00420011, "OB"),
     "MIMETypeOfEncapsulatedDocument": (0x00420012, "LO"),
+    "IconImageSequence": (0x00880200, "SQ"),
+    "PresentationLUTShape": (0x20500020, "CS"),
+    "SharedFunctionalGroupsSequence": (0x52009229, "SQ"),
+    "PerFrameFunctionalGroupsSequence": (0x52009230, "SQ"),
 }
 
 TAGS = {keyword: tag for keyword, (tag, _) in ELEMENTS.items()}
-UNSIGNED_SHORT_TAGS = frozenset(tag for tag, representation in ELEMENTS.values() if representation == "US")
+REPRESENTATIONS = {tag: representation.encode() for tag, representation in ELEMENTS.values()}
+
+_KEYWORDS = {tag: keyword for keyword, tag in TAGS.items()}
+
+
+def keyword_of(tag: int) -> str:
+    """An element's keyword or, where none is known, its tag as eight hex digits."""
+    return _KEYWORDS.get(tag) or f"{tag:08X}"

@@ -35,9 +35,12 @@ def encode(rgb: np.ndarray, image_format: str) -> bytes:
 
 
 def decode(data: bytes) -> np.ndarray:
-    """Decode to height x width x 3 bytes. Raises ``DamagedFile``."""
-    if Image is None or png.is_supported(data):
+    """Decode to height x width x 3 bytes, with Pillow where it is installed. Raises ``DamagedFile``."""
+    if Image is None:
         return png.decode(data)
+    if data.startswith(png.SIGNATURE):
+        # Pillow would accept a file that is cut after its pixels.
+        png.compressed_lines(data)
     try:
         with Image.open(io.BytesIO(data)) as picture:
             return np.array(picture.convert("RGB"))

@@ -41,7 +41,7 @@ def decode(data: bytes) -> np.ndarray:
     channels = _CHANNELS_BY_COLOUR_TYPE[data[25]]
     length = height * (1 + width * channels)
     try:
-        raw = zlib.decompressobj().decompress(_compressed_lines(data), length + 1)
+        raw = zlib.decompressobj().decompress(compressed_lines(data), length + 1)
     except (zlib.error, OverflowError) as error:
         raise DamagedFile(f"the pixels do not inflate: {error}") from error
     if len(raw) != length or not width * height:
@@ -51,7 +51,8 @@ def decode(data: bytes) -> np.ndarray:
     return pixels[:, :, :3] if channels >= 3 else pixels[:, :, :1].repeat(3, axis=2)
 
 
-def _compressed_lines(data: bytes) -> bytes:
+def compressed_lines(data: bytes) -> bytes:
+    """The pixel data of a file. Raises ``DamagedFile`` unless all its chunks are whole."""
     parts, start = [], len(SIGNATURE)
     while True:
         end = start + 8 + int.from_bytes(data[start : start + 4], "big")
@@ -68,29 +69,29 @@ def _compressed_lines(data: bytes) -> bytes:
 
 
 def _unfilter(filters: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+    if filters.max() > _PAETH:
+        raise DamagedFile(f"unknown line filter {filters.max()}")
+    if filters.max() >= _AVERAGE:
+        return _unfilter_by_diagonals(filters, pixels)
     for y in np.flatnonzero(filters):
-        line, kind = pixels[y], int(filters[y])
-        above = pixels[y - 1] if y else np.zeros_like(line)
-        if kind == _SUB:
-            np.cumsum(line, axis=0, dtype=np.uint8, out=line)
-        elif kind == _UP:
-            line += above
-        elif kind in (_AVERAGE, _PAETH):
-            line.T[:] = [_unfilter_channel(kind, *pair) for pair in zip(line.T.tolist(), above.T.tolist())]
-        else:
-            raise DamagedFile(f"unknown line filter {kind}")
+        if filters[y] == _SUB:
+            np.cumsum(pixels[y], axis=0, dtype=np.uint8, out=pixels[y])
+        elif y:
+            pixels[y] += pixels[y - 1]
     return pixels
 
 
-def _unfilter_channel(kind: int, residuals: list[int], above: list[int]) -> list[int]:
-    """Undo the two filters in which each value depends on the finished value to its left."""
-    values, left, corner = [], 0, 0
-    for residual, up in zip(residuals, above):
-        if kind == _AVERAGE:
-            guess = (left + up) >> 1
-        else:
-            off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if off_left <= min(off_up, off_corner) else up if off_up <= off_corner else corner
-        left, corner = (residual + guess) & 255, up
-        values.append(left)
-    return values
+def _unfilter_by_diagonals(filters: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+    """A pixel depends only on those to its left and above, so each anti-diagonal is undone in one step."""
+    height, width, channels = pixels.shape
+    planes = np.zeros((channels, height + 1, width + 1), np.int16)
+    planes[:, 1:, 1:] = pixels.transpose(2, 0, 1)
+    flat = planes.reshape(channels, -1)
+    for diagonal in range(height + width - 1):
+        top, beyond = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        start, stop = diagonal + top * width, diagonal + (beyond - 1) * width + 1
+        corner, up, left, own = (flat[:, start + step : stop + step : width] for step in (0, 1, width + 1, width + 2))
+        off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        paeth = np.where(off_left <= np.minimum(off_up, off_corner), left, np.where(off_up <= off_corner, up, corner))
+        own[:] = (own + filters[top:beyond].choose([np.int16(0), left, up, (left + up) >> 1, paeth])) & 255
+    return np.ascontiguousarray(planes[:, 1:, 1:].transpose(1, 2, 0), np.uint8)

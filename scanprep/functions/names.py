@@ -42,6 +42,11 @@ def is_writable_name(name: Column) -> Column:
     return (F.octet_length(name) <= MAX_NAME_BYTES) & ~name.contains("\0")
 
 
+def is_writable_path(path: Column) -> Column:
+    """Whether a relative path stays inside its folder and common file systems accept all its names."""
+    return F.forall(F.split(path, "/"), lambda name: is_writable_name(name) & ~name.isin("", ".", ".."))
+
+
 def escape_segment(text: Column | str) -> Column:
     """Turn any text into one folder name that is not hidden and is shared with no other text.
 
@@ -55,7 +60,16 @@ def escape_segment(text: Column | str) -> Column:
     return F.when(text == "", _EMPTY_SEGMENT).when(is_writable_name(text), text).otherwise(shortened)
 
 
+def is_shortened(segment: Column) -> Column:
+    """Whether ``escape_segment`` had to cut the text, so that only a table can give it back."""
+    return segment.contains(_SHORTENED)
+
+
 def unescape_segment(segment: Column) -> Column:
     """Undo ``escape_segment``. Shortened names stay as they are."""
-    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-    return F.when(segment == _EMPTY_SEGMENT, "").otherwise(F.coalesce(decoded, segment))
+    return F.when(segment == _EMPTY_SEGMENT, "").otherwise(percent_decoded(segment))
+
+
+def percent_decoded(text: Column) -> Column:
+    """Undo percent-encoding, leaving plus signs alone. A text that is not validly encoded stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from scanprep.functions import scans
 from scanprep.functions.numbers import or_zero
 from scanprep.operators.ordering import first_per_key
-from scanprep.sinks.keyed import KeyedTable
 
 VISIT = (
     "filename string, audit_id bigint, run_name string, logged_at timestamp, modality string, "
     "has_pixel_array boolean, ndim int"
 )
-FILE_STATE = f"{VISIT}, n_visits bigint, first_logged_at timestamp"
 
 
 def succeeded() -> Column:
@@ -50,17 +48,6 @@ def latest_file_states(visits: DataFrame) -> DataFrame:
     return states.select("filename", "latest.*", "n_visits", "first_logged_at")
 
 
-def merge_audit(visits: KeyedTable, states: KeyedTable, batch: DataFrame) -> None:
-    """Record a batch of log rows and work out anew the state of the files that it names.
-
-    The state is derived from the stored visits and never incremented. Batches may therefore come in any
-    order, overlap, or be replayed after a stop between the two writes.
-    """
-    named = batch.dropna(subset=["filename"])
-    visits.upsert(named)
-    states.upsert(latest_file_states(visits.read(matching=named.select("filename").distinct())))
-
-
 def extraction_backlog(catalog: DataFrame, audit: DataFrame) -> DataFrame:
     """The catalogued photographs and tomography images that no visit has turned into an image."""
     rows = catalog.where(scans.is_photograph() | scans.is_oct_image()).select("filename", "modality", "row_id")

@@ -81,7 +81,10 @@ def split_summary(df: DataFrame, distinct: Mapping[str, str] | None = None) -> D
     counts = df.rollup("split_name").agg(
         F.count("*").alias("n_rows"), *(F.count_distinct(col).alias(name) for name, col in distinct.items())
     )
-    share = F.col("n_rows") / df.agg(F.count("*")).scalar()
+    # A rollup of no rows has no overall row either.
+    n_rows = df.agg(F.count("*").alias("n_rows"))
+    zeros = n_rows.where(F.col("n_rows") == 0).withColumns(dict.fromkeys(distinct, F.lit(0)))
+    counts, share = counts.unionByName(zeros, allowMissingColumns=True), F.try_divide("n_rows", n_rows.scalar())
     return counts.select("split_name", "n_rows", share.alias("share"), *distinct)
 
 

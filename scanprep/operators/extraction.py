@@ -16,26 +16,26 @@ the first that applies:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanprep import storage
 from scanprep.formats.pictures import choose_format
 from scanprep.functions import scans
 from scanprep.functions.names import image_name, is_dicom_name, is_writable_name
-from scanprep.operators.catalog import filter_allowlist
 from scanprep.operators.joins import fits_broadcast, join_skewed
 from scanprep.operators.ordering import first_per_key
 from scanprep.schemas import column_names
 from scanprep.session import materialize, qualify
 from scanprep.sinks.images import write_images
-from scanprep.sources.dicom import read_dicom_catalog, read_pictures
+from scanprep.sources.dicom import read_pictures
 from scanprep.sources.files import OUTPUT_EXISTS, is_packed
 
 SAVED = "saved"
 ALREADY_EXISTS = "already_exists"
+UNDECODABLE = "the pixels are cut or compressed"
 
 VERDICT = (
     "path string, filename string, status string, error string, modality string, sop_class_uid string, "
@@ -64,46 +64,50 @@ def extract_images(
     modalities: Sequence[str] = scans.IMAGE_MODALITIES,
     allowlist: DataFrame | None = None,
     resume: bool = True,
+    record: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Write the missing images of ``files`` to ``folder``, now, and return the audit.
 
     An image that is already there is never touched, so a stopped run is finished by running it again;
     with ``resume`` off every image is written anew. An ``allowlist`` is a single column, ``filename``
-    or ``path``, and the files that it does not name are left out.
+    or ``path``, and the files that it does not name are left out. ``record`` stores the audit before
+    the first image is written, and returns it as stored.
     """
-    folder, image_format = qualify(files.sparkSession, folder), choose_format(image_format)
-    resume_in = folder if resume and storage.is_folder(folder) else None
-    judged = judge_files(files, image_format, modalities, allowlist, resume_in)
-    return audit_of(judged, save_pictures(winners_of(judged), folder, image_format, modalities))
+    image_format = choose_format(image_format)
+    judged = judge_files(files, folder, image_format, modalities, allowlist, resume)
+    audit = record(audit_of(judged, receipts_of(judged)))
+    save_pictures(judged, folder, image_format, audit.where(F.col("status") == SAVED))
+    return audit
 
 
 def judge_files(
     files: DataFrame,
+    folder: str,
     image_format: str,
     modalities: Sequence[str] = scans.IMAGE_MODALITIES,
     allowlist: DataFrame | None = None,
-    resume_in: str | None = None,
+    resume: bool = False,
+    subfolder: Column | str = "",
 ) -> DataFrame:
-    """Give each file the ``status`` it would have if no other file had its name.
-
-    Files whose image is in the folder ``resume_in`` are not opened. The result is stored before any
-    image is written, so a retried task cannot mistake this run's images for old ones.
+    """Give each file the ``status`` it would have if no other file had its name, and its picture if it qualifies.
 
-    In a folder tree only headers are read. Packed files are scanned whole in any case; they are cut
-    down to their middle frame on the way, so that the archive is read once and no volume is shuffled.
+    Each file is opened once and cut down to its middle frame. With ``resume``, those whose image is in
+    ``folder`` are not opened. The result is stored before any image is written, so a retried task cannot
+    mistake this run's images for old ones. Further columns of the ``allowlist`` are added to its files, and
+    ``subfolder``, with its closing slash, may use them to say where inside ``folder`` an image goes.
     """
 
     def allowed(rows: DataFrame) -> DataFrame:
-        return rows if allowlist is None else filter_allowlist(rows, allowlist, on=allowlist.columns[0])
-
-    is_dicom, name = is_dicom_name("filename"), image_name("filename", image_format)
-    image = resume_in and F.when(is_writable_name(name), F.concat(F.lit(f"{resume_in}/"), name))
-    if not is_packed(files):
-        headers = read_dicom_catalog(allowed(files), is_dicom, image)
-    elif allowlist is None or fits_broadcast(allowlist):
-        headers = read_pictures(allowed(files), modalities, is_dicom, image)
+        return rows if allowlist is None else join_skewed(rows, allowlist.distinct(), allowlist.columns[0])
+
+    folder = qualify(files.sparkSession, folder)
+    is_dicom, output_path = is_dicom_name("filename"), image_location(folder, image_format, subfolder)
+    unless_exists = output_path if resume and storage.is_folder(folder) else None
+    if is_packed(files) and allowlist is not None and not fits_broadcast(allowlist):
+        # Joining first would shuffle whole volumes.
+        pictures = allowed(materialize(read_pictures(files, modalities, is_dicom, unless_exists)))
     else:
-        headers = allowed(materialize(read_pictures(files, modalities, is_dicom, image)))
+        pictures = read_pictures(allowed(files), modalities, is_dicom, unless_exists)
 
     frames = F.col("frames")
     wrong_frames = F.when(F.col("modality") == scans.TOMOGRAPHY, frames == 1).otherwise(frames > 1)
@@ -111,47 +115,49 @@ def judge_files(
     rejected = F.when(F.isnull("error"), scans.rejection(modalities, (F.col("samples") > 1) | wrong_frames))
     failure = F.coalesce(
         F.col("error"),
-        F.when(F.col("ndim") < 0, "the pixels are cut or compressed"),
-        F.when(~is_writable_name(name), "the image's name cannot be written"),
+        F.when(F.col("ndim") < 0, UNDECODABLE),
+        F.when(output_path.isNull(), "the image's name cannot be written"),
     )
     status = F.coalesce(skipped, rejected, F.when(failure.isNull(), SAVED).otherwise("error"))
-    judged = materialize(headers).withColumn("status", status)
-    return judged.withColumn("error", F.when(F.col("status") == "error", failure))
+    described = {"status": status, "frame_index": F.shiftright(frames, 1), "output_path": output_path}
+    judged = pictures.withColumns(described).withColumn("error", F.when(F.col("status") == "error", failure))
+    return materialize(judged)
+
+
+def image_location(folder: str, image_format: str, subfolder: Column | str = "") -> Column:
+    """Where the image of a ``filename`` belongs; null if no file can have that name."""
+    name = image_name("filename", image_format)
+    return F.when(is_writable_name(name), F.concat(F.lit(f"{folder}/"), F.lit(subfolder), name))
 
 
-def winners_of(judged: DataFrame) -> DataFrame:
-    """The lowest qualifying path of each name, with what is needed to get at its picture."""
-    source = ["frames", "height", "width", "grey"] if "grey" in judged.columns else ["size_bytes", "location"]
-    qualifying = judged.where(F.col("status") == SAVED).select("filename", "path", *source)
+def receipts_of(judged: DataFrame) -> DataFrame:
+    """A ``RECEIPT`` for the lowest qualifying path of each name."""
+    qualifying = judged.where(F.col("status") == SAVED).select(column_names(RECEIPT))
     return first_per_key(qualifying, ["filename"], ["path"])
 
 
-def save_pictures(
-    winners: DataFrame, folder: str, image_format: str, modalities: Sequence[str] = scans.IMAGE_MODALITIES
-) -> DataFrame:
-    """Write the winners' images and return a ``RECEIPT`` for each that was written."""
-    pictures = winners if "grey" in winners.columns else read_pictures(winners, modalities)
-    named = pictures.select(
-        "filename",
-        "path",
-        F.shiftright("frames", 1).alias("frame_index"),
-        "height",
-        "width",
-        "grey",
-        image_name("filename", image_format).alias("image_name"),
-    )
-    return write_images(named, folder, image_format).dropna(subset=["output_path"]).select(column_names(RECEIPT))
+def save_pictures(judged: DataFrame, folder: str, image_format: str, winners: DataFrame | None = None) -> None:
+    """Write the images of the qualifying files, or of those among them whose ``path`` is in ``winners``.
+
+    Names seldom collide, so it is the losers that are joined to the pictures. While they fit a broadcast,
+    no pixel is shuffled.
+    """
+    folder, pictures = qualify(judged.sparkSession, folder), judged.where(F.col("status") == SAVED)
+    if winners is not None:
+        losers = materialize(pictures.select("path").join(winners.select("path"), "path", "left_anti"))
+        pictures = pictures.join(F.broadcast(losers) if fits_broadcast(losers) else losers, "path", "left_anti")
+    target = F.substr("output_path", F.lit(len(folder) + 2)).alias("image_name")
+    write_images(pictures.select("height", "width", "grey", target), folder, image_format)
 
 
 def audit_of(judged: DataFrame, receipts: DataFrame) -> DataFrame:
     """Settle each file's status against the receipt of its name, and add the receipt to the saved file."""
     verdicts = judged.select(column_names(VERDICT))
     rows = join_skewed(verdicts, receipts.withColumnRenamed("path", "saved_path"), "filename", "left")
-    is_saved, is_later = F.col("path").eqNullSafe(F.col("saved_path")), F.col("path") > F.col("saved_path")
-    is_lost = (F.col("status") == SAVED) & ~is_saved
+    is_saved, is_later = F.col("path") == F.col("saved_path"), F.col("path") > F.col("saved_path")
     settled = {
-        "status": F.when(is_later, ALREADY_EXISTS).when(is_lost, "error").otherwise(F.col("status")),
-        "error": F.when(is_later, None).when(is_lost, "the scan changed during the run").otherwise(F.col("error")),
+        "status": F.when(is_later, ALREADY_EXISTS).otherwise(F.col("status")),
+        "error": F.when(is_later, None).otherwise(F.col("error")),
         **{name: F.when(is_saved, F.col(name)) for name in PICTURE_COLUMNS},
     }
     return rows.withColumns(settled).select(*verdicts.columns, *PICTURE_COLUMNS)

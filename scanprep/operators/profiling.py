@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanprep.functions.numbers import total
 from scanprep.operators.joins import join_skewed
+from scanprep.operators.ordering import number_rows
+from scanprep.session import materialize
 
 
 def key_profile(df: DataFrame, keys: Sequence[str], weight: Column | str | None = None) -> DataFrame:
@@ -38,12 +40,15 @@ def value_counts(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:
 
 
 def code_frequencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Ranked frequency tables of several coded columns from one scan: ``field, value, n, position``.
+    """Ranked frequency tables of several columns from one scan: ``field, value, n, position``.
 
-    A field's distinct values are ranked in one task, so this is for codes and not for ids.
+    All values are numbered in one order, by ranges if they are many, and each field's start is subtracted.
     """
-    counts = group_counts(df.unpivot([], list(fields), "field", "value"), ["field", "value"])
-    return counts.withColumn("position", F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), "value")))
+    counts = materialize(group_counts(df.unpivot([], list(fields), "field", "value"), ["field", "value"]))
+    sizes = dict(counts.groupBy("field").count().collect())
+    numbered = number_rows(counts, ["field", F.desc("n"), "value"], "position", start=1, n_rows=sum(sizes.values()))
+    earlier = sum(F.when(F.col("field") > field, size).otherwise(0).cast("long") for field, size in sizes.items())
+    return numbered.withColumn("position", (F.col("position") - earlier).cast("int"))
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:

@@ -48,8 +48,7 @@ def class_support(df: DataFrame, label_col: str = "label", min_samples: int = MI
         (F.col("n_files") >= min_samples).alias("kept"),
         *((F.col(f"{name}_before") + F.col(name)).alias(f"{name}_at_threshold") for name in amounts),
     )
-    # N rows allow fewer than sqrt(2N) different class sizes: 1.5 million for a trillion rows.
-    return sizes.join(F.broadcast(thresholds), "n_files").select(label_col, *thresholds.columns)
+    return join_skewed(sizes, materialize(thresholds), "n_files").select(label_col, *thresholds.columns)
 
 
 def split_quotas(sizes: DataFrame, label_col: str = "label", ratios: Sequence[float] = RATIOS) -> DataFrame:

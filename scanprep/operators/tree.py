@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanprep.formats.pictures import available_formats
-from scanprep.functions.names import escape_segment, image_name
+from scanprep.functions.names import escape_segment, image_name, is_shortened
+from scanprep.operators.joins import join_skewed
+from scanprep.session import materialize
 from scanprep.sinks.images import copy_files
+from scanprep.sinks.tables import publish
 from scanprep.sources.files import is_table, locate, open_files
+from scanprep.sources.images import folder_names_of
 
 
 def resolve_images(splits: DataFrame, images: DataFrame, image_format: str | None = None) -> DataFrame:
@@ -33,19 +37,25 @@ def image_coverage(splits: DataFrame, images: DataFrame, image_format: str | Non
 def organize_images(splits: DataFrame, images: str, tree: str, image_format: str | None = None) -> DataFrame:
     """Copy each split row's image into ``tree``, now, and report ``copied``, ``missing`` or ``no_label``.
 
-    ``images`` is a flat folder, which is not listed, or a table of files. ``target`` is the copy's path
-    inside the tree, with split and label escaped as in ``escape_segment``. Running it again completes a
-    stopped run and rewrites nothing that is already right.
+    ``images`` is a flat folder, which is not listed, or a table of files, whose bytes are not shuffled if
+    the wanted names fit a broadcast. ``target`` is the copy's path inside the tree, with split and label
+    escaped as in ``escape_segment``; those that it shortens are listed in a table beside the tree. Running
+    it again completes a stopped run and rewrites nothing that is already right.
     """
-    if is_table(images):
-        sources = resolve_images(splits, open_files(splits.sparkSession, images, recursive=False), image_format)
-    else:
-        sources = locate(_wanted_images(splits, image_format), images, "image_name")
     has_label = F.coalesce(F.col("label") != "", F.lit(False))
     target = F.concat_ws("/", escape_segment("split_name"), escape_segment("label"), "image_name")
-    planned = sources.withColumn("target", F.when(has_label, target))
+    rows = _wanted_images(splits, image_format)
+    wanted = materialize(rows.withColumn("target", F.when(has_label, target)))
+    if not wanted.where(is_shortened(F.col("target"))).isEmpty():
+        _publish_full_names(wanted, tree)
+    if is_table(images):
+        files = open_files(splits.sparkSession, images, recursive=False).withColumnRenamed("filename", "image_name")
+        copies = copy_files(join_skewed(files, wanted, "image_name"), tree)
+        placed = wanted.join(copies.select(*rows.columns, "md5"), rows.columns, "left")
+    else:
+        placed = copy_files(locate(wanted, images, "image_name"), tree)
     is_copied = F.isnotnull("md5")
-    return copy_files(planned, tree).select(
+    return placed.select(
         "split_name",
         "label",
         "image_name",
@@ -55,6 +65,12 @@ def organize_images(splits: DataFrame, images: str, tree: str, image_format: str
     )
 
 
+def _publish_full_names(wanted: DataFrame, tree: str) -> None:
+    names = wanted.select(F.explode(F.array("split_name", "label")).alias("full_name")).distinct()
+    folders = names.withColumn("folder", escape_segment("full_name"))
+    publish(folders.where(is_shortened(F.col("folder"))), folder_names_of(wanted.sparkSession, tree))
+
+
 def _wanted_images(splits: DataFrame, image_format: str | None) -> DataFrame:
     name = image_name("filename", image_format or available_formats()[0]).alias("image_name")
     return splits.select("split_name", "label", name).distinct()

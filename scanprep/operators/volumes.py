@@ -1,7 +1,8 @@
 """The extraction steps for pixels that are held in a table, as array expressions.
 
-A row has ``frames``, ``height``, ``width``, ``samples`` and its row-major ``values``, as
-``read_dicom_pixels`` gives them. Extraction from files does the same in NumPy, with equal results.
+A row is one frame of a volume, as ``read_dicom_pixels`` gives it: ``frames``, ``height``, ``width``,
+``samples``, ``frame_index`` and the row-major ``values``. Extraction from files does the same in NumPy,
+with equal results.
 """
 
 from __future__ import annotations
@@ -10,16 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pixel_stats(volumes: DataFrame) -> DataFrame:
-    """Add ``min_value`` and ``max_value``."""
-    return volumes.withColumns({"min_value": F.array_min("values"), "max_value": F.array_max("values")})
+def pixel_stats(frames: DataFrame, key: str = "path") -> DataFrame:
+    """The ``min_value`` and ``max_value`` of each volume."""
+    extremes = [F.min(F.array_min("values")).alias("min_value"), F.max(F.array_max("values")).alias("max_value")]
+    return frames.groupBy(key).agg(*extremes)
 
 
-def middle_slice(volumes: DataFrame) -> DataFrame:
-    """Keep the frame ``frames // 2``, counted from 0, and add that ``frame_index``."""
-    index, length = F.shiftright("frames", 1), F.col("height") * F.col("width") * F.col("samples")
-    frame = F.slice("values", index * length + 1, length)
-    return volumes.withColumns({"frame_index": index, "values": frame, "frames": F.lit(1)})
+def middle_slice(frames: DataFrame) -> DataFrame:
+    """Keep each volume's frame ``frames // 2``, counted from 0."""
+    return frames.where(F.col("frame_index") == F.shiftright("frames", 1))
 
 
 def normalize_pixels(images: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from scanprep.functions.names import is_dicom_name
 from scanprep.functions.scans import MANIFEST_ROUTES
 from scanprep.operators.catalog import archive_summary, catalog_files, filter_suffix, merge_catalog
 from scanprep.operators.ordering import number_rows
-from scanprep.operators.profiling import code_frequencies
+from scanprep.operators.profiling import group_counts
 from scanprep.session import materialize
 from scanprep.sinks.keyed import KeyedTable
 from scanprep.sinks.tables import publish, write_tables
+from scanprep.sources.dicom import read_dicom_elements
 from scanprep.sources.files import open_files
 
 
@@ -57,10 +58,22 @@ def catalog_archive(
 def catalog_report(catalog: DataFrame) -> DataFrame:
     """Rows per route, rows per laterality and distinct patients, as ``field, value, n``."""
     patients = catalog.agg(F.lit("patients").alias("field"), F.count_distinct("patient_id").alias("n"))
-    counts = code_frequencies(catalog, ["route", "laterality"]).drop("position")
+    counts = group_counts(catalog.unpivot([], ["route", "laterality"], "field", "value"), ["field", "value"])
     return counts.unionByName(patients, allowMissingColumns=True)
 
 
+def export_headers(spark: SparkSession, archive: str, out: str) -> DataFrame:
+    """Store every header element of an archive's DICOM files, so that any can be queried without the archive.
+
+    Writes ``headers`` as Parquet, with one row per file and element as in ``read_dicom_elements``, and the CSV
+    table ``unreadable`` with the reasons. Returns the headers.
+    """
+    elements = read_dicom_elements(filter_suffix(open_files(spark, archive)))
+    elements = materialize(elements.select("path", "tag", "keyword", "raw_value", "value", "error"))
+    write_tables(out, unreadable=elements.where(F.isnotnull("error")).select("path", "error"))
+    return publish(elements.where(F.isnull("error")).drop("error"), f"{out}/headers")
+
+
 def summarize_bucket(spark: SparkSession, bucket: str) -> DataFrame:
     """Count a bucket's objects, eyes, patients, and files per modality and SOP class."""
     return archive_summary(open_files(spark, bucket))

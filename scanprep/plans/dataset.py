@@ -21,7 +21,7 @@ from scanprep.operators.labels import (
 from scanprep.operators.splits import MIN_SAMPLES, RATIOS, SEED, SPLIT_NAMES, check_ratios, stratified_split
 from scanprep.session import materialize, run_together
 from scanprep.sinks.tables import write_splits, write_table, write_tables
-from scanprep.sources.tables import find_splits, read_input, read_splits
+from scanprep.sources.tables import find_tables, read_input, read_splits
 
 DATASET_ROUTES = {"op": scans.is_photograph, "opt_image": scans.is_oct_image}
 
@@ -124,7 +124,7 @@ def distribution_report(spark: SparkSession, splits: str, out: str, label_col: s
 
     Writes ``class_counts`` as CSV with one column per split, and returns one row per class and split.
     """
-    names = list(find_splits(spark, splits) or SPLIT_NAMES)
+    names = list(find_tables(spark, splits, "split_name") or SPLIT_NAMES)
     rows = read_splits(spark, splits, f"`{label_col}` string", label_col=label_col, keep_empty=True)
     wide = balance.rank_classes(balance.class_split_matrix(rows, label_col, names), label_col)
     write_tables(out, class_counts=wide)
@@ -137,7 +137,8 @@ def organize_release(
     """Copy the images of every split file in a folder into ``out/tree`` as ``split/label/image``.
 
     Nothing is removed from the tree, so splits that have changed need a new ``out``. Writes the rows that
-    got no copy to the CSV table ``not_copied``. Returns the status of every row.
+    got no copy to the CSV table ``not_copied``, and any labels too long for a folder name to
+    ``tree_folder_names``. Returns the status of every row.
     """
     rows = read_splits(spark, splits, "filename string, label string", keep_empty=True)
     placed = tree.organize_images(rows, images, f"{out}/tree", image_format)

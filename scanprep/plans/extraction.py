@@ -1,30 +1,29 @@
 """Jobs that turn scans into images, and jobs over their audit trail.
 
-Images go to ``out/images``. Each run adds a version to ``out/audit``, which holds the Parquet table
-``rows`` and the CSV tables ``saved``, ``not_saved``, ``all`` and ``counts``.
+Images go to ``out/images`` and audits to ``out/audit``; see ``AuditTrail``. After a stop, the same call
+finishes the job.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanprep import schemas, versions
+from scanprep import schemas, storage
 from scanprep.formats.pictures import choose_format
-from scanprep.functions.names import image_name, is_dicom_name
+from scanprep.functions.names import escape_segment, image_name, is_dicom_name
 from scanprep.functions.scans import TOMOGRAPHY
 from scanprep.operators import audit as audit_log
-from scanprep.operators.catalog import filter_allowlist, filter_suffix
+from scanprep.operators import extraction as steps
+from scanprep.operators.catalog import filter_suffix
 from scanprep.operators.extraction import ALREADY_EXISTS, PICTURE_COLUMNS, SAVED, extract_images
 from scanprep.operators.joins import join_skewed
-from scanprep.operators.ordering import highest_first
+from scanprep.plans.audit_trail import AuditTrail
 from scanprep.session import materialize, qualify
 from scanprep.sinks.keyed import KeyedTable
-from scanprep.sinks.tables import publish, write_audit, write_table
-from scanprep.sources.files import file_digests, locate, open_files, scan_manifest
-from scanprep.sources.tables import read_published, read_table
+from scanprep.sinks.tables import write_table
+from scanprep.sources.files import file_digests, file_exists, locate, open_files, scan_manifest
+from scanprep.sources.tables import find_tables, read_named_tables, read_published, read_table
 
 
 def extract_bucket(
@@ -35,8 +34,8 @@ def extract_bucket(
     ``allowlist`` is a CSV table whose ``filename`` column restricts the run. Returns the audit.
     """
     allowed = None if allowlist is None else read_table(spark, allowlist, "filename string")
-    audit = extract_images(open_files(spark, bucket), f"{out}/images", image_format, allowlist=allowed)
-    return publish_audit(audit, out)
+    files, trail = open_files(spark, bucket), AuditTrail(spark, out)
+    return trail.finish(extract_images(files, f"{out}/images", image_format, allowlist=allowed, record=trail.begin))
 
 
 def extract_manifest(
@@ -54,15 +53,22 @@ def extract_manifest(
     archive is ``flat`` it is not even listed. ``indexed`` says that the manifest starts with an index
     column, which then gives the ``line_id``. Returns an audit with one row per line.
     """
-    lines = read_manifest(spark, manifest, indexed)
-    if flat:
-        files, chosen = scan_manifest(lines, archive), None
-    else:
-        files = open_files(spark, archive)
-        named = filter_allowlist(files.select("filename", "path"), lines)
-        chosen = materialize(named.groupBy("filename").agg(F.min("path").alias("path")).select("path"))
-    outcomes = extract_images(files, f"{out}/images", image_format, allowlist=chosen)
-    return publish_audit(_audit_lines(lines, outcomes), out)
+    return _extract_lines(read_manifest(spark, manifest, indexed), F.lit(""), archive, out, flat, image_format)
+
+
+def extract_manifests(
+    spark: SparkSession, manifests: str, archive: str, out: str, flat: bool = False, image_format: str | None = None
+) -> DataFrame:
+    """Extract the images of any number of indexed manifests in one job, each manifest into its own folder.
+
+    ``manifests`` is a folder of ``<name>.csv`` files or ``manifest=<name>`` partitions. The archive is listed
+    once. Images go to ``out/images/<name>``, and the audit's CSV tables have a partition per manifest.
+    Returns an audit with one row per line, as ``extract_manifest`` does.
+    """
+    found = list(find_tables(spark, manifests, "manifest").values())
+    lines = read_named_tables(spark, found, "manifest", schemas.MANIFEST, index_col="line_id", keep_empty=True)
+    subfolder = F.concat(escape_segment("manifest"), F.lit("/"))
+    return _extract_lines(lines, subfolder, archive, out, flat, image_format)
 
 
 def export_oct_slices(spark: SparkSession, bucket: str, out: str, image_format: str | None = None) -> DataFrame:
@@ -85,32 +91,14 @@ def read_manifest(spark: SparkSession, manifest: str, indexed: bool = False) ->
     return materialize(names.select(F.monotonically_increasing_id().alias("line_id"), "filename"))
 
 
-def publish_audit(audit: DataFrame, out: str) -> DataFrame:
-    """Store a run's audit beside those of earlier runs and return it."""
-    rows = publish(audit, f"{out}/audit/rows")
-    write_audit(rows, f"{out}/audit", F.col("status") == SAVED)
-    return rows
-
-
-def read_audits(spark: SparkSession, out: str) -> DataFrame:
-    """The audits of all finished runs into ``out``, told apart by a rising ``run`` number."""
-    runs = [
-        read_published(spark, version).withColumn("run", F.lit(versions.version_number(version)))
-        for version in versions.committed_versions(qualify(spark, f"{out}/audit/rows"))
-    ]
-    if not runs:
-        raise FileNotFoundError(f"No extraction into {out} has finished.")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), runs)
-
-
 def image_inventory(spark: SparkSession, out: str, image_format: str | None = None) -> DataFrame:
     """List the audited scans that have an image in ``out`` now, and where each image came from.
 
-    ``origin`` is ``new`` if a finished run saved the image, and ``md5`` is then the digest of its RGB
-    bytes. Otherwise the runs found it there: it is ``kept``, and ``md5`` is the digest of the file.
+    ``origin`` is ``new`` if a run saved the image, even one that was stopped, and ``md5`` is then the digest
+    of its RGB bytes. Otherwise the runs found it there: it is ``kept``, and ``md5`` is that of the file.
     """
     last_saved = F.max_by("rgb_md5", F.when(F.col("status") == SAVED, F.col("run"))).alias("rgb_md5")
-    scans = filter_suffix(read_audits(spark, out)).groupBy("filename").agg(last_saved)
+    scans = filter_suffix(AuditTrail(spark, out).read()).groupBy("filename").agg(last_saved)
     named = scans.withColumn("image_name", image_name("filename", choose_format(image_format)))
     images = file_digests(locate(named, f"{out}/images", "image_name"), "md5").dropna(subset=["digest"])
     origin = F.when(F.isnull("rgb_md5"), "kept").otherwise("new").alias("origin")
@@ -118,14 +106,14 @@ def image_inventory(spark: SparkSession, out: str, image_format: str | None = No
 
 
 def merge_audit_log(spark: SparkSession, log: str, table: str) -> DataFrame:
-    """Merge a Parquet batch of audit rows into the stored latest state of each file.
+    """Merge a Parquet batch of audit rows into a stored table, and return the latest state of each file.
 
-    Returns the stored table.
+    A merge writes the batch's visits and reads no others. The states are derived when the result is read, so
+    batches may come in any order, overlap, or be replayed after a stop.
     """
-    visits = KeyedTable(spark, f"{table}/visits", audit_log.VISIT, ["filename", "audit_id"])
-    states = KeyedTable(spark, f"{table}/files", audit_log.FILE_STATE, ["filename"], [highest_first("n_visits")])
-    audit_log.merge_audit(visits, states, read_published(spark, log, audit_log.VISIT))
-    return states.read()
+    visits = KeyedTable(spark, table, audit_log.VISIT, ["filename", "audit_id"])
+    visits.upsert(read_published(spark, log, audit_log.VISIT).dropna(subset=["filename"]))
+    return audit_log.latest_file_states(visits.read())
 
 
 def plan_backlog(spark: SparkSession, catalog: str, log: str, manifest: str) -> DataFrame:
@@ -139,16 +127,37 @@ def plan_backlog(spark: SparkSession, catalog: str, log: str, manifest: str) ->
     return backlog.drop("row_id")
 
 
+def _extract_lines(
+    lines: DataFrame, subfolder: Column, archive: str, out: str, flat: bool, image_format: str | None
+) -> DataFrame:
+    """Extract each ``entry``, a name in a subfolder, once, and audit every line that asks for it."""
+    spark, image_format = lines.sparkSession, choose_format(image_format)
+    folder, trail, own_folder = qualify(spark, f"{out}/images"), AuditTrail(spark, out), F.col("entry.subfolder")
+    lines = materialize(lines.withColumn("entry", F.struct(subfolder.alias("subfolder"), "filename")))
+    files = scan_manifest(lines, archive) if flat else open_files(spark, archive)
+    lowest_paths = files.groupBy("filename").agg(F.min("path").alias("path"))
+    entries = lines.groupBy("entry", "filename").agg(F.min("line_id").alias("first_line"))
+    is_done = storage.is_folder(folder) and file_exists(steps.image_location(folder, image_format, own_folder))
+    entries = materialize(entries.join(lowest_paths, "filename").withColumn("is_done", F.lit(is_done)))
+
+    pending = entries.where(~F.col("is_done")).select("path", "entry")
+    judged = steps.judge_files(files, folder, image_format, allowlist=pending, subfolder=own_folder)
+    outcomes = entries.drop("filename").join(judged.drop("filename", "path", "grey"), "entry", "left")
+    audit = trail.begin(_audit_lines(lines, materialize(outcomes)))
+    steps.save_pictures(judged, folder, image_format)
+    return trail.finish(audit)
+
+
 def _audit_lines(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Give each line the outcome of its file. Only the first line of a saved file counts as saving it."""
-    first_lines = lines.groupBy("filename").agg(F.min("line_id").alias("first_line"))
-    rows = join_skewed(lines, first_lines.join(outcomes, "filename"), "filename", "left")
-    is_repeat = (F.col("status") == SAVED) & (F.col("line_id") > F.col("first_line"))
-    is_absent = is_dicom_name("filename") & F.isnull("path")
-    status = F.when(is_absent, "error").when(is_repeat, ALREADY_EXISTS)
+    """Give each line the outcome of its entry. Only the first line of a saved entry counts as saving it."""
+    rows = join_skewed(lines, outcomes, "entry", "left")
+    is_saved, is_absent = F.col("status") == SAVED, is_dicom_name("filename") & F.isnull("path")
+    has_image = F.col("is_done") | (is_saved & (F.col("line_id") > F.col("first_line")))
+    status = F.when(is_absent, "error").when(has_image, ALREADY_EXISTS)
     settled = {
         "status": F.coalesce(status, F.col("status"), F.lit("not_dicom")),
         "error": F.when(is_absent, "not in the archive").otherwise(F.col("error")),
-        **{name: F.when(~is_repeat, F.col(name)) for name in PICTURE_COLUMNS},
     }
-    return rows.withColumns(settled).select("line_id", *outcomes.columns)
+    pictures = (F.when(is_saved, F.col(name)).alias(name) for name in PICTURE_COLUMNS)
+    own_columns = lines.drop("entry", "filename").columns
+    return rows.withColumns(settled).select(*own_columns, *schemas.column_names(steps.VERDICT), *pictures)

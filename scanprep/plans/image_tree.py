@@ -15,14 +15,14 @@ from scanprep.operators.extraction import extract_images
 from scanprep.operators.labels import diagnoses_of, first_label_per_file
 from scanprep.operators.ordering import first_per_key
 from scanprep.operators.splits import MIN_SAMPLES, RATIOS, SEED, SPLIT_NAMES, check_ratios
+from scanprep.plans.audit_trail import AuditTrail
 from scanprep.plans.catalog import catalog_archive
 from scanprep.plans.dataset import organize_release, release_dataset
-from scanprep.plans.extraction import publish_audit
 from scanprep.plans.labels import import_workbooks
 from scanprep.plans.settings import pin_settings
 from scanprep.session import qualify, run_together
 from scanprep.sinks.tables import publish
-from scanprep.sources.files import open_files
+from scanprep.sources.files import is_table, open_files, scan_files
 from scanprep.sources.tables import read_published
 
 
@@ -38,9 +38,10 @@ def archive_to_image_tree(
 ) -> DataFrame:
     """Catalog, label, extract and split an archive's tomography scans into ``out/dataset/tree``.
 
-    The steps write to ``scans``, ``diagnoses``, ``extraction`` and ``dataset`` under ``out``, and each
-    leaves a mark when it is finished. After a stop, the same call goes on with the unfinished
-    steps. Returns, per label, its files, their numbers in each split, and the images placed and missing.
+    The archive is listed once, into ``listing.parquet``. The steps write to ``scans``, ``diagnoses``,
+    ``extraction`` and ``dataset`` under ``out``, and each leaves a mark when it is finished. After a stop,
+    the same call goes on with the unfinished steps. Returns, per label, its files, their numbers in each
+    split, and the images placed and missing.
     """
     check_ratios(ratios)
     out, image_format = qualify(spark, out), choose_format(image_format)
@@ -53,21 +54,24 @@ def archive_to_image_tree(
         seed=seed,
         image_format=image_format,
     )
+    listing = archive if is_table(archive) else f"{out}/listing.parquet"
 
     def stored(name: str) -> DataFrame:
         return read_published(spark, f"{out}/{name}")
 
     def catalog() -> None:
-        tomography = catalog_archive(spark, archive, f"{out}/scans").where(is_oct_image())
+        if not is_table(archive):
+            publish(scan_files(spark, archive), listing)
+        tomography = catalog_archive(spark, listing, f"{out}/scans").where(is_oct_image())
         publish(first_per_key(tomography.drop("route", "error"), ["filename"], ["path"]), f"{out}/scans/chosen")
 
     def diagnoses() -> None:
         import_workbooks(spark, workbooks, f"{out}/diagnoses")
 
     def extract() -> None:
-        files, chosen = open_files(spark, archive), stored("scans/chosen").select("path")
-        audit = extract_images(files, f"{out}/extraction/images", image_format, [TOMOGRAPHY], chosen)
-        publish_audit(audit, f"{out}/extraction")
+        files, chosen = open_files(spark, listing), stored("scans/chosen").select("path")
+        images, trail = f"{out}/extraction/images", AuditTrail(spark, f"{out}/extraction")
+        trail.finish(extract_images(files, images, image_format, [TOMOGRAPHY], chosen, record=trail.begin))
 
     def split() -> None:
         matches = first_label_per_file(stored("scans/chosen"), diagnoses_of(stored("diagnoses/records")))

@@ -21,12 +21,12 @@ def parse_patient_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_patient_name(visits).select("audit_id", "patient_id", "doctor_id", "record_name")
 
 
-def audit_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which visits really qualified for an image and why not; also writes the corrected audit."""
+def audit_eligibility(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Which visits really qualified for an image and why not; also writes the corrected audit to ``out``."""
     log = load_table(spark, data_dir, "audit_rows").dropna(subset=["filename"]).drop("status").distinct()
     judged = audit.image_eligibility(log).withColumn("reason_opt_only", scans.logged_eligibility([scans.TOMOGRAPHY]))
     corrected = materialize(judged)
-    write_audit(corrected, scratch_folder(spark, "audit"), F.col("eligible"))
+    write_audit(corrected, out or scratch_folder(spark, "audit"), F.col("eligible"))
     return corrected.select("audit_id", "filename", "reason", "reason_opt_only")
 
 

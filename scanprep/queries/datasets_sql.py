@@ -40,10 +40,10 @@ SELECT split_name, nullif(filename, '') AS filename, nullif(patient_id, '') AS p
 FROM split_rows"""
 
 SPLIT_SUMMARY = """
-SELECT split_name, count(*) AS n_rows, count(*) / (SELECT count(*) FROM split_rows) AS share,
+SELECT split_name, count(*) AS n_rows, count(*) / (SELECT nullif(count(*), 0) FROM split_rows) AS share,
        count(DISTINCT filename) AS n_files, count(DISTINCT patient_id) AS n_patients,
        count(DISTINCT label) AS n_classes
-FROM split_rows GROUP BY ROLLUP (split_name) HAVING n_rows > 0"""
+FROM split_rows GROUP BY ROLLUP (split_name)"""
 
 CLASS_SPLIT_MATRIX = """
 SELECT label, count(*) FILTER (split_name = 'train') AS train, count(*) FILTER (split_name = 'val') AS val,

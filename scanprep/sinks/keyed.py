@@ -16,6 +16,7 @@ from scanprep.sinks.tables import write_table
 from scanprep.sources.tables import empty_table, without_wildcards
 
 PARTS_PER_COMPACTION = 8
+MAX_KEYS_IN_A_FILTER = 1_000
 
 
 class KeyedTable:
@@ -48,17 +49,22 @@ class KeyedTable:
         if absorbed:
             rows = rows.union(self._scan(absorbed))
         live = json.dumps([*parts, (number, generation)])
-        write_table(first_per_key(rows, self.keys, self._order), self.folder, "parquet", note=live)
+        part = first_per_key(rows, self.keys, self._order).sortWithinPartitions(*self.keys)
+        write_table(part, self.folder, "parquet", note=live)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; later upserts do not change the result.
 
-        ``matching`` holds some of the key columns and restricts the rows before they are folded.
+        ``matching`` holds values of the first key and restricts the rows before they are folded. A few
+        values become a filter that Parquet answers from its indexes, and none at all means no scan.
         """
         parts = self._live_parts()
         rows = self._scan(parts)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            key = self.keys[0]
+            values = [value for (value,) in matching.select(key).take(MAX_KEYS_IN_A_FILTER + 1)]
+            are_few = len(values) <= MAX_KEYS_IN_A_FILTER
+            rows = rows.where(F.col(key).isin(values)) if are_few else rows.join(matching, key, "left_semi")
         return (first_per_key(rows, self.keys, self._order) if len(parts) > 1 else rows).select(self._columns)
 
     def _live_parts(self) -> list[tuple[int, int]]:

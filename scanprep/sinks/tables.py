@@ -54,15 +54,16 @@ def write_splits(df: DataFrame, folder: str, file_format: str = "csv") -> str:
     return write_table(df, folder, file_format, partition_by=["split_name"])
 
 
-def write_audit(audit: DataFrame, folder: str, saved: Column) -> None:
-    """Write an audit as the CSV tables ``saved``, ``not_saved`` and ``all``, and their ``counts``."""
-    counts = audit.agg(
+def write_audit(audit: DataFrame, folder: str, saved: Column, by: Sequence[str] = ()) -> None:
+    """Write an audit as the CSV tables ``saved``, ``not_saved``, ``all`` and ``counts``, partitioned ``by`` columns."""
+    counts = audit.groupBy(*by).agg(
         F.count_if(saved).alias("saved"), F.count_if(~saved).alias("not_saved"), F.count("*").alias("all")
     )
-    write_tables(folder, saved=audit.where(saved), not_saved=audit.where(~saved), all=audit, counts=counts)
+    write_tables(folder, by, saved=audit.where(saved), not_saved=audit.where(~saved), all=audit, counts=counts)
 
 
-def write_tables(folder: str, **tables: DataFrame) -> None:
+def write_tables(folder: str, partition_by: Sequence[str] = (), /, **tables: DataFrame) -> None:
     """Write each table as CSV to the subfolder of its name. The jobs run side by side."""
     spark = next(iter(tables.values())).sparkSession
-    run_together(spark, [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()])
+    write = partial(write_table, partition_by=partition_by)
+    run_together(spark, [partial(write, table, f"{folder}/{name}") for name, table in tables.items()])

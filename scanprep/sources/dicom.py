@@ -1,13 +1,15 @@
 """DICOM files as tables of headers, tags and pixels.
 
 Each reader takes a files DataFrame, keeps its columns and adds an ``error`` column, which holds the
-reason why a file could not be read.
+reason why a file could not be read. Compressed pixels count as undecodable unless the session sets
+``spark.scanprep.useCodecs``, which needs pydicom on the executors.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -15,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanprep.formats.dicom import META_GROUP, NAMED_TAGS, DicomFile
-from scanprep.formats.dicom_tags import TAGS
-from scanprep.pixels import stretch_to_bytes
+from scanprep.formats.dicom_tags import TAGS, keyword_of
+from scanprep.pixels import md5_hex, stretch_to_bytes
 from scanprep.sources.files import map_files
 from scanprep.storage import READ_AHEAD_BYTES
 
+USE_CODECS = "spark.scanprep.useCodecs"
 TYPICAL_FRAME_BYTES = 4 * 1024 * 1024
 
 _TEXT_FIELDS = {
@@ -30,6 +33,7 @@ _TEXT_FIELDS = {
     "photometric": "PhotometricInterpretation",
 }
 _SHAPE = "frames int, height int, width int, samples int"
+_FRAME = "frame_index int, values array<int>"
 _HEADER = ", ".join([*(f"{name} string" for name in _TEXT_FIELDS), _SHAPE, "has_pixel_array boolean, ndim int"])
 
 
@@ -37,32 +41,53 @@ def read_dicom_catalog(files: DataFrame, only: Column | None = None, unless_exis
     """One row per file with its main header values; absent ones are null. No pixel is read.
 
     ``ndim`` is the rank that the pixel array would have: 2, plus 1 for several frames, plus 1 for
-    colour. It is -1 if the pixels are absent, cut, or compressed beyond the codecs at hand.
+    colour. It is -1 if the pixels are absent, cut, or compressed beyond the codecs in use.
     ``only`` and ``unless_exists`` skip files as in ``map_files``.
     """
+    parse = _parser(files)
 
     def read(stream: BinaryIO) -> Iterator[tuple]:
-        yield _header(DicomFile(stream))
+        yield _header(parse(stream))
 
     return map_files(files, read, _HEADER, only=only, unless_exists=unless_exists, max_read_bytes=READ_AHEAD_BYTES)
 
 
 def read_dicom_tags(files: DataFrame, keywords: Sequence[str] | None = None) -> DataFrame:
-    """Add ``tags``, a map from keyword to text of the chosen top-level elements that a file has.
+    """Add ``tags``, a map from keyword to text of the top-level elements that a file has: all, or the chosen ones.
 
-    All elements known by name are read by default. Any other can be asked for by eight hex digits.
+    An element without a known keyword goes by its tag as eight hex digits. Sequences and byte strings are
+    listed with a null text.
     """
-    chosen = {keyword: _tag_number(keyword) for keyword in (TAGS if keywords is None else keywords)}
+    chosen = {keyword: _tag_number(keyword) for keyword in keywords or ()}
     wanted = NAMED_TAGS.union(chosen.values())
 
-    def read(stream: BinaryIO) -> Iterator[tuple]:
+    def read_all(stream: BinaryIO) -> Iterator[tuple]:
+        yield ([(keyword_of(tag), value) for tag, _, value in DicomFile(stream, None).elements()],)
+
+    def read_chosen(stream: BinaryIO) -> Iterator[tuple]:
         scan = DicomFile(stream, wanted)
-        values = ((keyword, scan.value(tag)) for keyword, tag in chosen.items())
-        yield ([(keyword, value) for keyword, value in values if value is not None],)
+        yield ([(keyword, scan.value(tag)) for keyword, tag in chosen.items() if tag in scan.tags],)
 
+    read = read_all if keywords is None else read_chosen
     return map_files(files, read, "tags map<string,string>", max_read_bytes=READ_AHEAD_BYTES)
 
 
+def read_dicom_elements(files: DataFrame) -> DataFrame:
+    """One row per top-level element outside the meta group and before the pixels; of a repeated tag, the last.
+
+    ``raw_value`` holds the stored bytes, except for a sequence. ``value`` is the text, with binary numbers
+    written out; it is null for sequences, byte strings and private elements, whose type only their vendor knows.
+    """
+
+    def read(stream: BinaryIO) -> Iterator[tuple]:
+        for tag, raw_value, value in DicomFile(stream, None).elements():
+            if (group := tag >> 16) != META_GROUP:
+                yield f"{tag:08X}", keyword_of(tag), raw_value, None if group % 2 else value
+
+    schema = "tag string, keyword string, raw_value binary, value string"
+    return map_files(files, read, schema, max_read_bytes=READ_AHEAD_BYTES)
+
+
 def read_tag_numbers(files: DataFrame) -> DataFrame:
     """Add ``modality`` and ``tag_numbers``, the distinct top-level tags outside the meta group."""
 
@@ -74,38 +99,42 @@ def read_tag_numbers(files: DataFrame) -> DataFrame:
 
 
 def read_dicom_pixels(files: DataFrame) -> DataFrame:
-    """The files with decodable pixels, with their shape and all stored ``values`` in row-major order.
-
-    A volume takes four bytes per value here. The readers below hold one frame at a time instead.
-    """
+    """One row per frame of each decodable file: its shape, ``frame_index`` and row-major stored ``values``."""
+    parse = _parser(files)
 
     def read(stream: BinaryIO) -> Iterator[tuple]:
-        scan = DicomFile(stream)
-        if scan.decodable:
-            frames = [scan.frame(index) for index in range(scan.shape.frames)]
-            yield *scan.shape, np.concatenate(frames, dtype=np.int32)
+        scan = parse(stream)
+        for index in range(scan.shape.frames if scan.decodable else 0):
+            yield *scan.shape, index, scan.frame(index).astype(np.int32)
 
-    return _without_errors(map_files(files, read, f"{_SHAPE}, values array<int>"))
+    return _without_errors(map_files(files, read, f"{_SHAPE}, {_FRAME}"))
 
 
-def read_pixel_stats(files: DataFrame) -> DataFrame:
-    """The files with decodable pixels, with their shape and their smallest and largest stored value."""
+def read_pixel_stats(files: DataFrame, with_middle_frame: bool = False) -> DataFrame:
+    """The files with decodable pixels, with their shape and their extreme stored values, found frame by frame.
+
+    ``with_middle_frame`` adds that one frame as ``read_dicom_pixels`` would give it.
+    """
+    parse = _parser(files)
 
     def read(stream: BinaryIO) -> Iterator[tuple]:
-        scan = DicomFile(stream)
+        scan = parse(stream)
         if scan.decodable:
-            frames = map(scan.frame, range(scan.shape.frames))
+            frames, middle = map(scan.frame, range(scan.shape.frames)), scan.shape.frames // 2
             lows, highs = zip(*((int(frame.min()), int(frame.max())) for frame in frames))
-            yield *scan.shape, min(lows), max(highs)
+            kept_frame = (middle, scan.frame(middle).astype(np.int32)) if with_middle_frame else ()
+            yield *scan.shape, min(lows), max(highs), *kept_frame
 
-    return _without_errors(map_files(files, read, f"{_SHAPE}, min_value int, max_value int"))
+    schema = f"{_SHAPE}, min_value int, max_value int" + (f", {_FRAME}" if with_middle_frame else "")
+    return _without_errors(map_files(files, read, schema))
 
 
 def read_middle_slices(files: DataFrame) -> DataFrame:
     """The files with decodable grey pixels, with their middle frame as ``raw_values`` and ``normalised``."""
+    parse = _parser(files)
 
     def read(stream: BinaryIO) -> Iterator[tuple]:
-        scan = DicomFile(stream)
+        scan = parse(stream)
         index, frame = _middle_frame(scan)
         if frame is not None:
             arrays = frame.astype(np.int32), stretch_to_bytes(frame).astype(np.int32)
@@ -118,20 +147,29 @@ def read_middle_slices(files: DataFrame) -> DataFrame:
 def read_pictures(
     files: DataFrame, modalities: Sequence[str], only: Column | None = None, unless_exists: Column | None = None
 ) -> DataFrame:
-    """Like ``read_dicom_catalog``, plus the normalised middle frame as ``grey`` bytes.
+    """Like ``read_dicom_catalog``, plus the normalised middle frame as ``grey`` bytes, and their ``rgb_md5``.
 
-    ``grey`` is null unless the scan has one of ``modalities`` and decodable grey pixels.
+    Both are null unless the scan has one of ``modalities`` and decodable grey pixels.
     """
+    parse = _parser(files)
 
     def read(stream: BinaryIO) -> Iterator[tuple]:
-        scan = DicomFile(stream)
+        scan = parse(stream)
         frame = _middle_frame(scan)[1] if scan.get("Modality") in modalities else None
-        yield *_header(scan), None if frame is None else stretch_to_bytes(frame).tobytes()
+        if frame is None:
+            yield *_header(scan), None, None
+        else:
+            grey = stretch_to_bytes(frame)
+            yield *_header(scan), grey.tobytes(), md5_hex(grey.repeat(3).tobytes())
 
-    schema = f"{_HEADER}, grey binary"
+    schema = f"{_HEADER}, grey binary, rgb_md5 string"
     return map_files(files, read, schema, only=only, unless_exists=unless_exists, max_read_bytes=TYPICAL_FRAME_BYTES)
 
 
+def _parser(files: DataFrame) -> Callable[[BinaryIO], DicomFile]:
+    return partial(DicomFile, use_codecs=files.sparkSession.conf.get(USE_CODECS, "false").lower() == "true")
+
+
 def _header(scan: DicomFile) -> tuple:
     rank = 2 + (scan.shape.frames > 1) + (scan.shape.samples > 1) if scan.decodable else -1
     return *map(scan.get, _TEXT_FIELDS.values()), *scan.shape, scan.has_pixels, rank

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 DIGEST_PIECE_BYTES = 1024 * 1024
 OUTPUT_EXISTS = "its output exists"
 
-_ENTRIES = "path string, is_folder boolean, size_bytes bigint, modified_micros bigint"
+_STATUS = "size_bytes bigint, modified_micros bigint"
+_ENTRIES = f"path string, is_folder boolean, {_STATUS}"
 
 
 def scan_files(spark: SparkSession, root: str, recursive: bool = True, with_content: bool = False) -> DataFrame:
@@ -48,23 +50,30 @@ def scan_files(spark: SparkSession, root: str, recursive: bool = True, with_cont
 
     Spark's ``binaryFile`` source skips empty files and names that start with ``.`` or ``_``, and keeps
     the whole listing in one process. Here tasks walk the tree. Each hands back the folders beyond its
-    budget, and these are spread over the tasks of the next pass.
+    budget, and these are spread over the tasks of the next pass. On a mount the walk reads names only;
+    sizes and times are fetched afterwards by all tasks, however flat the tree is.
     """
     root = _existing_folder(spark, root)
     walk = partial(_walk, root, recursive, FOLDERS_PER_LISTING_TASK, ENTRIES_PER_LISTING_TASK)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    passes = []
+    passes, n_unsized, cores = [], 0, spark.sparkContext.defaultParallelism
+    is_file = ~F.col("is_folder")
+    tallies = [F.count_if("is_folder").alias("folders"), F.count_if(is_file & F.isnull("size_bytes")).alias("unsized")]
     while True:
         left_over = Observation()
-        entries = flat_map_rows(folders, walk, ["path"], _ENTRIES)
-        entries = materialize(entries.observe(left_over, F.count_if("is_folder").alias("folders")))
-        passes.append(entries.where(~F.col("is_folder")))
-        n_folders = left_over.get["folders"]
+        entries = materialize(flat_map_rows(folders, walk, ["path"], _ENTRIES).observe(left_over, *tallies))
+        passes.append(entries.where(is_file))
+        n_folders, n_unsized = left_over.get["folders"], n_unsized + left_over.get["unsized"]
         if not n_folders:
             break
-        tasks = max(min(n_folders, spark.sparkContext.defaultParallelism), n_folders // FOLDERS_PER_LISTING_TASK)
+        tasks = max(min(n_folders, cores), n_folders // FOLDERS_PER_LISTING_TASK)
         folders = entries.where("is_folder").select("path").repartition(tasks)
-    files = reduce(DataFrame.union, passes).select(
+    found = reduce(DataFrame.union, passes)
+    if n_unsized:
+        tasks = max(min(n_unsized // MIN_FILES_PER_READ_TASK, cores), n_unsized // ENTRIES_PER_LISTING_TASK, 1)
+        names = found.select("path").repartition(tasks)
+        found = materialize(flat_map_rows(names, lambda path: [storage.file_status(root + path)], ["path"], _STATUS))
+    files = found.select(
         "path",
         base_name("path").alias("filename"),
         "size_bytes",
@@ -178,6 +187,15 @@ def file_digests(files: DataFrame, algorithm: str, only: Column | None = None) -
     return map_files(files, read, "digest string", only=only)
 
 
+def file_exists(location: Column | str) -> Column:
+    """Whether there is a file at each location, asked of the store by the tasks. A null location has none."""
+
+    def look(locations: pa.Array) -> pa.Array:
+        return pa.array([place is not None and storage.is_file(place) for place in locations.to_pylist()], pa.bool_())
+
+    return F.arrow_udf(look, "boolean")(location)
+
+
 def _existing_folder(spark: SparkSession, location: str) -> str:
     folder = qualify(spark, location)
     if not storage.is_folder(folder):

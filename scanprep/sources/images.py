@@ -15,11 +15,15 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanprep import versions
 from scanprep.formats import pictures
 from scanprep.functions.names import has_suffix, unescape_segment
+from scanprep.operators.joins import join_skewed
 from scanprep.pixels import as_columns, as_rgb, md5_hex
 from scanprep.schemas import column_names
+from scanprep.session import qualify
 from scanprep.sources.files import map_files, open_files
+from scanprep.sources.tables import read_published
 from scanprep.tasks import flat_map_rows
 
 PICTURE = "height int, width int, rgb binary"
@@ -28,8 +32,22 @@ PICTURE = "height int, width int, rgb binary"
 def read_image_folder(
     spark: SparkSession, root: str, formats: Sequence[str] | None = None, escaped: bool = False
 ) -> DataFrame:
-    """List an image folder with ``split_name`` and ``label``; see ``label_by_folder``."""
-    return label_by_folder(open_files(spark, root), formats, escaped)
+    """List an image folder with ``split_name`` and ``label``; see ``label_by_folder``.
+
+    In an ``escaped`` tree, the names that were too long for a folder come from the table beside it.
+    """
+    images = label_by_folder(open_files(spark, root), formats, escaped)
+    if escaped and versions.latest_version(folder_names_of(spark, root)):
+        full_names = read_published(spark, folder_names_of(spark, root))
+        for name in ("split_name", "label"):
+            images = join_skewed(images, full_names.withColumnRenamed("folder", name), name, "left")
+            images = images.withColumn(name, F.coalesce("full_name", name)).drop("full_name")
+    return images
+
+
+def folder_names_of(spark: SparkSession, tree: str) -> str:
+    """Where a tree keeps the Parquet table of each shortened ``folder`` and its ``full_name``."""
+    return f"{qualify(spark, tree)}_folder_names"
 
 
 def label_by_folder(files: DataFrame, formats: Sequence[str] | None = None, escaped: bool = False) -> DataFrame:

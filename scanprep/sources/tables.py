@@ -6,6 +6,7 @@ import csv
 import re
 import uuid
 import warnings
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -17,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from scanprep import schemas, storage, versions
-from scanprep.session import qualify
+from scanprep.functions.names import percent_decoded
+from scanprep.session import qualify, split_bytes
 
 # RFC 4180: quotes are doubled inside quoted fields, and spaces are part of a value.
 CSV_DIALECT = {
@@ -27,8 +29,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_SPLIT_PARTITION = "split_name="
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+_SOURCE = "_source_file"
+_FIELD = '(?:"(?:[^"]|"")*+"|[^",]*+)'
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,37 +73,11 @@ def read_table(
     ``index_col`` names the declared column that the file holds first, without a heading. A file that
     lacks a ``required`` column (by default, any) is refused; other missing columns are null. An empty
     string comes back as null, unless ``keep_empty`` is set and it was written in quotes.
+
+    A large file is split over many tasks, unless one of its values holds a line break.
     """
     location = versions.current(qualify(spark, path))
-    declared = StructType.fromDDL(schema)
-    header = _header_line(location)
-    if header is None:
-        return empty_table(spark, declared)
-    headings = next(csv.reader([header]))
-    names = [schemas.LEGACY_HEADINGS.get(heading, heading) for heading in headings]
-    names = [heading if heading in declared.names else name for heading, name in zip(headings, names)]
-    if index_col is not None:
-        if headings[0] not in ("", index_col):
-            raise ValueError(f"{location} has no index column: its first heading is {headings[0]!r}.")
-        names[0] = index_col
-    missing = [name for name in (declared.names if required is None else required) if name not in names]
-    if missing:
-        raise ValueError(f"{location} lacks the column {', '.join(missing)}.")
-
-    types = [declared[name].dataType if name in declared.names else StringType() for name in names]
-    stored = StructType([StructField(heading, kind) for heading, kind in zip(headings, types)])
-    # With enforceSchema off, Spark checks the headings of every part; it cannot check an empty one.
-    options = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "" in headings}
-    # The parser's default here is NUL, which it then drops next to a quote; U+FFFF is never in a text.
-    options["charToEscapeQuoteEscaping"] = chr(0xFFFF)
-    if not header.endswith("\r\n"):
-        options["lineSep"] = "\n"
-    if keep_empty:
-        options["nullValue"] = uuid.uuid4().hex
-    table = spark.read.options(**options).csv(without_wildcards(location), stored)
-    table = table.toDF(*(f"_{position}" for position in range(len(names))))
-    columns = (F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in declared.names)
-    return table.select([column.cast(f.dataType).alias(f.name) for column, f in zip(columns, declared)])
+    return _read_alike(spark, [location], schema, index_col, required, keep_empty).drop(_SOURCE)
 
 
 def read_splits(
@@ -115,37 +93,57 @@ def read_splits(
     ``names`` restricts the splits; one that is missing gives a warning and counts as empty. A split
     without the label column is refused.
     """
-    found = find_splits(spark, folder)
+    found = find_tables(spark, folder, "split_name")
     for name in names or ():
         if name not in found:
             warnings.warn(f"{folder} has no split {name!r}; it counts as empty.", stacklevel=2)
-    tables = [
-        read_table(spark, location, schema, required=[label_col], keep_empty=keep_empty).select(
-            F.lit(name).alias("split_name"), "*"
-        )
-        for name, location in found.items()
-        if names is None or name in names
-    ]
-    if not tables:
-        return empty_table(spark, StructType.fromDDL(f"split_name string, {schema}"))
-    return reduce(DataFrame.union, tables)
-
-
-def find_splits(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The location of each split: a ``<name>.csv`` file or folder, or an output of ``write_splits``."""
+    wanted = [location for name, location in found.items() if names is None or name in names]
+    return read_named_tables(spark, wanted, "split_name", schema, required=[label_col], keep_empty=keep_empty)
+
+
+def find_tables(spark: SparkSession, folder: str, name_col: str) -> dict[str, str]:
+    """The location of each table in a folder: a ``<name>.csv`` file or folder, or a ``<name_col>=<name>`` partition."""
     folder = versions.current(qualify(spark, folder))
     if not storage.is_folder(folder):
         raise FileNotFoundError(f"{folder} is not a folder.")
     found = {}
     for child in sorted(entry.name for entry in storage.list_folder(folder) if not _is_hidden(entry.name)):
-        if child.startswith(_SPLIT_PARTITION):
-            name = unquote(child.removeprefix(_SPLIT_PARTITION))
+        if child.startswith(f"{name_col}="):
+            name = unquote(child.removeprefix(f"{name_col}="))
             found["" if name == _EMPTY_PARTITION_VALUE else name] = storage.join(folder, child)
         elif child.endswith(".csv"):
             found[child.removesuffix(".csv")] = storage.join(folder, child)
     return found
 
 
+def read_named_tables(
+    spark: SparkSession, locations: Sequence[str], name_col: str, schema: str, **options
+) -> DataFrame:
+    """Read what ``find_tables`` found as one table, with each row's table named in ``name_col``.
+
+    There is one scan for all partitions and one for each layout among the other files, however many tables
+    they are. The ``options`` are those of ``read_table``.
+    """
+    if not locations:
+        return empty_table(spark, StructType.fromDDL(f"{name_col} string, {schema}"))
+    prefix, layouts = f"{name_col}=", defaultdict(list)
+    for location in locations:
+        if location.rpartition("/")[2].startswith(prefix):
+            layouts[prefix].append(location)
+        else:
+            current = versions.current(location)
+            layouts[_header_line(current)].append(current)
+    tables = reduce(DataFrame.union, (_read_alike(spark, alike, schema, **options) for alike in layouts.values()))
+    depth = re.sub(_SCHEME_AND_HOST, "", locations[0]).count("/")
+    child = percent_decoded(F.split(F.regexp_replace(_SOURCE, _SCHEME_AND_HOST, ""), "/")[depth])
+    name = (
+        F.when(child == prefix + _EMPTY_PARTITION_VALUE, "")
+        .when(child.startswith(prefix), percent_decoded(F.substr(child, F.lit(len(prefix) + 1))))
+        .otherwise(F.regexp_replace(child, r"\.csv\z", ""))
+    )
+    return tables.select(name.alias(name_col), "*").drop(_SOURCE)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few given rows. Handed over as Arrow, it needs no task and has a known size."""
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
@@ -163,13 +161,61 @@ def without_wildcards(location: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
 
 
+def _read_alike(
+    spark: SparkSession,
+    locations: Sequence[str],
+    schema: str,
+    index_col: str | None = None,
+    required: Sequence[str] | None = None,
+    keep_empty: bool = False,
+) -> DataFrame:
+    """One scan of CSV tables that have the same header, with each row's file."""
+    declared, header = StructType.fromDDL(schema), _header_line(locations[0])
+    if header is None:
+        return empty_table(spark, declared.add(_SOURCE, "string"))
+    headings = next(csv.reader([header]))
+    names = [schemas.LEGACY_HEADINGS.get(heading, heading) for heading in headings]
+    names = [heading if heading in declared.names else name for heading, name in zip(headings, names)]
+    if index_col is not None:
+        if headings[0] not in ("", index_col):
+            raise ValueError(f"{locations[0]} has no index column: its first heading is {headings[0]!r}.")
+        names[0] = index_col
+    missing = [name for name in (declared.names if required is None else required) if name not in names]
+    if missing:
+        raise ValueError(f"{locations[0]} lacks the column {', '.join(missing)}.")
+
+    types = [declared[name].dataType if name in declared.names else StringType() for name in names]
+    stored = StructType([StructField(heading, kind) for heading, kind in zip(headings, types)])
+    line_end = None if header.endswith("\r\n") else "\n"
+    # With enforceSchema off, Spark checks the headings of every part; it cannot check an empty one.
+    options = {**CSV_DIALECT, "multiLine": not _can_split(spark, locations, line_end), "enforceSchema": "" in headings}
+    # The parser's default here is NUL, which it then drops next to a quote; U+FFFF is never in a text.
+    options["charToEscapeQuoteEscaping"] = chr(0xFFFF)
+    if keep_empty:
+        options["nullValue"] = uuid.uuid4().hex
+    table = spark.read.options(**options).csv(list(map(without_wildcards, locations)), stored, lineSep=line_end)
+    table = table.select("*", "_metadata.file_path").toDF(*(f"_{position}" for position in range(len(names))), _SOURCE)
+    columns = (F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in declared.names)
+    return table.select(*(column.cast(f.dataType).alias(f.name) for column, f in zip(columns, declared)), _SOURCE)
+
+
+def _can_split(spark: SparkSession, locations: Sequence[str], line_end: str | None) -> bool:
+    """Whether a file is too large for one task, and every line is a whole record. All tasks check the lines.
+
+    A folder of parts is spread already. Read line by line, a record of nothing but spaces would be lost.
+    """
+    if all((storage.file_status(location)[0] or 0) <= split_bytes(spark) for location in locations):
+        return False
+    lines = spark.read.text(list(map(without_wildcards, locations)), lineSep=line_end)
+    return lines.where(~F.col("value").rlike(rf"\A(?![\x00- ]+\z){_FIELD}(?:,{_FIELD})*+\z")).count() == 0
+
+
 def _first_part(location: str) -> str | None:
     """The file itself, or the first data file of a folder."""
     if not storage.is_folder(location):
         return location
-    parts = (entry.name for entry in storage.list_folder(location) if entry.size_bytes and not _is_hidden(entry.name))
-    first = min(parts, default=None)
-    return first and storage.join(location, first)
+    names = sorted(entry.name for entry in storage.list_folder(location) if not _is_hidden(entry.name))
+    return next((part for name in names if storage.file_status(part := storage.join(location, name))[0]), None)
 
 
 def _header_line(location: str) -> str | None:

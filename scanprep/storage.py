@@ -58,8 +58,19 @@ def is_file(location: str) -> bool:
     return store.get_file_info(path).type == fs.FileType.File
 
 
+def file_status(location: str) -> tuple[int | None, int | None]:
+    """A file's size, and when it was modified in microseconds. Both are None if it is not there."""
+    store, path = _resolve(location)
+    info = store.get_file_info(path)
+    return (info.size, info.mtime_ns // 1000) if info.is_file else (None, None)
+
+
 def list_folder(location: str) -> Iterator[Entry]:
-    """The direct children of a folder, hidden and empty files included. A missing folder has none."""
+    """The direct children of a folder, hidden and empty files included. A missing folder has none.
+
+    Object stores list sizes and times along with the names. A mount would need a call per file for them,
+    which is left to ``file_status``.
+    """
     store, path = _resolve(location)
     if store.type_name == "local":
         yield from _list_mounted_folder(path)
@@ -140,9 +151,7 @@ def _list_mounted_folder(path: str) -> Iterator[Entry]:
             if child.is_dir(follow_symlinks=False):
                 yield Entry(name, True)
             elif child.is_file():
-                with contextlib.suppress(FileNotFoundError):
-                    status = child.stat()
-                    yield Entry(name, False, status.st_size, status.st_mtime_ns // 1000)
+                yield Entry(name, False)
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:

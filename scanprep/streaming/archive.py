@@ -10,7 +10,9 @@ from scanprep import schemas
 from scanprep.formats.pictures import choose_format
 from scanprep.operators import extraction
 from scanprep.operators.catalog import catalog_files
+from scanprep.session import materialize
 from scanprep.sinks.keyed import KeyedTable
+from scanprep.sources.files import file_exists
 from scanprep.streaming.runner import start
 
 
@@ -31,18 +33,19 @@ def extract_arrivals(
     """Keep in ``out/images`` the image of the lowest qualifying path of each name, whenever it arrives.
 
     An image is written before its receipt. A batch that is replayed after a stop therefore writes just
-    the images whose receipts are missing.
+    the images whose receipts are missing. Only the names that have an image already can have a receipt, so
+    a batch of new names reads none.
     """
-    image_format = choose_format(image_format)
+    folder, image_format = f"{out}/images", choose_format(image_format)
 
     def extract(batch: DataFrame, _: int) -> None:
         receipts = image_receipts(batch.sparkSession, out)
-        judged = extraction.judge_files(batch, image_format)
-        holders = receipts.read(matching=judged.select("filename").distinct())
-        held = holders.select("filename", F.col("path").alias("held_by"))
-        offers = extraction.winners_of(judged).join(held, "filename", "left")
-        better = offers.where(F.isnull("held_by") | (F.col("path") < F.col("held_by")))
-        receipts.upsert(extraction.save_pictures(better, f"{out}/images", image_format))
+        judged = extraction.judge_files(batch, folder, image_format)
+        offers = materialize(extraction.receipts_of(judged).withColumn("is_taken", file_exists("output_path")))
+        held = receipts.read(matching=offers.where("is_taken")).select("filename", F.col("path").alias("held_by"))
+        better = offers.join(held, "filename", "left").where(F.isnull("held_by") | (F.col("path") < F.col("held_by")))
+        extraction.save_pictures(judged, folder, image_format, better)
+        receipts.upsert(better)
         _verdicts(batch.sparkSession, out).upsert(judged)
 
     return start(files.sparkSession, files.writeStream.foreachBatch(extract), out, interval)

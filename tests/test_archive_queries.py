@@ -2,8 +2,14 @@
 
 from collections import Counter
 
-from scanprep.formats.dicom_tags import TAGS
+from scanprep.formats.dicom_tags import REPRESENTATIONS, TAGS
+from scanprep.operators import volumes
+from scanprep.operators.catalog import filter_suffix
+from scanprep.plans.catalog import export_headers
 from scanprep.queries import archive, labels
+from scanprep.sources.dicom import read_dicom_pixels
+from scanprep.sources.files import open_files
+from scanprep.sources.tables import read_table
 from tests.support import brute_force as brute
 from tests.support.checks import assert_same_rows
 
@@ -26,6 +32,26 @@ def test_tags(spark, study):
     assert_same_rows(archive.read_dicom_tags(spark, study), expected)
 
 
+def test_whole_headers(spark, study, tmp_path):
+    def element(scan, tag):
+        if tag in (TAGS["RelatedSeriesSequence"], TAGS["IconImageSequence"]):
+            return None, None
+        if tag >> 16 & 1:
+            return scan.elements[tag], None
+        return scan.elements[tag], str(scan.number(tag)) if REPRESENTATIONS[tag] == b"US" else scan.text(tag)
+
+    keywords = {tag: keyword for keyword, tag in TAGS.items()}
+    expected = [
+        (key, f"{tag:08X}", keywords.get(tag, f"{tag:08X}"), *element(scan, tag))
+        for key, scan in readable(study).items()
+        for tag in scan.elements
+        if tag >> 16 != 2 and tag != brute.PIXELS
+    ]
+    assert_same_rows(export_headers(spark, f"{study}/archive_objects.parquet", str(tmp_path)), expected)
+    unreadable = read_table(spark, f"{tmp_path}/unreadable", "path string, error string").dropna()
+    assert_same_rows(unreadable.select("path"), zip(brute.scans(study).keys() - readable(study).keys()))
+
+
 def test_tag_census(spark, study):
     scans = [(scan.catalog_fields()[2], scan) for scan in readable(study).values()]
     files = Counter(modality for modality, _ in scans)
@@ -50,6 +76,15 @@ def test_pixel_stats(spark, study):
     assert_same_rows(archive.volume_pixel_stats(spark, study), expected)
 
 
+def test_volumes_come_frame_by_frame(spark, awkward_study):
+    frames = read_dicom_pixels(filter_suffix(open_files(spark, f"{awkward_study}/archive_objects.parquet")))
+    scans = decodable(awkward_study).items()
+    expected = [(key, index, frame.ravel().tolist()) for key, s in scans for index, frame in enumerate(s.pixels)]
+    assert_same_rows(frames.select("path", "frame_index", "values"), expected)
+    assert_same_rows(volumes.pixel_stats(frames), [(key, s.pixels.min(), s.pixels.max()) for key, s in scans])
+    assert_same_rows(volumes.middle_slice(frames).select("path", "values"), [(key, s.middle()[0]) for key, s in scans])
+
+
 def test_middle_slices(spark, study):
     grey = {key: scan for key, scan in decodable(study).items() if scan.samples == 1}
     expected = [(key, s.frames // 2, *s.pixels.shape[1:3], *s.middle()) for key, s in grey.items()]

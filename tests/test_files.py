@@ -1,8 +1,11 @@
 """Listing, opening and writing files."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from scanprep import storage, tasks
@@ -30,6 +33,14 @@ def test_listing_is_complete_however_many_passes_it_takes(spark, tmp_path, monke
     assert sizes(files.scan_files(spark, f"file://{root}/")) == expected
 
 
+def test_sizes_in_a_flat_folder_are_fetched_by_several_tasks(spark, tmp_path, monkeypatch):
+    root = write_folder(tmp_path, {str(number): b"" for number in range(300)})
+    assert {entry.size_bytes for entry in storage.list_folder(root)} == {None}
+    monkeypatch.setattr(storage, "file_status", lambda _: (TaskContext.get().partitionId(), 0))
+    files_per_task = Counter(task for _, task in sizes(files.scan_files(spark, root)))
+    assert files_per_task.total() == 300 and max(files_per_task.values()) < 100
+
+
 def test_top_level_listing_with_content(spark, tmp_path):
     listing = files.scan_files(spark, write_folder(tmp_path, TREE), recursive=False, with_content=True)
     assert dict(rows_of(listing.select("path", "content"))) == {"top": b"1", ".hidden": b"22"}
@@ -58,11 +69,13 @@ def test_manifest_names_cannot_leave_the_folder(spark, tmp_path):
     ]
 
 
-def test_all_named_tags_by_default_and_others_by_number(spark):
-    content = builders.dicom(extra={0x00091001: ("LO", "private")})
+def test_all_tags_by_default_and_unnamed_ones_by_number(spark):
+    content = builders.dicom(extra={0x00091001: ("LO", "private"), 0x00101010: ("AS", "061Y")})
     scans = files.packed_files(small_table(spark, [("a.dcm", content)], "path string, content binary"))
     named = {"TransferSyntaxUID", "SOPClassUID", "Modality", "PatientName", "Laterality"}
-    assert read_dicom_tags(scans).first().tags.keys() == named
+    tags = read_dicom_tags(scans).first().tags
+    assert tags.keys() == named | {"FileMetaInformationGroupLength", "PatientAge", "00091001"}
+    assert (tags["PatientAge"], tags["00091001"]) == ("061Y", "private")
     assert read_dicom_tags(scans, ["00091001"]).first().tags == {"00091001": "private"}
     with pytest.raises(ValueError, match="Modalty"):
         read_dicom_tags(scans, ["Modalty"])

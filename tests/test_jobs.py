@@ -8,13 +8,26 @@ from pyspark import TaskContext
 
 from scanprep import cli, schemas, storage
 from scanprep.operators import extraction as steps
-from scanprep.plans import catalog, dataset, extraction, image_folder, image_tree, labels
+from scanprep.plans import audit_trail, catalog, dataset, extraction, image_folder, image_tree, labels
+from scanprep.plans.audit_trail import AuditTrail
+from scanprep.queries.audit import audit_eligibility
 from scanprep.sinks.tables import write_splits
-from scanprep.sources.files import packed_files, scan_files
+from scanprep.sources import files
+from scanprep.sources.files import packed_files
+from scanprep.sources.images import read_image_folder
 from scanprep.sources.tables import load_table, read_splits, read_table, small_table
 from tests.support import awkward, builders
 from tests.support import brute_force as brute
-from tests.support.checks import assert_same_rows, read_folder, rows_of, write_folder, write_marks
+from tests.support.checks import (
+    assert_same_rows,
+    plan_of,
+    read_folder,
+    rows_of,
+    shuffled_columns,
+    write_folder,
+    write_marks,
+    written_tables,
+)
 
 SUFFIX = "_middle_slice_rgb.png"
 
@@ -38,6 +51,10 @@ def column(spark, table, name):
     return sorted(value for (value,) in rows_of(read_table(spark, table, f"{name} string")))
 
 
+def listings_among(tables):
+    return sum("is_folder" in table.columns for table in tables)
+
+
 def test_catalog_job(spark, awkward_study, archive, out):
     expected = brute.catalog(awkward_study)
     assert_same_rows(catalog.catalog_archive(spark, archive, out).drop("error"), expected)
@@ -78,7 +95,7 @@ def test_extraction_writes_exactly_the_saved_images_once(spark, awkward_study, a
     again = extraction.extract_bucket(spark, archive, out, image_format="png")
     assert write_marks(f"{out}/images") == marks
     assert again.where("status = 'saved' OR status = 'already_exists' AND modality IS NOT NULL").isEmpty()
-    rows_per_run = Counter(row.run for row in extraction.read_audits(spark, out).collect())
+    rows_per_run = Counter(row.run for row in AuditTrail(spark, out).read().collect())
     assert rows_per_run == {1: len(expected), 2: len(expected)}
 
 
@@ -121,12 +138,50 @@ def test_packed_archive_with_a_large_allowlist_and_an_unwritable_name(spark, tmp
     assert_same_rows(audit.select("path", "status"), zip(names, ["saved", "already_exists", "error"]))
 
 
-def test_scan_that_vanishes_during_extraction_is_an_error_row(spark, tmp_path, out):
-    files = scan_files(spark, write_folder(tmp_path / "in", {"a.dcm": builders.dicom(builders.volume())}))
-    judged = steps.judge_files(files, "png")
-    (tmp_path / "in/a.dcm").write_bytes(b"")
-    audit = steps.audit_of(judged, steps.save_pictures(steps.winners_of(judged), out, "png"))
-    assert rows_of(audit.select("status", "error")) == [("error", "the scan changed during the run")]
+def test_scan_that_vanishes_after_the_listing_is_an_error_row(spark, tmp_path, out):
+    listing = files.scan_files(spark, write_folder(tmp_path / "in", {"a.dcm": builders.dicom(builders.volume())}))
+    (tmp_path / "in/a.dcm").unlink()
+    audit = steps.extract_images(listing, out, "png")
+    assert rows_of(audit.select("status", "error")) == [("error", "cannot be opened: FileNotFoundError")]
+
+
+@pytest.mark.parametrize("moment", ["among the images", "before the audit"])
+def test_stopped_extraction_ends_like_a_clean_one(spark, awkward_study, archive, out, monkeypatch, moment):
+    write_file, images = storage.write_file, []
+
+    def stop(*_):
+        raise InterruptedError("made-up stop")
+
+    def stop_after_a_few(location, *arguments):
+        images.extend([location] * location.endswith(SUFFIX))
+        return stop() if len(images) > 5 else write_file(location, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        if moment == "among the images":
+            patch.setattr(storage, "write_file", stop_after_a_few)
+        else:
+            patch.setattr(audit_trail, "write_audit", stop)
+        extraction.extract_bucket(spark, archive, out, image_format="png")
+    saved = [(path, md5) for path, status, *_, md5 in brute.bucket_audit(awkward_study) if status == "saved"]
+    n_written = len(read_folder(f"{out}/images"))
+    assert n_written and (n_written < len(saved)) == (moment == "among the images")
+
+    extraction.extract_bucket(spark, archive, out, image_format="png")
+    audits = AuditTrail(spark, out).read()
+    assert_same_rows(audits.where("status = 'saved'").select("path", "rgb_md5"), saved)
+    assert audits.where("status = 'stopped' AND rgb_md5 IS NULL").count() == len(saved) - n_written
+    inventory = extraction.image_inventory(spark, out, "png")
+    assert_same_rows(inventory, [(brute.base(path), "new", md5) for path, md5 in saved])
+
+
+def test_no_step_of_an_extraction_shuffles_pixels(spark, awkward_study, archive, out, monkeypatch):
+    monkeypatch.setattr(files, "SMALLEST_SPLIT_BYTES", 1)
+    with written_tables() as tables:
+        extraction.extract_bucket(spark, archive, f"{out}/a", image_format="png")
+        extraction.export_oct_slices(spark, f"{awkward_study}/archive_objects.parquet", f"{out}/b", "png")
+    shuffled = set().union(*map(shuffled_columns, tables))
+    assert "filename" in shuffled and not shuffled & {"grey", "rgb", "content"}
+    assert not any("grey" in plan and "Aggregate" in plan for plan in map(plan_of, tables))
 
 
 def test_manifest_extraction(spark, awkward_study, archive, tmp_path, out):
@@ -144,13 +199,43 @@ def test_manifest_extraction(spark, awkward_study, archive, tmp_path, out):
     assert again.count() == len(expected)
 
 
+def test_any_number_of_manifests_is_one_job(spark, tmp_path, out):
+    scans = {f"deep/{n}.dcm": builders.dicom(builders.volume(seed=n)) for n in range(3)}
+    manifests = {f"list {n}.csv": f",Filename\n0,{n % 3}.dcm\n1,{n % 3}.dcm\n2,gone.dcm\n".encode() for n in range(101)}
+    folders = write_folder(tmp_path / "manifests", manifests), write_folder(tmp_path / "archive", scans)
+    with written_tables() as tables:
+        audit = extraction.extract_manifests(spark, *folders, out, image_format="png")
+    statuses = ["saved", "already_exists", "error"]
+    expected = [(f"list {n}", *line) for n in range(101) for line in enumerate(statuses)]
+    assert_same_rows(audit.select("manifest", "line_id", "status"), expected)
+    assert read_folder(f"{out}/images").keys() == {f"list {n}/{n % 3}.dcm{SUFFIX}" for n in range(101)}
+    assert column(spark, f"{out}/audit/saved/v000001/manifest=list 100", "filename") == ["1.dcm"]
+    assert listings_among(tables) == sum(plan_of(table).count("FileScan csv") for table in tables) == 1
+    assert not any("grey" in shuffled_columns(table) for table in tables)
+
+    marks = write_marks(f"{out}/images")
+    again = extraction.extract_manifests(spark, *folders, out, image_format="png")
+    assert write_marks(f"{out}/images") == marks and again.where("status = 'already_exists'").count() == 202
+
+
+def test_corrected_audit_is_written_with_its_counts(spark, awkward_study, out):
+    visits = audit_eligibility(spark, awkward_study, out).collect()
+    saved, everything = [row for row in visits if row.reason == "eligible"], visits
+    tables = {"saved": saved, "not_saved": set(everything) - set(saved), "all": everything}
+    for name, rows in tables.items():
+        assert column(spark, f"{out}/{name}", "audit_id") == sorted(str(row.audit_id) for row in rows) != []
+        assert column(spark, f"{out}/counts", name) == [str(len(rows))]
+
+
 def test_audit_merge_ignores_order_and_replays(spark, awkward_study, tmp_path):
     whole = f"{awkward_study}/audit_rows.parquet"
     log = spark.read.parquet(whole)
     log.where("hour(logged_at) >= 1").write.parquet(f"{tmp_path}/late")
     log.where("hour(logged_at) <= 1").write.parquet(f"{tmp_path}/early")
     for batch in ("late", "early", "late"):
-        merged = extraction.merge_audit_log(spark, f"{tmp_path}/{batch}", f"{tmp_path}/by batches")
+        with written_tables() as tables:
+            merged = extraction.merge_audit_log(spark, f"{tmp_path}/{batch}", f"{tmp_path}/by batches")
+        assert all(f"/{batch}/" in path for table in tables for path in table.inputFiles())
     assert_same_rows(merged, extraction.merge_audit_log(spark, whole, f"{tmp_path}/at once"))
     assert sum(row.n_visits for row in merged.collect()) == log.dropna(subset=["filename"]).distinct().count()
 
@@ -222,13 +307,25 @@ def test_organizing_completes_a_stopped_run(spark, awkward_study, tmp_path, out)
     assert read_folder(f"{out}/tree") == tree and marks.items() <= write_marks(f"{out}/tree").items()
 
 
+def test_labels_too_long_for_a_folder_come_back_whole(spark, awkward_study, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(files, "SMALLEST_SPLIT_BYTES", 1)
+    rows = [("train", "1.dcm", label) for label in ("x" * 300, "x" * 299 + "y", "😀/" * 70, "short%~")]
+    write_splits(small_table(spark, rows, "split_name string, filename string, label string"), f"{tmp_path}/splits")
+    with written_tables() as tables:
+        dataset.organize_release(spark, f"{tmp_path}/splits", f"{awkward_study}/slice_images.parquet", out, "png")
+    assert not any("content" in shuffled_columns(table) for table in tables)
+    loaded = read_image_folder(spark, f"{out}/tree", escaped=True)
+    assert_same_rows(loaded.select("split_name", "label"), [row[::2] for row in rows])
+
+
 def test_whole_job_goes_on_after_a_stop(spark, awkward_study, archive, workbooks, out, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, written_tables() as tables, pytest.raises(InterruptedError):
         patch.setattr(image_tree, "organize_release", stop)
         image_tree.archive_to_image_tree(spark, archive, workbooks, out)
+    assert listings_among(tables) == len([archive, workbooks])
     finished = write_marks(out)
     summary = image_tree.archive_to_image_tree(spark, archive, workbooks, out)
     assert_same_rows(summary, brute.tree_summary(awkward_study))

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from scanprep.functions.numbers import seeded_hash
 from scanprep.operators import ordering
+from scanprep.operators.balance import split_summary
 from scanprep.operators.joins import join_skewed
+from scanprep.operators.profiling import code_frequencies
 from scanprep.operators.sketches import approx_key_profile, frequent_values
-from scanprep.queries import archive, catalog, catalog_sql, labels
+from scanprep.operators.splits import class_support
+from scanprep.queries import archive, catalog, catalog_sql, evaluation, labels
 from scanprep.sources.tables import small_table
 from tests.support.checks import assert_same_rows, plan_of, rows_of, run_sql, settings_changed
 
@@ -81,6 +84,28 @@ def test_first_per_key_shrinks_before_the_shuffle(skewed):
     assert_same_rows(last, skewed.groupBy("key").max("id"))
 
 
+def test_values_of_a_field_are_ranked_by_many_tasks(skewed, no_broadcast, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_ROWS_FOR_ONE_TASK", 100)
+    ranked = code_frequencies(skewed.withColumn("id", F.col("id").cast("string")), ["key", "id"])
+    in_field = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), "value"))
+    assert_same_rows(ranked, ranked.withColumn("position", in_field))
+    assert "Window" not in plan_of(ranked) and largest_share(ranked) < 0.4
+
+
+def test_class_support_forces_no_broadcast(skewed, no_broadcast):
+    assert "Broadcast" not in plan_of(class_support(skewed, "key"))
+
+
+def test_summary_of_no_rows_has_its_overall_row(spark):
+    empty = small_table(spark, [], "split_name string, filename string, patient_id string, label string")
+    assert rows_of(split_summary(empty)) == [(None, 0, None, 0, 0, 0)]
+
+
+def test_estimated_roc_areas_of_every_evaluation_are_close(spark, study):
+    exact = evaluation.roc_auc(spark, study).drop("macro_auc")
+    assert_same_rows(evaluation.approx_roc_auc(spark, study), exact, tolerance=0.005)
+
+
 def test_frequent_values_among_more_keys_than_the_sketch_holds(spark):
     key = F.when(F.col("id") % 50 == 0, -1).when(F.col("id") % 250 == 1, -2).otherwise(F.col("id"))
     [(value, estimate, total)] = frequent_values(spark.range(0, 200_000, 1, 4), key, 0.01).collect()
