@@ -7,7 +7,19 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from scanprep.plans import catalog, dataset, evaluation, extraction, image_folder, image_tree, labels, training, vision
+from scanprep.plans import (
+    catalog,
+    classification,
+    dataset,
+    evaluation,
+    exports,
+    extraction,
+    image_folder,
+    image_tree,
+    labels,
+    training,
+    vision,
+)
 from scanprep.queries.by_name import query
 from scanprep.session import build_session
 from scanprep.sinks.tables import publish
@@ -18,8 +30,10 @@ JOBS = (
     catalog.summarize_bucket,
     catalog.catalog_archive,
     catalog.update_catalog,
+    catalog.export_headers,
     extraction.extract_bucket,
     extraction.extract_manifest,
+    extraction.extract_manifests,
     extraction.export_oct_slices,
     extraction.image_inventory,
     extraction.merge_audit_log,
@@ -36,11 +50,15 @@ JOBS = (
     image_tree.archive_to_image_tree,
     image_folder.index_images,
     image_folder.sample_sheet,
+    exports.export_augmented_tree,
+    exports.export_transformed_trees,
     training.train_classifier,
     training.finetune_head,
     vision.finetune_vision_model,
     evaluation.evaluate_predictions,
     evaluation.evaluate_image_tree,
+    evaluation.evaluate_network,
+    classification.classify_archive,
     streams.stream_catalog,
     streams.stream_images,
     streams.stream_summary,
@@ -84,16 +102,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Required parameters become positional arguments and the others flags."""
+    """Required parameters become positional arguments and the others flags. Functions keep their defaults."""
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        annotation = parameter.annotation.removesuffix(" | None")
+        annotation = parameter.annotation.split(" | ")[0]
         if annotation == "bool":
             kind = {"action": argparse.BooleanOptionalAction}
         elif annotation.startswith("Sequence["):
             kind = {"type": _VALUE_TYPES[annotation[len("Sequence[") : -1]], "nargs": "*"}
-        else:
+        elif annotation in _VALUE_TYPES:
             kind = {"type": _VALUE_TYPES[annotation]}
+        else:
+            continue
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **kind)
         else:

@@ -1,4 +1,4 @@
-"""Jobs that look into a ``split/label/image`` folder. Pass ``escaped`` for one that this library laid out."""
+"""Jobs that look into a ``split/label/image`` folder; ``escaped`` and ``formats`` are as for ``read_image_folder``."""
 
 from __future__ import annotations
 
@@ -18,12 +18,14 @@ from scanprep.sinks.tables import write_tables
 from scanprep.sources.images import check_images, read_image_folder, unusable, usable
 
 
-def index_images(spark: SparkSession, tree: str, out: str, escaped: bool = False) -> DataFrame:
+def index_images(
+    spark: SparkSession, tree: str, out: str, escaped: bool = False, formats: Sequence[str] | None = None
+) -> DataFrame:
     """Load an image folder as a labelled dataset with class indexes, sizes and pixel digests.
 
     Writes, as CSV, the map between names and indexes as ``classes``, and the ``unusable_files``.
     """
-    checked = check_images(read_image_folder(spark, tree, escaped=escaped))
+    checked = check_images(read_image_folder(spark, tree, formats, escaped))
     checked = materialize(checked.select("path", "split_name", "label", "height", "width", "rgb_md5", "error"))
     classes = materialize(class_index(usable(checked)))
     write_tables(out, classes=classes, unusable_files=unusable(checked))
@@ -37,9 +39,10 @@ def sample_sheet(
     class_range: Sequence[int] | None = None,
     seed: int = SEED,
     escaped: bool = False,
+    formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Draw random images of every class, or of a range of class indexes, as channel-last tensors."""
-    images = read_image_folder(spark, tree, escaped=escaped)
+    images = read_image_folder(spark, tree, formats, escaped)
     draw = partial(sample_per_class, label_col="label", n=per_class, class_range=class_range)
     drawn = draw_images(images, draw, per_class, seed)
     height, width = (F.get("shape", axis).alias(name) for axis, name in enumerate(("height", "width")))

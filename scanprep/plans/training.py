@@ -1,12 +1,14 @@
 """Jobs that train a classifier on a ``split/label/image`` folder.
 
 Each writes its result to ``out/model`` as a Parquet table with one row per class, which
-``evaluate_image_tree`` and ``finetune_head`` take as their model. Pass ``escaped`` for a tree that this
-library laid out.
+``evaluate_image_tree`` and ``finetune_head`` take as their model. ``escaped`` and ``formats`` are as for
+``read_image_folder``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from scanprep.models import GRID, LinearHead, head_from_table, head_to_table
 from scanprep.operators import scoring, training
 from scanprep.operators.evaluation import decode_logits
 from scanprep.operators.joins import join_skewed
-from scanprep.plans.epochs import LOSS_HISTORY, head_after, run_epochs
+from scanprep.plans.epochs import LOSS_HISTORY, State, run_epochs, state_after
 from scanprep.plans.settings import pin_settings
 from scanprep.schemas import STUDY_TABLES
 from scanprep.session import materialize, qualify
@@ -24,7 +26,12 @@ from scanprep.sources.tables import read_published, small_table
 
 
 def train_classifier(
-    spark: SparkSession, tree: str, out: str, balanced: bool = False, escaped: bool = False
+    spark: SparkSession,
+    tree: str,
+    out: str,
+    balanced: bool = False,
+    escaped: bool = False,
+    formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Train a classifier on the pixels of the train split and predict the val and test images.
 
@@ -32,7 +39,7 @@ def train_classifier(
     ``model``. Writes them and each class's recall as the Parquet tables ``predictions`` and
     ``class_recall``, and returns the two joined.
     """
-    images = read_image_folder(spark, tree, escaped=escaped).where(F.col("split_name").isin("train", "val", "test"))
+    images = read_image_folder(spark, tree, formats, escaped).where(F.col("split_name").isin("train", "val", "test"))
     examples = materialize(usable(scoring.model_inputs(images)).select("path", "split_name", "label", "inputs"))
     is_train = F.col("split_name") == "train"
     fitted = training.fit_head(examples.where(is_train), balanced)
@@ -60,6 +67,7 @@ def finetune_head(
     learning_rate: float = training.LEARNING_RATE,
     weight_decay: float = training.WEIGHT_DECAY,
     escaped: bool = False,
+    formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Fine-tune a stored linear head by full-batch gradient descent on the images of its classes.
 
@@ -72,12 +80,17 @@ def finetune_head(
     settings = {"learning_rate": learning_rate, "weight_decay": weight_decay}
     pin_settings(out, tree=qualify(spark, tree), model=qualify(spark, model), **settings)
 
-    images = read_image_folder(spark, tree, escaped=escaped).withColumn("y_true", scoring.index_among(start.classes))
+    images = read_image_folder(spark, tree, formats, escaped).withColumn("y_true", scoring.index_among(start.classes))
     wanted = images.where(F.isnotnull("y_true") & F.col("split_name").isin("train", "val"))
+
+    def run_epoch(state: State, _: int) -> tuple[training.EpochMetrics, State]:
+        metrics, head = training.full_batch_epoch(blocks, start._replace(**state), **settings)
+        return metrics, {"bias": head.bias, "weights": head.weights}
+
     with training.example_blocks(usable(scoring.model_inputs(wanted))) as blocks:
-        history = run_epochs(start, lambda head, _: training.full_batch_epoch(blocks, head, **settings), epochs, out)
+        history = run_epochs({"bias": start.bias, "weights": start.weights}, run_epoch, epochs, out)
 
-    publish(head_to_table(spark, head_after(out, epochs)), f"{out}/model")
+    publish(head_to_table(spark, start._replace(**state_after(out, epochs))), f"{out}/model")
     losses = small_table(spark, history, LOSS_HISTORY)
     write_table(losses.coalesce(1), f"{out}/loss_history")
     return losses

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanprep.operators import catalog, extraction, volumes
-from scanprep.plans.catalog import stored_catalog
+from scanprep.plans import classification
+from scanprep.plans.catalog import export_headers, stored_catalog
 from scanprep.plans.extraction import export_oct_slices, extract_bucket
 from scanprep.queries import study
 from scanprep.session import scratch_folder
@@ -35,6 +36,11 @@ def read_dicom_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.select("path", F.explode("tags").alias("keyword", "value"))
 
 
+def export_dicom_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole header of every readable DICOM file; one row per file and element."""
+    return export_headers(spark, study.location(data_dir, "archive_objects"), scratch_folder(spark, "headers"))
+
+
 def dicom_tag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header elements the files of each modality carry, and how often."""
     return catalog.tag_census(study.archive(spark, data_dir))
@@ -60,9 +66,9 @@ def middle_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_rgb_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalised RGB middle frame of every decodable scan, colour ones too, worked out inside the table."""
-    stats = volumes.pixel_stats(dicom.read_dicom_pixels(_dicom_files(spark, data_dir)))
-    pictures = volumes.gray_to_rgb(volumes.normalize_pixels(volumes.middle_slice(stats)))
+    """The extremes and the RGB middle frame of every decodable scan, colour ones too, normalised inside the table."""
+    middle_frames = dicom.read_pixel_stats(_dicom_files(spark, data_dir), with_middle_frame=True)
+    pictures = volumes.gray_to_rgb(volumes.normalize_pixels(middle_frames))
     columns = ["path", "min_value", "max_value", "frame_index", "height", "width", "values"]
     return catalog.project_fields(pictures, columns, rename={"values": "rgb_values"})
 
@@ -94,6 +100,12 @@ def extract_oct_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnosis that the study's pretrained network predicts for every tomography scan of the bucket."""
+    bucket, checkpoint = (study.location(data_dir, table) for table in ("archive_objects", "vision_checkpoint"))
+    return classification.classify_archive(spark, bucket, checkpoint, scratch_folder(spark, "predictions"))
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog with one row per file and merge the bucket's current headers into it."""
     table = stored_catalog(spark, scratch_folder(spark, "catalog"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanprep.models import class_names
 from scanprep.operators import evaluation, roc
 from scanprep.operators.evaluation import EVALUATION
 from scanprep.plans import evaluation as jobs
@@ -23,7 +22,7 @@ def decode_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense confusion matrix of every evaluation, with class names, rates and captions."""
-    classes = class_names(load_table(spark, data_dir, "model_head"), "class_name")
+    classes = study.classes(spark, data_dir)
     return evaluation.confusion_matrix(_cells(spark, data_dir), classes, EVALUATION)
 
 

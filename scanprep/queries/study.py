@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanprep.models import class_names
 from scanprep.operators.labels import diagnoses_of, parse_labels
 from scanprep.sources.files import packed_files
 from scanprep.sources.images import label_by_folder
@@ -11,6 +12,8 @@ from scanprep.sources.tables import load_table
 
 NUM_CLASSES = 20
 IMAGE_FORMAT = "png"
+# The study's image folders count these endings only, whatever codecs are installed.
+IMAGE_FORMATS = (IMAGE_FORMAT,)
 
 
 def location(data_dir: str, table: str) -> str:
@@ -29,7 +32,12 @@ def extracted_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled image folder."""
-    return label_by_folder(packed_files(load_table(spark, data_dir, "tree_images")), [IMAGE_FORMAT])
+    return label_by_folder(packed_files(load_table(spark, data_dir, "tree_images")), IMAGE_FORMATS)
+
+
+def classes(spark: SparkSession, data_dir: str) -> list[str]:
+    """The diseases that the study tells apart, in the order of their class indexes."""
+    return class_names(load_table(spark, data_dir, "model_head"), "class_name", NUM_CLASSES)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

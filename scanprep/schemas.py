@@ -34,6 +34,8 @@ STUDY_TABLES = {
         "filename string, run_name string, epoch int, split_name string, y_true int, "
         "logits array<float>, scored_at timestamp"
     ),
+    "vision_checkpoint": "name string, class_names array<string>, network binary, forward binary, backward binary",
+    "vision_weights": "name string, shape array<int>, numbers array<float>",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 MAX_BATCH_ROWS = 10_000
 MAX_BATCH_VALUES = 8 * 1024 * 1024
 MAX_SUMS_PER_TASK = 256
+MAX_SUMMED_VALUES = 32 * 1024 * 1024
+
+Terms = Callable[[Iterator[tuple]], Iterable[np.ndarray]]
 
 
 def flat_map_rows(
@@ -63,20 +68,26 @@ def flat_map_rows(
 
 
 def sum_over_rows(df: DataFrame, term: Callable[..., np.ndarray], length: int) -> np.ndarray:
-    """Add up the vectors ``term(*row)`` as a tree, so that no process receives more than a few hundred."""
+    """Add up the vectors ``term(*row)``; see ``sum_over_tasks``."""
+    return sum_over_tasks(df, partial(starmap, term), length)
+
 
-    def partial_sums(rows: DataFrame, vector_of: Callable[..., np.ndarray]) -> DataFrame:
+def sum_over_tasks(df: DataFrame, terms: Terms, length: int) -> np.ndarray:
+    """Add up the vectors that ``terms`` makes of each task's rows.
+
+    The sums are merged as a tree, so that no process receives more than a bounded number and volume of them.
+    """
+
+    def partial_sums(table: DataFrame, vectors_of: Terms) -> DataFrame:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            subtotal = np.zeros(length)
-            for batch in batches:
-                for row in zip(*(column.to_pylist() for column in batch.columns)):
-                    subtotal += vector_of(*row)
-            yield pa.record_batch([[subtotal.tobytes()]], names=["subtotal"])
-
-        return rows.mapInArrow(add, "subtotal binary")
-
-    sums, n_sums = partial_sums(df, term), df.rdd.getNumPartitions()
-    while n_sums > MAX_SUMS_PER_TASK:
-        n_sums = math.ceil(n_sums / MAX_SUMS_PER_TASK)
-        sums = partial_sums(sums.repartition(n_sums), np.frombuffer)
+            rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+            yield pa.record_batch([[sum(vectors_of(rows), np.zeros(length)).tobytes()]], names=["subtotal"])
+
+        return table.mapInArrow(add, "subtotal binary")
+
+    sums_per_task = max(2, min(MAX_SUMS_PER_TASK, MAX_SUMMED_VALUES // length))
+    sums, n_sums = partial_sums(df, terms), df.rdd.getNumPartitions()
+    while n_sums > sums_per_task:
+        n_sums = math.ceil(n_sums / sums_per_task)
+        sums = partial_sums(sums.repartition(n_sums), partial(starmap, np.frombuffer))
     return sum((np.frombuffer(subtotal) for (subtotal,) in sums.collect()), np.zeros(length))

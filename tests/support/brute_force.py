@@ -329,25 +329,42 @@ def examples(data_dir, split):
     return np.array([model_inputs(data_dir)[p] for p in paths]), np.array([classes.index(label_of(p)) for p in paths])
 
 
+def softmax(logits):
+    return np.exp(logits - np.logaddexp.reduce(logits, axis=-1, keepdims=True))
+
+
+def metrics(logits, targets):
+    """Loss, top1, top2, the mean accuracy, sensitivity, specificity, precision, g_mean, f1 and mcc, and the auc."""
+    order, scores, measures, areas = np.argsort(-logits, axis=1, kind="stable"), np.float32(softmax(logits)), [], []
+    for k in range(logits.shape[1]):
+        cells = Counter(zip(targets == k, order[:, 0] == k))
+        tp, fp, fn, tn = cells[True, True], cells[False, True], cells[True, False], cells[False, False]
+        spread = math.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
+        parts = [(tp + tn, len(targets)), (tp, tp + fn), (tn, tn + fp), (tp, tp + fp)]
+        parts += [np.sqrt([tp * tn, (tp + fn) * (tn + fp)]), (2 * tp, 2 * tp + fp + fn), (tp * tn - fp * fn, spread)]
+        measures.append([a / b if b else 0 for a, b in parts])
+        if (wins := np.sign(scores[targets == k, k, None] - scores[targets != k, k])).size:
+            areas.append((wins.mean(dtype=float) + 1) / 2)
+    top = [(order[:, :k] == targets[:, None]).any(axis=1).mean() for k in (1, 2)]
+    return cross_entropy(logits, targets), *top, *np.mean(measures, axis=0), np.mean(areas) if areas else None
+
+
 def split_metrics(data_dir):
     """Per split: n, loss, top1, top2 and the mean sensitivity, specificity, precision, f1 and mcc."""
     classes, bias, weights = model(data_dir)
     rows = []
     for split in {path.split("/")[0] for path in pictures(data_dir) if label_of(path) in classes}:
         inputs, targets = examples(data_dir, split)
-        logits = inputs @ weights.T + bias
-        order, measures = np.argsort(-logits, axis=1, kind="stable"), []
-        for k in range(len(classes)):
-            cells = Counter(zip(targets == k, order[:, 0] == k))
-            tp, fp, fn, tn = cells[True, True], cells[False, True], cells[True, False], cells[False, False]
-            spread = math.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
-            parts = [(tp, tp + fn), (tn, tn + fp), (tp, tp + fp), (2 * tp, 2 * tp + fp + fn)]
-            measures.append([a / b if b else 0 for a, b in [*parts, (tp * tn - fp * fn, spread)]])
-        top = [(order[:, :k] == targets[:, None]).any(axis=1).mean() for k in (1, 2)]
-        rows.append((split, len(targets), cross_entropy(logits, targets), *top, *np.mean(measures, axis=0)))
+        values = metrics(inputs @ weights.T + bias, targets)
+        rows.append((split, len(targets), *values[:3], *values[4:7], *values[8:10]))
     return rows
 
 
+def resized(picture):
+    rows, columns = ([position * size // 224 for position in range(224)] for size in picture.shape[:2])
+    return picture[np.ix_(rows, columns)]
+
+
 def finetuning_history(data_dir, epochs):
     classes, bias, weights = model(data_dir)
     (train, train_targets), (val, val_targets) = examples(data_dir, "train"), examples(data_dir, "val")
@@ -356,7 +373,7 @@ def finetuning_history(data_dir, epochs):
         logits, val_logits = train @ weights.T + bias, val @ weights.T + bias
         accuracy = float(np.mean(val_logits.argmax(axis=1) == val_targets))
         history.append((epoch, cross_entropy(logits, train_targets), cross_entropy(val_logits, val_targets), accuracy))
-        errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1)[:, None]) - np.eye(len(classes))[train_targets]
+        errors = softmax(logits) - np.eye(len(classes))[train_targets]
         bias = bias - 0.005 * errors.mean(axis=0)
         weights = weights - 0.005 * (errors.T @ train / len(train) + 0.05 * weights)
     return history

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from scanprep.encoders import network_input
 from scanprep.formats import DamagedFile, dicom, pictures, png, xlsx
 from scanprep.formats.dicom import DicomFile
+from scanprep.networks import network_input
 from scanprep.pixels import stretch_to_bytes
 from tests.support import builders as b
 
@@ -20,8 +20,8 @@ byte_edits = st.lists(st.tuples(st.integers(0, 10_000), st.integers(0, 255)), mi
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=300)
 
 
-def parse(data):
-    return DicomFile(io.BytesIO(data))
+def parse(data, **options):
+    return DicomFile(io.BytesIO(data), **options)
 
 
 def edited(data, edits):
@@ -80,17 +80,39 @@ def test_number_of_frames(frames, decodable):
     assert parse(b.dicom(b.volume(2), extra={0x00280008: ("IS", frames)})).decodable == decodable
 
 
-def test_compressed_pixels_go_to_a_codec_if_there_is_one(monkeypatch):
+def test_compressed_pixels_go_to_a_codec_only_if_asked(monkeypatch):
     def refuse(*_, **__):
         raise RuntimeError("made-up codec failure")
 
     pixels = b.volume()
     content = b.dicom(pixels, syntax=b.JPEG_2000)
-    for codec in (None, refuse):
-        monkeypatch.setattr(dicom, "decompress", codec)
-        assert parse(content).has_pixels and not parse(content).decodable
+    monkeypatch.setattr(dicom, "decompress", None)
+    with pytest.raises(ImportError):
+        parse(content, use_codecs=True)
+    monkeypatch.setattr(dicom, "decompress", refuse)
+    assert parse(content).has_pixels and not parse(content, use_codecs=True).decodable
     monkeypatch.setattr(dicom, "decompress", lambda stream, index, raw: pixels[index])
-    assert parse(content).decodable and parse(content).frame(1).tolist() == pixels[1].ravel().tolist()
+    assert not parse(content).decodable and parse(content, use_codecs=True).decodable
+    assert parse(content, use_codecs=True).frame(1).tolist() == pixels[1].ravel().tolist()
+
+
+def test_both_encodings_of_a_header_give_the_same_elements():
+    def elements(implicit):
+        extra = {
+            0x00081030: ("LO", ""),
+            0x00081110: b.sequence(0x00081110, b.element(0x00080060, "CS", "OT", implicit), implicit, defined=True),
+            0x00081250: ("SQ", b""),
+            0x00102160: ("SH", "unlisted"),
+            0x00100040: b.element(0x00100040, "CS", "F", implicit) + b.element(0x00100040, "CS", "O", implicit),
+            0x00220030: ("FL", np.float32([23.5, 0.1]).tobytes()),
+            0x00282000: ("OB", b"\1\2"),
+        }
+        scan = parse(b.dicom(syntax=b.IMPLICIT if implicit else b.EXPLICIT, extra=extra), wanted=None)
+        return [element[1:] for element in scan.elements() if element[0] in extra]
+
+    expected = [(b"", ""), (None, None), (None, None), (b"O ", "O"), (b"unlisted", "unlisted")]
+    expected += [(np.float32([23.5, 0.1]).tobytes(), "23.5\\0.1"), (b"\1\2", None)]
+    assert elements(implicit=True) == elements(implicit=False) == expected
 
 
 def test_no_cut_file_is_decodable():
@@ -163,10 +185,9 @@ def test_stretch(values, expected):
     assert stretch_to_bytes(np.int16(values)).tolist() == expected
 
 
-def test_resizing_keeps_brightness_and_orientation():
+def test_network_input_keeps_brightness_and_orientation():
     picture = np.zeros((4, 600, 3), "u1")
     picture[:, 300:, 0] = 255
-    resized = network_input(picture)
-    assert resized.shape == (3, 224, 224) and not resized[1:].any()
-    red = resized[0]
-    np.testing.assert_allclose([red[:, :110].max(), red.mean(), red[:, 114:].min()], [0, 0.5, 1], atol=1e-5)
+    planes = network_input(picture)
+    assert planes.shape == (3, 224, 224) and planes.dtype == np.float32
+    assert not planes[1:].any() and not planes[0, :, :112].any() and (planes[0, :, 112:] == 1).all()
