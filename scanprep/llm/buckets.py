@@ -181,7 +181,7 @@ def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         part = slice(*np.searchsorted(columns, [start, start + SHINGLES_AT_ONCE]))
         has_shingle = np.zeros((len(sizes), min(SHINGLES_AT_ONCE, len(bridges) - start)), np.float32)
         has_shingle[owners[part], columns[part] - start] = 1
-        common += (has_shingle @ has_shingle.T).astype(np.int32)
+        np.add(common, has_shingle @ has_shingle.T, out=common, casting="unsafe")
     roots = np.arange(len(nodes))
     for row, (counts, size) in enumerate(zip(common, sizes)):
         partners = node_of[_similar(counts.astype(np.int64), size + sizes, threshold)]

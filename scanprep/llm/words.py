@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTES_PER_PIECE = 2 * 1024 * 1024
+BYTES_PER_PIECE = 1024 * 1024
 PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„…–—。，、！？：；"
 
 # The multipliers of the SplitMix64 finaliser.
@@ -114,6 +114,8 @@ def per_text(
     def in_pieces(texts: pa.Array) -> pa.Array:
         parts = list(pieces(texts, piece_bytes))
         results = pa.concat_arrays([function(texts.take(rows)) for rows in parts])
+        # Workers outlive their tasks, and Arrow's pool would hold on to its high-water mark.
+        pa.default_memory_pool().release_unused()
         return results.take(np.argsort(np.concatenate(parts)))
 
     return F.arrow_udf(in_pieces, return_type)(text)
