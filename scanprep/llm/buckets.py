@@ -72,9 +72,10 @@ def verified_links(candidates: DataFrame, threshold: Fraction, shingles_per_tile
     members, sets = materialize(_open_comparisons(cells)), candidates.select("doc", "shingles")
     if members.isEmpty():
         return to_pivots
-    pairs, is_crowded = _count_blocks(members, shingles_per_tile), F.array_min("n_blocks") > CROWD_BLOCKS
-    if not pairs.where(is_crowded).isEmpty():
-        sized = join_groups(members, pairs, "pair", "doc")
+    pairs = _count_blocks(members, shingles_per_tile)
+    if not pairs.where(F.array_min("n_blocks") > CROWD_BLOCKS).isEmpty():
+        # A crowd also meets many small cells and would be copied for each, so those pairs are filtered with it.
+        sized, is_crowded = join_groups(members, pairs, "pair", "doc"), F.array_max("n_blocks") > CROWD_BLOCKS
         relatives = _break_up_crowds(sized.where(is_crowded), sets, threshold)
         members = materialize(sized.where(~is_crowded).drop("n_blocks").unionByName(relatives))
         pairs = _count_blocks(members, shingles_per_tile)
