@@ -30,8 +30,8 @@ CSV_DIALECT = {
 }
 
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
-_SOURCE = "_source_file"
+_SCHEME_AND_HOST = "^[^/]*(?://[^/]*)?"
+_SOURCE = "_source"
 _FIELD = '(?:"(?:[^"]|"")*+"|[^",]*+)'
 
 
@@ -126,22 +126,19 @@ def read_named_tables(
     """
     if not locations:
         return empty_table(spark, StructType.fromDDL(f"{name_col} string, {schema}"))
-    prefix, layouts = f"{name_col}=", defaultdict(list)
+    partitions, layouts = [], defaultdict(list)
     for location in locations:
-        if location.rpartition("/")[2].startswith(prefix):
-            layouts[prefix].append(location)
+        if location.rpartition("/")[2].startswith(f"{name_col}="):
+            partitions.append(location)
         else:
             current = versions.current(location)
             layouts[_header_line(current)].append(current)
-    tables = reduce(DataFrame.union, (_read_alike(spark, alike, schema, **options) for alike in layouts.values()))
-    depth = re.sub(_SCHEME_AND_HOST, "", locations[0]).count("/")
-    child = percent_decoded(F.split(F.regexp_replace(_SOURCE, _SCHEME_AND_HOST, ""), "/")[depth])
-    name = (
-        F.when(child == prefix + _EMPTY_PARTITION_VALUE, "")
-        .when(child.startswith(prefix), percent_decoded(F.substr(child, F.lit(len(prefix) + 1))))
-        .otherwise(F.regexp_replace(child, r"\.csv\z", ""))
-    )
-    return tables.select(name.alias(name_col), "*").drop(_SOURCE)
+    n_parents = re.sub(_SCHEME_AND_HOST, "", locations[0]).count("/") - 1
+    stem = percent_decoded(F.regexp_extract(_SOURCE, rf"{_SCHEME_AND_HOST}(?:/[^/]*+){{{n_parents}}}/([^/]*)\.csv", 1))
+    tables = [_read_alike(spark, alike, schema, **options).withColumn(_SOURCE, stem) for alike in layouts.values()]
+    if partitions:
+        tables.append(_read_alike(spark, partitions, schema, partition_col=name_col, **options).fillna("", _SOURCE))
+    return reduce(DataFrame.union, tables).select(F.col(_SOURCE).alias(name_col), "*").drop(_SOURCE)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -168,8 +165,9 @@ def _read_alike(
     index_col: str | None = None,
     required: Sequence[str] | None = None,
     keep_empty: bool = False,
+    partition_col: str | None = None,
 ) -> DataFrame:
-    """One scan of CSV tables that have the same header, with each row's file."""
+    """One scan of CSV tables that have the same header, with each row's file or the value of its partition."""
     declared, header = StructType.fromDDL(schema), _header_line(locations[0])
     if header is None:
         return empty_table(spark, declared.add(_SOURCE, "string"))
@@ -193,8 +191,12 @@ def _read_alike(
     options["charToEscapeQuoteEscaping"] = chr(0xFFFF)
     if keep_empty:
         options["nullValue"] = uuid.uuid4().hex
+    if partition_col:
+        options["basePath"] = locations[0].rpartition("/")[0]
+        stored.add(partition_col, "string")
     table = spark.read.options(**options).csv(list(map(without_wildcards, locations)), stored, lineSep=line_end)
-    table = table.select("*", "_metadata.file_path").toDF(*(f"_{position}" for position in range(len(names))), _SOURCE)
+    table = table if partition_col else table.select("*", "_metadata.file_path")
+    table = table.toDF(*(f"_{position}" for position in range(len(names))), _SOURCE)
     columns = (F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in declared.names)
     return table.select(*(column.cast(f.dataType).alias(f.name) for column, f in zip(columns, declared)), _SOURCE)
 
