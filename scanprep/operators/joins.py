@@ -25,7 +25,9 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= threshold
 
 
-def join_skewed(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_skewed(
+    left: DataFrame, right: DataFrame, on: str, how: str = "inner", left_keys: DataFrame | None = None
+) -> DataFrame:
     """Equi-join in which any key may hold a large share of ``left``. ``how`` is inner or a left join.
 
     If ``right`` is small enough, it is broadcast and skew does not matter. Otherwise a pass over
@@ -33,12 +35,14 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
     calls for, and their right rows repeated for each salt. Adaptive execution alone does not suffice:
     it leaves a skewed join as it is when one side is an aggregate on the join key, as most here are.
     It does split a key that is hot in a ``right`` of plain rows.
+
+    Where ``left`` is costly to compute twice, the pass can read ``left_keys``, a stored table of its keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted.")
     if fits_broadcast(right):
         return left.join(F.broadcast(right), on, how)
-    salts = _salts_per_key(left, on)
+    salts = _salts_per_key(left if left_keys is None else left_keys, on)
     if salts is None:
         return left.join(right, on, how)
     # The partition number tells apart rows that are exact copies.

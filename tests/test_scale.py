@@ -42,6 +42,12 @@ def test_salted_join_spreads_the_hot_key(skewed, no_broadcast):
     assert largest_share(join_skewed(skewed, counts, "key")) < 0.35
 
 
+def test_hot_keys_can_come_from_a_stored_table(skewed, no_broadcast):
+    counts = skewed.groupBy("key").count()
+    never_computed = skewed.where(F.isnull(F.assert_true(F.col("id") < 0)))
+    assert "_salt" in plan_of(join_skewed(never_computed, counts, "key", left_keys=skewed))
+
+
 def test_key_that_is_hot_on_the_right_is_split_too(spark, skewed, no_broadcast):
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
