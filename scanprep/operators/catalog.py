@@ -197,14 +197,17 @@ def merge_catalog(table: KeyedTable, files: DataFrame) -> DataFrame:
 
     Of several readable files with one name the latest upload counts, the lowest path on ties. The
     action is ``inserted``, ``updated``, ``unchanged`` or, for a file that is not among ``files``,
-    ``kept``. Only inserted and updated rows are written.
+    ``kept``. The merge looks up only the incoming names and writes only inserted and updated rows; the
+    rest of the catalog is read if and when the result is.
     """
     readable = catalog_files(files, keep=["modified_at"]).where(F.isnull("error"))
-    incoming = first_per_key(readable, ["filename"], [highest_first(F.unix_micros("modified_at")), "path"])
+    latest = first_per_key(readable, ["filename"], [highest_first(F.unix_micros("modified_at")), "path"])
+    incoming = materialize(latest.select("filename", *FIELD_DEFAULTS))
     fields = F.struct(*FIELD_DEFAULTS)
-    stored = table.read().select("filename", fields.alias("stored"))
+    stored = table.read(matching=incoming).select("filename", fields.alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") == fields, "unchanged").otherwise("updated")
     compared = incoming.join(stored, "filename", "left")
     changes = materialize(compared.select("filename", *FIELD_DEFAULTS, action.alias("action")))
+    untouched = table.read().join(incoming, "filename", "left_anti").withColumn("action", F.lit("kept"))
     table.upsert(changes.where(F.col("action") != "unchanged"))
-    return table.read().join(changes.select("filename", "action"), "filename", "left").fillna("kept", "action")
+    return changes.unionByName(untouched)

@@ -82,6 +82,17 @@ def test_merging_the_same_files_again_changes_nothing(spark, archive, out):
     assert_same_rows([row[:5] for row in first], catalog.stored_catalog(spark, out).read())
 
 
+def test_merge_looks_up_only_the_incoming_names(spark, archive, out):
+    table = catalog.stored_catalog(spark, out)
+    table.upsert(small_table(spark, [("elsewhere.dcm", "1", "2", "OP", "L")], schemas.CATALOG_FIELDS))
+    with written_tables() as tables:
+        merged = catalog.update_catalog(spark, archive, out)
+    (lookup,) = (step for step in tables if any(out in path for path in step.inputFiles()))
+    assert "PushedFilters: [In(filename" in plan_of(lookup)
+    assert_same_rows(merged.where("action != 'inserted'").select("filename", "action"), [("elsewhere.dcm", "kept")])
+    assert_same_rows(merged.drop("action"), table.read())
+
+
 def test_extraction_writes_exactly_the_saved_images_once(spark, awkward_study, archive, out, no_broadcast):
     audit = extraction.extract_bucket(spark, archive, out, image_format="png")
     expected = brute.bucket_audit(awkward_study)
