@@ -13,12 +13,18 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 FILES_PER_BATCH = 1_000
+MAX_FILE_AGE = "spark.scanprep.maxFileAge"
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream the rows of the Parquet files that appear anywhere under ``folder``."""
+    """Stream the rows of the Parquet files that appear anywhere under ``folder``.
+
+    Every file counts, however old its time stamp, so the stream holds all names in memory. Setting
+    ``MAX_FILE_AGE``, say to ``30d``, lets it forget and ignore files that much older than the newest.
+    """
     # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
-    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    max_age = spark.conf.get(MAX_FILE_AGE, "36500d")
+    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch, "maxFileAge": max_age}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 

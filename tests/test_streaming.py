@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from scanprep.sources.tables import load_table
 from scanprep.streaming import jobs
 from scanprep.streaming.archive import catalog_arrivals, read_audit, read_catalog
 from scanprep.streaming.catalog import KIND
-from scanprep.streaming.runner import LARGE_STATE_SETTINGS
+from scanprep.streaming.runner import LARGE_STATE_SETTINGS, MAX_FILE_AGE, read_inbox, start
 from tests.support import brute_force as brute
 from tests.support import builders
 from tests.support.checks import assert_same_rows, read_folder, run_sql, settings_changed, write_folder
@@ -98,3 +99,15 @@ def test_confusion_counts(spark, awkward_study, replay):
     cells = confusion_cells(load_table(spark, awkward_study, "model_outputs"), 20, EVALUATION, ks=())
     expected = cells.withColumn("loss_sum", F.col("loss_sum") / F.col("n"))
     assert_same_rows(replay("model_outputs", jobs.stream_confusion, num_classes=20), expected)
+
+
+@pytest.mark.parametrize("settings, expected", [({}, ["new", "old"]), ({MAX_FILE_AGE: "30d"}, ["new"])])
+def test_old_files_are_ignored_only_on_request(spark, tmp_path, settings, expected):
+    inbox, out = write_folder(tmp_path / "inbox", {}), str(tmp_path / "out")
+    for name, time_stamps in (("new", None), ("old", (YEARS_AGO, YEARS_AGO))):
+        pq.write_table(pa.table({"name": [name]}), f"{inbox}/{name}.parquet")
+        os.utime(f"{inbox}/{name}.parquet", time_stamps)
+        with settings_changed(spark, settings):
+            writer = read_inbox(spark, inbox, "name string").writeStream.option("path", f"{out}/rows")
+        start(spark, writer, out, interval=None).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{out}/rows"), zip(expected))
