@@ -27,15 +27,15 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=STUDY_TABLES):
     with duckdb.connect() as database:
-        for name in STUDY_TABLES:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(df, sql, data_dir):
-    actual, expected = df.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(df, sql, data_dir, tables=STUDY_TABLES):
+    actual, expected = df.toArrow(), run_sql(sql, data_dir, tables)
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert_same_rows(actual, expected)
 
