@@ -7,6 +7,7 @@ the links that hold (``components``).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -18,72 +19,105 @@ from pyspark.sql import functions as F
 
 from scanprep.llm.buckets import verified_links, with_pivots
 from scanprep.llm.components import connected_components
-from scanprep.llm.frames import group_size, join_groups, spare_name
+from scanprep.llm.frames import document_key, group_size, join_groups, spare_name, with_group_values
 from scanprep.llm.minhash import CirculantMinHash
 from scanprep.llm.words import hash_lists, per_text, shingle_sets, split_words
+from scanprep.operators.joins import join_skewed
 from scanprep.session import materialize
 
 
-def near_duplicates(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    threshold: float = 0.75,
-    shingle_words: int = 5,
-    minhash: CirculantMinHash = CirculantMinHash(),
-    shingles_per_tile: int = 500_000,
-) -> DataFrame:
+@dataclass(frozen=True)
+class DuplicateSearch:
+    """What counts as a near copy, how candidates are found, and how many shingles one task compares at once."""
+
+    threshold: float = 0.75
+    shingle_words: int = 5
+    minhash: CirculantMinHash = CirculantMinHash()
+    shingles_per_tile: int = 500_000
+
+    def sets_of(self, texts: pa.Array) -> list[np.ndarray]:
+        return shingle_sets(split_words(pc.ascii_lower(texts)), self.shingle_words)
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words lie between ASCII white space, with A-Z lower-cased. A document's set holds its distinct shingles,
     as 64-bit hashes, or all its words as one shingle if it has too few. Documents are linked if the Jaccard
-    similarity of their full sets is at least ``threshold``. ``component_id`` is the smallest id that links
-    lead to, and that document is ``kept``.
+    similarity of their full sets is at least ``threshold``, one of the ``settings`` of ``DuplicateSearch``.
+    ``component_id`` is the smallest id that links lead to, and that document is ``kept``.
 
     A null or blank text has an empty set and links with nothing. Nor does a row without an id, which gets
-    a null component and is kept. Rows that share an id each come back, and share their links.
+    a null component and is kept. Ids may be numbers or text. Rows that share one each come back, and are
+    linked only through their texts.
     """
+    rows = _with_leaders(docs, id_col, text_col, DuplicateSearch(**settings))
+    own, component = F.col("key.id"), F.col("leader.id")
+    kept = own.eqNullSafe(component).alias("kept")
+    return rows.select(own.alias(id_col), "n_shingles", component.alias("component_id"), kept)
+
 
-    def sets_of(texts: pa.Array) -> list[np.ndarray]:
-        return shingle_sets(split_words(pc.ascii_lower(texts)), shingle_words)
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """One row of each group of ``near_duplicates``, with all its columns: the smallest id, and by hash on ties.
+
+    Of rows with the same id and text one stays, while unrelated texts under one id all stay, as do rows
+    without an id.
+    """
+    rows = _with_leaders(docs, id_col, text_col, DuplicateSearch(**settings)).where(F.isnotnull("key.id"))
+    key, rank = spare_name("key", docs), spare_name("rank", docs)
+    is_copy, is_repeated = F.col("key") != F.col("leader"), F.col("group_size") > 1
+    surplus = materialize(rows.groupBy("key", "leader").agg(group_size()).where(is_copy | is_repeated))
+    named = docs.where(F.isnotnull(id_col)).withColumn(key, document_key(id_col, text_col))
+    if not surplus.where(is_repeated).isEmpty():
+        # Spark applies this limit before the shuffle too, so each task sends one row per key.
+        position = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*")))))
+        named = named.withColumn(rank, position).where(F.col(rank) == 1).drop(rank)
+    copy = spare_name("copy", named)
+    copies = surplus.where(is_copy).select(F.col("key").alias(copy))
+    survivors = named.join(copies, F.col(key) == F.col(copy), "left_anti").drop(key)
+    return survivors.union(docs.where(F.isnull(id_col)))
 
-    permutations = docs.sparkSession.sparkContext.broadcast(minhash.permutations())
 
-    def sketch(texts: pa.Array) -> pa.Array:
-        sets = sets_of(texts)
+def _with_leaders(docs: DataFrame, id_col: str, text_col: str, search: DuplicateSearch) -> DataFrame:
+    """Each row's ``key`` and ``n_shingles``, and its ``leader``: the smallest key of its group.
+
+    The search sees every distinct set once, under a number of its own. So neither repeated rows nor an id
+    that many rows share can multiply its work.
+    """
+    texts = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    sketches = materialize(_sketches(texts, search))
+    can_link = F.isnotnull("key.id") & (F.col("n_shingles") > 0)
+    first_of_equals = [F.min("key").alias("key"), F.first("buckets").alias("buckets"), group_size()]
+    originals = sketches.where(can_link).groupBy("digest").agg(*first_of_equals)
+    originals = materialize(originals.withColumn("doc", F.monotonically_increasing_id()))
+
+    pivots = with_pivots(originals)
+    wanted = materialize(originals.select("doc", "key").join(pivots, "doc", "left_semi"))
+    fetched = join_skewed(texts, wanted, "key", left_keys=sketches).select("doc", "text").dropDuplicates(["doc"])
+    shingles = per_text(lambda batch: hash_lists(search.sets_of(batch)), "text", "array<bigint>")
+    candidates = materialize(pivots.join(fetched, "doc").withColumn("shingles", shingles).drop("text"))
+    links = verified_links(candidates, Fraction(str(search.threshold)), search.shingles_per_tile)
+
+    members = connected_components(links).toDF("doc", "component").join(wanted, "doc")
+    leaders = with_group_values(members, "component", "doc", F.min("key").alias("leader")).select("doc", "leader")
+    classes = originals.join(leaders, "doc", "left")
+    classes = materialize(classes.select("digest", "group_size", F.coalesce("leader", "key").alias("leader")))
+    linked = join_groups(sketches.where(can_link), classes, "digest", F.struct("key", F.spark_partition_id()))
+    everyone = linked.unionByName(sketches.where(~can_link).withColumn("leader", F.col("key")))
+    return everyone.select("key", "n_shingles", "leader")
+
+
+def _sketches(texts: DataFrame, search: DuplicateSearch) -> DataFrame:
+    """Replace each ``text`` by the size of its set, a ``digest`` of the set, and its MinHash ``buckets``."""
+    minhash = search.minhash
+    permutations = texts.sparkSession.sparkContext.broadcast(minhash.permutations())
+
+    def sketch(batch: pa.Array) -> pa.Array:
+        sets = search.sets_of(batch)
         sizes = pa.array(map(len, sets), pa.int64())
         digests = pa.array((xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets), pa.binary())
         buckets = hash_lists(minhash.buckets(minhash.signatures(sets, permutations.value)))
         return pa.StructArray.from_arrays([sizes, digests, buckets], ["n_shingles", "digest", "buckets"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sketched = per_text(sketch, "text", "n_shingles bigint, digest binary, buckets array<bigint>")
-    sketches = materialize(texts.select("doc", F.inline(F.array(sketched))))
-    can_link = F.isnotnull("doc") & (F.col("n_shingles") > 0)
-    first_of_equals = [F.min("doc").alias("doc"), F.first("buckets").alias("buckets"), group_size()]
-    originals = materialize(sketches.where(can_link).groupBy("digest").agg(*first_of_equals))
-
-    shingles = per_text(lambda batch: hash_lists(sets_of(batch)), "text", "array<bigint>")
-    candidates = materialize(with_pivots(originals).join(texts, "doc").withColumn("shingles", shingles).drop("text"))
-    components = connected_components(verified_links(candidates, Fraction(str(threshold)), shingles_per_tile))
-
-    classes = originals.join(components, F.col("doc") == F.col("node"), "left")
-    classes = classes.select("digest", "group_size", F.coalesce("component_id", "doc").alias("component_id"))
-    linked = join_groups(sketches.where(can_link), materialize(classes), "digest", "doc")
-    everyone = linked.unionByName(sketches.where(~can_link).withColumn("component_id", F.col("doc")))
-    kept = F.col("doc").eqNullSafe(F.col("component_id"))
-    return everyone.select(F.col("doc").alias(id_col), "n_shingles", "component_id", kept.alias("kept"))
-
-
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns. Of rows that share an id, one stays."""
-    verdicts = near_duplicates(docs, id_col, text_col, **settings).dropna(subset=[id_col])
-    doc, rank = spare_name("doc", docs), spare_name("rank", docs)
-    per_id = verdicts.groupBy(F.col(id_col).alias(doc)).agg(F.bool_and("kept").alias("kept"), group_size())
-    surplus = materialize(per_id.where(~F.col("kept") | (F.col("group_size") > 1)))
-    named = docs.where(F.isnotnull(id_col))
-    if not surplus.where("kept").isEmpty():
-        position = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(F.to_json(F.struct("*")))))
-        named = named.withColumn(rank, position).where(F.col(rank) == 1).drop(rank)
-    survivors = named.join(surplus.where(~F.col("kept")).select(doc), F.col(id_col) == F.col(doc), "left_anti")
-    return survivors.union(docs.where(F.isnull(id_col)))
+    return texts.select("key", F.inline(F.array(sketched)))

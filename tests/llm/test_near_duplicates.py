@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     texts_table,
     with_clashing_columns,
 )
-from tests.support.checks import assert_same_rows
+from tests.support.checks import assert_same_rows, written_tables
 
 
 def shingles_of(text):
@@ -30,17 +30,16 @@ def shingles_of(text):
 
 
 def brute_force(rows):
-    sets = [(doc_id, shingles_of(text)) for doc_id, text in rows]
-    linkable = [(doc_id, shingles) for doc_id, shingles in sets if shingles and doc_id is not None]
+    sets = {(doc_id, row): shingles_of(text) for row, (doc_id, text) in enumerate(rows)}
+    linkable = [(key, shingles) for key, shingles in sets.items() if shingles and key[0] is not None]
     links = [
         (a, b)
         for (a, first), (b, second) in itertools.combinations(linkable, 2)
         if 4 * min(len(first), len(second)) >= 3 * max(len(first), len(second))
         and 100 * (common := len(first & second)) >= 75 * (len(first) + len(second) - common)
     ]
-    labels = components_of(dict(sets), links)
-    components = [labels[doc_id] if shingles else doc_id for doc_id, shingles in sets]
-    return [(doc_id, len(shingles), own, own == doc_id) for (doc_id, shingles), own in zip(sets, components)]
+    labels = components_of(sets, links)
+    return [(key[0], len(shingles), labels[key][0], labels[key][0] == key[0]) for key, shingles in sets.items()]
 
 
 def test_query_matches_brute_force(spark):
@@ -91,6 +90,21 @@ def test_odd_rows(spark):
     assert_same_rows(survivors.select("doc_id"), [(doc_id,) for doc_id in [*named, None, None]])
 
 
+def test_repeated_rows_and_a_shared_id_multiply_no_work(spark, no_broadcast):
+    base = prose(1, 150)
+    unrelated = [(7, prose(seed, 40)) for seed in range(100, 150)]
+    rows = [(1, base), (2, edited(base, 0, 1))] * 600 + unrelated + [(7, edited(base, seed, 1)) for seed in range(50)]
+    docs = texts_table(spark, rows)
+    with written_tables() as tables:
+        assert_same_rows(drop_near_duplicates(docs), [(1, base), *unrelated])
+    assert max(table.count() for table in tables) == len(rows)
+
+
+def test_ids_may_be_text(spark):
+    rows = [("b", prose(1, 80)), ("a", edited(prose(1, 80), 0, 1)), ("b", prose(2, 80)), ("c", prose(2, 80))]
+    assert_same_rows(near_duplicates(small_table(spark, rows, "url string, text string"), "url"), brute_force(rows))
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(texts_table(spark, [])).collect() == []
 
