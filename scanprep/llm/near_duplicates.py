@@ -91,14 +91,13 @@ def _with_leaders(docs: DataFrame, id_col: str, text_col: str, search: Duplicate
     originals = sketches.where(can_link).groupBy("digest").agg(*first_of_equals)
     originals = materialize(originals.withColumn("doc", F.monotonically_increasing_id()))
 
-    pivots = with_pivots(originals)
-    wanted = materialize(originals.select("doc", "key").join(pivots, "doc", "left_semi"))
-    fetched = join_skewed(texts, wanted, "key", left_keys=sketches).select("doc", "text").dropDuplicates(["doc"])
+    wanted = materialize(with_pivots(originals).join(originals.select("doc", "key"), "doc"))
+    fetched = join_skewed(texts, wanted, "key", left_keys=sketches).dropDuplicates(["key"])
     shingles = per_text(lambda batch: hash_lists(search.sets_of(batch)), "text", "array<bigint>")
-    candidates = materialize(pivots.join(fetched, "doc").withColumn("shingles", shingles).drop("text"))
+    candidates = materialize(fetched.withColumn("shingles", shingles).drop("key", "text"))
     links = verified_links(candidates, Fraction(str(search.threshold)), search.shingles_per_tile)
 
-    members = connected_components(links).toDF("doc", "component").join(wanted, "doc")
+    members = connected_components(links).toDF("doc", "component").join(wanted.select("doc", "key"), "doc")
     leaders = with_group_values(members, "component", "doc", F.min("key").alias("leader")).select("doc", "leader")
     classes = originals.join(leaders, "doc", "left")
     classes = materialize(classes.select("digest", "group_size", F.coalesce("leader", "key").alias("leader")))
