@@ -21,15 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanprep.llm.bloom import FIELDS, filter_words, split_by_keys
 from scanprep.llm.frames import attach, document_key, group_size, join_groups, spare_name
 from scanprep.llm.words import bare_words, hash_lists, per_text, scramble, shingle_sets
-from scanprep.operators.joins import join_skewed
+from scanprep.operators.joins import fits_broadcast, join_skewed
 from scanprep.session import materialize
 
 ROWS_PER_BAND = (4, 2, 1)
-# A shingle sets one bit in one word of the filter for each of these fields of its hash. The filter has
-# at most 32 MiB; a benchmark too large for that only lets more shingles through.
-FILTER_FIELDS = (34, 40, 46, 52, 58)
+# The filter has at most 32 MiB; a benchmark too large for that only lets more shingles through.
 MAX_FILTER_WORDS = 1 << 22
 
 HashFunction = Callable[[np.ndarray], np.ndarray]
@@ -146,8 +145,13 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their columns as they are."""
     key = spare_name("key", docs)
-    leaked = find_leaks(docs, benchmark, id_col, text_col, **settings).select(F.col("key").alias(key)).distinct()
-    return docs.withColumn(key, document_key(id_col, text_col)).join(materialize(leaked), key, "left_anti").drop(key)
+    leaks = find_leaks(docs, benchmark, id_col, text_col, **settings)
+    leaked = materialize(leaks.select(F.col("key").alias(key)).distinct())
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    if fits_broadcast(leaked):
+        return keyed.join(F.broadcast(leaked), key, "left_anti").drop(key)
+    suspects, others = split_by_keys(keyed, key, leaked)
+    return others.drop(key).union(suspects.join(leaked, key, "left_anti").drop(key))
 
 
 def _shingles(text_col: str, search: ContainmentSearch, wanted: HashFunction | None = None) -> Column:
@@ -161,15 +165,14 @@ def _bloom_filter(items: DataFrame) -> HashFunction:
     """A test that every shingle of an item passes, and few others."""
     shingles = items.select(F.explode("shingles").alias("shingle"))
     n_words = min(2 << shingles.count().bit_length(), MAX_FILTER_WORDS)
-    own_bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(shingle, {field}) & 63))" for field in FILTER_FIELDS)
-    filled = shingles.groupBy(F.col("shingle").bitwiseAND(n_words - 1)).agg(F.bit_or(F.expr(own_bits))).toArrow()
+    filled = filter_words(shingles, F.col("shingle"), n_words).toArrow()
     words = np.zeros(n_words, np.int64)
     words[filled[0].to_numpy()] = filled[1].to_numpy()
     bloom = items.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 
     def passes(hashes: np.ndarray) -> np.ndarray:
         word = bloom.value[hashes & (n_words - 1)]
-        return np.bitwise_and.reduce([word >> (hashes >> field & 63) for field in FILTER_FIELDS]) & 1 == 1
+        return np.bitwise_and.reduce([word >> (hashes >> field & 63) for field in FIELDS]) & 1 == 1
 
     return passes
 
