@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanprep.llm.bloom import split_by_keys
 from scanprep.llm.components import connected_components, merge_roots
 from scanprep.llm.frames import group_size, join_groups
 from scanprep.llm.minhash import SHINGLES_AT_ONCE
@@ -37,6 +38,7 @@ def with_pivots(originals: DataFrame) -> DataFrame:
     """
     members = originals.select("doc", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").agg(group_size()).where(F.col("group_size") > 1))
+    members, _ = split_by_keys(members, "bucket", shared.select("bucket"))
     meetings = join_groups(members, shared.withColumn("size", F.col("group_size")), "bucket", "doc")
     profiles = materialize(
         meetings.groupBy("doc").agg(

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanprep.llm.bloom import split_by_keys
 from scanprep.llm.buckets import verified_links, with_pivots
 from scanprep.llm.components import connected_components
 from scanprep.llm.frames import document_key, group_size, join_groups, spare_name, with_group_values
@@ -61,20 +62,21 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row of each group of ``near_duplicates``, with all its columns: the smallest id, and by hash on ties.
 
     Of rows with the same id and text one stays, while unrelated texts under one id all stay, as do rows
-    without an id.
+    without an id. Rows that a Bloom filter shows to be no copies pass by the final join, unshuffled.
     """
     rows = _with_leaders(docs, id_col, text_col, DuplicateSearch(**settings)).where(F.isnotnull("key.id"))
     key, rank = spare_name("key", docs), spare_name("rank", docs)
     is_copy, is_repeated = F.col("key") != F.col("leader"), F.col("group_size") > 1
     surplus = materialize(rows.groupBy("key", "leader").agg(group_size()).where(is_copy | is_repeated))
     named = docs.where(F.isnotnull(id_col)).withColumn(key, document_key(id_col, text_col))
+    suspects, others = split_by_keys(named, key, surplus.select("key"))
     if not surplus.where(is_repeated).isEmpty():
         # Spark applies this limit before the shuffle too, so each task sends one row per key.
         position = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*")))))
-        named = named.withColumn(rank, position).where(F.col(rank) == 1).drop(rank)
+        suspects = suspects.withColumn(rank, position).where(F.col(rank) == 1).drop(rank)
     copy = spare_name("copy", named)
     copies = surplus.where(is_copy).select(F.col("key").alias(copy))
-    survivors = named.join(copies, F.col(key) == F.col(copy), "left_anti").drop(key)
+    survivors = others.union(suspects.join(copies, F.col(key) == F.col(copy), "left_anti")).drop(key)
     return survivors.union(docs.where(F.isnull(id_col)))
 
 
@@ -92,7 +94,8 @@ def _with_leaders(docs: DataFrame, id_col: str, text_col: str, search: Duplicate
     originals = materialize(originals.withColumn("doc", F.monotonically_increasing_id()))
 
     wanted = materialize(with_pivots(originals).join(originals.select("doc", "key"), "doc"))
-    fetched = join_skewed(texts, wanted, "key", left_keys=sketches).dropDuplicates(["key"])
+    suspects, _ = split_by_keys(texts, "key", wanted.select("key"))
+    fetched = join_skewed(suspects, wanted, "key", left_keys=sketches).dropDuplicates(["key"])
     shingles = per_text(lambda batch: hash_lists(search.sets_of(batch)), "text", "array<bigint>")
     candidates = materialize(fetched.withColumn("shingles", shingles).drop("key", "text"))
     links = verified_links(candidates, Fraction(str(search.threshold)), search.shingles_per_tile)
