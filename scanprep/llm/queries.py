@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanprep.llm import settings
+from scanprep.llm.byte_pairs import encode_texts, load_vocabulary
 from scanprep.llm.decontamination import flag_contaminated
+from scanprep.llm.divergence import audit_sources
 from scanprep.llm.embedding_duplicates import embedding_duplicates
+from scanprep.llm.importance import draw_documents, fit_importance_model, weigh_documents
 from scanprep.llm.language import fit_language_model, identify_language
 from scanprep.llm.license_notices import common_notices
 from scanprep.llm.licenses import scan_licenses
@@ -98,3 +101,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = fit_language_model(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank among the twentieth that is drawn for that."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = weigh_documents(docs, fit_importance_model(docs, load(spark, data_dir, "benchmark")))
+    return draw_documents(weighed.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    encoded = encode_texts(load(spark, data_dir, "documents"), load_vocabulary(), packed=True, round_trip=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of a language, its distance to each other source and the fifty terms that it overuses most."""
+    return audit_sources(load(spark, data_dir, "documents"))

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states by exhaustive comparison what four of the corpus queries return. For small tables."""
+"""DuckDB SQL that states by exhaustive comparison what five of the corpus queries return. For small tables."""
 
 import string
 
@@ -7,6 +7,7 @@ from scanprep.llm.words import PUNCTUATION
 
 _ASCII_CASES = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_TERM = r"'[^\x00-\x40\x5B-\x60\x7B-\x7F]+'"
 _PUNCTUATION = PUNCTUATION.replace("'", "''")
 _PLAIN_WORDS = f"regexp_extract_all(translate(text, {_ASCII_CASES}), {_WORD})"
 _TRIMMED_WORDS = f"[trim(word, '{_PUNCTUATION}') FOR word IN regexp_extract_all(lower(text), {_WORD})]"
@@ -86,3 +87,34 @@ addresses AS (
 SELECT page_id, host, path, own_host || own_path AS rule, coalesce(verdict, 'allow') AS verdict
 FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || own_host) AND starts_with(path, own_path)
 QUALIFY row_number() OVER (PARTITION BY number ORDER BY length(own_host || own_path) DESC) = 1"""
+
+SOURCE_DIVERGENCE = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text
+    FROM documents),
+uses AS MATERIALIZED (
+    SELECT number, lang, source, unnest(regexp_extract_all(translate(text, {_ASCII_CASES}), {_TERM})) AS term
+    FROM docs),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT number) >= 30),
+counts AS (
+    SELECT lang, source, term, count(number)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p FROM counts),
+lang_shares AS (
+    SELECT lang, term, 1 + 1000000000 * (sum(n) + 5) // sum(sum(n) + 5) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term),
+parts AS (
+    SELECT lang, own.source, 'pair' AS part, other.source AS item, coalesce(sum(abs(a.p - b.p)), 0) AS value
+    FROM (SELECT DISTINCT lang, source FROM docs) own
+    JOIN (SELECT DISTINCT lang, source FROM docs) other USING (lang)
+    LEFT JOIN (SELECT lang AS own_lang, source, term, p FROM shares) a ON a.own_lang = lang AND a.source = own.source
+    LEFT JOIN (SELECT lang AS own_lang, source, term, p FROM shares) b
+        ON b.own_lang = lang AND b.source = other.source AND b.term = a.term
+    WHERE own.source <> other.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares JOIN lang_shares USING (lang, term) WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50"""

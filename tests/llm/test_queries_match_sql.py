@@ -12,6 +12,7 @@ SQL_OF_QUERY = {
     queries.benchmark_leaks: queries_sql.BENCHMARK_LEAKS,
     queries.duplicate_embeddings: queries_sql.DUPLICATE_EMBEDDINGS,
     queries.duplicate_documents: queries_sql.DUPLICATE_DOCUMENTS,
+    queries.source_divergence: queries_sql.SOURCE_DIVERGENCE,
 }
 
 
