@@ -12,7 +12,7 @@ from scanprep import versions
 from scanprep.session import qualify, run_together
 from scanprep.sources.tables import CSV_DIALECT, read_published
 
-# CSV with line breaks in its values cannot be split when it is read, so the parts are kept small.
+# Splitting a CSV file when it is read costs an extra pass, so the parts are kept small.
 MAX_ROWS_PER_CSV_PART = 1_000_000
 
 

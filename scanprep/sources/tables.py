@@ -7,9 +7,9 @@ import re
 import uuid
 import warnings
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from scanprep import schemas, storage, versions
 from scanprep.functions.names import percent_decoded
 from scanprep.session import qualify, split_bytes
+from scanprep.sources.csv_ranges import read_records
 
 # RFC 4180: quotes are doubled inside quoted fields, and spaces are part of a value.
 CSV_DIALECT = {
@@ -32,7 +33,6 @@ CSV_DIALECT = {
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _SCHEME_AND_HOST = "^[^/]*(?://[^/]*)?"
 _SOURCE = "_source"
-_FIELD = '(?:"(?:[^"]|"")*+"|[^",]*+)'
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,7 +74,7 @@ def read_table(
     lacks a ``required`` column (by default, any) is refused; other missing columns are null. An empty
     string comes back as null, unless ``keep_empty`` is set and it was written in quotes.
 
-    A large file is split over many tasks, unless one of its values holds a line break.
+    A large file or part is split over many tasks, whatever its values hold; see ``csv_ranges``.
     """
     location = versions.current(qualify(spark, path))
     return _read_alike(spark, [location], schema, index_col, required, keep_empty).drop(_SOURCE)
@@ -109,8 +109,7 @@ def find_tables(spark: SparkSession, folder: str, name_col: str) -> dict[str, st
     found = {}
     for child in sorted(entry.name for entry in storage.list_folder(folder) if not _is_hidden(entry.name)):
         if child.startswith(f"{name_col}="):
-            name = unquote(child.removeprefix(f"{name_col}="))
-            found["" if name == _EMPTY_PARTITION_VALUE else name] = storage.join(folder, child)
+            found[_partition_value(child)] = storage.join(folder, child)
         elif child.endswith(".csv"):
             found[child.removesuffix(".csv")] = storage.join(folder, child)
     return found
@@ -184,40 +183,81 @@ def _read_alike(
 
     types = [declared[name].dataType if name in declared.names else StringType() for name in names]
     stored = StructType([StructField(heading, kind) for heading, kind in zip(headings, types)])
-    line_end = None if header.endswith("\r\n") else "\n"
     # With enforceSchema off, Spark checks the headings of every part; it cannot check an empty one.
-    options = {**CSV_DIALECT, "multiLine": not _can_split(spark, locations, line_end), "enforceSchema": "" in headings}
-    # The parser's default here is NUL, which it then drops next to a quote; U+FFFF is never in a text.
-    options["charToEscapeQuoteEscaping"] = chr(0xFFFF)
+    options = {**CSV_DIALECT, "enforceSchema": str("" in headings)}
+    # The parser's default here is NUL, which it then drops next to a quote; U+FFFE is never in a text.
+    options["charToEscapeQuoteEscaping"] = chr(0xFFFE)
     if keep_empty:
         options["nullValue"] = uuid.uuid4().hex
-    if partition_col:
-        options["basePath"] = locations[0].rpartition("/")[0]
-        stored.add(partition_col, "string")
-    table = spark.read.options(**options).csv(list(map(without_wildcards, locations)), stored, lineSep=line_end)
-    table = table if partition_col else table.select("*", "_metadata.file_path")
-    table = table.toDF(*(f"_{position}" for position in range(len(names))), _SOURCE)
+    if not header.endswith("\r\n"):
+        options["lineSep"] = "\n"
+
+    sizes, limit = dict(part for location in locations for part in _parts(location)), split_bytes(spark)
+    large = {part: size for part, size in sizes.items() if size > limit}
+    small = [part for part in sizes if part not in large] if large else locations
+    scans = [_read_whole(spark, small, stored, options, locations[0], partition_col)] if small else []
+    scans += [_read_in_ranges(spark, large, stored, options, partition_col)] if large else []
+    table = reduce(DataFrame.union, (scan.toDF(*(f"_{n}" for n in range(len(names))), _SOURCE) for scan in scans))
     columns = (F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in declared.names)
     return table.select(*(column.cast(f.dataType).alias(f.name) for column, f in zip(columns, declared)), _SOURCE)
 
 
-def _can_split(spark: SparkSession, locations: Sequence[str], line_end: str | None) -> bool:
-    """Whether a file is too large for one task, and every line is a whole record. All tasks check the lines.
+def _read_whole(
+    spark: SparkSession,
+    locations: Sequence[str],
+    stored: StructType,
+    options: Mapping[str, str],
+    first_table: str,
+    partition_col: str | None,
+) -> DataFrame:
+    """The stored columns and the source of files that one task each can read."""
+    reader, paths = spark.read.options(**options, multiLine=True), list(map(without_wildcards, locations))
+    if partition_col is None:
+        return reader.csv(paths, stored).select("*", "_metadata.file_path")
+    with_partition = StructType([*stored, StructField(partition_col, StringType())])
+    return reader.option("basePath", first_table.rpartition("/")[0]).csv(paths, with_partition)
 
-    A folder of parts is spread already. Read line by line, a record of nothing but spaces would be lost.
-    """
-    if all((storage.file_status(location)[0] or 0) <= split_bytes(spark) for location in locations):
-        return False
-    lines = spark.read.text(list(map(without_wildcards, locations)), lineSep=line_end)
-    return lines.where(~F.col("value").rlike(rf"\A(?![\x00- ]+\z){_FIELD}(?:,{_FIELD})*+\z")).count() == 0
 
+def _read_in_ranges(
+    spark: SparkSession,
+    sizes: Mapping[str, int],
+    stored: StructType,
+    options: Mapping[str, str],
+    partition_col: str | None,
+) -> DataFrame:
+    """The same for large files, whose records go to Spark's parser one by one."""
 
-def _first_part(location: str) -> str | None:
-    """The file itself, or the first data file of a folder."""
+    def source(part: str) -> str:
+        return quote(part, safe="/:") if partition_col is None else _partition_value(part.split("/")[-2])
+
+    rows = [(part, size, source(part)) for part, size in sizes.items()]
+    files = small_table(spark, rows, "location string, size_bytes bigint, source string")
+    records = read_records(files, split_bytes(spark), None if "" in stored.names else stored.names)
+    # Given a whole file with Windows line ends, the parser turns them into line feeds inside values too.
+    text = F.col("record") if "lineSep" in options else F.replace("record", F.lit("\r\n"), F.lit("\n"))
+    numbered = ", ".join(f"_{position} {field.dataType.simpleString()}" for position, field in enumerate(stored))
+    fields = F.from_csv(F.rtrim(text, F.lit("\n")), numbered, options).alias("fields")
+    return records.where(text != "\n").select(fields, "source").select("fields.*", "source")
+
+
+def _partition_value(folder_name: str) -> str:
+    value = unquote(folder_name.partition("=")[2])
+    return "" if value == _EMPTY_PARTITION_VALUE else value
+
+
+def _parts(location: str) -> Iterator[tuple[str, int]]:
+    """The file itself, or the data files of a folder in order, each with its size."""
     if not storage.is_folder(location):
-        return location
-    names = sorted(entry.name for entry in storage.list_folder(location) if not _is_hidden(entry.name))
-    return next((part for name in names if storage.file_status(part := storage.join(location, name))[0]), None)
+        yield location, storage.file_status(location)[0] or 0
+        return
+    for entry in sorted(entry for entry in storage.list_folder(location) if not _is_hidden(entry.name)):
+        part = storage.join(location, entry.name)
+        if size := entry.size_bytes or storage.file_status(part)[0]:
+            yield part, size
+
+
+def _first_part(location: str) -> str | None:
+    return next((part for part, _ in _parts(location)), None)
 
 
 def _header_line(location: str) -> str | None:
