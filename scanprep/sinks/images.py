@@ -3,20 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from typing import BinaryIO
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 from scanprep import storage
 from scanprep.formats import pictures
-from scanprep.pixels import md5_hex
+from scanprep.pixels import as_rgb, md5_hex
 from scanprep.session import materialize, qualify
 from scanprep.sources.files import map_files
 from scanprep.sources.images import map_images
 
 
+class ImageFolder(DataSource):
+    """The format ``image_folder``: one file per row of ``image_name``, ``height``, ``width`` and ``rgb`` or ``grey``.
+
+    Write in the mode ``append``, with the option ``image_format`` if need be. A file of the same name is
+    replaced, and no other is touched. The images of a job that fails stay, each of them whole, so that the next
+    run can go on from there.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "image_folder"
+
+    def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+        columns = ["image_name", "rgb" if "rgb" in schema.names else "grey", "height", "width"]
+        if overwrite or not set(columns) <= set(schema.names):
+            raise ValueError(f"An image folder is never emptied; append rows with {', '.join(columns)} to it.")
+        return _ImageWriter(self.options["path"], pictures.choose_format(self.options.get("image_format")), columns)
+
+
+class _ImageWriter(DataSourceArrowWriter):
+    """Tasks publish their own files, so committing and aborting cost the same for any number of images."""
+
+    def __init__(self, folder: str, image_format: str, columns: list[str]):
+        self._folder, self._image_format, self._columns = folder, image_format, columns
+        self._workspace = storage.Workspace(folder)
+
+    def write(self, batches: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
+        for batch in batches:
+            for row in zip(*batch.select(self._columns).columns):
+                name, *picture = (value.as_py() for value in row)
+                content = pictures.encode(as_rgb(*picture), self._image_format)
+                storage.write_file(storage.join(self._folder, name), content, self._workspace)
+        return WriterCommitMessage()
+
+    def commit(self, messages: list) -> None:
+        self._workspace.close()
+
+    def abort(self, messages: list) -> None:
+        self._workspace.close()
+
+
+def save_images(images: DataFrame, folder: str, image_format: str | None = None) -> None:
+    """Write decoded pictures to an ``ImageFolder``, now."""
+    images.sparkSession.dataSource.register(ImageFolder)
+    writer = images.write.format(ImageFolder.name()).option("image_format", pictures.choose_format(image_format))
+    writer.mode("append").save(qualify(images.sparkSession, folder))
+
+
 def write_images(
     images: DataFrame, folder: str, image_format: str | None = None, name_col: str = "image_name"
 ) -> DataFrame:
@@ -26,7 +78,7 @@ def write_images(
     RGB bytes before encoding.
     """
     folder, image_format = qualify(images.sparkSession, folder), pictures.choose_format(image_format)
-    with storage.workspace_in(folder) as workspace:
+    with closing(storage.Workspace(folder)) as workspace:
 
         def write(rgb: np.ndarray, name: str) -> Iterator[tuple]:
             location = storage.join(folder, name)
@@ -42,7 +94,7 @@ def copy_files(files: DataFrame, folder: str, target_col: str = "target") -> Dat
     A target that already holds the same bytes is left untouched.
     """
     folder = qualify(files.sparkSession, folder)
-    with storage.workspace_in(folder) as workspace:
+    with closing(storage.Workspace(folder)) as workspace:
 
         def copy(stream: BinaryIO, target: str) -> Iterator[tuple]:
             content, location = stream.read(), storage.join(folder, target)

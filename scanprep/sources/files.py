@@ -28,6 +28,7 @@ from scanprep.functions.names import base_name, is_writable_name
 from scanprep.functions.numbers import total
 from scanprep.schemas import column_names
 from scanprep.session import estimated_bytes, materialize, qualify
+from scanprep.sources.key_ranges import list_range
 from scanprep.sources.tables import read_published
 from scanprep.tasks import flat_map_rows
 
@@ -42,7 +43,8 @@ DIGEST_PIECE_BYTES = 1024 * 1024
 OUTPUT_EXISTS = "its output exists"
 
 _STATUS = "size_bytes bigint, modified_micros bigint"
-_ENTRIES = f"path string, is_folder boolean, {_STATUS}"
+# A file, or what is left to list: a folder, or the keys after ``path`` and ``up_to`` another.
+_ENTRIES = f"path string, is_folder boolean, {_STATUS}, up_to string"
 
 
 def scan_files(spark: SparkSession, root: str, recursive: bool = True, with_content: bool = False) -> DataFrame:
@@ -51,23 +53,28 @@ def scan_files(spark: SparkSession, root: str, recursive: bool = True, with_cont
     Spark's ``binaryFile`` source skips empty files and names that start with ``.`` or ``_``, and keeps
     the whole listing in one process. Here tasks walk the tree. Each hands back the folders beyond its
     budget, and these are spread over the tasks of the next pass. On a mount the walk reads names only;
-    sizes and times are fetched afterwards by all tasks, however flat the tree is.
+    sizes and times are fetched afterwards by all tasks, however flat the tree is. A store that lists in pages is
+    shared out by ranges of keys instead of folders; see ``key_ranges``. Names that are not UTF-8 are kept as
+    ``storage`` describes.
     """
     root = _existing_folder(spark, root)
-    walk = partial(_walk, root, recursive, FOLDERS_PER_LISTING_TASK, ENTRIES_PER_LISTING_TASK)
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    if storage.lists_in_pages(root):
+        walk, bounds = partial(list_range, root, recursive, ENTRIES_PER_LISTING_TASK), ["path", "up_to"]
+    else:
+        walk, bounds = partial(_walk, root, recursive, FOLDERS_PER_LISTING_TASK, ENTRIES_PER_LISTING_TASK), ["path"]
+    folders = spark.range(1, numPartitions=1).selectExpr("'' AS path", "string(NULL) AS up_to")
     passes, n_unsized, cores = [], 0, spark.sparkContext.defaultParallelism
     is_file = ~F.col("is_folder")
     tallies = [F.count_if("is_folder").alias("folders"), F.count_if(is_file & F.isnull("size_bytes")).alias("unsized")]
     while True:
         left_over = Observation()
-        entries = materialize(flat_map_rows(folders, walk, ["path"], _ENTRIES).observe(left_over, *tallies))
+        entries = materialize(flat_map_rows(folders, walk, bounds, _ENTRIES).observe(left_over, *tallies))
         passes.append(entries.where(is_file))
         n_folders, n_unsized = left_over.get["folders"], n_unsized + left_over.get["unsized"]
         if not n_folders:
             break
         tasks = max(min(n_folders, cores), n_folders // FOLDERS_PER_LISTING_TASK)
-        folders = entries.where("is_folder").select("path").repartition(tasks)
+        folders = entries.where("is_folder").select(bounds).repartition(tasks)
     found = reduce(DataFrame.union, passes)
     if n_unsized:
         tasks = max(min(n_unsized // MIN_FILES_PER_READ_TASK, cores), n_unsized // ENTRIES_PER_LISTING_TASK, 1)
@@ -141,6 +148,7 @@ def map_files(
     only: Column | None = None,
     unless_exists: Column | None = None,
     max_read_bytes: int | None = None,
+    task_bytes: int = BYTES_PER_READ_TASK,
 ) -> DataFrame:
     """Open each file in a task and give a row per tuple of ``read(stream, *arguments)``, plus ``error``.
 
@@ -149,7 +157,8 @@ def map_files(
 
     A file is not opened, and gives a row of nulls, if ``only`` is not true for it, or if there is a file
     at the location ``unless_exists``; in that case ``error`` is ``OUTPUT_EXISTS``. ``max_read_bytes``
-    says how much of a large file ``read`` is expected to touch, and only serves to size the tasks.
+    says how much of a large file ``read`` is expected to touch, and only serves to give each task
+    about ``task_bytes``.
     """
     nulls = (None,) * len(column_names(schema))
 
@@ -170,7 +179,7 @@ def map_files(
     if is_packed(files):
         files, source = _spread_if_few_splits(files), F.col("content")
     else:
-        files, source = _spread_by_size(files, only, max_read_bytes), F.col("location")
+        files, source = _spread_by_size(files, only, max_read_bytes, task_bytes), F.col("location")
     inputs = [F.when(only, source), F.lit(unless_exists).cast("string"), *arguments]
     return flat_map_rows(files, visit, inputs, f"{schema}, error string", drop=["content"])
 
@@ -219,12 +228,13 @@ def _spread_if_few_splits(files: DataFrame) -> DataFrame:
     return files.repartition(tasks, "path") if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else files
 
 
-def _spread_by_size(files: DataFrame, only: Column, max_read_bytes: int | None) -> DataFrame:
+def _spread_by_size(files: DataFrame, only: Column, max_read_bytes: int | None, task_bytes: int) -> DataFrame:
     """Size tasks by the bytes behind the names. Spark sees only the names and would put millions in a task."""
     read_bytes = F.zeroifnull(F.least("size_bytes", F.lit(max_read_bytes))) + OPEN_COST_BYTES
     n_files, n_bytes = files.agg(F.count("*"), total(F.when(only, read_bytes))).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(min(n_files // MIN_FILES_PER_READ_TASK, cores), n_bytes // BYTES_PER_READ_TASK, 1))
+    tasks = max(min(n_files // MIN_FILES_PER_READ_TASK, cores), min(n_bytes // task_bytes, n_files), 1)
+    return files.repartition(tasks)
 
 
 def _walk(root: str, recursive: bool, max_folders: int, max_entries: int, start: str) -> Iterator[tuple]:
@@ -239,6 +249,6 @@ def _walk(root: str, recursive: bool, max_folders: int, max_entries: int, start:
                 waiting.append(path)
                 n_folders += 1
             elif recursive or not entry.is_folder:
-                yield path, entry.is_folder, entry.size_bytes, entry.modified_micros
+                yield path, entry.is_folder, entry.size_bytes, entry.modified_micros, None
     for folder in waiting:
-        yield folder, True, None, None
+        yield folder, True, None, None, None

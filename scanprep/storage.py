@@ -2,6 +2,9 @@
 
 Locations are written as in Hadoop, without percent-encoding: ``file:/mnt/scans``, ``hdfs://name/scans``,
 ``s3a://bucket/scans`` or ``gs://bucket/scans``. Credentials come from the deployment.
+
+A name on a mount can be any bytes, but Spark's text is UTF-8. So a byte that is no part of a UTF-8 character is
+listed as the private character U+10FF00 plus the byte, and turned back when the file is opened or written.
 """
 
 from __future__ import annotations
@@ -11,19 +14,31 @@ import io
 import os
 import posixpath
 import re
+import shutil
+import stat
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 
+try:
+    import boto3
+except ImportError:
+    boto3 = None
+
 READ_AHEAD_BYTES = 64 * 1024
 PARTIAL_PREFIX = ".partial-"
+KEYS_PER_PAGE = 1000
 
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 _ATOMIC_UPLOADS = {"s3", "gcs"}
-_MOUNTED = fs.LocalFileSystem()
+_STAND_INS = 0x10FF00
+# Stray bytes as Python decodes them, and real characters that would be mistaken for stand-ins.
+_NEEDS_STAND_INS = re.compile(r"[\udc80-\udcff\U0010ff80-\U0010ffff]")
+_STRAY_BYTES = {_STAND_INS + byte: 0xDC00 + byte for byte in range(0x80, 0x100)}
+_FILE_TYPES = {stat.S_IFREG: fs.FileType.File, stat.S_IFDIR: fs.FileType.Directory}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -36,6 +51,32 @@ class Entry(NamedTuple):
     modified_micros: int | None = None
 
 
+class _Mount:
+    """A mounted file system with the methods of pyarrow's, which cannot reach a name that is not UTF-8."""
+
+    type_name = "local"
+
+    def get_file_info(self, path: str) -> fs.FileInfo:
+        try:
+            status = os.stat(_as_bytes(path))
+        except (FileNotFoundError, NotADirectoryError):
+            return fs.FileInfo(path, fs.FileType.NotFound)
+        kind = _FILE_TYPES.get(stat.S_IFMT(status.st_mode), fs.FileType.Unknown)
+        return fs.FileInfo(path, kind, mtime_ns=status.st_mtime_ns, size=status.st_size)
+
+    def open_output_stream(self, path: str, compression: None) -> BinaryIO:
+        return open(_as_bytes(path), "wb")
+
+    def create_dir(self, path: str) -> None:
+        os.makedirs(_as_bytes(path), exist_ok=True)
+
+    def move(self, source: str, target: str) -> None:
+        os.replace(_as_bytes(source), _as_bytes(target))
+
+    def delete_dir(self, path: str) -> None:
+        shutil.rmtree(_as_bytes(path))
+
+
 def join(folder: str, relative: str) -> str:
     """The location of ``relative`` inside ``folder``. Names that would lead out of it are refused."""
     if any(segment in ("", ".", "..") for segment in relative.split("/")):
@@ -44,8 +85,7 @@ def join(folder: str, relative: str) -> str:
 
 
 def is_folder(location: str) -> bool:
-    store, path = _resolve(location)
-    return store.get_file_info(path).type == fs.FileType.Directory
+    return _info(location).type == fs.FileType.Directory
 
 
 def make_folder(location: str) -> None:
@@ -54,14 +94,12 @@ def make_folder(location: str) -> None:
 
 
 def is_file(location: str) -> bool:
-    store, path = _resolve(location)
-    return store.get_file_info(path).type == fs.FileType.File
+    return _info(location).is_file
 
 
 def file_status(location: str) -> tuple[int | None, int | None]:
     """A file's size, and when it was modified in microseconds. Both are None if it is not there."""
-    store, path = _resolve(location)
-    info = store.get_file_info(path)
+    info = _info(location)
     return (info.size, info.mtime_ns // 1000) if info.is_file else (None, None)
 
 
@@ -73,7 +111,7 @@ def list_folder(location: str) -> Iterator[Entry]:
     """
     store, path = _resolve(location)
     if store.type_name == "local":
-        yield from _list_mounted_folder(path)
+        yield from _list_mounted_folder(_as_bytes(path))
         return
     for info in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
         if info.is_file:
@@ -82,11 +120,32 @@ def list_folder(location: str) -> Iterator[Entry]:
             yield Entry(info.base_name, True)
 
 
+def lists_in_pages(location: str) -> bool:
+    """Whether ``list_keys`` works there: on S3, if boto3 is installed. pyarrow can list a prefix only as a whole."""
+    parts = _LOCATION.fullmatch(location)
+    return bool(boto3 and parts) and _SCHEME_ALIASES.get(parts["scheme"], parts["scheme"]) == "s3"
+
+
+def list_keys(location: str, after: str = "", recursive: bool = True) -> Iterator[Entry]:
+    """The objects under a prefix whose relative keys sort after ``after``, in that order and a page at a time."""
+    parts, client = _LOCATION.fullmatch(location), boto3.client("s3")
+    prefix = f"{parts['path'].rstrip('/')}/".lstrip("/")
+    request = {"Bucket": parts["host"], "Prefix": prefix, "StartAfter": prefix + after, "MaxKeys": KEYS_PER_PAGE}
+    while True:
+        page = client.list_objects_v2(**request, **({} if recursive else {"Delimiter": "/"}))
+        for found in page.get("Contents", ()):
+            name, modified = found["Key"][len(prefix) :], round(found["LastModified"].timestamp() * 1e6)
+            yield Entry(name, name.endswith("/"), found["Size"], modified)
+        if not page["IsTruncated"]:
+            return
+        request["ContinuationToken"] = page["NextContinuationToken"]
+
+
 def open_file(location: str) -> BinaryIO:
     """Open a file for random access, so that a header can be read without the pixels behind it."""
     store, path = _resolve(location)
     if store.type_name == "local":
-        return open(path, "rb", buffering=READ_AHEAD_BYTES)
+        return open(_as_bytes(path), "rb", buffering=READ_AHEAD_BYTES)
     return io.BufferedReader(store.open_input_file(path), READ_AHEAD_BYTES)
 
 
@@ -95,39 +154,49 @@ def read_file(location: str) -> bytes:
         return stream.read()
 
 
-@contextlib.contextmanager
-def workspace_in(folder: str) -> Iterator[str | None]:
-    """Create ``folder`` with a hidden place of this run's own for files that are not yet whole.
+class Workspace:
+    """A hidden folder of one run's own, for the files of ``folder`` that are not yet whole. Creates both.
 
-    That place is removed afterwards, along with whatever killed tasks left in it. Object stores need none.
+    It lies beside the folder, so that even a run that is killed leaves nothing but whole files in there. Only
+    where files cannot be moved in from outside, as at the root of a mount, does it lie inside. Object stores
+    need none.
     """
-    store, path = _resolve(folder)
-    if store.type_name in _ATOMIC_UPLOADS:
-        store.create_dir(path)
-        yield None
-        return
-    own_workspace = f"{path}/{PARTIAL_PREFIX}{uuid.uuid4().hex}"
-    store.create_dir(own_workspace)
-    try:
-        yield own_workspace
-    finally:
-        with contextlib.suppress(OSError):
-            store.delete_dir(own_workspace)
-
 
-def write_file(location: str, content: bytes, workspace: str | None = None) -> None:
+    def __init__(self, folder: str, beside: bool = True):
+        self._folder, self.path = folder, None
+        store, path = _resolve(folder)
+        if store.type_name in _ATOMIC_UPLOADS:
+            store.create_dir(path)
+            return
+        name = f"{PARTIAL_PREFIX}{uuid.uuid4().hex}"
+        self.path, outside = f"{path}/{name}", f"{posixpath.dirname(path.rstrip('/'))}/{name}"
+        store.create_dir(self.path)
+        if beside:
+            with contextlib.suppress(OSError):
+                store.move(self.path, outside)
+                self.path = outside
+
+    def close(self) -> None:
+        """Remove the workspace, along with whatever killed tasks left in it."""
+        if self.path is not None:
+            store = _resolve(self._folder)[0]
+            with contextlib.suppress(OSError):
+                store.delete_dir(self.path)
+
+
+def write_file(location: str, content: bytes, workspace: Workspace | None = None) -> None:
     """Write a file so that its name never shows a part of it, even if the task dies or runs twice.
 
-    Tasks that write many files share one ``workspace_in`` a folder above them.
+    Tasks that write many files share the ``Workspace`` of a folder above them.
     """
     store, path = _resolve(location)
     if store.type_name in _ATOMIC_UPLOADS:
         _upload(store, path, content)
     elif workspace is None:
-        with workspace_in(location.rpartition("/")[0]) as own_workspace:
+        with contextlib.closing(Workspace(location.rpartition("/")[0], beside=False)) as own_workspace:
             write_file(location, content, own_workspace)
     else:
-        draft = f"{workspace}/{uuid.uuid4().hex}"
+        draft = f"{workspace.path}/{uuid.uuid4().hex}"
         _upload(store, draft, content)
         try:
             store.move(draft, path)
@@ -136,28 +205,41 @@ def write_file(location: str, content: bytes, workspace: str | None = None) -> N
             store.move(draft, path)
 
 
-def _upload(store: fs.FileSystem, path: str, content: bytes) -> None:
+def _upload(store: fs.FileSystem | _Mount, path: str, content: bytes) -> None:
     with store.open_output_stream(path, compression=None) as stream:
         stream.write(content)
 
 
-def _list_mounted_folder(path: str) -> Iterator[Entry]:
+def _list_mounted_folder(path: bytes) -> Iterator[Entry]:
     """Stream the entries, so that a folder of any size is listed in constant memory."""
     if not os.path.isdir(path):
         return
     with os.scandir(path) as children:
         for child in children:
-            name = child.name.encode(errors="replace").decode()
+            name = _NEEDS_STAND_INS.sub(_stand_ins, child.name.decode(errors="surrogateescape"))
             if child.is_dir(follow_symlinks=False):
                 yield Entry(name, True)
             elif child.is_file():
                 yield Entry(name, False)
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+def _stand_ins(character: re.Match) -> str:
+    return "".join(chr(_STAND_INS + byte) for byte in character[0].encode(errors="surrogateescape"))
+
+
+def _as_bytes(path: str) -> bytes:
+    return (path if path.isascii() else path.translate(_STRAY_BYTES)).encode(errors="surrogateescape")
+
+
+def _info(location: str) -> fs.FileInfo:
+    store, path = _resolve(location)
+    return store.get_file_info(path)
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem | _Mount, str]:
     parts = _LOCATION.fullmatch(location)
     if parts is None or parts["scheme"] == "file":
-        return _MOUNTED, os.path.abspath(parts["path"] if parts else location)
+        return _Mount(), os.path.abspath(parts["path"] if parts else location)
     root = f"{_SCHEME_ALIASES.get(parts['scheme'], parts['scheme'])}://{parts['host'] or ''}"
     if root not in _connections:
         _connections[root] = fs.FileSystem.from_uri(f"{root}/")
