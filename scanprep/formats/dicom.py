@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 import struct
+from collections import deque
 from collections.abc import Container, Iterator
 from typing import BinaryIO, NamedTuple
 
@@ -32,11 +33,45 @@ _DELIMITERS = (0xFFFEE00D, 0xFFFEE0DD)
 _UNDEFINED_LENGTH = 0xFFFFFFFF
 # Value representations whose length takes four bytes.
 _LONG_FORMS = frozenset(b"OB OD OF OL OV OW SQ SV UC UN UR UT UV".split())
-# Those that hold sequences or byte strings, and those that hold binary numbers.
-_NO_TEXT = frozenset(b"OB OD OF OL OV OW SQ UN".split())
+# Those that hold text, those of them in which a backslash separates nothing, and those that hold binary numbers.
+_TEXT_TYPES = frozenset(b"AE AS CS DA DS DT IS LO LT PN SH ST TM UC UI UR UT".split())
+_WHOLE_TEXTS = frozenset(b"LT ST UR UT".split())
 _NUMBER_TYPES = dict(zip(b"AT FD FL SL SS SV UL US UV".split(), "<u2 <f8 <f4 <i4 <i2 <i8 <u4 <u2 <u8".split()))
+# Tags are no quantities, and a double cannot hold every 64-bit integer.
+_NO_DOUBLES = frozenset(b"AT SV UV".split())
 _ITEM_START = b"\xfe\xff\x00\xe0"
-_PRINTABLE = re.compile(rb"[^\x00-\x08\x0e-\x1f]*\x00?")
+_DECIMAL = re.compile(r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+
+
+def as_text(raw: bytes, representation: bytes | None, encoding: str) -> str | None:
+    """A value as text without its padding, binary numbers written out. None for any other type, or if it is unknown."""
+    if representation in _NUMBER_TYPES:
+        return "\\".join(map(str, _binary_numbers(raw, representation)))
+    is_text = representation in _TEXT_TYPES or not (representation or raw)
+    return raw.rstrip(b" \0").decode(encoding, "replace") if is_text else None
+
+
+def as_texts(raw: bytes, representation: bytes | None, encoding: str) -> list[str] | None:
+    """The separate values of a text type; None for any other."""
+    if representation not in _TEXT_TYPES:
+        return None
+    text = as_text(raw, representation, encoding)
+    return [] if not text else [text] if representation in _WHOLE_TEXTS else text.split("\\")
+
+
+def as_numbers(raw: bytes, representation: bytes | None) -> list[float | None] | None:
+    """The values of a numeric type, with None for one that is garbled or cut; None for any other type."""
+    if representation in (b"DS", b"IS"):
+        return [float(text) if _DECIMAL.fullmatch(text) else None for text in as_texts(raw, representation, "latin-1")]
+    if representation not in _NUMBER_TYPES or representation in _NO_DOUBLES:
+        return None
+    numbers = _binary_numbers(raw, representation)
+    return [*map(float, numbers), *[None] * (numbers.nbytes < len(raw))]
+
+
+def _binary_numbers(raw: bytes, representation: bytes) -> np.ndarray:
+    number_type = np.dtype(_NUMBER_TYPES[representation])
+    return np.frombuffer(raw, number_type, len(raw) // number_type.itemsize)
 
 
 class Shape(NamedTuple):
@@ -66,7 +101,7 @@ class DicomFile:
         self.tags: list[int] = []
         self._read_header(wanted)
         character_set = self._values.get(TAGS["SpecificCharacterSet"], b"").rstrip(b" \0")
-        self._encoding = "utf-8" if character_set == b"ISO_IR 192" else "latin-1"
+        self.encoding = "utf-8" if character_set == b"ISO_IR 192" else "latin-1"
         self.has_pixels = self.tags[-1] == _PIXEL_DATA
         self.shape = Shape(
             self._count("NumberOfFrames", 1),
@@ -83,19 +118,36 @@ class DicomFile:
         return self._dtype is not None
 
     def value(self, tag: int) -> str | None:
-        """An element as text without its padding. None if it is absent, a sequence or a byte string."""
+        """An element ``as_text``. None if it is absent, a sequence, a byte string or of unknown type."""
         raw = self._values.get(tag)
-        if raw is None or (representation := self._type_of(tag)) in _NO_TEXT:
-            return None
-        if representation in _NUMBER_TYPES:
-            number_type = np.dtype(_NUMBER_TYPES[representation])
-            return "\\".join(map(str, np.frombuffer(raw, number_type, len(raw) // number_type.itemsize)))
-        return raw.rstrip(b" \0").decode(self._encoding, "replace")
+        return None if raw is None else as_text(raw, self._type_of(tag), self.encoding)
 
-    def elements(self) -> Iterator[tuple[int, bytes | None, str | None]]:
-        """Each tag before the pixels with its stored bytes, None for a sequence, and its ``value``."""
+    def elements(self) -> Iterator[tuple[int, str | None, bytes | None, str | None]]:
+        """Each tag before the pixels with its type if known, its stored bytes unless a sequence, and its ``value``."""
         for tag in self._stated_types:
-            yield tag, None if self._type_of(tag) == b"SQ" else self._values.get(tag), self.value(tag)
+            known = self._type_of(tag)
+            raw = None if known == b"SQ" else self._values.get(tag)
+            yield tag, known and known.decode("latin-1"), raw, self.value(tag)
+
+    def nested_elements(self) -> dict[str, tuple[bytes | None, bytes]]:
+        """The stated type and the bytes of the elements at any depth, by tags and item numbers; not the meta group.
+
+        Elements that are known to hold neither text nor numbers come without their bytes.
+        """
+        found, waiting = {}, deque([("", 132, self._size)])
+        while waiting:
+            prefix, *bounds = waiting.popleft()
+            for tag, representation, start, end in self._whole_elements(*bounds, None if prefix else _PIXEL_DATA):
+                if tag >> 16 == META_GROUP:
+                    continue
+                self._stream.seek(start)
+                has_values = not representation or representation in _TEXT_TYPES or representation in _NUMBER_TYPES
+                place, raw = f"{prefix}{tag:08X}", self._stream.read(end - start if has_values else 0)
+                found[place] = representation, raw
+                if representation == b"SQ" or (not representation and raw.startswith(_ITEM_START)):
+                    items = enumerate(self._whole_elements(start, end))
+                    waiting.extend((f"{place}/{number}/", *item[2:]) for number, item in items)
+        return found
 
     def get(self, keyword: str) -> str | None:
         return self.value(TAGS[keyword])
@@ -108,16 +160,32 @@ class DicomFile:
         self._stream.seek(self._pixel_start + index * length)
         return np.frombuffer(self._take(length), self._dtype)
 
-    def _type_of(self, tag: int) -> bytes:
-        """The standard's type of an element, else the file's. If neither is known, the bytes have to tell."""
+    def _type_of(self, tag: int) -> bytes | None:
+        """The standard's type of an element, else the file's. Failing both, only a sequence shows by its layout."""
         stated = self._stated_types[tag]
         known = stated if stated == b"SQ" else REPRESENTATIONS.get(tag, stated)
         if known:
             return known
         if tag & 0xFFFF == 0:
             return b"UL"
-        raw = self._values.get(tag, b"")
-        return b"SQ" if raw.startswith(_ITEM_START) else b"LO" if _PRINTABLE.fullmatch(raw) else b"UN"
+        return b"SQ" if self._values.get(tag, b"").startswith(_ITEM_START) else None
+
+    def _whole_elements(self, position: int, stop: int, last_tag: int | None = None) -> list[tuple]:
+        """The tag, type, start and end of each value from ``position`` on, as far as they end by ``stop``."""
+        stream, implicit, elements = self._stream, self.get("TransferSyntaxUID") == IMPLICIT_SYNTAX, []
+        with contextlib.suppress(DamagedFile):
+            while stream.seek(position) < stop:
+                tag, representation, length = self._element_head(implicit)
+                start = stream.tell()
+                position = end = start + length
+                if length == _UNDEFINED_LENGTH and tag != last_tag:
+                    self._skip_sequence(implicit or representation == b"UN")
+                    position, end = stream.tell(), stream.tell() - 8
+                if tag == last_tag or position > stop:
+                    break
+                if tag not in _DELIMITERS:
+                    elements.append((tag, representation, start, end))
+        return elements
 
     def _read_header(self, wanted: Container[int] | None) -> None:
         stream = self._stream

@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanprep.operators.joins import join_skewed
+from scanprep.session import materialize
+
+DARK_SHARE = 0.25
+
 
 def pixel_stats(frames: DataFrame, key: str = "path") -> DataFrame:
     """The ``min_value`` and ``max_value`` of each volume."""
@@ -17,6 +22,24 @@ def pixel_stats(frames: DataFrame, key: str = "path") -> DataFrame:
     return frames.groupBy(key).agg(*extremes)
 
 
+def frame_quality(stats: DataFrame, dark_share: float = DARK_SHARE) -> DataFrame:
+    """Each volume's blank and dark frames, from stored ``read_frame_stats``, and whether its middle one is usable.
+
+    A blank frame is constant. Another is dark if its mean lies less than ``dark_share`` of the way from the
+    volume's lowest value to the volume's mean.
+    """
+    low = F.min("min_value")
+    bars = stats.groupBy("path").agg((low + dark_share * (F.avg("mean_value") - low)).alias("dark_below"))
+    is_blank = F.col("min_value") == F.col("max_value")
+    is_dark = ~is_blank & (F.col("mean_value") < F.col("dark_below"))
+    return join_skewed(stats, materialize(bars), "path").groupBy("path").agg(
+        F.count("*").alias("frames"),
+        F.count_if(is_blank).alias("n_blank"),
+        F.count_if(is_dark).alias("n_dark"),
+        F.bool_or(F.col("is_middle") & ~is_blank & ~is_dark).alias("middle_is_usable"),
+    )
+
+
 def middle_slice(frames: DataFrame) -> DataFrame:
     """Keep each volume's frame ``frames // 2``, counted from 0."""
     return frames.where(F.col("frame_index") == F.shiftright("frames", 1))

@@ -11,11 +11,14 @@ from scanprep.functions.scans import MANIFEST_ROUTES
 from scanprep.operators.catalog import archive_summary, catalog_files, filter_suffix, merge_catalog
 from scanprep.operators.ordering import number_rows
 from scanprep.operators.profiling import group_counts
+from scanprep.operators.volumes import DARK_SHARE, frame_quality
 from scanprep.session import materialize
 from scanprep.sinks.keyed import KeyedTable
 from scanprep.sinks.tables import publish, write_tables
-from scanprep.sources.dicom import read_dicom_elements
+from scanprep.sources.dicom import read_dicom_elements, read_frame_stats
+from scanprep.sources.dicom_types import read_nested_elements, tag_types, typed_elements
 from scanprep.sources.files import open_files
+from scanprep.sources.tables import read_input
 
 
 def list_archive(spark: SparkSession, archive: str, recursive: bool = True) -> DataFrame:
@@ -62,16 +65,55 @@ def catalog_report(catalog: DataFrame) -> DataFrame:
     return counts.unionByName(patients, allowMissingColumns=True)
 
 
-def export_headers(spark: SparkSession, archive: str, out: str) -> DataFrame:
+def export_headers(spark: SparkSession, archive: str, out: str, types: str | None = None) -> DataFrame:
     """Store every header element of an archive's DICOM files, so that any can be queried without the archive.
 
-    Writes ``headers`` as Parquet, with one row per file and element as in ``read_dicom_elements``, and the CSV
-    table ``unreadable`` with the reasons. Returns the headers.
+    Types that implicit files omit come from the archive's explicit files, or from ``types``, a table with one
+    ``vr`` per ``tag``. Writes ``headers`` as Parquet, with one row per file and element as in
+    ``read_dicom_elements``, and the CSV table ``unreadable`` with the reasons. Returns the headers.
     """
-    elements = read_dicom_elements(filter_suffix(open_files(spark, archive)))
-    elements = materialize(elements.select("path", "tag", "keyword", "raw_value", "value", "error"))
+    given = None if types is None else materialize(tag_types(read_input(spark, types)))
+    elements = read_dicom_elements(filter_suffix(open_files(spark, archive)), given)
     write_tables(out, unreadable=elements.where(F.isnotnull("error")).select("path", "error"))
-    return publish(elements.where(F.isnull("error")).drop("error"), f"{out}/headers")
+    headers = elements.where(F.isnull("error")).select("path", "tag", "keyword", "raw_value", "value")
+    return publish(headers, f"{out}/headers")
+
+
+def export_typed_headers(spark: SparkSession, archive: str, out: str, types: str | None = None) -> DataFrame:
+    """Store whole DICOM headers, nested sequences included, as texts and numbers that are ready to query.
+
+    The types that implicit files omit are learned from the archive's explicit files. For tags that none of those
+    has, ``types`` may name a table of ``tag`` and ``vr``, such as the ``tag_types`` of another archive. Writes
+    ``typed_headers`` and ``tag_types`` as Parquet and, as CSV, the ``unknown_tags`` and the ``unreadable`` files.
+    Returns the typed headers, one row per file and ``location``; see ``sources.dicom_types``.
+    """
+    elements = materialize(read_nested_elements(filter_suffix(open_files(spark, archive))))
+    known = tag_types(elements)
+    if types is not None:
+        given = tag_types(read_input(spark, types)).select("tag", "vr", F.lit(0), F.lit(0))
+        known = known.union(given.join(known, "tag", "left_anti"))
+    typed = publish(typed_elements(elements, publish(known, f"{out}/tag_types")), f"{out}/typed_headers")
+    unknown = typed.where(F.isnull("vr")).groupBy(F.substring("location", -8, 8).alias("tag"))
+    write_tables(
+        out,
+        unknown_tags=unknown.agg(F.count("*").alias("n_rows"), F.min("path").alias("first_path")),
+        unreadable=elements.where(F.isnotnull("error")).select("path", "error"),
+    )
+    return typed
+
+
+def profile_frames(spark: SparkSession, archive: str, out: str, dark_share: float = DARK_SHARE) -> DataFrame:
+    """Profile every frame of every scan, to find blank and dark frames and middle frames that mislead.
+
+    Large volumes are shared among tasks by ranges of frames, and files without decodable pixels are passed over.
+    Writes the ``frame_stats`` as Parquet, and as CSV the ``doubtful_volumes`` that have such frames; see
+    ``frame_quality``. Returns one row per frame.
+    """
+    stats = read_frame_stats(filter_suffix(open_files(spark, archive)))
+    columns = ["path", "frame_index", "is_middle", "min_value", "max_value", "mean_value"]
+    frames = publish(stats.select(columns), f"{out}/frame_stats")
+    write_tables(out, doubtful_volumes=frame_quality(frames, dark_share).where(F.col("n_blank") + F.col("n_dark") > 0))
+    return frames
 
 
 def summarize_bucket(spark: SparkSession, bucket: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanprep.operators import catalog, extraction, volumes
 from scanprep.plans import classification
-from scanprep.plans.catalog import export_headers, stored_catalog
+from scanprep.plans.catalog import export_headers, export_typed_headers, stored_catalog
 from scanprep.plans.extraction import export_oct_slices, extract_bucket
 from scanprep.queries import study
 from scanprep.session import scratch_folder
@@ -41,6 +41,11 @@ def export_dicom_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_headers(spark, study.location(data_dir, "archive_objects"), scratch_folder(spark, "headers"))
 
 
+def typed_dicom_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every header as texts and numbers, nested elements too; one row per file and location."""
+    return export_typed_headers(spark, study.location(data_dir, "archive_objects"), scratch_folder(spark, "headers"))
+
+
 def dicom_tag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header elements the files of each modality carry, and how often."""
     return catalog.tag_census(study.archive(spark, data_dir))

@@ -8,7 +8,7 @@ reason why a file could not be read. Compressed pixels count as undecodable unle
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
 
@@ -16,11 +16,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanprep.formats.dicom import META_GROUP, NAMED_TAGS, DicomFile
-from scanprep.formats.dicom_tags import TAGS, keyword_of
+from scanprep.formats.dicom import META_GROUP, NAMED_TAGS, DicomFile, as_text
+from scanprep.formats.dicom_tags import REPRESENTATIONS, TAGS, keyword_of
 from scanprep.pixels import md5_hex, stretch_to_bytes
-from scanprep.sources.files import map_files
+from scanprep.schemas import column_names
+from scanprep.session import materialize, split_bytes
+from scanprep.sources.dicom_types import with_learned_types
+from scanprep.sources.files import is_packed, map_files
 from scanprep.storage import READ_AHEAD_BYTES
+from scanprep.tasks import flat_map_rows
 
 USE_CODECS = "spark.scanprep.useCodecs"
 TYPICAL_FRAME_BYTES = 4 * 1024 * 1024
@@ -52,40 +56,60 @@ def read_dicom_catalog(files: DataFrame, only: Column | None = None, unless_exis
     return map_files(files, read, _HEADER, only=only, unless_exists=unless_exists, max_read_bytes=READ_AHEAD_BYTES)
 
 
-def read_dicom_tags(files: DataFrame, keywords: Sequence[str] | None = None) -> DataFrame:
+def read_dicom_tags(
+    files: DataFrame, keywords: Sequence[str] | None = None, types: DataFrame | None = None
+) -> DataFrame:
     """Add ``tags``, a map from keyword to text of the top-level elements that a file has: all, or the chosen ones.
 
-    An element without a known keyword goes by its tag as eight hex digits. Sequences and byte strings are
-    listed with a null text.
+    An element without a known keyword goes by its tag as eight hex digits. In an implicit file it takes its type
+    from ``types``, by default the ``tag_types`` of these very files, which are then read now. Its text is null if
+    that gives none, as it does in a stream. Sequences and byte strings are listed with a null text too.
     """
     chosen = {keyword: _tag_number(keyword) for keyword in keywords or ()}
-    wanted = NAMED_TAGS.union(chosen.values())
-
-    def read_all(stream: BinaryIO) -> Iterator[tuple]:
-        yield ([(keyword_of(tag), value) for tag, _, value in DicomFile(stream, None).elements()],)
+    wanted = None if keywords is None else NAMED_TAGS.union(chosen.values())
 
-    def read_chosen(stream: BinaryIO) -> Iterator[tuple]:
+    def read(stream: BinaryIO) -> Iterator[tuple]:
         scan = DicomFile(stream, wanted)
-        yield ([(keyword, scan.value(tag)) for keyword, tag in chosen.items() if tag in scan.tags],)
-
-    read = read_all if keywords is None else read_chosen
-    return map_files(files, read, "tags map<string,string>", max_read_bytes=READ_AHEAD_BYTES)
-
-
-def read_dicom_elements(files: DataFrame) -> DataFrame:
+        elements = {tag: rest for tag, *rest in scan.elements()}
+        named = {keyword_of(tag): tag for tag in elements} if keywords is None else chosen
+        present = [(keyword, tag, *elements.get(tag, [None] * 3)) for keyword, tag in named.items() if tag in scan.tags]
+        unlisted = {tag: (vr, None if vr else raw) for _, tag, vr, raw, _ in present if tag not in REPRESENTATIONS}
+        texts = [(keyword, value) for keyword, *_, value in present]
+        yield texts, [(f"{tag:08X}", *rest) for tag, rest in unlisted.items()], scan.encoding
+
+    schema = "tags map<string,string>, _unlisted array<struct<tag:string,vr:string,raw_value:binary>>, _encoding string"
+    headers = map_files(files, read, schema, max_read_bytes=READ_AHEAD_BYTES)
+    columns = headers.drop("_unlisted", "_encoding").columns
+    if files.isStreaming or (keywords is not None and set(chosen.values()) <= REPRESENTATIONS.keys()):
+        return headers.select(columns)
+    headers = materialize(headers.withColumn("_file", F.monotonically_increasing_id()))
+    typed = _with_learned_values(headers.select("_file", "_encoding", F.inline("_unlisted")), types)
+    learned = typed.groupBy("_file").agg(F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("_learned"))
+    tags = F.transform_values("tags", lambda key, text: F.coalesce(text, F.try_element_at("_learned", F.upper(key))))
+    return headers.join(learned, "_file", "left").withColumn("tags", tags).select(columns)
+
+
+def read_dicom_elements(files: DataFrame, types: DataFrame | None = None) -> DataFrame:
     """One row per top-level element outside the meta group and before the pixels; of a repeated tag, the last.
 
     ``raw_value`` holds the stored bytes, except for a sequence. ``value`` is the text, with binary numbers
     written out; it is null for sequences, byte strings and private elements, whose type only their vendor knows.
+    Types that a file omits are found as in ``read_dicom_tags``. The files are read now.
     """
 
     def read(stream: BinaryIO) -> Iterator[tuple]:
-        for tag, raw_value, value in DicomFile(stream, None).elements():
-            if (group := tag >> 16) != META_GROUP:
-                yield f"{tag:08X}", keyword_of(tag), raw_value, None if group % 2 else value
+        scan = DicomFile(stream, None)
+        for tag, vr, raw_value, value in scan.elements():
+            if (group := tag >> 16) % 2:
+                vr, value = "UN", None
+            if group != META_GROUP:
+                yield f"{tag:08X}", keyword_of(tag), raw_value, value, vr, scan.encoding
 
-    schema = "tag string, keyword string, raw_value binary, value string"
-    return map_files(files, read, schema, max_read_bytes=READ_AHEAD_BYTES)
+    schema = "tag string, keyword string, raw_value binary, value string, vr string, _encoding string"
+    elements = materialize(map_files(files, read, schema, max_read_bytes=READ_AHEAD_BYTES))
+    raw_value = F.when(~F.col("vr").eqNullSafe("SQ"), F.col("raw_value"))
+    learned = _with_learned_values(elements, types).withColumn("raw_value", raw_value)
+    return elements.dropna(subset=["vr"]).unionByName(learned).drop("vr", "_encoding")
 
 
 def read_tag_numbers(files: DataFrame) -> DataFrame:
@@ -100,33 +124,71 @@ def read_tag_numbers(files: DataFrame) -> DataFrame:
 
 def read_dicom_pixels(files: DataFrame) -> DataFrame:
     """One row per frame of each decodable file: its shape, ``frame_index`` and row-major stored ``values``."""
-    parse = _parser(files)
 
-    def read(stream: BinaryIO) -> Iterator[tuple]:
-        scan = parse(stream)
-        for index in range(scan.shape.frames if scan.decodable else 0):
+    def read(scan: DicomFile, indexes: range) -> Iterator[tuple]:
+        for index in indexes:
             yield *scan.shape, index, scan.frame(index).astype(np.int32)
 
-    return _without_errors(map_files(files, read, f"{_SHAPE}, {_FRAME}"))
+    return map_frame_ranges(files, read, f"{_SHAPE}, {_FRAME}")
+
+
+def read_frame_stats(files: DataFrame) -> DataFrame:
+    """One row per frame of each decodable file, with the extremes and the mean of its stored values."""
+
+    def read(scan: DicomFile, indexes: range) -> Iterator[tuple]:
+        for index, frame in zip(indexes, map(scan.frame, indexes)):
+            mean = int(frame.sum(dtype=np.int64)) / len(frame)
+            yield index, index == scan.shape.frames // 2, int(frame.min()), int(frame.max()), mean
+
+    schema = "frame_index int, is_middle boolean, min_value int, max_value int, mean_value double"
+    return map_frame_ranges(files, read, schema)
 
 
 def read_pixel_stats(files: DataFrame, with_middle_frame: bool = False) -> DataFrame:
     """The files with decodable pixels, with their shape and their extreme stored values, found frame by frame.
 
-    ``with_middle_frame`` adds that one frame as ``read_dicom_pixels`` would give it.
+    ``with_middle_frame`` adds that one frame as ``read_dicom_pixels`` would give it. Only the results of files
+    that several tasks share are shuffled.
+    """
+
+    def read(scan: DicomFile, indexes: range) -> Iterator[tuple]:
+        lows, highs = zip(*((int(frame.min()), int(frame.max())) for frame in map(scan.frame, indexes)))
+        kept_frame, middle = (), scan.shape.frames // 2
+        if with_middle_frame:
+            kept_frame = (middle, scan.frame(middle).astype(np.int32)) if middle in indexes else (None, None)
+        yield *scan.shape, min(lows), max(highs), *kept_frame
+
+    schema = f"{_SHAPE}, min_value int, max_value int" + (f", {_FRAME}" if with_middle_frame else "")
+    if is_packed(files):
+        return map_frame_ranges(files, read, schema)
+    is_shared = _n_ranges(files) > 1
+    whole, ranges = (map_frame_ranges(files.where(own), read, schema) for own in (~is_shared, is_shared))
+    merged = {"min_value": F.min("min_value"), "max_value": F.max("max_value")}
+    merged |= {name: F.first(name, ignorenulls=True) for name in column_names(_FRAME) if with_middle_frame}
+    volumes = ranges.groupBy(ranges.drop(*merged).columns).agg(*(own.alias(name) for name, own in merged.items()))
+    return whole.unionByName(volumes)
+
+
+def map_frame_ranges(files: DataFrame, read: Callable[[DicomFile, range], Iterable[tuple]], schema: str) -> DataFrame:
+    """Give a row per tuple of ``read(scan, frame_indexes)``, for ranges that cover each decodable file once.
+
+    A file that is larger than the session's splits is cut into ranges of frames, and a task reads the header and
+    its own frames only. The ranges follow from the listed sizes, so planning them opens no file. A packed file is
+    one range, since its bytes come whole.
     """
     parse = _parser(files)
 
-    def read(stream: BinaryIO) -> Iterator[tuple]:
+    def read_range(stream: BinaryIO, number: int, n_ranges: int) -> Iterable[tuple]:
         scan = parse(stream)
-        if scan.decodable:
-            frames, middle = map(scan.frame, range(scan.shape.frames)), scan.shape.frames // 2
-            lows, highs = zip(*((int(frame.min()), int(frame.max())) for frame in frames))
-            kept_frame = (middle, scan.frame(middle).astype(np.int32)) if with_middle_frame else ()
-            yield *scan.shape, min(lows), max(highs), *kept_frame
+        frames = scan.shape.frames if scan.decodable else 0
+        indexes = range(number * frames // n_ranges, (number + 1) * frames // n_ranges)
+        return read(scan, indexes) if indexes else ()
 
-    schema = f"{_SHAPE}, min_value int, max_value int" + (f", {_FRAME}" if with_middle_frame else "")
-    return _without_errors(map_files(files, read, schema))
+    limit, n_ranges = split_bytes(files.sparkSession), _n_ranges(files)
+    number = F.lit(0) if is_packed(files) else F.explode(F.sequence(F.lit(0), n_ranges - 1))
+    ranges = files.withColumn("_range", number)
+    results = map_files(ranges, read_range, schema, ["_range", n_ranges], max_read_bytes=limit, task_bytes=limit)
+    return _without_errors(results).drop("_range")
 
 
 def read_middle_slices(files: DataFrame) -> DataFrame:
@@ -170,6 +232,22 @@ def _parser(files: DataFrame) -> Callable[[BinaryIO], DicomFile]:
     return partial(DicomFile, use_codecs=files.sparkSession.conf.get(USE_CODECS, "false").lower() == "true")
 
 
+def _n_ranges(files: DataFrame) -> Column:
+    if is_packed(files):
+        return F.lit(1)
+    return F.greatest(F.ceil(F.col("size_bytes") / split_bytes(files.sparkSession)), F.lit(1))
+
+
+def _with_learned_values(elements: DataFrame, types: DataFrame | None) -> DataFrame:
+    """The stored elements that lack a type, with the ``vr`` that is found for them and their ``value`` under it."""
+
+    def read(raw: bytes | None, vr: bytes | None, encoding: str) -> Iterator[tuple]:
+        yield (None if raw is None else as_text(raw, vr, encoding),)
+
+    arguments = ["raw_value", F.col("vr").cast("binary"), "_encoding"]
+    return flat_map_rows(with_learned_types(elements, types), read, arguments, "value string")
+
+
 def _header(scan: DicomFile) -> tuple:
     rank = 2 + (scan.shape.frames > 1) + (scan.shape.samples > 1) if scan.decodable else -1
     return *map(scan.get, _TEXT_FIELDS.values()), *scan.shape, scan.has_pixels, rank

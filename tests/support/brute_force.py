@@ -149,6 +149,14 @@ def archive_summary(data_dir):
     return [(metric, None, None, n) for metric, n in totals.items()] + [(*kind, n) for kind, n in kinds.items()]
 
 
+def frame_stats(data_dir):
+    return [
+        (key, index, index == scan.frames // 2, frame.min(), frame.max(), frame.mean(dtype=float))
+        for key, scan in scans(data_dir).items()
+        for index, frame in enumerate(() if scan.pixels is None else scan.pixels)
+    ]
+
+
 def saved_keys(data_dir, modalities=("OPT", "OP")):
     """The key whose picture each base name gets."""
     return {base(key): key for key, scan in reversed(scans(data_dir).items()) if scan.status(modalities) == "saved"}
@@ -284,6 +292,21 @@ def pictures(data_dir):
     return {path: picture for path in named if (picture := decode_png(files[path])) is not None}
 
 
+def image_states(data_dir):
+    stored, rows = files_of(data_dir, "slice_images"), []
+    wanted = {f"{name}_middle_slice_rgb.png": key for name, key in saved_keys(data_dir).items()}
+    for name in stored.keys() | wanted.keys():
+        content, key = stored.get(name), wanted.get(name)
+        picture = None if content is None else decode_png(content)
+        if picture is None:
+            rows.append((name, key, *((None, None, "missing") if content is None else (len(content), None, "damaged"))))
+        else:
+            is_same = key and scans(data_dir)[key].picture() == (*picture.shape[:2], md5(picture))
+            state = "current" if is_same else "stale" if key else "no_source"
+            rows.append((name, key, len(content), md5(picture), state))
+    return rows
+
+
 def held_out_paths(data_dir):
     return [path for path in pictures(data_dir) if path.startswith(("val/", "test/"))]
 

@@ -96,7 +96,7 @@ def test_compressed_pixels_go_to_a_codec_only_if_asked(monkeypatch):
     assert parse(content, use_codecs=True).frame(1).tolist() == pixels[1].ravel().tolist()
 
 
-def test_both_encodings_of_a_header_give_the_same_elements():
+def test_both_encodings_give_the_same_elements_but_an_unknown_type_is_not_guessed():
     def elements(implicit):
         extra = {
             0x00081030: ("LO", ""),
@@ -108,11 +108,12 @@ def test_both_encodings_of_a_header_give_the_same_elements():
             0x00282000: ("OB", b"\1\2"),
         }
         scan = parse(b.dicom(syntax=b.IMPLICIT if implicit else b.EXPLICIT, extra=extra), wanted=None)
-        return [element[1:] for element in scan.elements() if element[0] in extra]
+        return [element[2:] for element in scan.elements() if element[0] in extra]
 
     expected = [(b"", ""), (None, None), (None, None), (b"O ", "O"), (b"unlisted", "unlisted")]
     expected += [(np.float32([23.5, 0.1]).tobytes(), "23.5\\0.1"), (b"\1\2", None)]
-    assert elements(implicit=True) == elements(implicit=False) == expected
+    assert elements(implicit=False) == expected
+    assert elements(implicit=True) == [(raw, None if raw == b"unlisted" else value) for raw, value in expected]
 
 
 def test_no_cut_file_is_decodable():
