@@ -29,7 +29,7 @@ from scanprep.operators.joins import fits_broadcast, join_skewed
 from scanprep.operators.ordering import first_per_key
 from scanprep.schemas import column_names
 from scanprep.session import materialize, qualify
-from scanprep.sinks.images import write_images
+from scanprep.sinks.images import save_images
 from scanprep.sources.dicom import read_pictures
 from scanprep.sources.files import OUTPUT_EXISTS, is_packed
 
@@ -47,9 +47,15 @@ PICTURE_COLUMNS = ("frame_index", "height", "width", "rgb_md5", "output_path")
 
 def mark_pending(files: DataFrame, images: DataFrame, image_format: str) -> DataFrame:
     """Add each file's ``image_name`` and ``pending``, which says that ``images`` has no file of that name."""
-    named = files.withColumn("image_name", image_name("filename", image_format))
-    present = images.select(F.col("filename").alias("image_name"), F.lit(False).alias("pending"))
-    return join_skewed(named, present, "image_name", "left").fillna(True, "pending")
+    return mark_unlisted(files.withColumn("image_name", image_name("filename", image_format)), images)
+
+
+def mark_unlisted(named: DataFrame, images: DataFrame) -> DataFrame:
+    """Add ``pending`` to rows with an ``image_name``.
+
+    Each name is looked up once, so a name on many rows skews nothing, and bucketed ``images`` stay where they are.
+    """
+    return _mark(named, _unlisted_names(named, images))
 
 
 def skip_existing(files: DataFrame, images: DataFrame, image_format: str) -> DataFrame:
@@ -65,16 +71,17 @@ def extract_images(
     allowlist: DataFrame | None = None,
     resume: bool = True,
     record: Callable[[DataFrame], DataFrame] = materialize,
+    known_images: DataFrame | None = None,
 ) -> DataFrame:
     """Write the missing images of ``files`` to ``folder``, now, and return the audit.
 
     An image that is already there is never touched, so a stopped run is finished by running it again;
     with ``resume`` off every image is written anew. An ``allowlist`` is a single column, ``filename``
     or ``path``, and the files that it does not name are left out. ``record`` stores the audit before
-    the first image is written, and returns it as stored.
+    the first image is written, and returns it as stored. See ``judge_files`` for ``known_images``.
     """
     image_format = choose_format(image_format)
-    judged = judge_files(files, folder, image_format, modalities, allowlist, resume)
+    judged = judge_files(files, folder, image_format, modalities, allowlist, resume, known_images=known_images)
     audit = record(audit_of(judged, receipts_of(judged)))
     save_pictures(judged, folder, image_format, audit.where(F.col("status") == SAVED))
     return audit
@@ -88,6 +95,7 @@ def judge_files(
     allowlist: DataFrame | None = None,
     resume: bool = False,
     subfolder: Column | str = "",
+    known_images: DataFrame | None = None,
 ) -> DataFrame:
     """Give each file the ``status`` it would have if no other file had its name, and its picture if it qualifies.
 
@@ -95,6 +103,9 @@ def judge_files(
     ``folder`` are not opened. The result is stored before any image is written, so a retried task cannot
     mistake this run's images for old ones. Further columns of the ``allowlist`` are added to its files, and
     ``subfolder``, with its closing slash, may use them to say where inside ``folder`` an image goes.
+
+    The files ``known_images`` are taken to be in ``folder``, and the store is asked only about the other names. A
+    packed archive would have to be shuffled if those outgrew a broadcast, so then it is asked about all.
     """
 
     def allowed(rows: DataFrame) -> DataFrame:
@@ -103,27 +114,38 @@ def judge_files(
     folder = qualify(files.sparkSession, folder)
     is_dicom, output_path = is_dicom_name("filename"), image_location(folder, image_format, subfolder)
     unless_exists = output_path if resume and storage.is_folder(folder) else None
+    is_known = F.lit(False)
+    if known_images is not None:
+        named = files.withColumn("image_name", F.when(is_dicom, image_name("filename", image_format)))
+        unlisted = _unlisted_names(named, known_images)
+        if not is_packed(files) or fits_broadcast(unlisted):
+            files, is_known = _mark(named, unlisted).drop("image_name"), ~F.col("pending")
     if is_packed(files) and allowlist is not None and not fits_broadcast(allowlist):
         # Joining first would shuffle whole volumes.
-        pictures = allowed(materialize(read_pictures(files, modalities, is_dicom, unless_exists)))
+        pictures = allowed(materialize(read_pictures(files, modalities, is_dicom & ~is_known, unless_exists)))
     else:
-        pictures = read_pictures(allowed(files), modalities, is_dicom, unless_exists)
+        pictures = read_pictures(allowed(files), modalities, is_dicom & ~is_known, unless_exists)
 
-    frames = F.col("frames")
-    wrong_frames = F.when(F.col("modality") == scans.TOMOGRAPHY, frames == 1).otherwise(frames > 1)
-    skipped = F.when(~is_dicom, "not_dicom").when(F.col("error") == OUTPUT_EXISTS, ALREADY_EXISTS)
-    rejected = F.when(F.isnull("error"), scans.rejection(modalities, (F.col("samples") > 1) | wrong_frames))
+    skipped = F.when(~is_dicom, "not_dicom").when(is_known | (F.col("error") == OUTPUT_EXISTS), ALREADY_EXISTS)
+    rejected = F.when(F.isnull("error"), rejection(modalities))
     failure = F.coalesce(
         F.col("error"),
         F.when(F.col("ndim") < 0, UNDECODABLE),
         F.when(output_path.isNull(), "the image's name cannot be written"),
     )
     status = F.coalesce(skipped, rejected, F.when(failure.isNull(), SAVED).otherwise("error"))
-    described = {"status": status, "frame_index": F.shiftright(frames, 1), "output_path": output_path}
+    described = {"status": status, "frame_index": F.shiftright("frames", 1), "output_path": output_path}
     judged = pictures.withColumns(described).withColumn("error", F.when(F.col("status") == "error", failure))
     return materialize(judged)
 
 
+def rejection(modalities: Sequence[str]) -> Column:
+    """Why a readable header rules out an image, or null."""
+    frames = F.col("frames")
+    wrong_frames = F.when(F.col("modality") == scans.TOMOGRAPHY, frames == 1).otherwise(frames > 1)
+    return scans.rejection(modalities, (F.col("samples") > 1) | wrong_frames)
+
+
 def image_location(folder: str, image_format: str, subfolder: Column | str = "") -> Column:
     """Where the image of a ``filename`` belongs; null if no file can have that name."""
     name = image_name("filename", image_format)
@@ -147,7 +169,7 @@ def save_pictures(judged: DataFrame, folder: str, image_format: str, winners: Da
         losers = materialize(pictures.select("path").join(winners.select("path"), "path", "left_anti"))
         pictures = pictures.join(F.broadcast(losers) if fits_broadcast(losers) else losers, "path", "left_anti")
     target = F.substr("output_path", F.lit(len(folder) + 2)).alias("image_name")
-    write_images(pictures.select("height", "width", "grey", target), folder, image_format)
+    save_images(pictures.select("height", "width", "grey", target), folder, image_format)
 
 
 def audit_of(judged: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -161,3 +183,13 @@ def audit_of(judged: DataFrame, receipts: DataFrame) -> DataFrame:
         **{name: F.when(is_saved, F.col(name)) for name in PICTURE_COLUMNS},
     }
     return rows.withColumns(settled).select(*verdicts.columns, *PICTURE_COLUMNS)
+
+
+def _unlisted_names(named: DataFrame, images: DataFrame) -> DataFrame:
+    present = images.select(F.col("filename").alias("image_name"))
+    return materialize(named.select("image_name").distinct().join(present, "image_name", "left_anti"))
+
+
+def _mark(named: DataFrame, unlisted: DataFrame) -> DataFrame:
+    marked = join_skewed(named, unlisted.withColumn("pending", F.lit(True)), "image_name", "left")
+    return marked.withColumn("pending", F.coalesce("pending", F.isnull("image_name")))

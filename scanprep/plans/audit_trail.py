@@ -30,10 +30,14 @@ class AuditTrail:
 
     def begin(self, audit: DataFrame) -> DataFrame:
         """Settle a stopped run, if there is one; then store this run's plan and return it as stored."""
+        self.settle()
+        return self._store(audit)
+
+    def settle(self) -> None:
+        """Commit the audit of a run that was stopped, as far as it came."""
         plan = self._latest_plan()
         if plan is not None and plan != versions.latest_version(self._rows):
             self.finish(self._store(_as_far_as_it_came(read_published(self.spark, plan))))
-        return self._store(audit)
 
     def finish(self, audit: DataFrame) -> DataFrame:
         """Commit what ``begin`` returned, now that its images are written."""
@@ -42,11 +46,17 @@ class AuditTrail:
         versions.commit(self._latest_plan())
         return audit
 
-    def read(self) -> DataFrame:
-        """The audits of all settled runs, told apart by a rising ``run`` number."""
+    def last_run(self) -> int:
+        """The number of the latest settled run, or 0."""
+        version = versions.latest_version(self._rows)
+        return 0 if version is None else versions.version_number(version)
+
+    def read(self, after: int = 0) -> DataFrame:
+        """The audits of all settled runs ``after`` a given one, told apart by a rising ``run`` number."""
         runs = [
             read_published(self.spark, version).withColumn("run", F.lit(versions.version_number(version)))
             for version in versions.committed_versions(self._rows)
+            if versions.version_number(version) > after
         ]
         if not runs:
             raise FileNotFoundError(f"{self.folder} holds no finished extraction.")

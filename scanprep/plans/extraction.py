@@ -1,7 +1,8 @@
 """Jobs that turn scans into images, and jobs over their audit trail.
 
 Images go to ``out/images`` and audits to ``out/audit``; see ``AuditTrail``. After a stop, the same call
-finishes the job.
+finishes the job. It takes the images in the ``ImageIndex`` as done, so after removing images by hand, switch
+``trust_index`` off for one run or run ``reconcile_images``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from scanprep.operators.catalog import filter_suffix
 from scanprep.operators.extraction import ALREADY_EXISTS, PICTURE_COLUMNS, SAVED, extract_images
 from scanprep.operators.joins import join_skewed
 from scanprep.plans.audit_trail import AuditTrail
+from scanprep.plans.image_index import ImageIndex
 from scanprep.session import materialize, qualify
 from scanprep.sinks.keyed import KeyedTable
 from scanprep.sinks.tables import write_table
@@ -27,15 +29,22 @@ from scanprep.sources.tables import find_tables, read_named_tables, read_publish
 
 
 def extract_bucket(
-    spark: SparkSession, bucket: str, out: str, allowlist: str | None = None, image_format: str | None = None
+    spark: SparkSession,
+    bucket: str,
+    out: str,
+    allowlist: str | None = None,
+    image_format: str | None = None,
+    trust_index: bool = True,
 ) -> DataFrame:
     """Extract an image from every eligible scan of a bucket that has none yet.
 
     ``allowlist`` is a CSV table whose ``filename`` column restricts the run. Returns the audit.
     """
     allowed = None if allowlist is None else read_table(spark, allowlist, "filename string")
-    files, trail = open_files(spark, bucket), AuditTrail(spark, out)
-    return trail.finish(extract_images(files, f"{out}/images", image_format, allowlist=allowed, record=trail.begin))
+    files, folder, trail = open_files(spark, bucket), f"{out}/images", AuditTrail(spark, out)
+    known = ImageIndex(spark, out).for_resuming(folder, trust_index)
+    audit = extract_images(files, folder, image_format, allowlist=allowed, record=trail.begin, known_images=known)
+    return trail.finish(audit)
 
 
 def extract_manifest(
@@ -46,6 +55,7 @@ def extract_manifest(
     indexed: bool = False,
     flat: bool = False,
     image_format: str | None = None,
+    trust_index: bool = True,
 ) -> DataFrame:
     """Extract the images of the files that a CSV manifest names.
 
@@ -53,11 +63,18 @@ def extract_manifest(
     archive is ``flat`` it is not even listed. ``indexed`` says that the manifest starts with an index
     column, which then gives the ``line_id``. Returns an audit with one row per line.
     """
-    return _extract_lines(read_manifest(spark, manifest, indexed), F.lit(""), archive, out, flat, image_format)
+    lines = read_manifest(spark, manifest, indexed)
+    return _extract_lines(lines, F.lit(""), archive, out, flat, image_format, trust_index)
 
 
 def extract_manifests(
-    spark: SparkSession, manifests: str, archive: str, out: str, flat: bool = False, image_format: str | None = None
+    spark: SparkSession,
+    manifests: str,
+    archive: str,
+    out: str,
+    flat: bool = False,
+    image_format: str | None = None,
+    trust_index: bool = True,
 ) -> DataFrame:
     """Extract the images of any number of indexed manifests in one job, each manifest into its own folder.
 
@@ -68,7 +85,7 @@ def extract_manifests(
     found = list(find_tables(spark, manifests, "manifest").values())
     lines = read_named_tables(spark, found, "manifest", schemas.MANIFEST, index_col="line_id", keep_empty=True)
     subfolder = F.concat(escape_segment("manifest"), F.lit("/"))
-    return _extract_lines(lines, subfolder, archive, out, flat, image_format)
+    return _extract_lines(lines, subfolder, archive, out, flat, image_format, trust_index)
 
 
 def export_oct_slices(spark: SparkSession, bucket: str, out: str, image_format: str | None = None) -> DataFrame:
@@ -128,17 +145,17 @@ def plan_backlog(spark: SparkSession, catalog: str, log: str, manifest: str) ->
 
 
 def _extract_lines(
-    lines: DataFrame, subfolder: Column, archive: str, out: str, flat: bool, image_format: str | None
+    lines: DataFrame, subfolder: Column, archive: str, out: str, flat: bool, image_format: str | None, trust: bool
 ) -> DataFrame:
     """Extract each ``entry``, a name in a subfolder, once, and audit every line that asks for it."""
     spark, image_format = lines.sparkSession, choose_format(image_format)
     folder, trail, own_folder = qualify(spark, f"{out}/images"), AuditTrail(spark, out), F.col("entry.subfolder")
     lines = materialize(lines.withColumn("entry", F.struct(subfolder.alias("subfolder"), "filename")))
     files = scan_manifest(lines, archive) if flat else open_files(spark, archive)
-    lowest_paths = files.groupBy("filename").agg(F.min("path").alias("path"))
     entries = lines.groupBy("entry", "filename").agg(F.min("line_id").alias("first_line"))
-    is_done = storage.is_folder(folder) and file_exists(steps.image_location(folder, image_format, own_folder))
-    entries = materialize(entries.join(lowest_paths, "filename").withColumn("is_done", F.lit(is_done)))
+    named = join_skewed(files.select("filename", "path"), lines.select("filename").distinct(), "filename", "left_semi")
+    entries = entries.join(named.groupBy("filename").agg(F.min("path").alias("path")), "filename")
+    entries = materialize(_mark_done(entries, folder, image_format, ImageIndex(spark, out).for_resuming(folder, trust)))
 
     pending = entries.where(~F.col("is_done")).select("path", "entry")
     judged = steps.judge_files(files, folder, image_format, allowlist=pending, subfolder=own_folder)
@@ -148,6 +165,17 @@ def _extract_lines(
     return trail.finish(audit)
 
 
+def _mark_done(entries: DataFrame, folder: str, image_format: str, known_images: DataFrame | None) -> DataFrame:
+    """Add ``is_done``, which says that an entry's image is known to be in the folder or, failing that, found there."""
+    subfolder, is_unlisted = F.col("entry.subfolder"), F.col("pending")
+    output_path = steps.image_location(folder, image_format, subfolder)
+    if known_images is None:
+        return entries.withColumn("is_done", F.lit(storage.is_folder(folder) and file_exists(output_path)))
+    named = entries.withColumn("image_name", F.concat(subfolder, image_name("filename", image_format)))
+    is_done = ~is_unlisted | file_exists(F.when(is_unlisted, output_path))
+    return steps.mark_unlisted(named, known_images).select(*entries.columns, is_done.alias("is_done"))
+
+
 def _audit_lines(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give each line the outcome of its entry. Only the first line of a saved entry counts as saving it."""
     rows = join_skewed(lines, outcomes, "entry", "left")
