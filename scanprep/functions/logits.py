@@ -10,11 +10,15 @@ SOFTMAX_TERMS = ("_peak", "_weights", "_mass")
 
 def is_valid_prediction(logits_col: str, label_col: str, num_classes: int) -> Column:
     """Whether the label is a class index and the logits are ``num_classes`` finite numbers."""
+    return F.col(label_col).between(0, num_classes - 1) & are_finite(logits_col, num_classes)
+
+
+def are_finite(logits_col: str, num_classes: int) -> Column:
+    """Whether the logits are ``num_classes`` finite numbers."""
     # array_contains is null, not false, if it finds nothing in an array that holds a null.
     all_numbers = ~F.array_contains(logits_col, F.lit("NaN").cast("float"))
     return (
-        F.col(label_col).between(0, num_classes - 1)
-        & (F.size(logits_col) == num_classes)
+        (F.size(logits_col) == num_classes)
         & all_numbers
         & (F.array_max(logits_col) < float("inf"))
         & (F.array_min(logits_col) > float("-inf"))

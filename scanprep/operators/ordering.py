@@ -74,7 +74,7 @@ def running_totals(
 
 
 def rank_in_random_order(
-    df: DataFrame, group_col: str, key_col: str, random: Column, name: str, groups: DataFrame
+    df: DataFrame, group_col: str, key_col: str, random: Column, name: str, groups: DataFrame, weight: str | None = None
 ) -> DataFrame:
     """Number the rows of each group from 0 by a uniform 64-bit ``random`` number, ties by key.
 
@@ -82,16 +82,20 @@ def rank_in_random_order(
     number cut every group into even blocks instead; the blocks are ranked apart and shifted by the
     sizes of the blocks before them. ``groups`` has one row for each group to keep. Its columns reach
     the rows by way of the blocks, so that join is not skewed either. ``df`` is read twice.
+
+    With a ``weight`` column, a row counts that many times, and so gets the sum of the weights before it.
     """
     bits = (BLOCKS_PER_TASK * shuffle_partitions(df.sparkSession)).bit_length()
     block = [group_col, "_block"]
     rows = df.withColumn("_random", random).withColumn("_block", F.shiftright("_random", 64 - bits))
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("_size")).join(groups, group_col)
+    own = F.lit(1) if weight is None else F.col(weight)
+    blocks = rows.groupBy(*block).agg(F.sum(own).alias("_size")).join(groups, group_col)
     offset = F.sum("_size").over(Window.partitionBy(group_col).orderBy("_block")) - F.col("_size")
-    position = F.row_number().over(Window.partitionBy(*block).orderBy("_random", key_col))
+    in_block = Window.partitionBy(*block).orderBy("_random", key_col)
+    position = (F.row_number() if weight is None else F.sum(own)).over(in_block)
     # The window leaves the rows sorted by block, so a merge join costs them nothing more.
     ranked = rows.withColumn("_position", position).join(blocks.withColumn("_offset", offset).hint("merge"), block)
-    rank = (F.col("_offset") + F.col("_position") - 1).alias(name)
+    rank = (F.col("_offset") + F.col("_position") - own).alias(name)
     return ranked.select(*df.columns, *groups.drop(group_col).columns, rank)
 
 

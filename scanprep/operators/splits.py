@@ -29,7 +29,7 @@ def check_ratios(ratios: Sequence[float]) -> None:
 
 def class_sizes(df: DataFrame, label_col: str = "label") -> DataFrame:
     """The rows ``n`` of each class. Null and empty labels are no class."""
-    return group_counts(df.where(_has_label(label_col)), [label_col])
+    return group_counts(df.where(has_label(label_col)), [label_col])
 
 
 def filter_min_support(df: DataFrame, label_col: str = "label", min_samples: int = MIN_SAMPLES) -> DataFrame:
@@ -82,19 +82,20 @@ def stratified_split(
 
     Rows without a label and classes below ``min_samples`` are left out. Which rows go where is random,
     but depends only on ``seed`` and the unique ``key``. The split is by row: one patient's files can
-    land in different splits. ``df`` is read three times, so store it first if it is costly.
+    land in different splits, which ``split_by_group`` avoids. ``df`` is read three times, so store it first if
+    it is costly.
     """
     sizes = class_sizes(df, label_col).where(F.col("n") >= min_samples)
     ends = F.col("n_train").alias("_train_end"), (F.col("n_train") + F.col("n_val")).alias("_val_end")
     bounds = materialize(split_quotas(sizes, label_col, ratios).select(label_col, *ends))
-    labelled = df.where(_has_label(label_col))
+    labelled = df.where(has_label(label_col))
     ranked = rank_in_random_order(labelled, label_col, key, seeded_hash(seed, "split", key), "_rank", bounds)
     rank = F.col("_rank")
     split_name = F.when(rank < F.col("_train_end"), "train").when(rank < F.col("_val_end"), "val").otherwise("test")
     return ranked.withColumn("split_name", split_name).drop("_rank", "_train_end", "_val_end")
 
 
-def _has_label(label_col: str) -> Column:
+def has_label(label_col: str) -> Column:
     return F.col(label_col).cast("string") != ""
 
 

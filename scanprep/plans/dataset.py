@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from scanprep import schemas
 from scanprep.functions import scans
+from scanprep.functions.names import base_name
 from scanprep.operators import balance, tree
+from scanprep.operators.group_splits import leaked_shares, split_by_group, split_leaks
 from scanprep.operators.labels import (
     DIAGNOSIS_COLUMNS,
     diagnoses_of,
@@ -21,7 +23,7 @@ from scanprep.operators.labels import (
 from scanprep.operators.splits import MIN_SAMPLES, RATIOS, SEED, SPLIT_NAMES, check_ratios, stratified_split
 from scanprep.session import materialize, run_together
 from scanprep.sinks.tables import write_splits, write_table, write_tables
-from scanprep.sources.tables import find_tables, read_input, read_splits
+from scanprep.sources.tables import find_tables, read_input, read_named_tables, read_splits
 
 DATASET_ROUTES = {"op": scans.is_photograph, "opt_image": scans.is_oct_image}
 
@@ -43,10 +45,49 @@ def prepare_dataset(
     also the parsed ``labels`` and the ``malformed_lines``. Returns the split rows.
     """
     check_ratios(ratios)
-    rows = scans_on_route(read_input(spark, catalog), route)
-    sheet = read_input(spark, labels)
-    diagnoses = store_labels(sheet, out) if "raw" in sheet.columns else sheet.select(DIAGNOSIS_COLUMNS)
-    return release_dataset(label_scans(rows, diagnoses), out, ratios, min_samples, seed)
+    return release_dataset(_labelled_scans(spark, catalog, labels, out, route), out, ratios, min_samples, seed)
+
+
+def split_by_patient(
+    spark: SparkSession,
+    catalog: str,
+    labels: str,
+    out: str,
+    route: str = "opt_image",
+    group_col: str = "patient_id",
+    ratios: Sequence[float] = RATIOS,
+    min_samples: int = MIN_SAMPLES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Make the dataset of ``prepare_dataset`` with splits that share no patient, for honest held-out scores.
+
+    No file is dropped, so the classes meet their quotas only nearly; see ``split_by_group``. Writes the same
+    tables, but the ``report`` has the patients, files, quota and quota error of each label and split. Returns the
+    split rows.
+    """
+    check_ratios(ratios)
+    labelled = _labelled_scans(spark, catalog, labels, out, route)
+    rows, report = split_by_group(labelled, "label", group_col, ratios, seed, min_samples)
+    dataset, report = materialize(rows), report.withColumnsRenamed({"n_groups": "n_patients", "n_rows": "n_files"})
+    writes = [partial(write_splits, dataset, f"{out}/splits"), partial(write_table, report, f"{out}/report")]
+    run_together(spark, writes)
+    return dataset
+
+
+def leakage_report(spark: SparkSession, splits: str, out: str) -> DataFrame:
+    """Find the patients and scans in several split files of a folder, which inflate validation and test scores.
+
+    Writes, as CSV, the ``leaks`` and the ``leaked_shares`` of val and test rows whose patient or file is in train
+    too. Returns the leaks; see ``split_leaks``.
+    """
+    found = list(find_tables(spark, splits, "split_name").values())
+    columns = "filename string, patient_id string"
+    rows = materialize(read_named_tables(spark, found, "split_name", columns, required=["filename"], keep_empty=True))
+    things = {"patient": F.col("patient_id"), "file": base_name("filename")}
+    leaks = materialize(split_leaks(rows, things))
+    listed = leaks.withColumn("splits", F.to_json("splits"))
+    write_tables(out, leaks=listed, leaked_shares=leaked_shares(rows, leaks, things))
+    return leaks
 
 
 def split_table(
@@ -144,3 +185,9 @@ def organize_release(
     placed = tree.organize_images(rows, images, f"{out}/tree", image_format)
     write_tables(out, not_copied=placed.where(F.col("status") != "copied").drop("md5", "target"))
     return placed
+
+
+def _labelled_scans(spark: SparkSession, catalog: str, labels: str, out: str, route: str) -> DataFrame:
+    rows = scans_on_route(read_input(spark, catalog), route)
+    sheet = read_input(spark, labels)
+    return label_scans(rows, store_labels(sheet, out) if "raw" in sheet.columns else sheet.select(DIAGNOSIS_COLUMNS))

@@ -22,6 +22,13 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("filename", "patient_id", "label", "subdiscipline", "laterality", "split_name")
 
 
+def split_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same dataset with splits that share no patient."""
+    catalog, lines = (study.location(data_dir, table) for table in ("scan_catalog", "label_lines"))
+    rows = dataset.split_by_patient(spark, catalog, lines, scratch_folder(spark, "dataset"))
+    return rows.select("filename", "patient_id", "label", "subdiscipline", "laterality", "split_name")
+
+
 def dataset_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the photograph and the tomography dataset and count each disease in their written splits."""
     out = scratch_folder(spark, "datasets")

@@ -69,6 +69,12 @@ def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.evaluate_predictions(spark, outputs, NUM_CLASSES, scratch_folder(spark, "task"))
 
 
+def patient_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One predicted diagnosis per evaluation and patient, pooled over the patient's scans."""
+    outputs, catalog = (study.location(data_dir, table) for table in ("model_outputs", "scan_catalog"))
+    return jobs.predict_patients(spark, outputs, catalog, NUM_CLASSES, scratch_folder(spark, "patients"))
+
+
 def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "model_outputs")
 

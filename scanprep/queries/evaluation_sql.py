@@ -123,3 +123,23 @@ eyes AS (
 SELECT {_KEY}, coalesce(side, 'unlisted') AS eye, count(*) AS n, count(*) FILTER (y_true = y_pred) AS n_correct,
        n_correct / n AS accuracy
 FROM scored LEFT JOIN eyes USING (filename) GROUP BY {_KEY}, eye"""
+
+PATIENT_PREDICTIONS = f"""
+WITH owners AS (
+    SELECT filename, patient_id FROM scan_catalog QUALIFY row_id = min(row_id) OVER (PARTITION BY filename)),
+used AS (
+    SELECT *, [exp(x::DOUBLE - list_max(logits)) FOR x IN logits] AS weights
+    FROM model_outputs JOIN owners USING (filename)
+    WHERE patient_id <> '' AND len(logits) = 20 AND len([x FOR x IN logits IF isfinite(x)]) = 20),
+files AS (
+    SELECT {_KEY}, patient_id, filename, class_index, avg(weight / list_sum(weights)) AS probability,
+           bool_or(y_true = class_index) AS is_true
+    FROM (SELECT *, unnest(weights) AS weight, unnest(range(20)) AS class_index FROM used) GROUP BY ALL),
+classes AS (
+    SELECT {_KEY}, patient_id, CAST(class_index AS INTEGER) AS class_index, count(*) AS n_files,
+           if(avg(probability) < 1e-300, 0, avg(probability)) AS probability, count(*) FILTER (is_true) AS votes
+    FROM files GROUP BY ALL)
+SELECT {_KEY}, patient_id, n_files, list(probability ORDER BY class_index) AS probabilities,
+       first(class_index ORDER BY probability DESC, class_index) AS y_pred, max(probability) AS confidence,
+       first(class_index ORDER BY votes DESC, class_index) FILTER (votes > 0) AS y_true
+FROM classes GROUP BY ALL"""

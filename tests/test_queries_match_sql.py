@@ -47,6 +47,7 @@ CASES = [
     (evaluation.best_epoch_report, evaluation_sql.BEST_EPOCHS),
     (evaluation.accuracy_by_eye, evaluation_sql.ACCURACY_BY_EYE),
     (evaluation.evaluate_predictions, evaluation_sql.METRIC_REPORT),
+    (evaluation.patient_predictions, evaluation_sql.PATIENT_PREDICTIONS),
     (labels.parse_label_lines, labels_sql.PARSED_LINES),
     (labels.label_frequencies, labels_sql.LABEL_FREQUENCIES),
     (labels.multi_diagnosis_patients, labels_sql.MULTI_DIAGNOSIS_PATIENTS),
