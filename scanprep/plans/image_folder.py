@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from scanprep.operators.images import draw_images, to_tensor
 from scanprep.operators.joins import join_skewed
 from scanprep.operators.labels import class_index
-from scanprep.operators.sampling import sample_per_class
+from scanprep.operators.sampling import balanced_batches, sample_per_class
+from scanprep.operators.scoring import BATCH_SIZE
 from scanprep.operators.splits import SEED
+from scanprep.operators.training import EPOCHS
 from scanprep.session import materialize
-from scanprep.sinks.tables import write_tables
+from scanprep.sinks.tables import publish, write_tables
 from scanprep.sources.images import check_images, read_image_folder, unusable, usable
 
 
@@ -47,3 +49,25 @@ def sample_sheet(
     drawn = draw_images(images, draw, per_class, seed)
     height, width = (F.get("shape", axis).alias(name) for axis, name in enumerate(("height", "width")))
     return to_tensor(drawn, "HWC").select("label", "class_index", "draw", "path", height, width, "tensor")
+
+
+def plan_batches(
+    spark: SparkSession,
+    tree: str,
+    out: str,
+    batch_size: int = BATCH_SIZE,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
+    escaped: bool = False,
+    formats: Sequence[str] | None = None,
+) -> DataFrame:
+    """Deal the usable training images into class-balanced batches: the order in which a trainer reads them.
+
+    Writes ``batches`` as Parquet, sorted by ``epoch``, ``batch`` and ``slot``, and the CSV table ``unusable_files``
+    of the train split. The other splits are not opened. Returns the batches; see ``balanced_batches``.
+    """
+    training = read_image_folder(spark, tree, formats, escaped).where(F.col("split_name") == "train")
+    checked = materialize(check_images(training).select("path", "label", "error"))
+    write_tables(out, unusable_files=unusable(checked))
+    batches = balanced_batches(usable(checked), "label", "path", batch_size, epochs, seed)
+    return publish(batches.orderBy("epoch", "batch", "slot"), f"{out}/batches")
