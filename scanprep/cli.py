@@ -15,6 +15,7 @@ from scanprep.plans import (
     exports,
     extraction,
     image_folder,
+    image_index,
     image_tree,
     labels,
     training,
@@ -31,17 +32,23 @@ JOBS = (
     catalog.catalog_archive,
     catalog.update_catalog,
     catalog.export_headers,
+    catalog.export_typed_headers,
+    catalog.profile_frames,
     extraction.extract_bucket,
     extraction.extract_manifest,
     extraction.extract_manifests,
     extraction.export_oct_slices,
     extraction.image_inventory,
+    image_index.reconcile_images,
+    image_index.repair_images,
     extraction.merge_audit_log,
     extraction.plan_backlog,
     labels.import_workbooks,
     labels.store_master_sheet,
     labels.merge_deliveries,
     dataset.prepare_dataset,
+    dataset.split_by_patient,
+    dataset.leakage_report,
     dataset.split_table,
     dataset.split_counts,
     dataset.balance_report,
@@ -50,12 +57,14 @@ JOBS = (
     image_tree.archive_to_image_tree,
     image_folder.index_images,
     image_folder.sample_sheet,
+    image_folder.plan_batches,
     exports.export_augmented_tree,
     exports.export_transformed_trees,
     training.train_classifier,
     training.finetune_head,
     vision.finetune_vision_model,
     evaluation.evaluate_predictions,
+    evaluation.predict_patients,
     evaluation.evaluate_image_tree,
     evaluation.evaluate_network,
     classification.classify_archive,
