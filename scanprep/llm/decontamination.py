@@ -7,6 +7,7 @@ calls for, as in LSH Ensemble (Zhu and others, 2016). Every candidate is verifie
 
 A long document would make that similarity tiny. It is therefore first cut down to its *trace*: the
 shingles that pass a Bloom filter of the benchmark. That changes no containment, and most traces are empty.
+A trace goes by its digest from then on, so a page that quotes the whole benchmark costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -89,32 +90,13 @@ def find_leaks(
     """One row per document and benchmark item in it: the document's ``key``, ``item_id`` and ``containment``.
 
     ``benchmark`` has ``item_id`` and ``text``; ``key.id`` is the document's id. Case and the punctuation around
-    words are ignored, and an item's shingles may lie anywhere in the text. An item shorter than a shingle
-    matches only a document of just its words. Null and blank texts match nothing, null ids are reported
-    like any other, and repeated rows of either table count once.
+    words are ignored, and an item's shingles may lie anywhere in a text of any length. An item shorter than a
+    shingle is a shingle of its own length, and is found wherever its words stand together; so leave out items
+    such as "Yes" that prove nothing. Null and blank texts match nothing, null ids are reported like any other,
+    repeated rows of either table count once, and an empty table has no leaks.
     """
-    items = benchmark.select("item_id", _shingles("text", search).alias("shingles")).distinct()
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id())).where(F.size("shingles") > 0)
-    partitions = items.groupBy(F.length(F.bin(F.size("shingles")))).agg(F.min(F.size("shingles")))
-    smallest_items = [smallest for _, smallest in partitions.collect()]
-
-    trace = _shingles(text_col, search, _bloom_filter(items))
-    traces = materialize(docs.select(document_key(id_col, text_col).alias("key"), trace.alias("trace")))
-    traces = traces.where(F.size("trace") / min(smallest_items, default=math.inf) >= search.threshold)
-    # Documents that quote the same items have the same trace, which is searched once.
-    distinct = traces.groupBy("trace").agg(group_size()).withColumn("number", F.monotonically_increasing_id())
-    distinct = materialize(distinct)
-
-    index = materialize(items.select("item", _buckets(search.index_keys, "shingles")))
-    probe_keys = partial(search.probe_keys, smallest_items=smallest_items)
-    probes = materialize(distinct.select("number", _buckets(probe_keys, "trace")))
-    candidates = materialize(join_skewed(probes, index, "bucket").select("number", "item").distinct())
-    containment = F.size(F.array_intersect("shingles", "trace")) / F.size("shingles")
-    verified = join_skewed(candidates, items, "item").join(distinct, "number").withColumn("containment", containment)
-    leaks = verified.where(F.col("containment") >= search.threshold)
-    leaks = materialize(leaks.select("trace", "group_size", "item_id", "containment"))
-    per_document = join_groups(traces, leaks, "trace", "key").groupBy("key", "item_id")
-    return per_document.agg(F.max("containment").alias("containment"))
+    holders, leaks = _search(docs, benchmark, id_col, text_col, search)
+    return join_groups(holders, leaks, "digest", "key").select("key", "item_id", "containment")
 
 
 def flag_contaminated(
@@ -125,16 +107,14 @@ def flag_contaminated(
     The last two describe the most contained item, the lowest id on ties; a clean document has null and 0.
     Columns of these names are replaced.
     """
-    findings = (
-        find_leaks(docs, benchmark, id_col, text_col, **settings)
-        .groupBy("key")
-        .agg(
-            F.lit(True).alias("contaminated"),
-            F.count("*").alias("n_items"),
-            F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id"),
-            F.max("containment").alias("containment"),
-        )
+    holders, leaks = _search(docs, benchmark, id_col, text_col, **settings)
+    summaries = leaks.groupBy("digest", "group_size").agg(
+        F.lit(True).alias("contaminated"),
+        F.count("*").alias("n_items"),
+        F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id"),
+        F.max("containment").alias("containment"),
     )
+    findings = join_groups(holders, materialize(summaries), "digest", "key").drop("digest")
     clean = {"contaminated": False, "n_items": 0, "containment": 0.0}
     flagged = attach(docs, document_key(id_col, text_col), findings)
     return flagged.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in clean.items()})
@@ -145,8 +125,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their columns as they are."""
     key = spare_name("key", docs)
-    leaks = find_leaks(docs, benchmark, id_col, text_col, **settings)
-    leaked = materialize(leaks.select(F.col("key").alias(key)).distinct())
+    holders, leaks = _search(docs, benchmark, id_col, text_col, **settings)
+    leaking = join_groups(holders, materialize(leaks.select("digest", "group_size").distinct()), "digest", "key")
+    leaked = materialize(leaking.select(F.col("key").alias(key)))
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     if fits_broadcast(leaked):
         return keyed.join(F.broadcast(leaked), key, "left_anti").drop(key)
@@ -154,9 +135,57 @@ def drop_contaminated(
     return others.drop(key).union(suspects.join(leaked, key, "left_anti").drop(key))
 
 
-def _shingles(text_col: str, search: ContainmentSearch, wanted: HashFunction | None = None) -> Column:
+def _search(
+    docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, search: ContainmentSearch = ContainmentSearch()
+) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` of each suspect document with the ``digest`` of its trace, and the stored leaks of each digest."""
+    items = benchmark.select("item_id", _item_shingles("text", search).alias("own")).select("item_id", "own.*")
+    items = materialize(items.distinct().withColumn("item", F.monotonically_increasing_id()))
+    items = items.withColumn("n_shingles", F.size("shingles")).where(F.col("n_shingles") > 0)
+    by_size = items.groupBy(F.length(F.bin("n_shingles")))
+    partitions = by_size.agg(F.min("n_shingles"), F.collect_set("n_words")).collect()
+    smallest_items = [smallest for _, smallest, _ in partitions]
+    lengths = {search.shingle_words, *(length for *_, own in partitions for length in own)}
+
+    trace = _trace(text_col, lengths, _bloom_filter(items))
+    traces = materialize(docs.select(document_key(id_col, text_col).alias("key"), trace.alias("trace")))
+    traces = traces.where(F.size("trace") / min(smallest_items, default=math.inf) >= search.threshold)
+    # Documents that quote the same items have the same trace, which is searched once.
+    digest = F.struct(F.xxhash64("trace"), F.xxhash64(F.lit(1), "trace")).alias("digest")
+    distinct = materialize(traces.groupBy("trace").agg(group_size()).select("*", digest))
+
+    index = materialize(items.select("item", _buckets(search.index_keys, "shingles")))
+    probe_keys = partial(search.probe_keys, smallest_items=smallest_items)
+    probes = materialize(distinct.select("digest", "group_size", _buckets(probe_keys, "trace")))
+    candidates = materialize(join_skewed(probes, index, "bucket").drop("bucket").distinct())
+    wanted = join_skewed(candidates, items, "item").withColumn("shingle", F.explode("shingles"))
+    held = distinct.select("digest", F.explode("trace").alias("shingle")).hint("merge")
+    shared = wanted.join(held, ["digest", "shingle"], "left_semi")
+    counts = shared.groupBy("digest", "group_size", "item_id", "item", "n_shingles").count()
+    best = F.max(F.col("count") / F.col("n_shingles")).alias("containment")
+    leaks = counts.groupBy("digest", "group_size", "item_id").agg(best).where(F.col("containment") >= search.threshold)
+    return traces.select("key", digest).distinct(), materialize(leaks)
+
+
+def _item_shingles(text_col: str, search: ContainmentSearch) -> Column:
+    """An item's ``shingles``, and ``n_words``, their length."""
+
+    def sets_of(texts: pa.Array) -> pa.Array:
+        words = bare_words(texts)
+        lengths = words.lengths().clip(1, search.shingle_words)
+        by_length = {length: shingle_sets(words, length) for length in set(lengths.tolist())}
+        sets = hash_lists([by_length[length][row] for row, length in enumerate(lengths.tolist())])
+        return pa.StructArray.from_arrays([sets, lengths], ["shingles", "n_words"])
+
+    return per_text(sets_of, F.make_valid_utf8(F.col(text_col)), "shingles array<bigint>, n_words bigint")
+
+
+def _trace(text_col: str, lengths: set[int], wanted: HashFunction) -> Column:
+    """A document's shingles of all the given lengths, as far as they are ``wanted``."""
+
     def sets_of(texts: pa.Array) -> pa.Array:
-        return hash_lists(shingle_sets(bare_words(texts), search.shingle_words, wanted))
+        words = bare_words(texts)
+        return hash_lists([*map(np.concatenate, zip(*(shingle_sets(words, n, wanted) for n in sorted(lengths))))])
 
     return per_text(sets_of, F.make_valid_utf8(F.col(text_col)), "array<bigint>")
 

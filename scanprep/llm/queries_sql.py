@@ -68,7 +68,12 @@ shares AS (
     FROM ({_shingles("docs", _BARE_WORDS)}) doc
     JOIN ({_shingles("items", _BARE_WORDS)}) item USING (shingle)
     JOIN items ON items.number = item.number
-    GROUP BY doc.number, item.number, item_id, item.size),
+    GROUP BY doc.number, item.number, item_id, item.size
+    UNION ALL
+    SELECT number, item_id, 1
+    FROM (SELECT number, ' ' || array_to_string({_BARE_WORDS}, ' ') || ' ' AS line FROM docs)
+    JOIN (SELECT item_id, {_BARE_WORDS} AS words FROM items WHERE len(words) BETWEEN 1 AND 4)
+        ON contains(line, ' ' || array_to_string(words, ' ') || ' ')),
 leaks AS (
     SELECT number, count(DISTINCT [item_id]) AS n_items, max(share) AS containment,
         first(item_id ORDER BY share DESC, item_id NULLS FIRST) AS item_id
