@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +32,9 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column
     tasks = shuffle_partitions(rows.sparkSession)
     salt, key_hash = (spare_name(stem, rows, groups) for stem in ("salt", "key_hash"))
     wanted = F.least(F.ceil(F.col("group_size") / ROWS_PER_SALT), F.lit(SALTS_PER_TASK * tasks)).cast("int")
-    largest = groups.where(F.col("group_size") > ROWS_PER_SALT).select(F.xxhash64(key).alias(key_hash), "group_size")
-    largest = largest.orderBy(F.desc("group_size"), key_hash).limit(SALTED_KEYS_PER_TASK * tasks)
-    salts = F.broadcast(largest.groupBy(key_hash).agg(F.max(wanted).alias(salt)))
+    large = groups.where(F.col("group_size") > ROWS_PER_SALT).groupBy(F.xxhash64(key).alias(key_hash))
+    largest = large.agg(F.max("group_size").alias("group_size")).orderBy(F.desc("group_size"), key_hash)
+    salts = F.broadcast(largest.limit(SALTED_KEYS_PER_TASK * tasks).select(key_hash, wanted.alias(salt)))
 
     def salted(df: DataFrame, value: Column) -> DataFrame:
         return df.withColumn(key_hash, F.xxhash64(key)).join(salts, key_hash, "left").withColumn(salt, value)
@@ -70,8 +68,3 @@ def spare_name(stem: str, *tables: DataFrame) -> str:
     while stem in taken:
         stem += "_"
     return stem
-
-
-def constants(values: Iterable[int]) -> Column:
-    """An array of whole numbers as one expression, to be indexed as a small lookup table."""
-    return F.expr(f"array({', '.join(f'{int(value)}L' for value in values)})")

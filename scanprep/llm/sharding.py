@@ -2,48 +2,36 @@
 
 Every node is cut along its widest metadata dimension, at the byte-weighted median or, if it stands for an
 odd number of shards, at the nearest quantile that whole shards allow. All nodes of a level are searched
-together by histograms that narrow down on the cuts, so no step sorts the corpus or collects its rows.
+together by histograms that narrow down on the cuts. The tree is grown on a narrow index and its nodes are a
+table, so nothing that grows with the rows or the shards is collected, and the documents are shuffled once.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from scanprep.llm.frames import constants, document_key, spare_name
-from scanprep.session import materialize, shuffle_partitions
+from scanprep.functions.numbers import floor_div
+from scanprep.llm.frames import document_key, spare_name
+from scanprep.operators.ordering import rank_in_random_order
+from scanprep.session import materialize
 
 ROW_OVERHEAD_BYTES = 16
 # A row's key in a dimension is its coordinate followed by a hash, which lets a cut pass through equal values.
 COORDINATE_BITS = 20
 TIE_BITS = 40
 BINS_PER_PASS = 8192
-MIN_BINS_PER_NODE = 16
-BLOCKS_PER_TASK = 16
-
-
-@dataclass
-class _Node:
-    """The shards from ``first_shard`` on, and the search for their cut.
-
-    The cut lies in the keys ``low`` to ``high`` of dimension ``axis``. These hold ``n_inside`` bytes, and
-    ``n_below`` bytes lie before them, earlier shards included.
-    """
-
-    first_shard: int
-    n_shards: int
-    bytes_before: int
-    axis: int = 0
-    low: int = 1 << 62
-    high: int = 1 << 62
-    n_below: int = 0
-    n_inside: int = 0
+MIN_BINS_PER_NODE = 64
+# Once a search is down to this many rows, each key gets a bin of its own.
+ROWS_PER_LAST_PASS = 1 << 16
+# Equal rows are numbered in runs of at most this many.
+RUN_BITS = 10
+# A node takes under a hundred bytes. Beyond this many they are too small to skew a plain join.
+MAX_BROADCAST_NODES = 1 << 18
 
 
 def stored_size(text_col: str) -> Column:
@@ -65,46 +53,39 @@ def assign_shards(
     largest row of the mean. A numeric dimension keeps near values together, any other equal ones; widths
     count relative to the whole corpus, and the first dimension wins ties.
 
-    A null text has no bytes. A null or non-finite number lies at the low end of its dimension. Rows equal
-    in id, text and dimensions stay together, as one larger row. With few rows, some shards stay empty.
-    Columns with the three new names are replaced.
+    A null text has no bytes, and a very long one counts whole. A null or non-finite number lies at the low end
+    of its dimension. Rows equal in id, text and dimensions, such as a document's epochs, are placed independently
+    of each other. With few rows some shards stay empty, and an empty table stays empty. Columns with the three
+    new names are replaced.
     """
     if not dimensions or target_bytes < 1 or (n_shards is not None and n_shards < 1):
         raise ValueError("Sharding needs a dimension and at least one shard.")
-    size, identity = stored_size(text_col), F.xxhash64(document_key(id_col, text_col))
-    values = F.array(*(_as_number(docs, dimension) for dimension in dimensions))
-    point = F.struct(size.alias("size"), identity.alias("identity"), values.alias("values"))
-    index = materialize(docs.select(point.alias("point")))
-    bounds = _extents("point.values", len(dimensions))
-    total, largest, *ranges = index.agg(F.sum("point.size"), F.max("point.size"), *bounds).first()
+    run, places, number = (spare_name(stem, docs) for stem in ("run", "places", "number"))
+    size, values = stored_size(text_col), F.array(*(_as_number(docs, dimension) for dimension in dimensions))
+    content = F.xxhash64(document_key(id_col, text_col), values).alias("content")
+
+    def count_runs(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy(F.col(run).alias("run"), size.alias("size"), values.alias("values")).count())
+
+    rows = docs.withColumn(run, F.struct(content, F.lit(0).alias("part")))
+    runs, finite = count_runs(rows), [F.nullif(own, F.lit(-math.inf)) for own in _axes("values", dimensions)]
+    sums = [F.sum(F.col("size") * F.col("count")), F.sum("count"), F.max("count")]
+    total, n_rows, longest, *ranges = runs.agg(*sums, *(F.array(F.min(own), F.max(own)) for own in finite)).first()
+    if (longest or 0) > 1 << RUN_BITS:
+        # Only their positions tell equal rows apart, and only a stored table is sure to keep those.
+        part = F.shiftright(F.monotonically_increasing_id(), RUN_BITS).alias("part")
+        runs = count_runs(rows := materialize(docs.withColumn(run, F.struct(content, part))))
+
     n_shards = n_shards or math.ceil((total or 1) / target_bytes)
+    points = _points(runs, ranges, n_shards)
+    for level in range((n_shards - 1).bit_length() if total else 0):
+        points = _split(materialize(points), _axes("keys", dimensions), total / n_shards, 1 << level, n_rows)
 
-    def located(df: DataFrame, point: str, keys: str, node: str) -> DataFrame:
-        """Add the points' keys, and their nodes at the lowest level so far."""
-        df = df.withColumns({keys: _keys(F.col(point), ranges), node: F.lit(0)})
-        for axes, cuts, first_children in levels:
-            is_right = _key_on(axes, keys, node) > constants(cuts)[F.col(node)]
-            df = df.withColumn(node, (constants(first_children)[F.col(node)] + is_right.cast("int")).cast("int"))
-        return df
-
-    levels, nodes = [], [_Node(0, n_shards, 0)]
-    while total and len(nodes) < n_shards:
-        points = located(index, "point", "keys", "node")
-        level, nodes = _split(points, nodes, len(dimensions), total / n_shards, largest)
-        levels.append(level)
-
-    own, keys, shard, block, offset = (spare_name(stem, docs) for stem in ("point", "keys", "node", "block", "offset"))
-    # Numbering a shard in one window would give it to one task, so it is numbered in even blocks.
-    order = F.xxhash64(F.col(own)["identity"])
-    bits = math.ceil(BLOCKS_PER_TASK * shuffle_partitions(docs.sparkSession) / n_shards).bit_length()
-    in_block = F.struct(F.col(shard).alias("shard"), F.shiftright(order, 64 - bits).alias("number"))
-    blocks = located(index.toDF(own), own, keys, shard).groupBy(in_block.alias(block)).count()
-    earlier = F.sum("count").over(Window.partitionBy(F.col(block)["shard"]).orderBy(block)) - F.col("count")
-    rows = located(docs.withColumn(own, point), own, keys, shard).withColumn(block, in_block)
-    rows = rows.withColumn("slot", F.row_number().over(Window.partitionBy(block).orderBy(order)))
-    rows = rows.join(blocks.select(block, earlier.alias(offset)).hint("merge"), block)
-    added = {"size": F.col(own)["size"], "shard": F.col(shard), "slot": F.col(offset) + F.col("slot") - 1}
-    return rows.withColumns(added).drop(own, keys, shard, block, offset)
+    in_run = Window.partitionBy(run).orderBy(_other_columns(docs, text_col))
+    of_run = _places_of_runs(points, n_shards).toDF(run, places).hint("merge")
+    placed = rows.withColumn(number, F.row_number().over(in_run)).join(of_run, run)
+    place = F.element_at(places, F.col(number))
+    return placed.withColumns({"size": size, "shard": place["shard"], "slot": place["slot"]}).drop(run, places, number)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -117,75 +98,91 @@ def _as_number(docs: DataFrame, dimension: Column | str) -> Column:
     column = F.col(dimension) if isinstance(dimension, str) else dimension
     if not isinstance(docs.select(column).schema[0].dataType, NumericType):
         return F.xxhash64(column).cast("double")
-    return F.when(F.abs(column.cast("double")) < math.inf, column.cast("double"))
-
-
-def _extents(array_col: str, n_dims: int) -> list[Column]:
-    return [F.array(F.min(F.col(array_col)[axis]), F.max(F.col(array_col)[axis])) for axis in range(n_dims)]
-
-
-def _keys(point: Column, ranges: Sequence[Sequence[float | None]]) -> Column:
-    keys = []
-    for axis, (low, high) in enumerate(ranges):
-        share = F.lit(0.0) if low == high else (point["values"][axis] / 2 - low / 2) / (high / 2 - low / 2)
-        coordinate = (F.coalesce(share, F.lit(0.0)) * ((1 << COORDINATE_BITS) - 1)).cast("long")
-        keys.append(F.shiftleft(coordinate, TIE_BITS) + F.shiftrightunsigned(point["identity"], 64 - TIE_BITS))
-    return F.array(*keys)
-
-
-def _key_on(axes: Sequence[int], keys: str, node: str) -> Column:
-    return F.col(keys)[constants(axes)[F.col(node)]]
-
-
-def _split(
-    points: DataFrame, nodes: list[_Node], n_dims: int, shard_bytes: float, largest_row: int
-) -> tuple[tuple[list[int], list[int], list[int]], list[_Node]]:
-    """One level of the tree, as each node's axis, cut and first child, and the nodes below it."""
-    goals = [(node.first_shard + node.n_shards // 2) * shard_bytes for node in nodes]
-    extents = _extents("keys", n_dims)
-    for number, n_bytes, *spans in points.groupBy("node").agg(F.sum("point.size"), *extents).collect():
-        if (node := nodes[number]).n_shards > 1:
-            widths = [(high >> TIE_BITS) - (low >> TIE_BITS) for low, high in spans]
-            node.axis = widths.index(max(widths))
-            (node.low, node.high), node.n_inside = spans[node.axis], n_bytes
-    for node in nodes:
-        node.n_below = node.bytes_before
-    while searching := [n for n, node in enumerate(nodes) if node.n_inside > largest_row and node.low < node.high]:
-        _narrow(points, nodes, set(searching), goals)
-
-    cuts, first_children, children = [], [], []
-    for node, goal in zip(nodes, goals):
-        goes_left = node.n_below + node.n_inside / 2 <= goal
-        cuts.append(node.high if goes_left else node.low - 1)
-        first_children.append(len(children))
-        half = node.n_shards // 2
-        children.append(_Node(node.first_shard, max(half, 1), node.bytes_before))
-        if half:
-            bytes_before = node.n_below + node.n_inside * goes_left
-            children.append(_Node(node.first_shard + half, node.n_shards - half, bytes_before))
-    return ([node.axis for node in nodes], cuts, first_children), children
-
-
-def _narrow(points: DataFrame, nodes: list[_Node], searching: set[int], goals: Sequence[float]) -> None:
-    """Shrink each search to the bin in which its goal is reached. The histograms grow with the shards only."""
-    n_bins = max(BINS_PER_PASS // len(searching), MIN_BINS_PER_NODE)
-    key = _key_on([node.axis for node in nodes], "keys", "node")
-    bounds = {
-        "low": [node.low for node in nodes],
-        "high": [node.high if number in searching else -1 for number, node in enumerate(nodes)],
-        "step": [(node.high - node.low) // n_bins + 1 for node in nodes],
+    return F.when(F.abs(column.cast("double")) < math.inf, column.cast("double") + 0.0).otherwise(-math.inf)
+
+
+def _other_columns(docs: DataFrame, text_col: str) -> Column:
+    """Orders the rows of a run by whatever else tells them apart, so that each gets the same place every time."""
+    names = (name.replace("`", "``") for name in docs.columns if name != text_col)
+    return F.to_json(F.struct(F.lit(0), *(F.col(f"`{name}`") for name in names)))
+
+
+def _axes(array_col: str, dimensions: Sequence) -> list[Column]:
+    return [F.col(array_col)[axis] for axis in range(len(dimensions))]
+
+
+def _points(runs: DataFrame, ranges: Sequence[Sequence[float | None]], n_shards: int) -> DataFrame:
+    """One point per row, at the root. Equal rows are told apart by their number among their kind.
+
+    A point's node stands for ``n_shards`` shards from ``shard`` on, with ``bytes_before`` in the earlier ones.
+    """
+    beyond = F.sum("count").over(Window.partitionBy("run.content").orderBy("run.part", "size", "values"))
+    numbers = F.sequence(F.col("beyond") - F.col("count"), F.col("beyond") - 1)
+    copies = runs.withColumn("beyond", beyond).repartition("run").withColumn("copy", F.explode(numbers))
+    identity, keys = F.xxhash64("run.content", "copy"), []
+    for value, (low, high) in zip(_axes("values", ranges), ranges):
+        share = F.lit(0.0) if low == high else F.greatest((value / 2 - low / 2) / (high / 2 - low / 2), F.lit(0.0))
+        coordinate = (share * ((1 << COORDINATE_BITS) - 1)).cast("long")
+        keys.append(F.shiftleft(coordinate, TIE_BITS) + F.shiftrightunsigned(identity, 64 - TIE_BITS))
+    root = {"shard": F.lit(0), "n_shards": F.lit(n_shards), "bytes_before": F.lit(0).cast("long")}
+    return copies.select("run", "size", identity.alias("identity"), F.array(*keys).alias("keys")).withColumns(root)
+
+
+def _split(points: DataFrame, keys: Sequence[Column], shard_bytes: float, n_nodes: int, n_rows: int) -> DataFrame:
+    """Move the points one level down. A row goes left if its middle does not lie beyond the node's ``goal``.
+
+    A node's cut is sought in the keys ``low`` to ``high`` of dimension ``axis``. These hold ``n_inside`` bytes in
+    ``n_rows`` rows, and ``n_below`` bytes lie before them, earlier shards included.
+    """
+    half, spans = F.shiftright("n_shards", 1), []
+    for axis, key in enumerate(keys):
+        narrowness = F.shiftright(F.min(key), TIE_BITS) - F.shiftright(F.max(key), TIE_BITS)
+        fields = {"narrowness": narrowness, "axis": F.lit(axis), "low": F.min(key), "high": F.max(key)}
+        spans.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+    sums = [F.min("bytes_before").alias("n_below"), F.sum("size").alias("n_inside"), F.count("*").alias("n_rows")]
+    nodes = points.where(half > 0).groupBy("shard", ((F.col("shard") + half) * shard_bytes).alias("goal"))
+    nodes = nodes.agg(F.array_min(F.array(*spans)).alias("widest"), *sums).select("*", "widest.*")
+    nodes = materialize(_narrow(points, nodes.drop("widest", "narrowness"), n_nodes))
+    while n_rows > ROWS_PER_LAST_PASS and not nodes.where(F.col("low") < F.col("high")).isEmpty():
+        nodes = materialize(_narrow(points, nodes, n_nodes))
+
+    last_goes_left = F.col("n_below") + F.col("n_inside") / 2 <= F.col("goal")
+    is_right = F.col("key") >= F.col("low") + last_goes_left.cast("int")
+    bytes_to_the_left = F.col("n_below") + F.col("n_inside") * last_goes_left.cast("int")
+    child = {
+        "shard": F.col("shard") + F.when(is_right, half).otherwise(0),
+        "n_shards": F.when(is_right, F.col("n_shards") - half).otherwise(F.greatest(half, F.lit(1))),
+        "bytes_before": F.when(is_right, bytes_to_the_left).otherwise(F.col("bytes_before")),
     }
-    rows = points.withColumns({"key": key} | {name: constants(own)[F.col("node")] for name, own in bounds.items()})
-    # Rows outside the searched keys fall into one null bin.
-    bins = rows.groupBy("node", F.expr("if(key BETWEEN low AND high, (key - low) div step, NULL)").alias("bin"))
-    histograms = defaultdict(list)
-    for number, bin_number, *contents in bins.agg(F.min("key"), F.max("key"), F.sum("point.size")).collect():
-        if bin_number is not None:
-            histograms[number].append(contents)
-    for number, histogram in histograms.items():
-        node = nodes[number]
-        node.n_inside = 0
-        for low, high, n_bytes in sorted(histogram):
-            node.low, node.high, node.n_below, node.n_inside = low, high, node.n_below + node.n_inside, n_bytes
-            if node.n_below + n_bytes >= goals[number]:
-                break
+    return _with_nodes(points, nodes, n_nodes).withColumns(child).select(points.columns)
+
+
+def _narrow(points: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
+    """Shrink each node's search to the bin in which its goal is reached."""
+    key, low, high = F.col("key"), F.col("low"), F.col("high")
+    n_bins = F.lit(max(BINS_PER_PASS // n_nodes, MIN_BINS_PER_NODE))
+    width = F.when(F.col("n_rows") > ROWS_PER_LAST_PASS, floor_div(high - low, n_bins) + 1).otherwise(1)
+    inside = _with_nodes(points, nodes, n_nodes).where(key.between(low, high))
+    bins = inside.groupBy("shard", "goal", "axis", "n_below", floor_div(key - low, width)).agg(
+        F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("n_inside"), F.count("*").alias("n_rows")
+    )
+    in_order = Window.partitionBy("shard").orderBy("low")
+    reached, goal = F.col("n_below") + F.sum("n_inside").over(in_order), F.col("goal")
+    starts_before = (reached - F.col("n_inside") < goal) | F.lag("low").over(in_order).isNull()
+    ends_beyond = (reached >= goal) | F.lead("low").over(in_order).isNull()
+    judged = bins.withColumns({"is_chosen": starts_before & ends_beyond, "reached": reached}).where("is_chosen")
+    return judged.withColumn("n_below", F.col("reached") - F.col("n_inside")).select(nodes.columns)
+
+
+def _with_nodes(points: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
+    """Add each point's node, unless that is a leaf, and the point's ``key`` on the node's axis."""
+    joined = points.join(F.broadcast(nodes) if n_nodes <= MAX_BROADCAST_NODES else nodes, "shard", "left")
+    return joined.withColumn("key", F.get("keys", "axis"))
+
+
+def _places_of_runs(points: DataFrame, n_shards: int) -> DataFrame:
+    """Each run with the ``shard`` and ``slot`` of its points, once these have reached their leaves."""
+    shards = points.sparkSession.range(n_shards).select(F.col("id").cast("int").alias("shard"))
+    leaves = materialize(points.select("run", "identity", "shard"))
+    slots = rank_in_random_order(leaves, "shard", "identity", F.xxhash64("identity"), "slot", shards)
+    return slots.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))))

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from scanprep.llm import queries, settings
+from scanprep.llm import queries, settings, sharding
 from scanprep.llm.sharding import assign_shards, write_shards
 from scanprep.sources.tables import small_table
 from tests.llm.corpus import (
@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support.checks import assert_same_rows, written_tables
+from tests.support.checks import assert_same_rows, plan_of, written_tables
 
 
 def shards_of(sharded):
@@ -71,6 +71,43 @@ def test_cuts_pass_through_a_hot_source_of_copies_however_it_is_partitioned(spar
     assert_same_rows(assign_shards(docs.repartition(9), settings.shard_dimensions(), 4), sharded)
 
 
+def plain_tree(points, first, n_shards, before, shard_bytes):
+    """The shard of each point ``(id, size, *coordinates)``, by sorting every node."""
+    if n_shards == 1:
+        return [(point[0], first) for point in points]
+    widths = [max(axis) - min(axis) for axis in list(zip(*points))[2:]]
+    points, half = sorted(points, key=lambda point: point[2 + widths.index(max(widths))]), n_shards // 2
+    ends = list(itertools.accumulate((point[1] for point in points), initial=before))
+    n_left = sum((start + end) / 2 <= (first + half) * shard_bytes for start, end in itertools.pairwise(ends))
+    left = plain_tree(points[:n_left], first, half, before, shard_bytes)
+    return left + plain_tree(points[n_left:], first + half, n_shards - half, ends[n_left], shard_bytes)
+
+
+def test_narrowing_histograms_find_the_cuts_of_a_plain_tree(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_LAST_PASS", 20)
+    monkeypatch.setattr(sharding, "BINS_PER_PASS", 64)
+    rng = random.Random(1)
+    xs, ys = ([value / 999 for value in rng.sample(range(1000), 1000)] for _ in "xy")
+    rows = [(n, "x" * rng.randrange(200), x, y**0.5) for n, (x, y) in enumerate(zip(xs, ys))]
+    points = [(n, len(text) + 16, x, y) for n, text, x, y in rows]
+    sharded = assign_shards(small_table(spark, rows, "doc_id bigint, text string, x double, y double"), ["x", "y"], 7)
+    assert_same_rows(sharded.select("doc_id", "shard"), plain_tree(points, 0, 7, 0, sum(p[1] for p in points) / 7))
+
+
+def test_thousands_of_equal_rows_are_spread_like_any_others(spark):
+    rows = [(None, "the very same row", "en", "hot")] * 2000 + [(n, prose(n, 3), "de", "web") for n in range(2000)]
+    sharded = assign_shards(documents_table(spark, rows).repartition(3), settings.shard_dimensions(), 40)
+    assert_even(shards_of(sharded), 40)
+
+
+def test_ten_thousand_shards_leave_the_plans_small(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "'' AS text", "id % 97 AS x", "id % 101 AS y")
+    with written_tables() as steps:
+        sharded = assign_shards(docs, ["x", "y"], 10_000)
+    assert max(len(plan_of(step)) for step in [*steps, sharded]) < 20_000
+    assert_same_rows(sharded.groupBy("shard").count(), [(shard, 4) for shard in range(10_000)])
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (None, "", "en", math.nan), (2, "é😀", "de", math.inf)]
     rows += [(3, "x" * 10**6, "en", -1e308)] + [(4, "same row", "en", 1e308)] * 3
@@ -80,7 +117,6 @@ def test_odd_rows(spark):
     placed = [row for own in shards_of(sharded).values() for row in own]
     expected = [(1, 16), (None, 16), (2, 22), (3, 10**6 + 16), *[(4, 24)] * 3]
     assert_same_rows([(row.doc_id, row.size) for row in placed], expected)
-    assert len({row.shard for row in placed if row.doc_id == 4}) == 1
     assert {row.node for row in placed} == {"unrelated"}
 
 
