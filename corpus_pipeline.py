@@ -25,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies, and one row per id. Rows without an id stay."""
+    """Keep one row of each group of near copies, by lowest id. Unrelated texts under one id, or none, all stay."""
     return drop_near_duplicates(docs)
 
 
@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``shard`` and ``slot``."""
+    """Add each row's ``size``, ``shard`` and ``slot``. The epochs of a document are placed independently."""
     return assign_shards(docs, settings.shard_dimensions(), settings.N_SHARDS)
 
 
