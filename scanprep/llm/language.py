@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanprep.llm.chains import forward_backward
@@ -30,6 +30,7 @@ NGRAM_SIZES = (2, 4)
 AFFIX_SIZES = (2, 3, 5)
 LONGEST_STRETCH = 30
 STRETCHES_PER_SEQUENCE = 3
+MAX_EXCERPTS = 16
 L2_PENALTY = 1.0
 # Texts are scored in pieces of this many bytes divided by the number of languages.
 PIECE_BUDGET = 6 << 20
@@ -104,12 +105,17 @@ def fit_language_model(
 
     All of them are counted for the lexicon, which holds the words that make up ``lexicon_share`` of a
     language or more, and so at most its inverse per language. The field's weights are fitted on at most
-    ``max_texts`` whole texts of ``max_bytes`` together, drawn evenly from the languages.
+    ``max_texts`` texts of ``max_bytes`` together, drawn evenly from the languages. Long texts take part with
+    seeded excerpts, so every language is learned, however long its texts are. Bounds too tight for that are refused.
     """
     text = F.make_valid_utf8(F.col(text_col)).alias("text")
     labelled = docs.select(text, F.col(lang_col).cast("string").alias("group")).dropna()
-    marks = labelled.where(F.col("text").rlike(r"\p{L}")).select(*text_marks(), "group")
-    own_languages, texts = bounded_sample(labelled, marks, max_texts, max_bytes)
+    n_languages = docs.select(lang_col).dropna().distinct().count()
+    if n_languages > min(max_texts, max_bytes // 4):
+        raise ValueError(f"The sample is too small to hold a text of each of {n_languages} languages.")
+    excerpts = labelled.withColumn("text", F.explode(_excerpts(max(max_bytes // max(n_languages, 100), 4), seed)))
+    marks = excerpts.where(F.col("text").rlike(r"\p{L}")).select(*text_marks(), "group")
+    own_languages, texts = bounded_sample(excerpts, marks, max_texts, max_bytes)
     if not own_languages:
         return None
     languages = sorted(set(own_languages))
@@ -125,7 +131,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
 
     Only the text counts, so other nulls and repeated rows make no difference. Ties go to the language that
     sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text without a
-    model. Columns with the two new names are replaced.
+    model. An empty table stays empty. Columns with the two new names are replaced.
     """
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -135,13 +141,31 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     return docs.withColumn(found, verdict).withColumns(added).drop(found)
 
 
-def label_words(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``words``: each lower-cased ``word`` with a letter, its likeliest ``lang`` and that ``probability``."""
+def label_words(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """Add ``words``: each lower-cased ``word`` with a letter, its likeliest ``lang`` and that ``probability``.
+
+    A null text has no words. Without a model the column is null.
+    """
     schema = "array<struct<word: string, lang: string, probability: double>>"
+    if model is None:
+        return docs.withColumn("words", F.lit(None).cast(schema))
     text = F.make_valid_utf8(F.col(text_col))
     return docs.withColumn("words", per_text(model.label, text, schema, PIECE_BUDGET // len(model.languages)))
 
 
+def _excerpts(max_bytes: int, seed: int) -> Column:
+    """The ``text`` itself if it has at most ``max_bytes``, else excerpts that do: at its first letter and at random."""
+    width, text = max_bytes // 4, F.col("text")
+
+    def excerpt(n_characters: Column, number: Column) -> Column:
+        return F.substr(text, 1 + F.pmod(F.xxhash64(F.lit(seed), n_characters, number), n_characters), F.lit(width))
+
+    n_excerpts = F.least(F.octet_length(text) / max_bytes, F.lit(MAX_EXCERPTS - 1)).cast("int")
+    first = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{width - 1}}}+", 0)
+    excerpts = F.array_prepend(F.transform(F.array_repeat(F.length(text), n_excerpts), excerpt), first)
+    return F.when(F.octet_length(text) > max_bytes, excerpts).otherwise(F.array(text))
+
+
 def _lettered_words(texts: pa.Array) -> Words:
     words = bare_words(texts)
     return words.where(pc.match_substring_regex(words.vocabulary, r"\pL"))

@@ -1,12 +1,14 @@
 """The conditional random field: inference against enumeration, and accuracy on held-out and mixed texts."""
 
+import dataclasses
 import itertools
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from scanprep.llm import queries
+from scanprep.llm import language, queries
 from scanprep.llm.chains import forward_backward
 from scanprep.llm.language import fit_language_model, identify_language, label_words
 from tests.llm.corpus import documents_table, prose, sample_folder, sample_rows, texts_table, with_clashing_columns
@@ -86,7 +88,40 @@ def test_odd_rows(spark, model):
     assert sum(row.lang_pred == "und" for row in found) == 3
 
 
+def test_a_language_with_only_very_long_texts_is_learned(spark):
+    rows = [row for row in training_rows() if row[2] != "de"] + [(900, prose(0, 300_000, "de"), "de", "books")]
+    rows.append((901, "😀 1 " * 400_000 + "да нет спасибо", "ru", "logs"))
+    model = fit_language_model(documents_table(spark, rows))
+    assert len(rows[-2][1]) > 2_000_000 and model.languages == [*LANGUAGES, "ru"]
+    unseen = documents_table(spark, [(n, prose(500 + n, 20, lang), lang, None) for n, lang in enumerate(LANGUAGES * 9)])
+    assert identify_language(unseen, model).where("lang_pred != lang").isEmpty()
+    with pytest.raises(ValueError, match="4 languages"):
+        fit_language_model(documents_table(spark, rows), max_texts=3)
+
+
+def test_predictions_equal_a_plain_sum_over_all_labellings(spark, model):
+    texts = [f"{prose(n, 1 + n % 3, 'de')} {prose(n, 1 + n % 4, LANGUAGES[n % 3])}" for n in range(24)]
+    expected = []
+    for n, text in enumerate(texts):
+        words = [pa.array([word.strip(".")]) for word in text.lower().split()]
+        scores = np.array([language._features(word, model.lexicon).times(model.weights, 1)[:, 0] for word in words])
+        shares = np.zeros(3)
+        for path in itertools.product(range(3), repeat=len(words)):
+            moves = model.priors[path[0]] + sum(model.transitions[step] for step in itertools.pairwise(path))
+            shares += np.exp(scores[range(len(path)), path].sum() + moves) * np.bincount(path, minlength=3)
+        expected.append((n, LANGUAGES[shares.argmax()], shares.max() / shares.sum()))
+    found = identify_language(texts_table(spark, enumerate(texts)), model)
+    assert_same_rows(found.select("doc_id", "lang_pred", "score"), expected, tolerance=1e-6)
+
+
+def test_ties_go_to_the_language_that_sorts_first(spark, model):
+    blank = {name: np.zeros_like(getattr(model, name)) for name in ("priors", "weights", "transitions")}
+    found = identify_language(texts_table(spark, [(1, "the and of")]), dataclasses.replace(model, **blank))
+    assert found.first()[2:] == ("de", pytest.approx(1 / 3))
+
+
 def test_without_anything_to_learn_from_all_is_undetermined(spark, model):
     assert fit_language_model(documents_table(spark, [])) is None
     assert identify_language(texts_table(spark, [(1, "the")]), None).first()[2:] == ("und", 0.0)
     assert identify_language(texts_table(spark, []), model).collect() == []
+    assert label_words(texts_table(spark, [(1, "the")]), None).first().words is None
