@@ -4,10 +4,16 @@ Overlapping heuristics each call a document clean or junk, or abstain. Expectati
 Skene, 1979) estimates from their agreement over the whole corpus how accurate each one is on either
 class. The posterior labels then train a linear scorer on hashed word features, which judges every
 document, also those on which the heuristics are silent or divided.
+
+Junk without spaces is one huge word, so long words are also judged by their characters, and a suspect one counts
+for as many words as would fill its place.
 """
 
 from __future__ import annotations
 
+import base64
+import re
+import zlib
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,7 +43,16 @@ WORD_PATTERNS = {
     "long": r"^.{5}",
     "mid_sentence": r"[^.!?。！？।؟\"'\p{Pe}\p{Pf}]$",
 }
-TRAITS = (*WORD_PATTERNS, "shouted", "echo", "recent", "repeated_phrase")
+# What a word of at least BLOB_CHARACTERS may look like. Web addresses and scripts without spaces are no fault.
+BLOB_CHARACTERS = 64
+BLOB_TESTS = {
+    "unbroken": lambda word: "://" not in word and len(word.encode()) < 1.5 * len(word),
+    "encoded": re.compile(r"[A-Za-z0-9+/=_-]+").fullmatch,
+    "monotonous": lambda word: len(zlib.compress(word.encode(), 1)) < len(word.encode()) / 5,
+}
+CHARACTERS_PER_WORD = 6
+SPOILT_EXAMPLES = 16
+TRAITS = (*WORD_PATTERNS, "shouted", *BLOB_TESTS, "echo", "recent", "repeated_phrase")
 
 
 class Labeller(NamedTuple):
@@ -61,6 +76,7 @@ LABELLERS = (
     Labeller("echo", 0.1, 0.35, min_words=3),
     Labeller("recent", 0.2, 0.4, min_words=5),
     Labeller("repeated_phrase", 0.3, 0.6, min_words=10),
+    *(Labeller(trait, 0.1, 0.5) for trait in BLOB_TESTS),
 )
 
 
@@ -106,8 +122,8 @@ class QualityModel:
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is clean: 0 if it has no words."""
         words = split_words(texts)
-        lengths = words.lengths()
-        sums = np.bincount(words.owners, self.weights[_features(words)].sum(axis=0), len(texts))
+        traits, bulk, lengths = _traits(words)
+        sums = np.bincount(words.owners, bulk * self.weights[_features(words, traits)].sum(axis=0), len(texts))
         return pa.array(sigmoid(self.bias + sums / np.maximum(lengths, 1)) * (lengths > 0))
 
 
@@ -117,7 +133,8 @@ def fit_quality_model(
     """Learn from the documents alone.
 
     All of them vote towards the label model. The scorer is fitted on at most ``max_texts`` whole texts of
-    ``max_bytes`` together, drawn evenly from the patterns of votes.
+    ``max_bytes`` together, drawn evenly from the patterns of votes. A few spoilt excerpts of those show it junk
+    without spaces, in case the corpus has none. From an empty table comes a model that keeps every text with a word.
     """
     texts = docs.select(F.make_valid_utf8(F.col(text_col)).alias("text")).dropna()
     pattern = per_text(lambda batch: pa.array(_packed(vote(batch))), "text", "bigint")
@@ -126,14 +143,17 @@ def fit_quality_model(
     tally = marks.groupBy("group").count().toArrow().sort_by("group")
     labels = LabelModel.fit(_unpacked(tally["group"].to_pylist()), tally["count"].to_numpy())
     patterns, sample = bounded_sample(texts, marks, max_texts, max_bytes)
-    return QualityModel(*_fit_scorer(sample, labels.posterior(_unpacked(patterns))), labels)
+    spoilt = _without_spaces(sample[-SPOILT_EXAMPLES:])
+    targets = np.append(labels.posterior(_unpacked(patterns)), np.zeros(len(spoilt)))
+    return QualityModel(*_fit_scorer(pa.concat_arrays([sample, spoilt]), targets), labels)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """Add ``quality_score``, the probability that the whole text is clean, and ``kept``, replacing such columns.
 
     Each row is judged by its text alone, so other nulls and repeated rows make no difference. Being short
-    is no fault, but a null or blank text scores 0. A score equal to the threshold is kept.
+    or long is no fault, but a null or blank text scores 0. A score equal to the threshold is kept. An empty
+    table stays empty.
     """
     score = per_text(model.score, F.make_valid_utf8(F.col(text_col)), "double")
     return docs.withColumn("quality_score", score).withColumn("kept", F.col("quality_score") >= threshold)
@@ -147,34 +167,59 @@ def drop_junk(docs: DataFrame, model: QualityModel, text_col: str = "text", thre
 def vote(texts: pa.Array) -> np.ndarray:
     """The votes of the ``LABELLERS``, one row per text."""
     words = split_words(texts)
-    traits, lengths = _traits(words), words.lengths()
+    traits, bulk, lengths = _traits(words)
     votes = []
     for labeller in LABELLERS:
         has_trait = (traits & (1 << TRAITS.index(labeller.trait))) != 0
-        share = np.bincount(words.owners[has_trait], minlength=len(texts)) / np.maximum(lengths, 1)
+        share = np.bincount(words.owners[has_trait], bulk[has_trait], len(texts)) / np.maximum(lengths, 1)
         cases = [lengths < labeller.min_words, share >= labeller.junk_from, share <= labeller.clean_up_to]
         votes.append(np.select(cases, [ABSTAIN, JUNK, CLEAN], ABSTAIN))
     return np.column_stack(votes)
 
 
-def _traits(words: Words) -> np.ndarray:
-    """For each word in running order, one bit per entry of ``TRAITS``."""
+def _traits(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each running word's ``TRAITS`` as bits, how many words it counts for, and the sum of that for each text."""
     looks = [pc.match_substring_regex(words.vocabulary, pattern) for pattern in WORD_PATTERNS.values()]
     looks.append(pc.and_(pc.utf8_is_upper(words.vocabulary), pc.greater(pc.utf8_length(words.vocabulary), 2)))
     own = sum(look.to_numpy(zero_copy_only=False).astype(np.uint16) << bit for bit, look in enumerate(looks))
+    sizes, bulk = pc.utf8_length(words.vocabulary).to_numpy(), np.ones(len(words.vocabulary), np.float32)
+    for code in np.flatnonzero(sizes >= BLOB_CHARACTERS):
+        for trait, has_trait in BLOB_TESTS.items():
+            if has_trait(words.vocabulary[code].as_py()):
+                own[code], bulk[code] = own[code] | 1 << TRAITS.index(trait), sizes[code] // CHARACTERS_PER_WORD
     # The same word gets another identity in each text.
     identity = scramble(((words.owners + 1) << 32 | words.codes).astype(np.uint64))
     back = [np.pad(identity, (distance, 0))[: len(identity)] for distance in (1, 2, 3)]
     phrase = scramble(scramble(back[1]) + back[0]) + identity
     in_context = [identity == back[0], (identity == back).any(axis=0), pd.Series(phrase).duplicated().to_numpy()]
-    return own[words.codes] + sum(flag.astype(np.uint16) << bit for bit, flag in enumerate(in_context, len(looks)))
+    in_place = sum(flag.astype(np.uint16) << bit for bit, flag in enumerate(in_context, TRAITS.index("echo")))
+    bulk = bulk[words.codes]
+    return own[words.codes] + in_place, bulk, np.bincount(words.owners, bulk, words.n_texts)
+
+
+def _without_spaces(texts: pa.Array) -> pa.Array:
+    """Junk made of each text's start: run together, in hex, in Base64, and a few characters repeated."""
+    spoilt = []
+    for start in pc.utf8_slice_codeunits(texts, 0, 16 * BLOB_CHARACTERS).to_pylist():
+        joined, packed = "".join(start.split()), zlib.compress(start.encode())
+        foreign = "".join(chr(ord("一") + byte) for byte in packed[-3:])
+        spoilt += [joined, packed.hex(), base64.b64encode(packed).decode(), joined[:5] * 99, foreign * 99]
+    return pa.array([text for text in spoilt if _is_blob(text)], pa.string())
 
 
-def _features(words: Words) -> np.ndarray:
-    """Three hashed features of each word: itself, its traits, and those together with its predecessor's."""
-    traits = _traits(words).astype(np.uint64) + 1
+def _is_blob(word: str) -> bool:
+    return len(word) >= BLOB_CHARACTERS and any(has_trait(word) for has_trait in BLOB_TESTS.values())
+
+
+def _features(words: Words, bits: np.ndarray) -> np.ndarray:
+    """Three hashed features of each word: itself, its traits, and those together with its predecessor's.
+
+    No blob is ever seen twice, so all of them count as one and the same word.
+    """
+    is_blob = bits & sum(1 << TRAITS.index(trait) for trait in BLOB_TESTS) != 0
+    traits = bits.astype(np.uint64) + 1
     previous = np.roll(traits, 1) * (np.diff(words.owners, prepend=-1) == 0)
-    hashes = np.stack([words.hashes(), scramble(traits), scramble(traits << 32 | previous)])
+    hashes = np.stack([words.hashes() * ~is_blob, scramble(traits), scramble(traits << 32 | previous)])
     return (hashes & (N_FEATURES - 1)).view(np.int64)
 
 
@@ -183,9 +228,11 @@ def _fit_scorer(texts: pa.Array, targets: np.ndarray) -> tuple[np.ndarray, float
     entries = []
     for piece in pieces(texts):
         words = split_words(texts.take(piece))
-        cells, counts = np.unique(words.owners * N_FEATURES + _features(words), return_counts=True)
+        traits, bulk, lengths = _traits(words)
+        cells, places = np.unique(words.owners * N_FEATURES + _features(words, traits), return_inverse=True)
         owners, features = np.divmod(cells, N_FEATURES)
-        entries.append((piece[owners], features, counts / words.lengths()[owners]))
+        counts = np.bincount(places.ravel(), np.broadcast_to(bulk, places.shape).ravel())
+        entries.append((piece[owners], features, counts / lengths[owners]))
     rows, features, values = map(np.concatenate, zip(*entries))
     seen, columns = np.unique(features, return_inverse=True)
     n = max(len(texts), 1)

@@ -1,11 +1,16 @@
 """The weak-label classifier: its label model on simulated votes, and its accuracy on labels that it never sees."""
 
+import base64
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from scanprep.llm import queries
+from scanprep.llm import quality, queries
 from scanprep.llm.fitting import bounded_sample, text_marks
 from scanprep.llm.quality import LabelModel, drop_junk, fit_quality_model, score_quality
+from scanprep.llm.words import split_words
 from tests.llm.corpus import junk, prose, sample_folder, sample_rows, texts_table, with_clashing_columns
 from tests.support.checks import assert_same_rows
 
@@ -48,6 +53,33 @@ def test_scorer_judges_texts_that_it_has_not_seen(spark, model):
     assert_same_rows(drop_junk(texts_table(spark, rows + spoilt), model), rows)
 
 
+@pytest.mark.parametrize("is_in_corpus", [False, True])
+def test_junk_without_spaces_goes_but_scripts_without_spaces_stay(spark, model, is_in_corpus):
+    # All of these are made up for the test.
+    noise = random.Random(0).randbytes(3000)
+    blob = base64.b64encode(noise).decode()
+    spoilt = ["a" * 5000, noise.hex(), blob, base64.encodebytes(noise).decode(), "buynow," * 800, "快来买吧" * 500]
+    spoilt.append(f"{prose(1, 30)} {blob}")
+    chinese = "今天早上我们沿着河边散步，看见几位老人在树下下棋。孩子们背着书包走向学校，路边的小店已经开门，空气里有热豆浆的香味。到了中午，天色转阴，大家便回家休息了。"
+    japanese = "昨日は友達と一緒に山へ登りました。朝早く駅に集まり、バスで登山口まで行きました。頂上からは遠くの海がよく見えて、みんなでお弁当を食べながら長い時間話をしました。"
+    clean = [chinese, japanese, f"{prose(2, 40)} https://example.org/{blob[:300]}", f"{prose(3, 200)} {blob[:80]}"]
+    if is_in_corpus:
+        model = fit_quality_model(texts_table(spark, enumerate(training_texts() + spoilt + clean)))
+    assert_same_rows(drop_junk(texts_table(spark, enumerate(clean + spoilt)), model), enumerate(clean))
+
+
+def test_scores_equal_a_plain_sum_over_the_words_of_each_text(spark, model):
+    texts, expected = [*training_texts()[::9], "x" * 600 + " and some words"], []
+    for n, text in enumerate(texts):
+        words = split_words(pa.array([text]))
+        features = quality._features(words, quality._traits(words)[0]).T
+        bulk = [len(word) // 6 if len(word) >= 64 else 1 for word in text.split()]
+        total = sum(count * float(model.weights[feature]) for count, own in zip(bulk, features) for feature in own)
+        expected.append((n, 1 / (1 + np.exp(-model.bias - total / sum(bulk)))))
+    scored = score_quality(texts_table(spark, enumerate(texts)), model)
+    assert_same_rows(scored.select("doc_id", "quality_score"), expected, tolerance=1e-5)
+
+
 def test_model_does_not_depend_on_partitions_or_row_order(spark, model):
     shuffled = texts_table(spark, enumerate(reversed(training_texts()))).repartition(7)
     assert np.array_equal(fit_quality_model(shuffled).weights, model.weights)
