@@ -29,6 +29,8 @@ from scanprep.session import materialize, shuffle_partitions
 # Rotated unit vectors are rounded to this grid. Distances on it are whole numbers, exact even as 32-bit
 # floats, so all tasks agree on which block finds a pair first. The budget allows for the rounding.
 GRID = 1024
+# Each block gets a copy of every vector, so longer vectors get wider blocks rather than more of them.
+MAX_BLOCKS = 8
 # Cell borders are medians of a sample, which only decides how even the cells are.
 MAX_CELL_DEPTH = 12
 SAMPLE_PER_CELL = 16
@@ -55,7 +57,8 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do
     vectors of different lengths. A row without an id links with nothing, gets a null component and is
-    kept. Rows that share an id each come back and count as separate partners, but share a component.
+    kept. Rows that share an id each come back and count as separate partners, but share a component. An
+    empty table stays empty.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
@@ -107,7 +110,8 @@ def _on_grid(seed: int) -> Column:
 def _blocks(n_dims: int, min_cosine: float, block_dims: int) -> list[tuple[slice, int]]:
     """Each block's coordinates, and its share of the squared grid distance that a link may span."""
     reach = GRID * math.sqrt(2 - 2 * min_cosine) + math.sqrt(n_dims) + 1
-    spans = [slice(start, min(start + block_dims, n_dims)) for start in range(0, n_dims, block_dims)]
+    width = max(block_dims, math.ceil(n_dims / MAX_BLOCKS))
+    spans = [slice(start, min(start + width, n_dims)) for start in range(0, n_dims, width)]
     return [(span, math.ceil(reach**2 * (span.stop - span.start) / n_dims)) for span in spans]
 
 
@@ -218,7 +222,8 @@ def _median_cuts(points: np.ndarray, depth: int) -> list[np.ndarray]:
 
 def _cells_in_reach(points: np.ndarray, cuts: list[np.ndarray], budget: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a point and a cell within squared distance ``budget``. Each point's own cell comes first, in order."""
-    who, cells, gaps = np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(points.shape, np.float32)
+    who, cells = np.arange(len(points)), np.zeros(len(points), np.int64)
+    gaps = np.zeros(points[:, : len(cuts)].shape, np.float32)
     for level, borders in enumerate(cuts):
         axis = level % points.shape[1]
         offsets = points[who, axis] - borders[cells]

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 
+from scanprep.llm import embedding_duplicates as subspaces
 from scanprep.llm import queries
 from scanprep.llm.embedding_duplicates import embedding_duplicates
 from scanprep.sources.tables import small_table
@@ -40,6 +41,16 @@ def test_no_link_is_lost_between_cells_or_tiles(spark, no_broadcast):
     assert_same_rows(embedding_duplicates(table, values_per_cell=4000), brute_force(ids, vectors.astype(float)))
 
 
+def test_long_vectors_match_brute_force_with_few_copies(spark, monkeypatch):
+    rng, into_tiles, shipped = np.random.default_rng(1), subspaces._into_tiles, []
+    monkeypatch.setattr(subspaces, "_into_tiles", lambda *given: shipped.append(into_tiles(*given)) or shipped[0])
+    vectors = (np.repeat(rng.normal(size=(1000, 768)), 3, axis=0) + rng.normal(size=(3000, 768)) / 3).astype("f4")
+    expected = brute_force(list(range(3000)), vectors.astype(float))
+    assert 1000 < sum(n_links for _, n_links, *_ in expected) < 5000
+    assert_same_rows(embedding_duplicates(vectors_table(spark, enumerate(vectors), "float")), expected)
+    assert shipped[0].count() <= 13 * len(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [math.inf, 0.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [1e300, 0.0]), (11, [1e-300, 0.0]), (12, [1.0, 0.0, 0.0])]
