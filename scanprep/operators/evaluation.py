@@ -104,6 +104,14 @@ def confusion_matrix(cells: DataFrame, classes: Sequence[str], by: Sequence[str]
     )
 
 
+def flat_confusion(cells: DataFrame, num_classes: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each evaluation's K x K counts as one array ``confusion``, row by row with the truth as the row."""
+    place = (F.col("y_true") * num_classes + F.col("y_pred")).cast("int")
+    seen = F.map_from_entries(F.collect_list(F.when(place.isNotNull(), F.struct(place, "n")))).alias("seen")
+    counts = F.transform(F.sequence(F.lit(0), F.lit(num_classes**2 - 1)), lambda n: F.zeroifnull(F.col("seen")[n]))
+    return cells.groupBy(*by).agg(seen).select(*by, counts.alias("confusion"))
+
+
 def one_vs_rest_counts(cells: DataFrame, num_classes: int, by: Sequence[str] = ()) -> DataFrame:
     """``tp``, ``fp``, ``fn`` and ``tn`` for every ``class_index``, seen or not."""
     own, n = F.col("class_index"), F.col("n")

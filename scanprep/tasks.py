@@ -72,10 +72,11 @@ def sum_over_rows(df: DataFrame, term: Callable[..., np.ndarray], length: int) -
     return sum_over_tasks(df, partial(starmap, term), length)
 
 
-def sum_over_tasks(df: DataFrame, terms: Terms, length: int) -> np.ndarray:
+def sum_over_tasks(df: DataFrame, terms: Terms, length: int, n_tasks: int | None = None) -> np.ndarray:
     """Add up the vectors that ``terms`` makes of each task's rows.
 
     The sums are merged as a tree, so that no process receives more than a bounded number and volume of them.
+    Give ``n_tasks`` if ``df`` is shuffled, since asking Spark for that number would run the shuffle.
     """
 
     def partial_sums(table: DataFrame, vectors_of: Terms) -> DataFrame:
@@ -86,7 +87,7 @@ def sum_over_tasks(df: DataFrame, terms: Terms, length: int) -> np.ndarray:
         return table.mapInArrow(add, "subtotal binary")
 
     sums_per_task = max(2, min(MAX_SUMS_PER_TASK, MAX_SUMMED_VALUES // length))
-    sums, n_sums = partial_sums(df, terms), df.rdd.getNumPartitions()
+    sums, n_sums = partial_sums(df, terms), n_tasks or df.rdd.getNumPartitions()
     while n_sums > sums_per_task:
         n_sums = math.ceil(n_sums / sums_per_task)
         sums = partial_sums(sums.repartition(n_sums), partial(starmap, np.frombuffer))

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from scanprep.models import ImageModel
-from scanprep.networks import read_network
-from scanprep.operators.finetuning import Schedule, balanced_draws
+from scanprep.networks import network_input, read_network
+from scanprep.operators.finetuning import Optimizer, Schedule, with_head_for
+from scanprep.operators.sampling import balanced_batches
 from scanprep.plans import classification, evaluation, vision
 from scanprep.queries import images
-from scanprep.sources.tables import read_published, read_table
+from scanprep.sources.tables import read_published, read_table, small_table
 from tests.support import awkward, builders
 from tests.support import brute_force as brute
 from tests.support.checks import assert_same_rows, rows_of, settings_changed, write_folder
@@ -73,12 +74,54 @@ def test_every_object_is_classified_or_has_a_reason(spark, study, pretrained, pl
     assert_same_rows(others.select("path").union(found.select("path")), zip(brute.files_of(study, "archive_objects")))
 
 
-def test_draws_are_balanced_and_pass_over_no_image(spark):
-    rows = spark.range(3000).selectExpr("string(id) AS path", "int(id < 30) AS y_true")
-    schedule = Schedule(steps_per_epoch=2)
-    draws = np.array(rows_of(rows.select([balanced_draws([2970, 30, 0], step, schedule) for step in range(4)])))
-    assert draws[:30].sum(axis=0) == pytest.approx(750) and draws[30:].sum(axis=0) == pytest.approx(750, rel=0.1)
-    assert draws.sum(axis=1).min() == 1
+def test_a_head_of_another_shape_is_replaced_and_a_missing_array_refused(spark, pretrained):
+    network = read_network(spark, *pretrained)
+    new = with_head_for(network, list("abcdefghijklmnopqrst")).weights
+    assert new["head.weight"].shape == (32, 20) and new["head.weight"].std() == pytest.approx(2e-5, rel=0.1)
+    reordered = with_head_for(network, network.classes[::-1]).weights
+    assert np.array_equal(reordered["head.weight"], network.weights["head.weight"][:, ::-1])
+    del network.weights["block1.up.bias"]
+    with pytest.raises(ValueError, match="block1.up.bias"):
+        with_head_for(network, network.classes)
+
+
+def test_each_layer_moves_at_a_share_of_the_rate_above_it(spark, pretrained):
+    network = read_network(spark, *pretrained)
+    network = network._replace(weights={name: np.ones_like(array) for name, array in network.weights.items()})
+    optimizer, size = Optimizer(network, Schedule()), sum(array.size for array in network.weights.values())
+    values = np.zeros((3, size))
+    optimizer.update(values, -np.ones(size), rate=0.005, n_updates=1)
+    steps = {name.split(".")[0]: array.mean() for name, array in optimizer.weights_in(values).items()}
+    depths = {"head": 0, "norm": 0, "block1": 1, "block0": 2, "patch": 3, "position": 3}
+    assert steps == pytest.approx({name: 0.005 * 0.65**depth for name, depth in depths.items()}, rel=1e-4)
+
+
+def test_one_lane_equals_a_plain_loop_with_an_update_per_balanced_batch(spark, pretrained, tmp_path):
+    pictures = {f"train/{'ab'[n < 3]}/{n}.png": builders.volume(1, 6, 8, 3, seed=n)[0] for n in range(13)}
+    tree = write_folder(tmp_path / "tree", {path: builders.png(picture) for path, picture in pictures.items()})
+    vision.finetune_vision_model(spark, tree, *pretrained, f"{tmp_path}/out", epochs=2, batch_size=4, lanes=1)
+    tuned = read_network(spark, f"{tmp_path}/out/model/checkpoint", f"{tmp_path}/out/model/weights")
+
+    network, schedule = with_head_for(read_network(spark, *pretrained), "ab"), Schedule(2, 4, lanes=1)
+    optimizer, session = Optimizer(network, schedule), onnxruntime.InferenceSession(bytes(network.backward))
+    values = np.pad(np.concatenate(list(network.weights.values()), None)[None], ((0, 2), (0, 0)))
+    labelled = small_table(spark, [(path, brute.label_of(path)) for path in pictures], "path string, label string")
+    draws = np.reshape(sorted(rows_of(balanced_batches(labelled, "label", "path", 4, 2))), (6, 4, 5))
+    for step, batch in enumerate(draws):
+        inputs = {"pixels": np.stack([network_input(pictures[path]) for path in batch[:, 3]])}
+        inputs |= {"targets": np.float32(batch[:, 4:] == ["a", "b"]) / 4, **optimizer.weights_in(values)}
+        gradient = np.concatenate(session.run([f"grad.{name}" for name in network.weights], inputs), None)
+        optimizer.update(values, gradient, schedule.rate(1 + step // 3, step % 3, 3), step + 1)
+    for name, expected in optimizer.weights_in(values).items():
+        np.testing.assert_allclose(tuned.weights[name], expected, atol=1e-4)
+
+
+def test_too_few_images_for_a_batch_leave_the_network_untrained(spark, pretrained, tmp_path):
+    paths = ["train/a/1.png", "val/a/1.png", "val/b/1.png", "review/other/1.png"]
+    tree = write_folder(tmp_path / "tree", dict.fromkeys(paths, builders.png(builders.volume(1)[0])))
+    report = vision.finetune_vision_model(spark, tree, *pretrained, f"{tmp_path}/out", ["a", "b"]).collect()
+    by_truth = {row.split_name: (row.epoch, *np.reshape(row.confusion, (2, 2)).sum(axis=1)) for row in report}
+    assert by_truth == {"train": (0, 1, 0), "val": (0, 1, 1), "review": (0, 0, 0)}
 
 
 def test_finetuning_trains_every_layer_and_learns_the_new_classes(spark, sample_study, pretrained, tmp_path):
@@ -87,12 +130,13 @@ def test_finetuning_trains_every_layer_and_learns_the_new_classes(spark, sample_
     by_split = {row.split_name: row for row in report.collect()}
     assert sum(row.n + row.n_left_out for row in by_split.values()) == len(brute.pictures(sample_study))
     assert by_split["test"].top1 >= 0.6 and by_split["test"].sensitivity >= 0.6
+    assert all(sum(row.confusion[::21]) / row.n == pytest.approx(row.top1) for row in by_split.values())
 
     checkpoint, weights = f"{tmp_path}/model/checkpoint", f"{tmp_path}/model/weights"
     before, after = read_network(spark, *pretrained).weights, read_network(spark, checkpoint, weights).weights
     assert not any(np.array_equal(before[name], after[name]) for name in before if name.endswith("weight"))
     reloaded = evaluation.evaluate_network(spark, tree, checkpoint, f"{tmp_path}/again", weights)
-    assert_same_rows(reloaded, report.drop("epoch"), tolerance=1e-4)
+    assert_same_rows(reloaded, report.drop("epoch", "confusion"), tolerance=1e-4)
 
 
 def test_finetuning_is_the_same_however_the_images_are_cut_up(spark, pretrained, tmp_path):
@@ -104,11 +148,11 @@ def test_finetuning_is_the_same_however_the_images_are_cut_up(spark, pretrained,
     }
     packed = spark.createDataFrame(list(files.items()), "path string, content binary")
     reports = []
-    for partitions, arrow_rows, batch_size in ((1, 10_000, 16), (4, 3, 5)):
+    for partitions, arrow_rows in ((1, 10_000), (4, 3)):
         tree, out = f"{tmp_path}/tree{partitions}.parquet", f"{tmp_path}/out{partitions}"
         packed.repartition(partitions).write.parquet(tree)
         with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(arrow_rows)}):
-            options = {"epochs": 3, "steps_per_epoch": 2, "batch_size": batch_size}
+            options = {"epochs": 3, "batch_size": 5, "lanes": 3}
             reports.append(vision.finetune_vision_model(spark, tree, *pretrained, out, **options))
     assert_same_rows(reports[0].select("split_name", "n", "n_left_out"), [("train", 42, 0), ("val", 21, 0)])
     assert_same_rows(*reports, tolerance=1e-4)
