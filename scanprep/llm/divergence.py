@@ -8,7 +8,6 @@ So no task holds a whole source, language or vocabulary, and nothing is joined t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,16 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanprep.functions.numbers import exact, floor_div, total
+from scanprep.functions.numbers import exact, floor_div
 from scanprep.llm.blocks import bytes_and_offsets, folding_table, from_bytes, in_blocks, text_or_empty
 from scanprep.llm.words import split_words
 from scanprep.operators.joins import join_skewed
-from scanprep.session import materialize, shuffle_partitions
+from scanprep.session import materialize
 
 # Shares are whole billionths, so every sum is exact in any order.
 SHARE_UNITS = 1_000_000_000
 TALLY_BYTES = 16 << 20
-CELLS_PER_TASK = 8
 
 _FOLDING = folding_table("")
 _TALLIES = "lang string, term string, n_docs bigint, n bigint, sources array<string>, counts array<bigint>"
@@ -148,12 +146,7 @@ def _share(count: Column, total_col: str, audit: Audit) -> Column:
 def _distances(shares: DataFrame, groups: DataFrame, audit: Audit) -> DataFrame:
     """Both directions of every pair of sources in a language, with their distance as ``value``."""
     source_blocks = F.ceil(F.col("n_sources") / audit.sources_per_block)
-    # Blocks of terms shrink until the cube has enough cells to keep all tasks evenly busy.
-    volume = groups.agg(total(F.col("n_terms") / F.col("n_sources") * source_blocks * (source_blocks + 1) / 2))
-    n_cells = CELLS_PER_TASK * shuffle_partitions(groups.sparkSession)
-    depth = min(math.floor(volume.first()[0] / n_cells) + 1, audit.terms_per_block)
-    term_blocks = F.greatest(F.ceil(F.col("n_terms") / depth), F.lit(1))
-
+    term_blocks = F.greatest(F.ceil(F.col("n_terms") / audit.terms_per_block), F.lit(1))
     used = shares.withColumn("term_block", F.pmod(F.xxhash64("term"), term_blocks))
     # A row without a term tells each cell of a source the share of all terms that the source does not use.
     unused = {"term": F.lit(None).cast("string"), "share": _share(F.lit(0), "group_total", audit)}
