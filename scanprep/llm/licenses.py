@@ -12,15 +12,18 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanprep.llm.arrays import let
 from scanprep.llm.frames import attach, document_key, group_size, join_groups
 from scanprep.llm.license_notices import TERMS
 from scanprep.operators.joins import join_skewed
 from scanprep.session import materialize
 
 WORD = r"[\p{L}\p{N}]+"
+# "All rights reserved" within this many words of a grant is only part of its copyright line.
+WORDS_BESIDE = 40
 
 
 @dataclass(frozen=True)
@@ -48,11 +51,18 @@ def find_notices(
 ) -> DataFrame:
     """One row per document and licence stated in it: ``key``, ``license``, ``terms``, ``containment``, ``near_word``.
 
-    ``templates`` has ``license``, ``family``, ``terms`` and ``text``; ``key.id`` is the document's id. Where
-    several licences of a family match a document, the best contained stay, all of them on a tie. The notice
-    lies at or soon after word number ``near_word``. Case and punctuation are ignored. Texts and templates
-    shorter than a shingle, or null, match nothing, and repeated rows of either table count once.
+    ``templates`` has ``license``, ``terms`` and ``text``; ``key.id`` is the document's id. A match's strength is
+    the shingles that it finds less those that it misses. It gives way to a stronger one that finds all the same
+    shingles, as the two-clause BSD text does inside the three-clause one; on a tie both stay. A reservation of all
+    rights gives way to a grant beside it. The notice lies at or soon after word number ``near_word``.
+
+    Case and punctuation are ignored, and texts of any length are searched whole. Null texts and templates match
+    nothing, repeated rows of either table count once, and an empty table has no matches. A template with fewer
+    words than a shingle is refused.
     """
+    n_words = F.regexp_count("text", F.lit(WORD))
+    if too_short := templates.where(n_words.between(1, search.shingle_words - 1)).select("text").take(1):
+        raise ValueError(f"The template {too_short[0].text!r} needs more words, or the search shorter shingles.")
     known = materialize(_template_sets(templates, search))
     vocabulary = materialize(known.select(F.explode("wording").alias("shingle"), "stride", "smallest").distinct())
     texts = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
@@ -61,18 +71,22 @@ def find_notices(
     windows = hits.groupBy("key", "stride", "smallest", "window").agg(
         F.struct("stride", "smallest", F.sort_array(F.collect_set("shingle")).alias("shingles")).alias("content"),
         F.min("position").alias("near_word"),
+        F.max("position").alias("far_word"),
     )
     is_full_enough = F.size("content.shingles") / F.col("smallest") >= search.threshold
-    windows = materialize(windows.where(is_full_enough).select("key", "near_word", "content"))
+    windows = materialize(windows.where(is_full_enough).select("key", "near_word", "far_word", "content"))
     # Windows around the same notice have the same content, which is searched once.
     contents = materialize(windows.groupBy("content").agg(group_size()))
     matches = (
         join_groups(windows, _contained_templates(contents, known, search), "content", "key")
-        .groupBy("key", "family", "license", "terms")
-        .agg(F.max("containment").alias("containment"), F.min("near_word").alias("near_word"))
-        .withColumn("best", F.max("containment").over(Window.partitionBy("key", "family")))
+        .groupBy("key", "template", "license", "terms")
+        .agg(F.max("fit").alias("fit"), F.min("near_word").alias("near_word"), F.max("far_word").alias("far_word"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("license", "terms", "fit", "near_word", "far_word")).alias("matches"))
     )
-    return matches.where(F.col("containment") == F.col("best")).drop("family", "best")
+    standing = matches.select("key", F.inline(let(_unexplained(F.col("matches")), _without_overridden_reservations)))
+    best = [F.max("fit.containment").alias("containment"), F.min("near_word").alias("near_word")]
+    return standing.groupBy("key", "license", "terms").agg(*best)
 
 
 def scan_licenses(
@@ -98,6 +112,29 @@ def scan_licenses(
     return scanned.withColumns({name: F.coalesce(name, value) for name, value in none.items()})
 
 
+def _unexplained(matches: Column) -> Column:
+    def explains(other: Column, own: Column) -> Column:
+        return (other["strength"] > own["strength"]) & (F.size(F.array_except(own["found"], other["found"])) == 0)
+
+    return F.filter(matches, lambda own: ~F.exists(matches, lambda other: explains(other["fit"], own["fit"])))
+
+
+def _without_overridden_reservations(matches: Column) -> Column:
+    """A reservation stands if its first or its last occurrence has no grant beside it."""
+
+    def is_grant(match: Column) -> Column:
+        return ~match["terms"].eqNullSafe(TERMS[-1])
+
+    def is_by_a_grant(word: Column) -> Column:
+        grants = F.filter(matches, is_grant)
+        return F.exists(grants, lambda own: F.greatest(own["near_word"] - word, word - own["far_word"]) <= WORDS_BESIDE)
+
+    def stands(match: Column) -> Column:
+        return is_grant(match) | ~is_by_a_grant(match["near_word"]) | ~is_by_a_grant(match["far_word"])
+
+    return F.filter(matches, stands)
+
+
 def _contained_templates(contents: DataFrame, known: DataFrame, search: NoticeSearch) -> DataFrame:
     """Each window ``content`` with the templates that its bands retrieve and its exact shingles confirm."""
     most_bands = search.n_bands(2 * F.col("stride"), F.col("smallest"))
@@ -106,10 +143,12 @@ def _contained_templates(contents: DataFrame, known: DataFrame, search: NoticeSe
     own_buckets = _buckets("shingles", search.n_bands(F.size("shingles"), F.col("smallest")), search)
     probes = materialize(named.select("content_hash", "content.*").select("content_hash", own_buckets))
     retrieved = materialize(join_skewed(probes, index, "bucket").drop("bucket").distinct())
-    containment = F.size(F.array_intersect("wording", "content.shingles")) / F.size("wording")
-    pairs = join_skewed(retrieved, known, "template").join(named, "content_hash").withColumn("containment", containment)
-    confirmed = pairs.where(F.col("containment") >= search.threshold)
-    return materialize(confirmed.select("content", "group_size", "family", "license", "terms", "containment"))
+    pairs = join_skewed(retrieved, known, "template").join(named, "content_hash")
+    pairs = pairs.withColumn("found", F.array_intersect("content.shingles", "wording"))
+    strength, containment = 2 * F.size("found") - F.size("wording"), F.size("found") / F.size("wording")
+    fit = F.struct(strength.alias("strength"), containment.alias("containment"), "found").alias("fit")
+    confirmed = pairs.where(containment >= search.threshold)
+    return materialize(confirmed.select("content", "group_size", "template", "license", "terms", fit))
 
 
 def _shingles(texts: DataFrame, search: NoticeSearch) -> DataFrame:
@@ -123,7 +162,7 @@ def _shingles(texts: DataFrame, search: NoticeSearch) -> DataFrame:
 
 def _template_sets(templates: DataFrame, search: NoticeSearch) -> DataFrame:
     """Each template's ``wording`` as a set, its class's ``stride`` in words, and the ``smallest`` set of that class."""
-    described = ["license", "family", "terms"]
+    described = ["license", "terms"]
     numbered = templates.select(*described, "text", F.xxhash64(*described, "text").alias("template"))
     stride = F.pow(2, F.length(F.bin(F.max("position") + search.shingle_words - 1))).cast("long")
     sets = _shingles(numbered, search).groupBy("template", *described)

@@ -1,10 +1,14 @@
 """The windowed search against comparing every window with every template."""
 
 import re
+import textwrap
+from collections import namedtuple
+
+import pytest
 
 from scanprep.llm import queries
 from scanprep.llm.license_notices import common_notices, notices
-from scanprep.llm.licenses import find_notices, scan_licenses
+from scanprep.llm.licenses import NoticeSearch, find_notices, scan_licenses
 from scanprep.sources.tables import small_table
 from tests.llm.corpus import (
     assert_only_built_in_functions,
@@ -17,7 +21,8 @@ from tests.llm.corpus import (
 )
 from tests.support.checks import assert_same_rows, written_tables
 
-TEMPLATES = "license string, family string, terms string, text string"
+TEMPLATES = "license string, terms string, text string"
+Match = namedtuple("Match", "name reserves share strength found first last")
 
 
 def shingles_of(text):
@@ -27,22 +32,28 @@ def shingles_of(text):
 
 def brute_force(text, templates):
     """The containment of each licence that a text states."""
-    own, best = shingles_of(text), {}
+    own, matches = shingles_of(text), []
     anywhere = set(own)
-    for name, family, wording in templates:
-        stride, wanted = 1 << (len(wording) + 1).bit_length(), set(wording)
-        if wanted & anywhere:
-            common = max(len(wanted & set(own[start : start + 2 * stride])) for start in range(0, len(own), stride))
-            best[family, name] = max(best.get((family, name), 0), common / len(wanted))
-    return {
-        name: share
-        for (family, name), share in best.items()
-        if share >= max(0.8, *(other for (kin, _), other in best.items() if kin == family))
-    }
+    for name, terms, stride, wanted in templates:
+        if len(wanted & anywhere) / len(wanted) < 0.8:
+            continue
+        of_class = set().union(*(shingles for *_, other_stride, shingles in templates if other_stride == stride))
+        starts = range(-stride, len(own), stride)
+        windows = [range(max(start, 0), min(start + 2 * stride, len(own))) for start in starts]
+        fits = [(wanted & {own[n] for n in window}, [n for n in window if own[n] in of_class]) for window in windows]
+        if fits := [fit for fit in fits if len(fit[0]) / len(wanted) >= 0.8]:
+            found, places = max((found for found, _ in fits), key=len), [n for _, hits in fits for n in hits]
+            share, strength = len(found) / len(wanted), 2 * len(found) - len(wanted)
+            matches.append(Match(name, terms == "reserved", share, strength, found, min(places), max(places)))
+    matches = [a for a in matches if not any(b.strength > a.strength and a.found <= b.found for b in matches)]
+    granted = {n for grant in matches if not grant.reserves for n in range(grant.first - 40, grant.last + 41)}
+    standing = [match for match in matches if not (match.reserves and {match.first, match.last} <= granted)]
+    return {match.name: match.share for match in sorted(standing, key=lambda match: match.share)}
 
 
 def shingled(templates):
-    return [(name, family, shingles_of(text)) for name, family, _, text in templates]
+    sets = [(name, terms, shingles_of(text)) for name, terms, text in templates]
+    return [(name, terms, 1 << (len(wording) + 1).bit_length(), set(wording)) for name, terms, wording in sets]
 
 
 def test_query_matches_brute_force_without_python(spark):
@@ -56,8 +67,8 @@ def test_query_matches_brute_force_without_python(spark):
 
 
 def test_edited_notices_are_found_at_every_offset(spark, no_broadcast):
-    templates = [(f"L{seed}", f"L{seed}", "permissive", prose(seed, 12 + 9 * seed)) for seed in range(12)]
-    stated = [edited(text, n, n % 8) for n in range(24) for *_, text in templates] + [templates[3][3]] * 150
+    templates = [(f"L{seed}", "permissive", prose(seed, 12 + 9 * seed)) for seed in range(12)]
+    stated = [edited(text, n, n % 8) for n in range(24) for *_, text in templates] + [templates[3][2]] * 150
     stated.append(" ".join(text for *_, text in templates))
     docs = [(n, f"{prose(100 + n, 1 + n % 70)} {notice} {prose(900 + n, 40)}") for n, notice in enumerate(stated)]
     expected = [(n, *match) for n, text in docs for match in brute_force(text, shingled(templates)).items()]
@@ -70,15 +81,63 @@ def test_every_known_wording_names_its_own_licence_and_no_relative(spark):
     wordings = list(notices())
     docs = [(n, f"{prose(n, 30)}\n{text}\n{prose(n, 9)}") for n, (*_, text) in enumerate(wordings)]
     scanned = scan_licenses(texts_table(spark, docs), common_notices(spark))
-    expected = [(n, [name], terms) for n, (name, _, terms, _) in enumerate(wordings)]
+    expected = [(n, [name], terms) for n, (name, terms, _) in enumerate(wordings)]
+    assert_same_rows(scanned.select("doc_id", "licenses", "terms"), expected)
+
+
+def test_notices_as_projects_write_them_give_just_their_own_licence(spark):
+    def adapted(name, *changes):
+        text = max((text for own, _, text in notices() if own == name), key=len)
+        for old, new in changes:
+            assert old in text
+            text = text.replace(old, new)
+        return text
+
+    # The holders are made up for the test.
+    numbers = ("Redistributions of", "1. Redistributions of"), ("Redistributions in", "2. Redistributions in")
+    holder = ("Neither the name of the copyright holder", "3. Neither the name of Acme Inc."), ("holder or", "owner or")
+    gnu = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {0} Public "
+        "License as published by the Free Software Foundation; either version {1} of the License, or (at your option) "
+        "any later version. See the GNU {0} Public License for more details."
+    )
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
+    cases = [
+        ("BSD-2-Clause", adapted("BSD-2-Clause", *numbers, ("the copyright holders and contributors", "the author"))),
+        ("BSD-3-Clause", adapted("BSD-3-Clause", *numbers, *holder)),
+        ("BSD-3-Clause", adapted("BSD-3-Clause", *holder).partition("This software is")[0]),
+        ("MIT", adapted("MIT", ("the authors or copyright holders", "Acme"), ("noninfringement", "non-infringement"))),
+        ("MIT-0", "SPDX-License-Identifier: MIT-0"),
+        ("ISC", adapted("ISC", ("and/or", "and"), ("the author", "Acme"))),
+        ("Apache-2.0", f"{apache} compliance with the License. See http://www.apache.org/licenses/LICENSE-2.0"),
+        ("GPL-2.0", gnu.format("General", 2)),
+        ("LGPL-2.1", gnu.format("Lesser General", 2.1)),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy"),
+        ("MPL-2.0", f"Mozilla Public License Version 2.0 {prose(1, 300)} 1.12. {adapted('MPL-2.0')}"),
+        ("CC-BY-NC-2.0", "Photo by A. Nobody, CC BY-NC 2.0"),
+        ("CC-BY-NC-ND-2.5", "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License."),
+    ]
+    line, terms = "Copyright (c) 2009 Acme Inc. All rights reserved.", {name: own for name, own, _ in notices()}
+    rows = [(name, "\n * ".join(textwrap.wrap(f"{lead} {text}"))) for name, text in cases for lead in ("", line)]
+    expected = [(n, [name], terms[name]) for n, (name, _) in enumerate(rows)]
+    rows.append((None, f"{line} This snippet is under the MIT License. {prose(2, 300)} {line}"))
+    expected.append((len(expected), ["LicenseRef-All-Rights-Reserved", "MIT"], "reserved"))
+    scanned = scan_licenses(texts_table(spark, enumerate(text for _, text in rows)), common_notices(spark))
     assert_same_rows(scanned.select("doc_id", "licenses", "terms"), expected)
 
 
+def test_a_template_shorter_than_a_shingle_is_refused(spark):
+    docs, templates = texts_table(spark, [(1, "see WTFPL")]), small_table(spark, [("W", None, "wtfpl")], TEMPLATES)
+    with pytest.raises(ValueError, match="wtfpl"):
+        scan_licenses(docs, templates)
+    assert scan_licenses(docs, templates, search=NoticeSearch(shingle_words=1)).first().licenses == ["W"]
+
+
 def test_odd_rows(spark):
     scattered = f"GNU General Public {prose(1, 50)} General Public License {prose(2, 50)} Public License, version 3"
     rows = [(1, None), (2, ""), (3, "MIT"), (4, scattered), (None, "ALL RIGHTS\n * RESERVED"), (None, "nothing here")]
     rows += [(5, f"{prose(3, 200_000)} under the MIT License; CC BY-NC 4.0")] + [(6, "CC0 1.0")] * 2
-    odd_templates = small_table(spark, [("A", "A", "reserved", None), ("B", "B", "reserved", "MIT")], TEMPLATES)
+    odd_templates = small_table(spark, [("A", "reserved", None), ("B", "reserved", " - ")], TEMPLATES)
     templates = with_clashing_columns(common_notices(spark).union(common_notices(spark)).union(odd_templates))
     scanned = scan_licenses(with_clashing_columns(texts_table(spark, rows)), templates)
     expected = [(doc_id, [], None, 0.0) for doc_id in (1, 2, 3, 4, None)] + [(6, ["CC0-1.0"], "public_domain", 1.0)] * 2
