@@ -45,7 +45,7 @@ def fit_span_model(
 
     A proposal is true if it equals an annotation. A third of the texts are held out to calibrate the
     probabilities and to set each kind's threshold: the lowest, from one half up, that gives ``min_precision``.
-    A kind for which none does is never added.
+    A kind for which none does is never added. A table with too few proposals, as an empty one, is refused.
     """
     texts = annotated.select("text", "spans").dropna().orderBy(F.xxhash64("text")).limit(max_texts)
     spread = texts.repartition(annotated.sparkSession.sparkContext.defaultParallelism)
@@ -87,7 +87,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "tex
     overlapping spans is replaced by its first kind, as in ``[EMAIL]``.
 
     Each row is judged by its whole text alone, so other nulls and repeated rows make no difference. A null
-    text has no spans and stays null. Columns with the two new names are replaced.
+    text has no spans and stays null, a text of any length is searched, and an empty table stays empty. Columns
+    with the two new names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     probability = f"if(span.is_base, 1D, {model.probability_sql('span.features')}) AS probability"

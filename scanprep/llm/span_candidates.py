@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from scanprep.llm.arrays import before_each, let
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birthday", "secret")
-CONTEXT_CHARACTERS = 28
-MIN_PROPOSAL_LENGTH = 6
+CONTEXT_CHARACTERS = 48
 
 
 class Generator(NamedTuple):
@@ -23,7 +22,7 @@ class Generator(NamedTuple):
 
 
 # Quick tests that spare most texts the full patterns.
-SIGNS = {"at": "@", "digit": "[0-9]", "spelled_at": r"[\[(](?i:at)[\])]"}
+SIGNS = {"at": "@", "digit": "[0-9]", "spelled_at": r"[\[(](?i:at)[\])]", "password": "assw|ASSW|pwd"}
 
 # Possessive repeats and look-behinds change no match here. They keep long runs from taking quadratic time
 # or overflowing the stack.
@@ -44,20 +43,24 @@ GENERATORS = (
     Generator("iban", "digit", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("birthday", "digit", r"(?<![\w./-])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}(?![\w/-])"),
     Generator("secret", "digit", r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])[\w-]++"),
+    Generator("secret", "password", r"(?<=[:=] ?[\"']?| is )[^\s\"',;:=.]++"),
 )
 
-# Words before a span that announce its kind, or announce a number that belongs to nobody.
+# Whole words near a span that tell of its kind, or of a number that belongs to nobody.
 CUES = {
-    "email": "mail|contact|write",
-    "ip": r"\bip|address|host",
-    "card": "card|visa|karte|carte|tarjeta",
-    "phone": r"call|phon|\bt[eé]l|mobil|m[oó]vil|fax|reach",
-    "ssn": "ssn|social|insurance",
+    "email": "(e-?)?mail|contact|write",
+    "ip": "ip(v6)?|address|host|server",
+    "card": "cards?|visa|mastercard|amex|(kredit)?karte|carte|tarjeta",
+    "phone": "call(ed|ing|s)?|ring|dial|text|(t[eé]l[eé])?(phone|fono?)|t[eé]l|mobile?|cell|m[oó]vil|fax|reach",
+    "ssn": "ssn|social security|insurance",
     "iban": "iban|account|konto|compte|cuenta",
-    "birthday": r"born|birth|\bdob\b|gebor|\bnée? le|naci",
-    "secret": "token|key|secret|passw|bearer",
+    "birthday": "born|birth(day|date)?|dob|geboren|geburtsdatum|née? le|naissance|nacid[oa]|nacimiento",
+    "secret": "token|(api)?key|secret|passw(or[dt]|d)|pwd|bearer|credentials?",
 }
-HARMLESS_CUES = r"order|invoice|isbn|version|commit|\bsha-?[0-9]|md5|checksum|serial|published|tracking|\bpart\b"
+HARMLESS_CUES = (
+    "order|invoice|isbn|version|commit|revision|sha-?[0-9]+|md5|hash|checksum|serial|published|released|tracking|part"
+    "|item|model|ticket|ref(erence)?"
+)
 KEY_PREFIXES = r"\A(AKIA|gh[pos]_|sk[-_]|xox[bp]-)"
 
 # What is counted in a span for its features.
@@ -79,9 +82,8 @@ def propose_spans(text: Column) -> Column:
         features = F.when(~span["is_base"], _features(span)).alias("features")
         return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind", "is_base")), features)
 
-    spans = let(F.struct(*(text.rlike(pattern).alias(sign) for sign, pattern in SIGNS.items())), search)
-    plausible = F.filter(spans, lambda span: span["is_base"] | (span["end"] - span["start"] >= MIN_PROPOSAL_LENGTH))
-    return F.transform(plausible, described)
+    signs = F.struct(*(text.rlike(pattern).alias(sign) for sign, pattern in SIGNS.items()))
+    return F.transform(let(signs, search), described)
 
 
 def _occurrences(text: Column, generator: Generator, has_sign: Column) -> Column:
@@ -108,7 +110,7 @@ def _located(found: Column) -> Column:
             (found["is_strict"] & _is_valid(found["kind"], matches[n])).alias("is_base"),
             matches[n].alias("value"),
             F.lower(F.right(gaps[n], F.lit(CONTEXT_CHARACTERS))).alias("before"),
-            F.left(gaps[n + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+            F.lower(F.left(gaps[n + 1], F.lit(CONTEXT_CHARACTERS))).alias("after"),
         )
 
     strides = F.transform(matches, lambda match, n: F.length(gaps[n]) + F.length(match))
@@ -140,17 +142,28 @@ def _features(span: Column) -> Column:
     kind, value, before, after = (span[name] for name in ("kind", "value", "before", "after"))
     numbers = [F.length(value), *(F.length(_only(value, characters)) for characters in CHARACTER_CLASSES)]
     numbers += [F.length(F.regexp_extract(F.left(end, F.lit(20)), "[0-9]*", 0)) for end in (value, F.reverse(value))]
+    for side, is_before in ((before, True), (after, False)):
+        own = F.coalesce(*(F.when(kind == name, _gap_to(cue, side, is_before)) for name, cue in CUES.items()))
+        numbers += [own, own - _gap_to(HARMLESS_CUES, side, is_before)]
     flags = [
         *(kind == name for name in KINDS),
         value.rlike(KEY_PREFIXES),
-        F.coalesce(*(F.when(kind == name, before.rlike(cue)) for name, cue in CUES.items())),
-        before.rlike(HARMLESS_CUES),
+        value.rlike(r"\A\(?0"),
+        value.rlike(r"\A[1-9][0-9]{0,2}([ .][0-9]{3})++\z"),
+        value.rlike(r"\A((19|20)[0-9]{2}[ -]*+)++\z"),
         before.rlike(r"[=:] ?[\"']?\z"),
         before.rlike(r"[$€£#] ?\z"),
-        after.rlike(r"\A ?(%|€|[kK][gm]\b|USD|EUR|bytes|people)"),
+        after.rlike(r"\A ?(%|€|k[gm]\b|usd|eur|bytes|people)"),
     ]
     return F.array(*numbers, *(flag.cast("int") for flag in flags))
 
 
+def _gap_to(cue: str, context: Column, is_before: bool) -> Column:
+    """The characters between a span and the nearest cue word on one side; twice the context if there is none."""
+    word = rf"(?<!\p{{L}})(?:{cue})(?!\p{{L}})"
+    between = F.regexp_replace(context, rf"(?s)\A.*{word}" if is_before else f"(?s){word}.*", "")
+    return F.when(context.rlike(word), F.length(between)).otherwise(2 * CONTEXT_CHARACTERS)
+
+
 def _only(value: Column, characters: str) -> Column:
     return F.regexp_replace(value, f"[^{characters}]+", "")

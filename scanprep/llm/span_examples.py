@@ -19,47 +19,70 @@ ALPHABETS = {
     "?": string.ascii_letters + string.digits,
 }
 
-_PLAIN = ("", "~~~~~ ~~ ", "and then ~~~~, ", "^~~~. ", "see: ", "~~~ = ", '~~~~ "')
-_HARMLESS = ("order no. ", "Invoice: ", "ISBN ", "version ", "commit ", 'sha1 = "', "serial ", "tracking code ", "$")
-_DATES = ("1#/0#/19##", "19##-0#-1#", "2#.1#.20##", "#/#/##")
+_PLAIN = ("", "~~~~~ ~~ ", "and then ~~~~, ", "^~~~. ", "see: ", "~~~ = ", '~~~~ "', "~~~key ", "~~call ")
+# What may lie between a cue word and its value.
+_LINKS = (" ", ": ", ". ", " ~~ ", " ~~ ~~ ", " ~~~~~~ is ", " ~~~ ~~~~~~ ~~ ", " ~~~ ~~~~~ ~~~~~~ ~~ ")
+_ASSIGNMENTS = (": ", "=", ' = "', "='", " is ")
+
+
+def _leads(cues: str, links: tuple[str, ...] = _LINKS) -> tuple[str, ...]:
+    return tuple(cue + link for cue in cues.split(", ") for link in links)
+
+
+_HARMLESS = (*_leads("order, Invoice, ISBN, version, commit, sha1, serial, tracking", _LINKS[:6]), "$", 'md5 = "')
+_MISLEADING = _leads("call about order, key to the commit, card for invoice, born before version", _LINKS[:3])
+_DATES = ("1#/0#/19##", "19##-0#-1#", "2#.1#.20##", "0#.0#.19##", "#/#/##")
 _CLEAR_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "(0##) #### ####")
+_GROUPED_PHONES = ("0## #### ####", "0#### ######", "0### ### ####", "### ### ####", "###-####", "0## #######")
 _DIGITS = ("#" * 7, "#" * 9, "#" * 10, "#" * 11)
+_SMALL_NUMBERS = ("##", "###", "####", "#-#", "## ##", "#####")
 _LONG_DIGITS = ("#" * 15, "#" * 16, "#### #### #### ####", "####-####-####-####")
 _KEYS = ("%" * 32, "%" * 40, "%" * 64, "?" * 22 + "#", "#" + "?" * 39)
+_PASSWORDS = ("~~~~~~#", "^~~~~~##!", "~~~~#~~~~#", "???????#", "~~~~~####", "??#???????????", "~~~~~~~~#~~~#")
+_WORDS = ("~~~", "~~~~~", "~~~~~~~~", "^~~~~~", "~~~~~~~~~~~", "********", "#", "##")
 _BOOK_NUMBERS = ("978-#-####-####-#", "#" * 13)
-_NUMBERS = ("19##-20##", "1#:##:##", "####.###", "9##.#.#.####", "# ### ###", "## ## ###", *_BOOK_NUMBERS)
+_AMOUNTS = ("19##-20##", "20##-20##", "20## - 20##", "1 ### ###", "2# ### ###", "5## ###", "3.###.###")
+_NUMBERS = ("1#:##:##", "####.###", "9##.#.#.####", "## ## ###", *_AMOUNTS, *_BOOK_NUMBERS)
 _NUMBER_ROWS = tuple(" ".join([cell] * n) for cell in ("#", "##", "#.#", "##.##") for n in (7, 12))
 _SPELLED_ADDRESSES = ("~~~~ [at] ~~~~~ [dot] ~~~", "~~~.~~~~~(at)~~~~.~~", "~~##[at]~~~.~~~")
-_CALLS = ("call ", "Phone: ", "Tel. ", "mobile ", "teléfono ", "reach me at ")
+_CALLS = _leads("call, Phone, Tel, mobile, teléfono, reach")
+_CARDS = _leads("card, Visa, Kreditkarte, carte, tarjeta")
 _NAMES = ("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~-~~~~~~-~~~~~-20##", "~~~~~~_~~~~~~~~_~~~_v#")
 
 # The kind of each group of examples (none if harmless), what may stand before a value, and the values' masks.
 PATTERNS = (
     ("email", (*_PLAIN, "mail: ", "write to "), _SPELLED_ADDRESSES),
     ("ip", (*_PLAIN, "host ", "IP address: "), ("2001:%%%:%%%%::%%%%", "fe80::%%%:%%%%", ":".join(["%%%%"] * 8))),
-    ("card", ("card number ", "Visa: ", "Kreditkarte ", "carte ", "tarjeta "), _LONG_DIGITS),
-    ("phone", _CALLS, (*_CLEAR_PHONES, *_DIGITS, "###-####")),
+    ("card", _CARDS, _LONG_DIGITS),
+    ("phone", _CALLS, (*_CLEAR_PHONES, *_DIGITS)),
+    ("phone", _CALLS, _GROUPED_PHONES),
     ("phone", _PLAIN, _CLEAR_PHONES),
-    ("ssn", ("SSN: ", "social security number ", "insurance no. "), ("###-##-####", "### ## ####", "#" * 9)),
+    ("ssn", _leads("SSN, social security, insurance"), ("###-##-####", "### ## ####", "#" * 9)),
     ("ssn", _PLAIN, ("###-##-####",)),
     ("iban", (*_PLAIN, "IBAN: ", "Konto "), ("DE##" + " ####" * 4 + " ##", "GB##^^^^" + "#" * 14, "ES" + "#" * 22)),
-    ("birthday", ("born on ", "Date of birth: ", "DOB ", "geboren am ", "née le ", "nacido el "), _DATES),
-    ("secret", ('token = "', "api_key=", "secret: ", "Bearer ", "password='", "the key is "), _KEYS),
+    ("birthday", _leads("born, Date of birth, DOB, geboren, née le, nacido"), _DATES),
+    ("secret", _leads("token, api_key, secret, Bearer, password, the key", _ASSIGNMENTS + _LINKS[:6]), _KEYS),
+    ("secret", _leads("password, Passwort, pwd, DB_PASSWORD", _ASSIGNMENTS), _PASSWORDS),
     ("secret", _PLAIN, ("AKIA" + "^^^#" * 4, "ghp_#" + "?" * 35, "sk-#" + "?" * 31)),
     (None, _PLAIN, (*_DIGITS, *_LONG_DIGITS)),
     (None, _PLAIN, (*_KEYS, *_NAMES, "^^" + "#" * 10)),
-    (None, (*_PLAIN, "published ", "on "), _DATES),
-    (None, _PLAIN, _NUMBERS),
+    (None, (*_PLAIN, "published ", "on ", "called on ", "reach ~~ by "), _DATES),
+    (None, _PLAIN, (*_NUMBERS, *_SMALL_NUMBERS)),
+    (None, (*_CALLS, *_CARDS), (*_AMOUNTS, *_SMALL_NUMBERS)),
     (None, _PLAIN, _NUMBER_ROWS),
-    (None, _HARMLESS, (*_DIGITS, *_LONG_DIGITS, *_NUMBERS, "###-###-####", "###-##-####")),
-    (None, _HARMLESS, (*_KEYS, *_NAMES, "^^" + "#" * 14)),
+    (None, (*_HARMLESS, *_MISLEADING), (*_DIGITS, *_LONG_DIGITS, *_NUMBERS)),
+    (None, (*_HARMLESS, *_MISLEADING), (*_KEYS, *_NAMES, "^^" + "#" * 14, *("###-###-####", "###-##-####") * 3)),
+    (None, _leads("password, Passwort", _ASSIGNMENTS), _WORDS),
+    (None, _leads("password ~~~~ ~~~. ^~~~, ~~~~~~~ ~~ password ~~~ ~~~~~~~ ~~~~", _ASSIGNMENTS), _PASSWORDS + _WORDS),
 )
+_PARTS = ("lead", "value", "ending")
 _ENDINGS = ("", " ~~~~ ~~.", '" ~~~', ", ~~~~~", "\n^~~~")
-_UNITS = (" km", " bytes", " EUR")
+# What else may follow a value of a kind.
+_OWN_ENDINGS = {None: (" km", " bytes", " EUR"), "phone": (" (mobile)", " or fax"), "secret": (" as the key",)}
 
 
-def example_sentences(spark: SparkSession, n_examples: int = 6000, seed: int = 42) -> DataFrame:
-    """Rows of ``text`` and ``spans``, the ``kind, start, end`` of its personal data. About a third hold none."""
+def example_sentences(spark: SparkSession, n_examples: int = 8000, seed: int = 42) -> DataFrame:
+    """Rows of ``text`` and ``spans``, the ``kind, start, end`` of its personal data. Nearly half hold none."""
 
     def drawn(options: Column, purpose: str) -> Column:
         return options[F.pmod(F.xxhash64("id", F.lit(purpose), F.lit(seed)), F.size(options))]
@@ -79,13 +102,13 @@ def example_sentences(spark: SparkSession, n_examples: int = 6000, seed: int = 4
             F.lit(kind).cast("string").alias("kind"),
             *(
                 F.split(F.lit("|".join(masks)), r"\|").alias(part)
-                for part, masks in (("lead", leads), ("value", values), ("ending", _ENDINGS + _UNITS * (kind is None)))
+                for part, masks in zip(_PARTS, (leads, values, _ENDINGS + _OWN_ENDINGS.get(kind, ())))
             ),
         )
         for kind, leads, values in PATTERNS
     ]
     rows = spark.range(n_examples).withColumn("group", drawn(F.array(*groups), "group"))
-    parts = (filled(drawn(F.col("group")[part], part), part) for part in ("lead", "value", "ending"))
+    parts = (filled(drawn(F.col("group")[part], part), part) for part in _PARTS)
     start = F.length("lead")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     return rows.select("group.kind", *parts).select(
