@@ -49,8 +49,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, id_col: str = "doc_id", text_co
 
     A leaf overshoots its budget by less than its last document. A null in a level is a node like any other.
     A weight that is null or not positive leaves its subtree out, and documents without tokens are never
-    taken. Rows with the same id and text tie in every epoch and are taken together. Columns with the four
-    new names are replaced.
+    taken. Rows with the same id and text tie in every epoch and are taken together. A long text counts whole,
+    and an empty table stays empty. Columns with the four new names are replaced.
     """
     draw = spare_name("draw", docs)
     mix = _with_draws(docs, draw, recipe, id_col, text_col)

@@ -50,7 +50,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A null or blank text has an empty set and links with nothing. Nor does a row without an id, which gets
     a null component and is kept. Ids may be numbers or text. Rows that share one each come back, and are
-    linked only through their texts.
+    linked only through their texts. A text of any length counts whole, and an empty table stays empty.
     """
     rows = _with_leaders(docs, id_col, text_col, DuplicateSearch(**settings))
     own, component = F.col("key.id"), F.col("leader.id")

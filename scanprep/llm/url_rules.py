@@ -37,8 +37,8 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path. Without a rule, the verdict is ``default``.
     A rule without host or verdict is ignored, and its null path is empty. Every row comes back, repeated
-    ones too; the id only spreads the pages of a very common address over tasks. Columns with the four new
-    names are replaced.
+    ones too; the id only spreads the pages of a very common address over tasks. URLs of any length count
+    whole, and an empty table stays empty. Columns with the four new names are replaced.
     """
     host, path = (F.coalesce(F.regexp_extract(F.col(url_col), HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
     address = F.struct(_lower_ascii(host).alias("host"), path.alias("path"))
