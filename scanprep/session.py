@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,6 +62,18 @@ def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
     return [step.result() for step in running]
 
 
+@contextmanager
+def as_active(spark: SparkSession) -> Iterator[None]:
+    """Make this the calling thread's session meanwhile. Spark looks up Python data sources there and nowhere else."""
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
+
+
 def scratch_folder(spark: SparkSession, purpose: str = "table") -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``, where every executor can reach it."""
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from scanprep import storage
 from scanprep.formats import pictures
 from scanprep.pixels import as_rgb, md5_hex
-from scanprep.session import materialize, qualify
+from scanprep.session import as_active, materialize, qualify
 from scanprep.sources.files import map_files
 from scanprep.sources.images import map_images
 
@@ -64,9 +64,10 @@ class _ImageWriter(DataSourceArrowWriter):
 
 def save_images(images: DataFrame, folder: str, image_format: str | None = None) -> None:
     """Write decoded pictures to an ``ImageFolder``, now."""
-    images.sparkSession.dataSource.register(ImageFolder)
     writer = images.write.format(ImageFolder.name()).option("image_format", pictures.choose_format(image_format))
-    writer.mode("append").save(qualify(images.sparkSession, folder))
+    with as_active(images.sparkSession):
+        images.sparkSession.dataSource.register(ImageFolder)
+        writer.mode("append").save(qualify(images.sparkSession, folder))
 
 
 def write_images(
