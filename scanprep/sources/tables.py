@@ -43,7 +43,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_published(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """The newest version of a Parquet output."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(without_wildcards(versions.current(qualify(spark, folder))))
+    return reader.parquet(without_wildcards(_current(spark, folder)))
 
 
 def read_input(spark: SparkSession, location: str) -> DataFrame:
@@ -51,8 +51,8 @@ def read_input(spark: SparkSession, location: str) -> DataFrame:
 
     CSV columns are text, except the ``schemas.ORDER_COLUMNS``. An unnamed index column is left out.
     """
-    current = versions.current(qualify(spark, location))
-    if not (_first_part(current) or "").endswith(".csv"):
+    current = _current(spark, location)
+    if not (current.endswith(".csv") or _holds(spark, current, "*.csv")):
         return read_published(spark, current)
     names = [schemas.LEGACY_HEADINGS.get(heading, heading) for heading in next(csv.reader([_header_line(current)]))]
     fields = (f"`{name}` {'bigint' if name in schemas.ORDER_COLUMNS else 'string'}" for name in names if name)
@@ -66,6 +66,7 @@ def read_table(
     index_col: str | None = None,
     required: Sequence[str] | None = None,
     keep_empty: bool = False,
+    range_bytes: int | None = None,
 ) -> DataFrame:
     """Read a headed CSV file, a folder of such parts, or the newest version that ``write_table`` wrote.
 
@@ -74,10 +75,11 @@ def read_table(
     lacks a ``required`` column (by default, any) is refused; other missing columns are null. An empty
     string comes back as null, unless ``keep_empty`` is set and it was written in quotes.
 
-    A large file or part is split over many tasks, whatever its values hold; see ``csv_ranges``.
+    A file or part of more than ``range_bytes``, by default the size of the session's splits, is read by several
+    tasks, whatever its values hold; see ``csv_ranges``.
     """
     location = versions.current(qualify(spark, path))
-    return _read_alike(spark, [location], schema, index_col, required, keep_empty).drop(_SOURCE)
+    return _read_alike(spark, [location], schema, index_col, required, keep_empty, range_bytes).drop(_SOURCE)
 
 
 def read_splits(
@@ -157,6 +159,17 @@ def without_wildcards(location: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
 
 
+def _current(spark: SparkSession, location: str) -> str:
+    """``versions.current``, which a plain table is spared, so that it may lie in a store that only Spark can reach."""
+    location = qualify(spark, location)
+    return versions.current(location) if _holds(spark, location, "v[0-9]*") else location
+
+
+def _holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{without_wildcards(folder)}/{pattern}")
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def _read_alike(
     spark: SparkSession,
     locations: Sequence[str],
@@ -164,6 +177,7 @@ def _read_alike(
     index_col: str | None = None,
     required: Sequence[str] | None = None,
     keep_empty: bool = False,
+    range_bytes: int | None = None,
     partition_col: str | None = None,
 ) -> DataFrame:
     """One scan of CSV tables that have the same header, with each row's file or the value of its partition."""
@@ -192,11 +206,12 @@ def _read_alike(
     if not header.endswith("\r\n"):
         options["lineSep"] = "\n"
 
-    sizes, limit = dict(part for location in locations for part in _parts(location)), split_bytes(spark)
+    sizes = dict(part for location in locations for part in _parts(location))
+    limit = range_bytes or split_bytes(spark)
     large = {part: size for part, size in sizes.items() if size > limit}
     small = [part for part in sizes if part not in large] if large else locations
     scans = [_read_whole(spark, small, stored, options, locations[0], partition_col)] if small else []
-    scans += [_read_in_ranges(spark, large, stored, options, partition_col)] if large else []
+    scans += [_read_in_ranges(spark, large, limit, stored, options, partition_col)] if large else []
     table = reduce(DataFrame.union, (scan.toDF(*(f"_{n}" for n in range(len(names))), _SOURCE) for scan in scans))
     columns = (F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in declared.names)
     return table.select(*(column.cast(f.dataType).alias(f.name) for column, f in zip(columns, declared)), _SOURCE)
@@ -221,6 +236,7 @@ def _read_whole(
 def _read_in_ranges(
     spark: SparkSession,
     sizes: Mapping[str, int],
+    range_bytes: int,
     stored: StructType,
     options: Mapping[str, str],
     partition_col: str | None,
@@ -232,7 +248,7 @@ def _read_in_ranges(
 
     rows = [(part, size, source(part)) for part, size in sizes.items()]
     files = small_table(spark, rows, "location string, size_bytes bigint, source string")
-    records = read_records(files, split_bytes(spark), None if "" in stored.names else stored.names)
+    records = read_records(files, range_bytes, None if "" in stored.names else stored.names)
     # Given a whole file with Windows line ends, the parser turns them into line feeds inside values too.
     text = F.col("record") if "lineSep" in options else F.replace("record", F.lit("\r\n"), F.lit("\n"))
     numbered = ", ".join(f"_{position} {field.dataType.simpleString()}" for position, field in enumerate(stored))
