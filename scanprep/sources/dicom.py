@@ -20,9 +20,9 @@ from scanprep.formats.dicom import META_GROUP, NAMED_TAGS, DicomFile, as_text
 from scanprep.formats.dicom_tags import REPRESENTATIONS, TAGS, keyword_of
 from scanprep.pixels import md5_hex, stretch_to_bytes
 from scanprep.schemas import column_names
-from scanprep.session import materialize, split_bytes
+from scanprep.session import materialize
 from scanprep.sources.dicom_types import with_learned_types
-from scanprep.sources.files import is_packed, map_files
+from scanprep.sources.files import fair_share, is_packed, map_files
 from scanprep.storage import READ_AHEAD_BYTES
 from scanprep.tasks import flat_map_rows
 
@@ -161,20 +161,23 @@ def read_pixel_stats(files: DataFrame, with_middle_frame: bool = False) -> DataF
     schema = f"{_SHAPE}, min_value int, max_value int" + (f", {_FRAME}" if with_middle_frame else "")
     if is_packed(files):
         return map_frame_ranges(files, read, schema)
-    is_shared = _n_ranges(files) > 1
-    whole, ranges = (map_frame_ranges(files.where(own), read, schema) for own in (~is_shared, is_shared))
+    limit = fair_share(files)
+    is_shared = F.zeroifnull("size_bytes") > limit
+    whole, ranges = (map_frame_ranges(files.where(own), read, schema, limit) for own in (~is_shared, is_shared))
     merged = {"min_value": F.min("min_value"), "max_value": F.max("max_value")}
     merged |= {name: F.first(name, ignorenulls=True) for name in column_names(_FRAME) if with_middle_frame}
     volumes = ranges.groupBy(ranges.drop(*merged).columns).agg(*(own.alias(name) for name, own in merged.items()))
     return whole.unionByName(volumes)
 
 
-def map_frame_ranges(files: DataFrame, read: Callable[[DicomFile, range], Iterable[tuple]], schema: str) -> DataFrame:
+def map_frame_ranges(
+    files: DataFrame, read: Callable[[DicomFile, range], Iterable[tuple]], schema: str, range_bytes: int | None = None
+) -> DataFrame:
     """Give a row per tuple of ``read(scan, frame_indexes)``, for ranges that cover each decodable file once.
 
-    A file that is larger than the session's splits is cut into ranges of frames, and a task reads the header and
-    its own frames only. The ranges follow from the listed sizes, so planning them opens no file. A packed file is
-    one range, since its bytes come whole.
+    A file of more than ``range_bytes``, by default a task's ``fair_share``, is cut into ranges of frames, and a
+    task reads the header and its own frames only. The ranges follow from the listed sizes, so planning them opens
+    no file. A packed file is one range, since its bytes come whole.
     """
     parse = _parser(files)
 
@@ -184,9 +187,11 @@ def map_frame_ranges(files: DataFrame, read: Callable[[DicomFile, range], Iterab
         indexes = range(number * frames // n_ranges, (number + 1) * frames // n_ranges)
         return read(scan, indexes) if indexes else ()
 
-    limit, n_ranges = split_bytes(files.sparkSession), _n_ranges(files)
-    number = F.lit(0) if is_packed(files) else F.explode(F.sequence(F.lit(0), n_ranges - 1))
-    ranges = files.withColumn("_range", number)
+    if is_packed(files):
+        return _without_errors(map_files(files, read_range, schema, [F.lit(0), F.lit(1)]))
+    limit = range_bytes or fair_share(files)
+    n_ranges = F.greatest(F.ceil(F.col("size_bytes") / limit), F.lit(1))
+    ranges = files.withColumn("_range", F.explode(F.sequence(F.lit(0), n_ranges - 1)))
     results = map_files(ranges, read_range, schema, ["_range", n_ranges], max_read_bytes=limit, task_bytes=limit)
     return _without_errors(results).drop("_range")
 
@@ -232,12 +237,6 @@ def _parser(files: DataFrame) -> Callable[[BinaryIO], DicomFile]:
     return partial(DicomFile, use_codecs=files.sparkSession.conf.get(USE_CODECS, "false").lower() == "true")
 
 
-def _n_ranges(files: DataFrame) -> Column:
-    if is_packed(files):
-        return F.lit(1)
-    return F.greatest(F.ceil(F.col("size_bytes") / split_bytes(files.sparkSession)), F.lit(1))
-
-
 def _with_learned_values(elements: DataFrame, types: DataFrame | None) -> DataFrame:
     """The stored elements that lack a type, with the ``vr`` that is found for them and their ``value`` under it."""
 

@@ -27,7 +27,7 @@ from scanprep.formats import DamagedFile
 from scanprep.functions.names import base_name, is_writable_name
 from scanprep.functions.numbers import total
 from scanprep.schemas import column_names
-from scanprep.session import estimated_bytes, materialize, qualify
+from scanprep.session import estimated_bytes, materialize, qualify, split_bytes
 from scanprep.sources.key_ranges import list_range
 from scanprep.sources.tables import read_published
 from scanprep.tasks import flat_map_rows
@@ -184,6 +184,12 @@ def map_files(
     return flat_map_rows(files, visit, inputs, f"{schema}, error string", drop=["content"])
 
 
+def fair_share(files: DataFrame) -> int:
+    """The bytes that a task should read of these files: one of the session's splits, or less if cores would idle."""
+    spark, n_bytes = files.sparkSession, files.agg(total(F.zeroifnull("size_bytes") + OPEN_COST_BYTES)).first()[0]
+    return min(split_bytes(spark), max(n_bytes // spark.sparkContext.defaultParallelism, SMALLEST_SPLIT_BYTES))
+
+
 def file_digests(files: DataFrame, algorithm: str, only: Column | None = None) -> DataFrame:
     """Add each file's hex ``digest`` under a ``hashlib`` algorithm, reading it piece by piece."""
 

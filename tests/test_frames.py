@@ -48,6 +48,12 @@ def test_several_tasks_read_one_large_volume(files, small_splits):
     assert len(tasks["large.dcm"]) >= 4 and len(tasks["small.dcm"]) == 1
 
 
+def test_a_single_volume_keeps_all_cores_busy(spark, tmp_path):
+    archive = write_folder(tmp_path, {"only.dcm": builders.dicom(builders.volume(64, 512, 512))})
+    tasks = read_frame_stats(scan_files(spark, archive)).groupBy(F.spark_partition_id()).count()
+    assert [n for _, n in tasks.collect()] == [16] * 4
+
+
 def test_ranges_add_up_to_whole_volumes(files, small_splits):
     stats = read_pixel_stats(files, with_middle_frame=True).select("path", "frames", "min_value", "max_value", "values")
     expected = [(name, len(p), p.min(), p.max(), p[len(p) // 2].ravel().tolist()) for name, p in VOLUMES.items()]
