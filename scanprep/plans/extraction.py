@@ -42,7 +42,7 @@ def extract_bucket(
     """
     allowed = None if allowlist is None else read_table(spark, allowlist, "filename string")
     files, folder, trail = open_files(spark, bucket), f"{out}/images", AuditTrail(spark, out)
-    known = ImageIndex(spark, out).for_resuming(folder, trust_index)
+    known = ImageIndex(spark, out).for_resuming(trust_index)
     audit = extract_images(files, folder, image_format, allowlist=allowed, record=trail.begin, known_images=known)
     return trail.finish(audit)
 
@@ -155,7 +155,7 @@ def _extract_lines(
     entries = lines.groupBy("entry", "filename").agg(F.min("line_id").alias("first_line"))
     named = join_skewed(files.select("filename", "path"), lines.select("filename").distinct(), "filename", "left_semi")
     entries = entries.join(named.groupBy("filename").agg(F.min("path").alias("path")), "filename")
-    entries = materialize(_mark_done(entries, folder, image_format, ImageIndex(spark, out).for_resuming(folder, trust)))
+    entries = materialize(_mark_done(entries, folder, image_format, ImageIndex(spark, out).for_resuming(trust)))
 
     pending = entries.where(~F.col("is_done")).select("path", "entry")
     judged = steps.judge_files(files, folder, image_format, allowlist=pending, subfolder=own_folder)

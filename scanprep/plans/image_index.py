@@ -32,11 +32,13 @@ class ImageIndex:
 
     A version starts with the findings of a check, or empty. The images that later runs saved are appended with
     the state ``saved`` when the index is next read, so a run that is never resumed pays nothing for it. Every row
-    is true by itself, so a stop during an append at worst lists a name twice.
+    is true by itself, so a stop during an append at worst lists a name twice. The folder is ``out/images``, unless
+    ``images`` names another.
     """
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, images: str | None = None):
         self.spark, self.folder, self._trail = spark, qualify(spark, f"{out}/image_index"), AuditTrail(spark, out)
+        self.images = qualify(spark, images or f"{out}/images")
 
     def replace(self, states: DataFrame) -> None:
         """Start over from what was found in the folder just now."""
@@ -61,15 +63,18 @@ class ImageIndex:
         present = self.read().where(F.col("state") != MISSING)
         return present.select(F.col("image_name").alias("filename"), F.col("image_name").alias("path"), "size_bytes")
 
-    def for_resuming(self, images: str, trust: bool = True) -> DataFrame | None:
-        """The ``files`` that a run into ``images`` may take as done, or None if there is nothing to go by.
+    def for_resuming(self, trust: bool = True) -> DataFrame | None:
+        """The ``files`` that a run may take as done, or None if there is nothing to go by.
 
-        An index that is not trusted, or whose folder is gone, is emptied, so that it misleads no later run either.
+        An index that is not trusted, or whose folder is gone or another, is emptied, so that it misleads no later
+        run either.
         """
         self._trail.settle()
-        if not (self._trail.last_run() or versions.latest_version(self.folder)):
+        version = versions.latest_version(self.folder)
+        if not (version or self._trail.last_run()):
             return None
-        if trust and storage.is_folder(qualify(self.spark, images)):
+        is_own = version is None or json.loads(versions.commit_note(version))["images"] == self.images
+        if trust and is_own and storage.is_folder(self.images):
             return self.files()
         self.replace(empty_table(self.spark, StructType.fromDDL(IMAGE_STATE)))
         return None
@@ -77,7 +82,8 @@ class ImageIndex:
     def _append(self, version: str, rows: DataFrame, n_buckets: int) -> None:
         storage.make_folder(version)
         append_bucketed(rows.select(column_names(IMAGE_STATE)), version, "image_name", n_buckets)
-        versions.commit(version, json.dumps({"buckets": n_buckets, "last_run": self._trail.last_run()}))
+        note = {"images": self.images, "buckets": n_buckets, "last_run": self._trail.last_run()}
+        versions.commit(version, json.dumps(note))
 
 
 def reconcile_images(
@@ -90,7 +96,7 @@ def reconcile_images(
     ``to_extract``, a manifest of the scans whose image is missing, damaged or stale. Returns one row per image;
     see ``image_states``.
     """
-    index, stored = ImageIndex(spark, out), open_files(spark, images, recursive=False)
+    index, stored = ImageIndex(spark, out, images), open_files(spark, images, recursive=False)
     index.replace(image_states(open_files(spark, archive), stored, choose_format(image_format)))
     states = index.read()
     wanted = states.where(F.col("state").isin(*TO_EXTRACT)).dropna(subset=["path"])
@@ -107,7 +113,7 @@ def repair_images(
     Only those scans are opened, and no other image is touched. The index in ``out`` then lists them as saved.
     Returns the audit.
     """
-    index, trail = ImageIndex(spark, out), AuditTrail(spark, out)
+    index, trail = ImageIndex(spark, out, images), AuditTrail(spark, out)
     states = index.read()
     wanted = states.where(F.col("state").isin(*TO_EXTRACT)).select("path").dropna()
     files = open_files(spark, archive)

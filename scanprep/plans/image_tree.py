@@ -18,6 +18,7 @@ from scanprep.operators.splits import MIN_SAMPLES, RATIOS, SEED, SPLIT_NAMES, ch
 from scanprep.plans.audit_trail import AuditTrail
 from scanprep.plans.catalog import catalog_archive
 from scanprep.plans.dataset import organize_release, release_dataset
+from scanprep.plans.image_index import ImageIndex
 from scanprep.plans.labels import import_workbooks
 from scanprep.plans.settings import pin_settings
 from scanprep.session import qualify, run_together
@@ -71,7 +72,8 @@ def archive_to_image_tree(
     def extract() -> None:
         files, chosen = open_files(spark, listing), stored("scans/chosen").select("path")
         images, trail = f"{out}/extraction/images", AuditTrail(spark, f"{out}/extraction")
-        trail.finish(extract_images(files, images, image_format, [TOMOGRAPHY], chosen, record=trail.begin))
+        options = {"record": trail.begin, "known_images": ImageIndex(spark, f"{out}/extraction").for_resuming()}
+        trail.finish(extract_images(files, images, image_format, [TOMOGRAPHY], chosen, **options))
 
     def split() -> None:
         matches = first_label_per_file(stored("scans/chosen"), diagnoses_of(stored("diagnoses/records")))

@@ -139,6 +139,13 @@ def test_images_removed_by_hand_come_back_once_the_index_is_distrusted(spark, tm
     assert (n_saved(), n_saved(trust_index=False)) == (0, 1)
 
 
+def test_the_index_of_another_folder_is_not_believed(spark, tmp_path):
+    archive, out = write_folder(tmp_path / "archive", scans(range(2))), str(tmp_path / "out")
+    reconcile_images(spark, archive, write_folder(tmp_path / "other", {f"0.dcm{SUFFIX}": b""}), out, "png")
+    write_folder(tmp_path / "out/images", {})
+    assert {row.status for row in extraction.extract_bucket(spark, archive, out, None, "png").collect()} == {"saved"}
+
+
 def test_after_a_kill_and_a_rerun_the_folder_holds_exactly_the_images(spark, tmp_path):
     killed = multiprocessing.get_context("spawn").Process(target=write_until_killed, args=[f"{tmp_path}/out/images"])
     killed.start()
