@@ -35,7 +35,11 @@ _PACKED_ID = np.dtype("<u4")
 
 
 class Vocabulary:
-    """Tokens by rank, their merges, and the pattern whose matches are encoded apart."""
+    """Tokens by rank, their merges, and the pattern whose matches are encoded apart.
+
+    What counts as a letter follows the Unicode version of the ``regex`` package. A tokenizer with older tables may
+    cut differently around characters that it does not know yet.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if not all(0 <= rank < MAX_TOKENS for rank in ranks.values()):
