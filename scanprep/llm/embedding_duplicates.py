@@ -8,6 +8,9 @@ first spreads the variance evenly over the blocks.
 Each block's space is cut into cells. A vector lives in one and visits the later cells within its reach.
 Crowded cells are split into tiles. A pair counts only in the first block that finds it, so tiles return
 link counts and spanning links, and no pair is ever shuffled.
+
+Long vectors get wider blocks, which let far fewer false candidates through. No cell border would be out of
+their reach, so they all share one cell, and each of its tiles serves all blocks.
 """
 
 from __future__ import annotations
@@ -29,8 +32,8 @@ from scanprep.session import materialize, shuffle_partitions
 # Rotated unit vectors are rounded to this grid. Distances on it are whole numbers, exact even as 32-bit
 # floats, so all tasks agree on which block finds a pair first. The budget allows for the rounding.
 GRID = 1024
-# Each block gets a copy of every vector, so longer vectors get wider blocks rather than more of them.
 MAX_BLOCKS = 8
+ALL_BLOCKS = -1
 # Cell borders are medians of a sample, which only decides how even the cells are.
 MAX_CELL_DEPTH = 12
 SAMPLE_PER_CELL = 16
@@ -117,6 +120,7 @@ def _blocks(n_dims: int, min_cosine: float, block_dims: int) -> list[tuple[slice
 
 def _places(points: DataFrame, min_cosine: float, block_dims: int, values_per_cell: int) -> Column:
     """For every block, a point's own cell and the later cells within its reach."""
+    points = points.where(F.size("grid") <= MAX_BLOCKS * block_dims)
     n_values = points.agg(F.sum(F.size("grid"))).first()[0] or 1
     depth = min((math.ceil(n_values / values_per_cell) - 1).bit_length(), MAX_CELL_DEPTH)
     sample = defaultdict(list)
@@ -133,6 +137,9 @@ def _places(points: DataFrame, min_cosine: float, block_dims: int, values_per_ce
     def place(grids: pa.Array) -> pa.Array:
         found = []
         for rows, matrix in _by_length(grids):
+            if matrix.shape[1] > MAX_BLOCKS * block_dims:
+                found.append(np.stack(np.broadcast_arrays(rows, ALL_BLOCKS, 0, True)))
+                continue
             for block, (span, budget) in enumerate(_blocks(matrix.shape[1], min_cosine, block_dims)):
                 who, cells = _cells_in_reach(matrix[:, span], borders.get((matrix.shape[1], block), []), budget)
                 visits = np.stack([rows[who], np.full_like(who, block), cells, cells == cells[who]])
@@ -164,10 +171,16 @@ def _links_in_tile(tile: pa.Table, min_cosine: float, block_dims: int) -> pa.Tab
     grid, vectors = (pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1) for name in ("grid", "vector"))
     vectors = _rescaled(vectors)
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    *earlier, (span, budget) = _blocks(grid.shape[1], min_cosine, block_dims)[: tile["block"][0].as_py() + 1]
+    blocks, own_block = _blocks(grid.shape[1], min_cosine, block_dims), tile["block"][0].as_py()
     copies, nodes = tile["group_size"].to_numpy(), tile["node"].to_numpy()
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for candidates in _candidates(tile, grid[:, span].astype(np.float32), budget):
+    searches = (
+        (blocks[:block], candidates)
+        for block, (span, budget) in enumerate(blocks)
+        if own_block in (block, ALL_BLOCKS)
+        for candidates in _candidates(tile, grid[:, span].astype(np.float32), budget)
+    )
+    for earlier, candidates in searches:
         for a, b in np.array_split(candidates, 1 + candidates.shape[1] * grid.shape[1] // VALUES_AT_ONCE, axis=1):
             for earlier_span, earlier_budget in earlier:
                 gaps = (grid[a, earlier_span] - grid[b, earlier_span]).astype(np.int32)

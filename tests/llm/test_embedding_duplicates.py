@@ -47,8 +47,11 @@ def test_long_vectors_match_brute_force_with_few_copies(spark, monkeypatch):
     vectors = (np.repeat(rng.normal(size=(1000, 768)), 3, axis=0) + rng.normal(size=(3000, 768)) / 3).astype("f4")
     expected = brute_force(list(range(3000)), vectors.astype(float))
     assert 1000 < sum(n_links for _, n_links, *_ in expected) < 5000
-    assert_same_rows(embedding_duplicates(vectors_table(spark, enumerate(vectors), "float")), expected)
-    assert shipped[0].count() <= 13 * len(vectors)
+    table = vectors_table(spark, enumerate(vectors), "float")
+    assert_same_rows(embedding_duplicates(table), expected)
+    assert shipped.pop().count() == len(vectors)
+    assert_same_rows(embedding_duplicates(table, values_per_cell=300_000), expected)
+    assert shipped.pop().count() == 4 * len(vectors)
 
 
 def test_odd_rows(spark):
