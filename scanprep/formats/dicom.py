@@ -13,7 +13,7 @@ from typing import BinaryIO, NamedTuple
 import numpy as np
 
 from scanprep.formats import DamagedFile
-from scanprep.formats.dicom_tags import REPRESENTATIONS, TAGS
+from scanprep.formats.dicom_tags import PIXEL_VALUED, REPRESENTATIONS, TAGS
 
 try:
     from pydicom.pixels import pixel_array as decompress
@@ -168,6 +168,8 @@ class DicomFile:
             return known
         if tag & 0xFFFF == 0:
             return b"UL"
+        if tag in PIXEL_VALUED and (signed := self._count("PixelRepresentation")) is not None:
+            return b"SS" if signed else b"US"
         return b"SQ" if self._values.get(tag, b"").startswith(_ITEM_START) else None
 
     def _whole_elements(self, position: int, stop: int, last_tag: int | None = None) -> list[tuple]:

@@ -93,6 +93,11 @@ ELEMENTS = {
     "PerFrameFunctionalGroupsSequence": (0x52009230, "SQ"),
 }
 
+# Elements that hold pixel values, and so are US or SS as the file's pixels are: the smallest and largest valid,
+# image, series and plane value, the padding value and its limit, and the ends of a real-world mapping.
+PIXEL_VALUED = frozenset({*range(0x00280104, 0x0028010A), 0x00280110, 0x00280111, 0x00280120, 0x00280121})
+PIXEL_VALUED |= {0x00409211, 0x00409216}
+
 TAGS = {keyword: tag for keyword, (tag, _) in ELEMENTS.items()}
 REPRESENTATIONS = {tag: representation.encode() for tag, representation in ELEMENTS.values()}
 

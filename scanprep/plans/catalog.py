@@ -16,7 +16,7 @@ from scanprep.session import materialize
 from scanprep.sinks.keyed import KeyedTable
 from scanprep.sinks.tables import publish, write_tables
 from scanprep.sources.dicom import read_dicom_elements, read_frame_stats
-from scanprep.sources.dicom_types import read_nested_elements, tag_types, typed_elements
+from scanprep.sources.dicom_types import read_nested_elements, tag_types, tidy_dictionary, typed_elements, with_keywords
 from scanprep.sources.files import open_files
 from scanprep.sources.tables import read_input
 
@@ -69,14 +69,16 @@ def export_headers(spark: SparkSession, archive: str, out: str, types: str | Non
     """Store every header element of an archive's DICOM files, so that any can be queried without the archive.
 
     Types that implicit files omit come from the archive's explicit files, or from ``types``, a table with one
-    ``vr`` per ``tag``. Writes ``headers`` as Parquet, with one row per file and element as in
+    ``vr`` per ``tag``. If that also has a ``keyword``, as the standard's dictionary does, it names the elements that
+    the library cannot. Writes ``headers`` as Parquet, with one row per file and element as in
     ``read_dicom_elements``, and the CSV table ``unreadable`` with the reasons. Returns the headers.
     """
-    given = None if types is None else materialize(tag_types(read_input(spark, types)))
+    dictionary = None if types is None else tidy_dictionary(read_input(spark, types))
+    given = None if types is None else materialize(tag_types(dictionary))
     elements = read_dicom_elements(filter_suffix(open_files(spark, archive)), given)
     write_tables(out, unreadable=elements.where(F.isnotnull("error")).select("path", "error"))
     headers = elements.where(F.isnull("error")).select("path", "tag", "keyword", "raw_value", "value")
-    return publish(headers, f"{out}/headers")
+    return publish(headers if types is None else with_keywords(headers, dictionary), f"{out}/headers")
 
 
 def export_typed_headers(spark: SparkSession, archive: str, out: str, types: str | None = None) -> DataFrame:
@@ -90,7 +92,7 @@ def export_typed_headers(spark: SparkSession, archive: str, out: str, types: str
     elements = materialize(read_nested_elements(filter_suffix(open_files(spark, archive))))
     known = tag_types(elements)
     if types is not None:
-        given = tag_types(read_input(spark, types)).select("tag", "vr", F.lit(0), F.lit(0))
+        given = tag_types(tidy_dictionary(read_input(spark, types))).select("tag", "vr", F.lit(0), F.lit(0))
         known = known.union(given.join(known, "tag", "left_anti"))
     typed = publish(typed_elements(elements, publish(known, f"{out}/tag_types")), f"{out}/typed_headers")
     unknown = typed.where(F.isnull("vr")).groupBy(F.substring("location", -8, 8).alias("tag"))

@@ -8,7 +8,7 @@ reason why a file could not be read. Compressed pixels count as undecodable unle
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import BinaryIO
 
@@ -64,9 +64,13 @@ def read_dicom_tags(
     An element without a known keyword goes by its tag as eight hex digits. In an implicit file it takes its type
     from ``types``, by default the ``tag_types`` of these very files, which are then read now. Its text is null if
     that gives none, as it does in a stream. Sequences and byte strings are listed with a null text too.
+
+    Vendors use the same private tags for different things, and may move theirs from block to block. So a private
+    element learns its type from those with the same creator and number, wherever they lie.
     """
     chosen = {keyword: _tag_number(keyword) for keyword in keywords or ()}
-    wanted = None if keywords is None else NAMED_TAGS.union(chosen.values())
+    wanted = None if keywords is None else NAMED_TAGS.union(chosen.values(), map(_creator_tag, chosen.values()))
+    is_learning = types is None
 
     def read(stream: BinaryIO) -> Iterator[tuple]:
         scan = DicomFile(stream, wanted)
@@ -75,16 +79,18 @@ def read_dicom_tags(
         present = [(keyword, tag, *elements.get(tag, [None] * 3)) for keyword, tag in named.items() if tag in scan.tags]
         unlisted = {tag: (vr, None if vr else raw) for _, tag, vr, raw, _ in present if tag not in REPRESENTATIONS}
         texts = [(keyword, value) for keyword, *_, value in present]
-        yield texts, [(f"{tag:08X}", *rest) for tag, rest in unlisted.items()], scan.encoding
+        creators = {tag: raw for tag, (_, raw, _) in elements.items()} if is_learning else {}
+        yield texts, [(f"{tag:08X}", _type_key(tag, creators), *rest) for tag, rest in unlisted.items()], scan.encoding
 
-    schema = "tags map<string,string>, _unlisted array<struct<tag:string,vr:string,raw_value:binary>>, _encoding string"
+    element = "struct<key:string,tag:string,vr:string,raw_value:binary>"
+    schema = f"tags map<string,string>, _unlisted array<{element}>, _encoding string"
     headers = map_files(files, read, schema, max_read_bytes=READ_AHEAD_BYTES)
     columns = headers.drop("_unlisted", "_encoding").columns
     if files.isStreaming or (keywords is not None and set(chosen.values()) <= REPRESENTATIONS.keys()):
         return headers.select(columns)
     headers = materialize(headers.withColumn("_file", F.monotonically_increasing_id()))
     typed = _with_learned_values(headers.select("_file", "_encoding", F.inline("_unlisted")), types)
-    learned = typed.groupBy("_file").agg(F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("_learned"))
+    learned = typed.groupBy("_file").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_learned"))
     tags = F.transform_values("tags", lambda key, text: F.coalesce(text, F.try_element_at("_learned", F.upper(key))))
     return headers.join(learned, "_file", "left").withColumn("tags", tags).select(columns)
 
@@ -247,6 +253,18 @@ def _with_learned_values(elements: DataFrame, types: DataFrame | None) -> DataFr
     return flat_map_rows(with_learned_types(elements, types), read, arguments, "value string")
 
 
+def _creator_tag(tag: int) -> int | None:
+    """For a private element (gggg,bbnn), the element (gggg,00bb) that names the creator of its block."""
+    return tag & 0xFFFF0000 | tag >> 8 & 0xFF if tag >> 16 & 1 and tag & 0xF000 else None
+
+
+def _type_key(tag: int, raw_values: Mapping[int, bytes | None]) -> str:
+    """What elements of one type have in common: their tag or, given a creator, that and the tag without its block."""
+    creator = raw_values.get(_creator_tag(tag))
+    name = creator and creator.strip(b" \0").decode("latin-1")
+    return f"{tag >> 16:04X}xx{tag & 0xFF:02X} {name}" if name else f"{tag:08X}"
+
+
 def _header(scan: DicomFile) -> tuple:
     rank = 2 + (scan.shape.frames > 1) + (scan.shape.samples > 1) if scan.decodable else -1
     return *map(scan.get, _TEXT_FIELDS.values()), *scan.shape, scan.has_pixels, rank

@@ -55,6 +55,30 @@ def tag_types(elements: DataFrame) -> DataFrame:
     return votes.groupBy("tag").agg(winner, F.max("n").alias("n_rows"), (F.sum("n") - F.max("n")).alias("n_dissenting"))
 
 
+def tidy_dictionary(entries: DataFrame) -> DataFrame:
+    """``tag``, ``vr`` and ``keyword`` of a data dictionary, also of one that is written the way the standard prints it.
+
+    ``(0028,0a02)`` becomes ``00280A02``, and a repeating group such as ``(60xx,0010)`` stands for each of its
+    sixteen groups. A choice of types, such as ``US or SS``, counts as none. Entries without a proper tag are left
+    out, and ``keyword`` is null if the table has none.
+    """
+    digits = F.upper(F.regexp_replace("tag", r"[(), ]", ""))
+    repeats = F.array(*(F.overlay(digits, F.lit(f"{group:02X}"), 3) for group in range(0, 32, 2)))
+    tag = F.explode(F.when(F.substring(digits, 3, 2) == "XX", repeats).otherwise(F.array(digits))).alias("tag")
+    vr = F.when(F.trim("vr").rlike("^[A-Z]{2}$"), F.trim("vr")).alias("vr")
+    # The printed standard has spaces of zero width inside its keywords.
+    keyword = F.regexp_replace("keyword", r"\W", "") if "keyword" in entries.columns else F.lit("")
+    tidy = entries.select(tag, vr, F.nullif(keyword, F.lit("")).alias("keyword"))
+    return tidy.where(F.col("tag").rlike("^[0-9A-F]{8}$"))
+
+
+def with_keywords(elements: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Give the elements that go by their tag its ``keyword`` in a tidy dictionary, the lowest of several."""
+    names = materialize(dictionary.groupBy("tag").agg(F.min("keyword").alias("_keyword")).dropna())
+    keyword = F.coalesce(F.nullif("keyword", "tag"), "_keyword", "tag")
+    return join_skewed(elements, names, "tag", "left").withColumn("keyword", keyword).select(elements.columns)
+
+
 def with_learned_types(elements: DataFrame, types: DataFrame | None = None) -> DataFrame:
     """The stored elements that lack a ``vr``, with their tag's in ``types`` or else in their own ``tag_types``."""
     types = materialize(tag_types(elements)) if types is None else types

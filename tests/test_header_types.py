@@ -171,3 +171,38 @@ def test_a_garbled_sequence_never_stops_the_reader(implicit, defined, edits):
         data[-position] = value
     with contextlib.suppress(DamagedFile):
         DicomFile(io.BytesIO(data)).nested_elements()
+
+
+def test_pixel_values_in_a_header_take_the_sign_of_their_own_file(spark, tmp_path):
+    def scan(dtype, syntax, vr):
+        return b.dicom(b.volume(dtype=dtype), syntax=syntax, extra={0x00280106: (vr, struct.pack("<h", -5))})
+
+    files = {f"explicit{n}.dcm": scan("u2", b.EXPLICIT, "US") for n in range(2)}
+    files |= {"signed.dcm": scan("i2", b.IMPLICIT, "SS"), "unsigned.dcm": scan("u2", b.IMPLICIT, "US")}
+    headers = export_headers(spark, write_folder(tmp_path / "scans", files), f"{tmp_path}/out")
+    expected = [(path, "-5" if path == "signed.dcm" else "65531") for path in files]
+    assert_same_rows(headers.where("tag = '00280106'").select("path", "value"), expected)
+
+
+def test_private_elements_learn_only_from_their_own_creator(spark, tmp_path):
+    def private(implicit, creator, vr, block=0x10):
+        return header(implicit, {0x00090000 | block: ("LO", creator), 0x00090001 | block << 8: (vr, b"AB")})
+
+    files = {"a.dcm": private(False, "ACME", "US"), "moved.dcm": private(True, "ACME", "US", block=0x11)}
+    files |= {f"b{n}.dcm": private(n == 0, "BOLT1", "SH") for n in range(3)} | {"c.dcm": private(True, "COG", "SS")}
+    scans = open_files(spark, write_folder(tmp_path, files))
+    expected = {"a.dcm": "16961", "moved.dcm": "16961", "b0.dcm": "AB", "b1.dcm": "AB", "b2.dcm": "AB", "c.dcm": None}
+    for keywords in (None, ["00091001", "00091101"]):
+        rows = read_dicom_tags(scans, keywords).collect()
+        assert {row.path: row.tags.get("00091001") or row.tags.get("00091101") for row in rows} == expected
+
+
+def test_printed_dictionary_gives_types_and_keywords(spark, tmp_path):
+    entries = ['"(60xx,0010)",US,Overlay\N{ZERO WIDTH SPACE}Rows', '"(0028,0106)",US or SS,SmallestImagePixelValue']
+    entries += ['"(0010,21b0)",LT,', "00100020,LO,Renamed", "see note,US,Nothing"]
+    stored = {0x60020010: ("US", 7), 0x00280106: ("US", 8), 0x001021B0: ("LT", "ab"), 0x00100020: ("LO", "P1")}
+    dictionary = "\n".join(["tag,vr,keyword", *entries]).encode()
+    write_folder(tmp_path, {"scans/i.dcm": header(True, stored), "dictionary.csv": dictionary})
+    headers = export_headers(spark, f"{tmp_path}/scans", f"{tmp_path}/out", f"{tmp_path}/dictionary.csv")
+    expected = [("OverlayRows", "7"), ("SmallestImagePixelValue", None), ("001021B0", "ab"), ("PatientID", "P1")]
+    assert_same_rows(headers.select("keyword", "value"), expected)
