@@ -17,6 +17,7 @@ from scanprep.plans import (
     image_folder,
     image_index,
     image_tree,
+    imports,
     labels,
     training,
     vision,
@@ -43,6 +44,7 @@ JOBS = (
     image_index.repair_images,
     extraction.merge_audit_log,
     extraction.plan_backlog,
+    imports.import_csv,
     labels.import_workbooks,
     labels.store_master_sheet,
     labels.merge_deliveries,

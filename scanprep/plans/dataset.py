@@ -40,9 +40,10 @@ def prepare_dataset(
 ) -> DataFrame:
     """Label the scans of one route with their diagnoses and split them into train, val and test.
 
-    ``labels`` holds either the sheet's lines, as ``label_seq`` and ``raw``, or parsed diagnoses. Writes,
-    as CSV, the ``splits`` and a ``report`` of rows, patients and classes per split; for raw lines
-    also the parsed ``labels`` and the ``malformed_lines``. Returns the split rows.
+    ``labels`` holds either the sheet's lines, as ``label_seq`` and ``raw``, or parsed diagnoses. In CSV
+    without ``label_seq`` the order of the rows counts. Writes, as CSV, the ``splits`` and a ``report`` of rows,
+    patients and classes per split; for raw lines also the parsed ``labels`` and the ``malformed_lines``.
+    Returns the split rows.
     """
     check_ratios(ratios)
     return release_dataset(_labelled_scans(spark, catalog, labels, out, route), out, ratios, min_samples, seed)
@@ -189,5 +190,5 @@ def organize_release(
 
 def _labelled_scans(spark: SparkSession, catalog: str, labels: str, out: str, route: str) -> DataFrame:
     rows = scans_on_route(read_input(spark, catalog), route)
-    sheet = read_input(spark, labels)
+    sheet = read_input(spark, labels, order_col="label_seq")
     return label_scans(rows, store_labels(sheet, out) if "raw" in sheet.columns else sheet.select(DIAGNOSIS_COLUMNS))

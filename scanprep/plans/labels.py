@@ -43,7 +43,7 @@ def store_master_sheet(spark: SparkSession, lines: str, out: str) -> DataFrame:
 
     Its other lines go to ``malformed_lines``. Returns the stored table.
     """
-    table, parsed = stored_diagnoses(spark, out), parse_labels(read_input(spark, lines))
+    table, parsed = stored_diagnoses(spark, out), parse_labels(read_input(spark, lines, order_col="label_seq"))
     write_tables(out, malformed_lines=malformed_records(parsed))
     merge_diagnoses(table, diagnoses_of(parsed), ["label_seq"], source="stored")
     return table.read()

@@ -11,8 +11,11 @@ one, and either way the state is "outside" after it.
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import BinaryIO
 
 import numpy as np
@@ -21,42 +24,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanprep import storage
+from scanprep.functions.numbers import floor_div
 from scanprep.session import materialize
 from scanprep.tasks import flat_map_rows
 
 CHUNK_BYTES = 4 * 1024 * 1024
 TAIL_BYTES = 64 * 1024
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open}
 
 _QUOTE, _COMMA, _LINE_FEED = b'",\n'
+_END_OF_FILE = 1 << 62
 
 
 def read_records(files: DataFrame, range_bytes: int, headings: Sequence[str] | None = None) -> DataFrame:
-    """The text of each ``record`` below the header, with its line end and its file's ``source``.
+    """The text of each ``record`` below the header, with its line end, its first ``byte``, ``part`` and ``source``.
 
-    ``files`` has a ``location``, ``size_bytes`` and ``source`` for each file, and every ``range_bytes`` of a file
-    make one task. No record is shuffled. A file whose header differs from ``headings`` fails the job.
+    ``files`` has a ``location``, ``size_bytes``, ``part`` number and ``source`` for each file, and ``bytes_before``
+    in the files before it. Every ``range_bytes`` make one task, so large files are shared and small ones packed; a
+    compressed file is one range. No record is shuffled. A file whose header differs from ``headings`` fails the
+    job, and so does a record beyond ``MAX_RECORD_BYTES``.
     """
-    start = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(range_bytes))).alias("start")
-    ranges = files.select("*", start).withColumn("stop", F.least(F.col("start") + range_bytes, "size_bytes"))
-    ranges = ranges.coalesce(1).withColumn("task", F.monotonically_increasing_id().cast("int"))
-    n_tasks = ranges.count()
-    sums = flat_map_rows(
-        ranges.repartitionById(n_tasks, "task"), _sum_up, ["location", "start", "stop"], "resets boolean, flips int"
-    )
-    states = materialize(_with_starting_state(sums)).repartitionById(n_tasks, "task")
+    start, is_compressed = F.col("start"), F.substring_index("location", ".", -1).isin(*DECOMPRESSORS)
+    last_start = F.when(is_compressed, 0).otherwise(F.col("size_bytes") - 1)
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(range_bytes))))
+    stop = F.when(start + range_bytes > last_start, _END_OF_FILE).otherwise(start + range_bytes)
+    task = floor_div(F.col("bytes_before") + start, F.lit(range_bytes)).cast("int")
+    ranges = ranges.withColumns({"stop": stop, "task": task})
+    n_tasks, is_any_shared = ranges.agg(F.max("task") + 1, F.max(start) > 0).first()
+    states = ranges.withColumn("in_quotes", F.lit(False)).repartitionById(n_tasks, "task")
+    if is_any_shared:
+        sums = flat_map_rows(states, _sum_up, ["location", "start", "stop"], "resets boolean, flips int")
+        states = materialize(_with_starting_state(sums)).repartitionById(n_tasks, "task")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in (row for batch in batches for row in batch.to_pylist()):
             for number, records in enumerate(_records(own["location"], own["start"], own["stop"], own["in_quotes"])):
                 if own["start"] == number == 0:
-                    _check_header(records[0].as_py(), headings, own["location"])
+                    _check_header(records["record"][0].as_py(), headings, own["location"])
                     records = records[1:]
-                yield pa.record_batch({"record": records, "source": pa.repeat(own["source"], len(records))})
+                of_file = [pa.repeat(own[name], len(records)) for name in ("part", "source")]
+                yield pa.record_batch(records.columns + of_file, names=["record", "byte", "part", "source"])
 
-    records = states.mapInArrow(cut, "record binary, source string")
+    records = states.mapInArrow(cut, "record binary, byte bigint, part bigint, source string")
     return records.withColumn("record", F.col("record").cast("string"))
 
 
+@contextmanager
+def open_text(location: str) -> Iterator[BinaryIO]:
+    """Open the bytes of a file's text, decompressing them if its ending is one of the ``DECOMPRESSORS``."""
+    unpack = DECOMPRESSORS.get(location.rpartition(".")[2], nullcontext)
+    with storage.open_file(location) as stored, unpack(stored) as stream:
+        yield stream
+
+
 def _with_starting_state(sums: DataFrame) -> DataFrame:
     """A range ends inside quotes if the flips since the last reset are odd, and the next one starts there."""
     of_file = Window.partitionBy("location").orderBy("start")
@@ -68,6 +89,10 @@ def _with_starting_state(sums: DataFrame) -> DataFrame:
 
 def _sum_up(location: str, start: int, stop: int) -> Iterator[tuple[bool, int]]:
     """Whether the lines that start in a range reset the state, and their flips since. A reset in the tail is enough."""
+    if stop == _END_OF_FILE:
+        # No range follows that would need to know.
+        yield False, 0
+        return
     with storage.open_file(location) as stream:
         for first in sorted({max(stop - TAIL_BYTES, start), start}, reverse=True):
             resets, in_quotes = False, False
@@ -80,25 +105,30 @@ def _sum_up(location: str, start: int, stop: int) -> Iterator[tuple[bool, int]]:
     yield resets, int(in_quotes)
 
 
-def _records(location: str, start: int, stop: int, in_quotes: bool) -> Iterator[pa.Array]:
-    """The records that start in a range, a chunk at a time. The last one is read to its end, however far that is."""
-    is_foreign, begun = in_quotes, []
-    with storage.open_file(location) as stream:
+def _records(location: str, start: int, stop: int, in_quotes: bool) -> Iterator[pa.RecordBatch]:
+    """Each ``record`` that starts in a range and its ``byte``, a chunk at a time. The last one is read to its end."""
+    is_foreign, begun, first = in_quotes, [], start
+    with open_text(location) as stream:
         _seek_line(stream, start)
         while chunk := _whole_lines(stream, stop) or (stream.readline() if begun else b""):
+            chunk_start = stream.tell() - len(chunk)
+            first = first if begun else chunk_start
+            if chunk_start - first > MAX_RECORD_BYTES:
+                raise ValueError(f"The record at byte {first} of {location} seems to open a quote that never closes.")
             places, flips = _odd_runs(chunk)
             states = _states(flips, in_quotes)
             line_feeds = np.flatnonzero(np.frombuffer(chunk, np.uint8) == _LINE_FEED)
             ends, in_quotes = line_feeds[~states[places.searchsorted(line_feeds)]] + 1, states[-1]
             if len(ends):
-                offsets = np.append(0, ends + sum(map(len, begun))).astype(np.int32)
-                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join([*begun, chunk]))]
-                yield pa.Array.from_buffers(pa.binary(), len(ends), buffers)[int(is_foreign) :]
-                chunk, is_foreign, begun = chunk[ends[-1] :], False, []
+                bounds, text = np.append(first, chunk_start + ends), b"".join([*begun, chunk])
+                buffers = [None, pa.py_buffer((bounds - first).astype(np.int32)), pa.py_buffer(text)]
+                records = pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+                yield pa.record_batch({"record": records, "byte": bounds[:-1]})[int(is_foreign) :]
+                chunk, is_foreign, begun, first = chunk[ends[-1] :], False, [], bounds.item(-1)
             if chunk and not is_foreign:
                 begun.append(chunk)
     if begun:
-        yield pa.array([b"".join(begun)])
+        yield pa.record_batch({"record": [b"".join(begun)], "byte": [first]})
 
 
 def _odd_runs(lines: bytes) -> tuple[np.ndarray, np.ndarray]:

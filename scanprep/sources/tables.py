@@ -9,10 +9,11 @@ import warnings
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from scanprep import schemas, storage, versions
 from scanprep.functions.names import percent_decoded
 from scanprep.session import qualify, split_bytes
-from scanprep.sources.csv_ranges import read_records
+from scanprep.sources.csv_ranges import DECOMPRESSORS, open_text, read_records
 
 # RFC 4180: quotes are doubled inside quoted fields, and spaces are part of a value.
 CSV_DIALECT = {
@@ -29,8 +30,11 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+ORIGIN = "_origin"
 
+_CSV_ENDINGS = (".csv", *(f".csv.{ending}" for ending in DECOMPRESSORS))
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ORIGIN_FIELDS = "path string, byte bigint, position bigint, malformed string"
 _SCHEME_AND_HOST = "^[^/]*(?://[^/]*)?"
 _SOURCE = "_source"
 
@@ -46,17 +50,28 @@ def read_published(spark: SparkSession, folder: str, schema: StructType | str |
     return reader.parquet(without_wildcards(_current(spark, folder)))
 
 
-def read_input(spark: SparkSession, location: str) -> DataFrame:
-    """A job's input table, Parquet or headed CSV.
+def read_input(spark: SparkSession, location: str, order_col: str | None = None) -> DataFrame:
+    """A job's input table, Parquet or headed CSV with the columns of ``text_schema``.
 
-    CSV columns are text, except the ``schemas.ORDER_COLUMNS``. An unnamed index column is left out.
+    If a CSV table lacks ``order_col``, that column is added and rises in the order of the rows; see ``trace_table``.
     """
     current = _current(spark, location)
-    if not (current.endswith(".csv") or _holds(spark, current, "*.csv")):
+    if not (current.endswith(_CSV_ENDINGS) or _holds(spark, current, f"*{{{','.join(_CSV_ENDINGS)}}}")):
         return read_published(spark, current)
-    names = [schemas.LEGACY_HEADINGS.get(heading, heading) for heading in next(csv.reader([_header_line(current)]))]
-    fields = (f"`{name}` {'bigint' if name in schemas.ORDER_COLUMNS else 'string'}" for name in names if name)
-    return read_table(spark, current, ", ".join(fields), keep_empty=True)
+    schema = text_schema(spark, current)
+    if order_col is None or order_col in schemas.column_names(schema):
+        return read_table(spark, current, schema, keep_empty=True)
+    traced = trace_table(spark, current, schema, keep_empty=True)
+    return traced.select(F.col(f"{ORIGIN}.position").alias(order_col), "*").drop(ORIGIN)
+
+
+def text_schema(spark: SparkSession, path: str) -> str:
+    """The headings of a CSV table as text columns, except the ``schemas.ORDER_COLUMNS``; not an unnamed index."""
+    header = _header_line(_current(spark, path))
+    if header is None:
+        raise FileNotFoundError(f"{path} is missing or has no header.")
+    names = [schemas.LEGACY_HEADINGS.get(heading, heading) for heading in next(csv.reader([header]))]
+    return ", ".join(f"`{name}` {'bigint' if name in schemas.ORDER_COLUMNS else 'string'}" for name in names if name)
 
 
 def read_table(
@@ -76,12 +91,27 @@ def read_table(
     string comes back as null, unless ``keep_empty`` is set and it was written in quotes.
 
     A file or part of more than ``range_bytes``, by default the size of the session's splits, is read by several
-    tasks, whatever its values hold; see ``csv_ranges``.
+    tasks, whatever its values hold; see ``csv_ranges``. One that ends in ``.gz`` or ``.bz2`` is read by a single task.
     """
     location = versions.current(qualify(spark, path))
     return _read_alike(spark, [location], schema, index_col, required, keep_empty, range_bytes).drop(_SOURCE)
 
 
+def trace_table(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+    """Like ``read_table``, whose ``options`` it takes, with a struct ``ORIGIN`` that says where each row stood.
+
+    ``path``       its file
+    ``byte``       where its record starts in the file's text
+    ``position``   a number that rises, with gaps, in the order of the rows; parts go by name, numbers in it by value
+    ``malformed``  the record's text if it has too few or too many fields, or a value of the wrong type; else null
+
+    A position follows from the part and the byte alone. So it is the same however the table is cut into ranges, and
+    takes neither a count of the rows nor a shuffle.
+    """
+    traced = _read_alike(spark, [versions.current(qualify(spark, path))], schema, traced=True, **options)
+    return traced.withColumnRenamed(_SOURCE, ORIGIN)
+
+
 def read_splits(
     spark: SparkSession,
     folder: str,
@@ -112,8 +142,11 @@ def find_tables(spark: SparkSession, folder: str, name_col: str) -> dict[str, st
     for child in sorted(entry.name for entry in storage.list_folder(folder) if not _is_hidden(entry.name)):
         if child.startswith(f"{name_col}="):
             found[_partition_value(child)] = storage.join(folder, child)
-        elif child.endswith(".csv"):
-            found[child.removesuffix(".csv")] = storage.join(folder, child)
+        elif child.endswith(_CSV_ENDINGS):
+            name = child.rpartition(".csv")[0]
+            if name in found:
+                raise ValueError(f"{folder} holds the table {name!r} twice.")
+            found[name] = storage.join(folder, child)
     return found
 
 
@@ -179,11 +212,12 @@ def _read_alike(
     keep_empty: bool = False,
     range_bytes: int | None = None,
     partition_col: str | None = None,
+    traced: bool = False,
 ) -> DataFrame:
-    """One scan of CSV tables that have the same header, with each row's file or the value of its partition."""
+    """One scan of CSV tables with the same header. A row's source is its file, its partition's value, or its origin."""
     declared, header = StructType.fromDDL(schema), _header_line(locations[0])
     if header is None:
-        return empty_table(spark, declared.add(_SOURCE, "string"))
+        return empty_table(spark, declared.add(_SOURCE, StructType.fromDDL(_ORIGIN_FIELDS) if traced else "string"))
     headings = next(csv.reader([header]))
     names = [schemas.LEGACY_HEADINGS.get(heading, heading) for heading in headings]
     names = [heading if heading in declared.names else name for heading, name in zip(headings, names)]
@@ -208,10 +242,10 @@ def _read_alike(
 
     sizes = dict(part for location in locations for part in _parts(location))
     limit = range_bytes or split_bytes(spark)
-    large = {part: size for part, size in sizes.items() if size > limit}
-    small = [part for part in sizes if part not in large] if large else locations
-    scans = [_read_whole(spark, small, stored, options, locations[0], partition_col)] if small else []
-    scans += [_read_in_ranges(spark, large, limit, stored, options, partition_col)] if large else []
+    cut = {part: size for part, size in sizes.items() if traced or (size > limit and not _is_compressed(part))}
+    whole = [part for part in sizes if part not in cut] if cut else locations
+    scans = [_read_whole(spark, whole, stored, options, locations[0], partition_col)] if whole else []
+    scans += [_read_in_ranges(spark, cut, limit, stored, options, partition_col, traced)] if cut else []
     table = reduce(DataFrame.union, (scan.toDF(*(f"_{n}" for n in range(len(names))), _SOURCE) for scan in scans))
     columns = (F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in declared.names)
     return table.select(*(column.cast(f.dataType).alias(f.name) for column, f in zip(columns, declared)), _SOURCE)
@@ -240,20 +274,31 @@ def _read_in_ranges(
     stored: StructType,
     options: Mapping[str, str],
     partition_col: str | None,
+    traced: bool,
 ) -> DataFrame:
-    """The same for large files, whose records go to Spark's parser one by one."""
+    """The same for large or traced files, whose records go to Spark's parser one by one."""
 
     def source(part: str) -> str:
-        return quote(part, safe="/:") if partition_col is None else _partition_value(part.split("/")[-2])
+        if partition_col is not None:
+            return _partition_value(part.split("/")[-2])
+        return part if traced else quote(part, safe="/:")
 
-    rows = [(part, size, source(part)) for part, size in sizes.items()]
-    files = small_table(spark, rows, "location string, size_bytes bigint, source string")
-    records = read_records(files, range_bytes, None if "" in stored.names else stored.names)
+    rows = zip(sizes, sizes.values(), range(len(sizes)), map(source, sizes), accumulate(sizes.values(), initial=0))
+    columns = "location string, size_bytes bigint, part bigint, source string, bytes_before bigint"
+    records = read_records(small_table(spark, rows, columns), range_bytes, None if "" in stored.names else stored.names)
     # Given a whole file with Windows line ends, the parser turns them into line feeds inside values too.
     text = F.col("record") if "lineSep" in options else F.replace("record", F.lit("\r\n"), F.lit("\n"))
     numbered = ", ".join(f"_{position} {field.dataType.simpleString()}" for position, field in enumerate(stored))
-    fields = F.from_csv(F.rtrim(text, F.lit("\n")), numbered, options).alias("fields")
-    return records.where(text != "\n").select(fields, "source").select("fields.*", "source")
+    flagging = {**options, "columnNameOfCorruptRecord": "malformed"}
+    fields = F.from_csv(F.rtrim(text, F.lit("\n")), f"{numbered}, malformed string", flagging).alias("fields")
+    parsed = records.where(text != "\n").select(fields, "source", "part", "byte")
+    return parsed.select("fields.*", _origin(len(sizes)) if traced else "source").drop("malformed")
+
+
+def _origin(n_parts: int) -> Column:
+    """The ``_ORIGIN_FIELDS``. The part's number takes the highest bits of the position, and only as many as it needs."""
+    position = F.shiftleft("part", 63 - n_parts.bit_length()) + F.col("byte")
+    return F.struct(F.col("source").alias("path"), "byte", position.alias("position"), "fields.malformed")
 
 
 def _partition_value(folder_name: str) -> str:
@@ -266,12 +311,22 @@ def _parts(location: str) -> Iterator[tuple[str, int]]:
     if not storage.is_folder(location):
         yield location, storage.file_status(location)[0] or 0
         return
-    for entry in sorted(entry for entry in storage.list_folder(location) if not _is_hidden(entry.name)):
+    for entry in sorted((own for own in storage.list_folder(location) if not _is_hidden(own.name)), key=_part_order):
         part = storage.join(location, entry.name)
         if size := entry.size_bytes or storage.file_status(part)[0]:
             yield part, size
 
 
+def _part_order(entry: storage.Entry) -> tuple:
+    """By name, but with ``part-9`` before ``part-10``."""
+    pieces = re.split("([0-9]+)", entry.name)
+    return [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)], entry.name
+
+
+def _is_compressed(part: str) -> bool:
+    return part.rpartition(".")[2] in DECOMPRESSORS
+
+
 def _first_part(location: str) -> str | None:
     return next((part for part, _ in _parts(location)), None)
 
@@ -280,7 +335,7 @@ def _header_line(location: str) -> str | None:
     part = _first_part(location)
     if part is None:
         return None
-    with storage.open_file(part) as stream:
+    with open_text(part) as stream:
         return stream.readline().decode("utf-8-sig") or None
 
 

@@ -56,7 +56,7 @@ def stream_labels(
 ) -> DataFrame:
     """Label tomography scans from a finished diagnosis sheet as their catalog rows arrive."""
     rows = read_inbox(spark, inbox, STUDY_TABLES["scan_catalog"], files_per_batch)
-    diagnoses = diagnoses_of(parse_labels(read_input(spark, label_lines)))
+    diagnoses = diagnoses_of(parse_labels(read_input(spark, label_lines, order_col="label_seq")))
     catalog.label_arrivals(rows, diagnoses, out, interval).awaitTermination()
     return catalog.labelled_scans(spark, out).read()
 

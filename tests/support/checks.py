@@ -50,11 +50,16 @@ def assert_scalable_plan(df):
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan_of(df))
 
 
-def shuffled_columns(df):
-    """The names of all columns that the plan sends through a shuffle."""
+def shuffles_of(df):
+    """For each shuffle in the plan, the names of the columns that pass through it."""
     described = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", described)
-    return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def shuffled_columns(df):
+    """The names of all columns that the plan sends through a shuffle."""
+    return set().union(*shuffles_of(df))
 
 
 @contextlib.contextmanager
