@@ -83,7 +83,8 @@ def assign_shards(
 
     in_run = Window.partitionBy(run).orderBy(_other_columns(docs, text_col))
     of_run = _places_of_runs(points, n_shards).toDF(run, places).hint("merge")
-    placed = rows.withColumn(number, F.row_number().over(in_run)).join(of_run, run)
+    # Spark would cast a struct key for the join, and so shuffle the texts again after the window.
+    placed = rows.withColumn(run, F.xxhash64(run)).withColumn(number, F.row_number().over(in_run)).join(of_run, run)
     place = F.element_at(places, F.col(number))
     return placed.withColumns({"size": size, "shard": place["shard"], "slot": place["slot"]}).drop(run, places, number)
 
@@ -181,8 +182,8 @@ def _with_nodes(points: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
 
 
 def _places_of_runs(points: DataFrame, n_shards: int) -> DataFrame:
-    """Each run with the ``shard`` and ``slot`` of its points, once these have reached their leaves."""
+    """The hash of each run with the ``shard`` and ``slot`` of its points, once these have reached their leaves."""
     shards = points.sparkSession.range(n_shards).select(F.col("id").cast("int").alias("shard"))
-    leaves = materialize(points.select("run", "identity", "shard"))
+    leaves = materialize(points.select(F.xxhash64("run").alias("run"), "identity", "shard"))
     slots = rank_in_random_order(leaves, "shard", "identity", F.xxhash64("identity"), "slot", shards)
     return slots.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))))

@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support.checks import assert_same_rows, plan_of, written_tables
+from tests.support.checks import assert_same_rows, plan_of, shuffles_of, written_tables
 
 
 def shards_of(sharded):
@@ -108,6 +108,11 @@ def test_ten_thousand_shards_leave_the_plans_small(spark):
     assert_same_rows(sharded.groupBy("shard").count(), [(shard, 4) for shard in range(10_000)])
 
 
+def test_texts_are_shuffled_once(spark):
+    docs = documents_table(spark, [(n, prose(n, 8), "en", f"src{n % 3}") for n in range(20)])
+    assert sum("text" in columns for columns in shuffles_of(assign_shards(docs, ["source"], 2))) == 1
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (None, "", "en", math.nan), (2, "é😀", "de", math.inf)]
     rows += [(3, "x" * 10**6, "en", -1e308)] + [(4, "same row", "en", 1e308)] * 3
