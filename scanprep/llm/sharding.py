@@ -84,9 +84,10 @@ def assign_shards(
     in_run = Window.partitionBy(run).orderBy(_other_columns(docs, text_col))
     of_run = _places_of_runs(points, n_shards).toDF(run, places).hint("merge")
     # Spark would cast a struct key for the join, and so shuffle the texts again after the window.
-    placed = rows.withColumn(run, F.xxhash64(run)).withColumn(number, F.row_number().over(in_run)).join(of_run, run)
+    keyed = rows.withColumns({"size": size, run: F.xxhash64(run)})
+    placed = keyed.withColumn(number, F.row_number().over(in_run)).join(of_run, run)
     place = F.element_at(places, F.col(number))
-    return placed.withColumns({"size": size, "shard": place["shard"], "slot": place["slot"]}).drop(run, places, number)
+    return placed.withColumns({"shard": place["shard"], "slot": place["slot"]}).drop(run, places, number)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -11,6 +11,7 @@ import pytest
 
 from scanprep.llm import queries, settings, sharding
 from scanprep.llm.sharding import assign_shards, write_shards
+from scanprep.session import materialize
 from scanprep.sources.tables import small_table
 from tests.llm.corpus import (
     assert_only_built_in_functions,
@@ -108,9 +109,11 @@ def test_ten_thousand_shards_leave_the_plans_small(spark):
     assert_same_rows(sharded.groupBy("shard").count(), [(shard, 4) for shard in range(10_000)])
 
 
-def test_texts_are_shuffled_once(spark):
+def test_texts_are_shuffled_once_and_only_if_they_are_wanted(spark):
     docs = documents_table(spark, [(n, prose(n, 8), "en", f"src{n % 3}") for n in range(20)])
-    assert sum("text" in columns for columns in shuffles_of(assign_shards(docs, ["source"], 2))) == 1
+    sharded = assign_shards(materialize(docs), ["source"], 2)
+    for result, n_shuffles in [(sharded, 1), (sharded.drop("text"), 0)]:
+        assert sum("text" in columns for columns in shuffles_of(result)) == n_shuffles
 
 
 def test_odd_rows(spark):
