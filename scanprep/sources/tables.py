@@ -296,7 +296,7 @@ def _read_in_ranges(
 
 
 def _origin(n_parts: int) -> Column:
-    """The ``_ORIGIN_FIELDS``. The part's number takes the highest bits of the position, and only as many as it needs."""
+    """The ``_ORIGIN_FIELDS``. The part's number takes the highest bits of the position, as few as it needs."""
     position = F.shiftleft("part", 63 - n_parts.bit_length()) + F.col("byte")
     return F.struct(F.col("source").alias("path"), "byte", position.alias("position"), "fields.malformed")
 
