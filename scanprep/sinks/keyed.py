@@ -13,7 +13,8 @@ from scanprep import versions
 from scanprep.operators.ordering import first_per_key
 from scanprep.session import qualify
 from scanprep.sinks.tables import write_table
-from scanprep.sources.tables import empty_table, without_wildcards
+from scanprep.sources.tables import empty_table
+from scanprep.storage import without_wildcards
 
 PARTS_PER_COMPACTION = 8
 MAX_KEYS_IN_A_FILTER = 1_000

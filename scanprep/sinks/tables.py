@@ -23,15 +23,19 @@ def write_table(
     partition_by: Sequence[str] = (),
     index_col: str | None = None,
     note: str = "",
+    compression: str | None = None,
 ) -> str:
     """Publish ``df`` as the next version of ``folder`` and return where it went.
 
     CSV is headed; null is written as nothing and the empty string as ``""``. ``index_col`` is written
     first and without a heading, the way pandas writes an index. ``note`` is kept with the version.
+    ``compression`` names one of Spark's codecs; for CSV, ``read_table`` reads ``gzip`` and ``bzip2``.
     """
     if index_col is not None:
         df = df.select(F.col(index_col).alias(""), *(name for name in df.columns if name != index_col))
     writer = df.write.format(file_format).partitionBy(*partition_by)
+    if compression is not None:
+        writer = writer.option("compression", compression)
     if file_format == "csv":
         writer = writer.options(
             **CSV_DIALECT,

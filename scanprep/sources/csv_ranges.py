@@ -55,13 +55,13 @@ def read_records(files: DataFrame, range_bytes: int, headings: Sequence[str] | N
     states = ranges.withColumn("in_quotes", F.lit(False)).repartitionById(n_tasks, "task")
     if is_any_shared:
         sums = flat_map_rows(states, _sum_up, ["location", "start", "stop"], "resets boolean, flips int")
-        states = materialize(_with_starting_state(sums)).repartitionById(n_tasks, "task")
+        states = materialize(with_starting_state(sums)).repartitionById(n_tasks, "task")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in (row for batch in batches for row in batch.to_pylist()):
             for number, records in enumerate(_records(own["location"], own["start"], own["stop"], own["in_quotes"])):
                 if own["start"] == number == 0:
-                    _check_header(records["record"][0].as_py(), headings, own["location"])
+                    check_header(records["record"][0].as_py(), headings, own["location"])
                     records = records[1:]
                 of_file = [pa.repeat(own[name], len(records)) for name in ("part", "source")]
                 yield pa.record_batch(records.columns + of_file, names=["record", "byte", "part", "source"])
@@ -78,7 +78,7 @@ def open_text(location: str) -> Iterator[BinaryIO]:
         yield stream
 
 
-def _with_starting_state(sums: DataFrame) -> DataFrame:
+def with_starting_state(sums: DataFrame) -> DataFrame:
     """A range ends inside quotes if the flips since the last reset are odd, and the next one starts there."""
     of_file = Window.partitionBy("location").orderBy("start")
     since_reset = Window.partitionBy("location", "n_resets").orderBy("start")
@@ -87,6 +87,33 @@ def _with_starting_state(sums: DataFrame) -> DataFrame:
     return ends.withColumn("in_quotes", F.lag("ends_in_quotes", default=False).over(of_file))
 
 
+def effect_of(lines: bytes, in_quotes: bool = False) -> tuple[bool, bool]:
+    """Whether whole lines reset the state, and whether they end inside quotes."""
+    flips = _odd_runs(lines)[1]
+    return not flips.all(), bool(_states(flips, in_quotes)[-1])
+
+
+def record_ends(lines: bytes, in_quotes: bool) -> tuple[np.ndarray, bool]:
+    """The offset after each record that ends in whole lines, and whether they end inside quotes."""
+    places, flips = _odd_runs(lines)
+    states = _states(flips, in_quotes)
+    line_feeds = np.flatnonzero(np.frombuffer(lines, np.uint8) == _LINE_FEED)
+    return line_feeds[~states[places.searchsorted(line_feeds)]] + 1, bool(states[-1])
+
+
+def records_between(text: bytes, bounds: np.ndarray) -> pa.RecordBatch:
+    """Each ``record`` and its ``byte``, cut at ``bounds`` from a stretch of text that starts at the first one."""
+    buffers = [None, pa.py_buffer((bounds - bounds[0]).astype(np.int32)), pa.py_buffer(text)]
+    records = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return pa.record_batch({"record": records, "byte": bounds[:-1]})
+
+
+def check_header(header: bytes, headings: Sequence[str] | None, location: str) -> None:
+    found = next(csv.reader([header.decode("utf-8-sig", "replace")]))
+    if headings is not None and [name.lower() for name in found] != [name.lower() for name in headings]:
+        raise ValueError(f"{location} has the headings {found}, unlike the other parts of its table.")
+
+
 def _sum_up(location: str, start: int, stop: int) -> Iterator[tuple[bool, int]]:
     """Whether the lines that start in a range reset the state, and their flips since. A reset in the tail is enough."""
     if stop == _END_OF_FILE:
@@ -98,8 +125,8 @@ def _sum_up(location: str, start: int, stop: int) -> Iterator[tuple[bool, int]]:
             resets, in_quotes = False, False
             _seek_line(stream, first)
             while chunk := _whole_lines(stream, stop):
-                flips = _odd_runs(chunk)[1]
-                resets, in_quotes = resets or not flips.all(), _states(flips, in_quotes)[-1]
+                resets_here, in_quotes = effect_of(chunk, in_quotes)
+                resets |= resets_here
             if resets:
                 break
     yield resets, int(in_quotes)
@@ -115,15 +142,10 @@ def _records(location: str, start: int, stop: int, in_quotes: bool) -> Iterator[
             first = first if begun else chunk_start
             if chunk_start - first > MAX_RECORD_BYTES:
                 raise ValueError(f"The record at byte {first} of {location} seems to open a quote that never closes.")
-            places, flips = _odd_runs(chunk)
-            states = _states(flips, in_quotes)
-            line_feeds = np.flatnonzero(np.frombuffer(chunk, np.uint8) == _LINE_FEED)
-            ends, in_quotes = line_feeds[~states[places.searchsorted(line_feeds)]] + 1, states[-1]
+            ends, in_quotes = record_ends(chunk, in_quotes)
             if len(ends):
-                bounds, text = np.append(first, chunk_start + ends), b"".join([*begun, chunk])
-                buffers = [None, pa.py_buffer((bounds - first).astype(np.int32)), pa.py_buffer(text)]
-                records = pa.Array.from_buffers(pa.binary(), len(ends), buffers)
-                yield pa.record_batch({"record": records, "byte": bounds[:-1]})[int(is_foreign) :]
+                bounds = np.append(first, chunk_start + ends)
+                yield records_between(b"".join([*begun, chunk]), bounds)[int(is_foreign) :]
                 chunk, is_foreign, begun, first = chunk[ends[-1] :], False, [], bounds.item(-1)
             if chunk and not is_foreign:
                 begun.append(chunk)
@@ -158,9 +180,3 @@ def _whole_lines(stream: BinaryIO, stop: int) -> bytes:
     """The next chunk of the lines that start before ``stop``."""
     chunk = stream.read(max(min(CHUNK_BYTES, stop - stream.tell()), 0))
     return chunk if not chunk or chunk.endswith(b"\n") else chunk + stream.readline()
-
-
-def _check_header(header: bytes, headings: Sequence[str] | None, location: str) -> None:
-    found = next(csv.reader([header.decode("utf-8-sig", "replace")]))
-    if headings is not None and [name.lower() for name in found] != [name.lower() for name in headings]:
-        raise ValueError(f"{location} has the headings {found}, unlike the other parts of its table.")

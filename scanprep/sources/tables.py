@@ -21,7 +21,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from scanprep import schemas, storage, versions
 from scanprep.functions.names import percent_decoded
 from scanprep.session import qualify, split_bytes
+from scanprep.sources.csv_compressed import read_compressed_records
 from scanprep.sources.csv_ranges import DECOMPRESSORS, open_text, read_records
+from scanprep.storage import without_wildcards
 
 # RFC 4180: quotes are doubled inside quoted fields, and spaces are part of a value.
 CSV_DIALECT = {
@@ -34,6 +36,7 @@ ORIGIN = "_origin"
 
 _CSV_ENDINGS = (".csv", *(f".csv.{ending}" for ending in DECOMPRESSORS))
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_FILE_FIELDS = "location string, size_bytes bigint, part bigint, source string, bytes_before bigint"
 _ORIGIN_FIELDS = "path string, byte bigint, position bigint, malformed string"
 _SCHEME_AND_HOST = "^[^/]*(?://[^/]*)?"
 _SOURCE = "_source"
@@ -91,7 +94,7 @@ def read_table(
     string comes back as null, unless ``keep_empty`` is set and it was written in quotes.
 
     A file or part of more than ``range_bytes``, by default the size of the session's splits, is read by several
-    tasks, whatever its values hold; see ``csv_ranges``. One that ends in ``.gz`` or ``.bz2`` is read by a single task.
+    tasks, whatever its values hold; see ``csv_ranges``, and ``csv_compressed`` for the endings ``.gz`` and ``.bz2``.
     """
     location = versions.current(qualify(spark, path))
     return _read_alike(spark, [location], schema, index_col, required, keep_empty, range_bytes).drop(_SOURCE)
@@ -187,11 +190,6 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def without_wildcards(location: str) -> str:
-    """Escape the characters that Spark's readers would take for a pattern."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
-
-
 def _current(spark: SparkSession, location: str) -> str:
     """``versions.current``, which a plain table is spared, so that it may lie in a store that only Spark can reach."""
     location = qualify(spark, location)
@@ -242,7 +240,7 @@ def _read_alike(
 
     sizes = dict(part for location in locations for part in _parts(location))
     limit = range_bytes or split_bytes(spark)
-    cut = {part: size for part, size in sizes.items() if traced or (size > limit and not _is_compressed(part))}
+    cut = {part: size for part, size in sizes.items() if traced or size > limit}
     whole = [part for part in sizes if part not in cut] if cut else locations
     scans = [_read_whole(spark, whole, stored, options, locations[0], partition_col)] if whole else []
     scans += [_read_in_ranges(spark, cut, limit, stored, options, partition_col, traced)] if cut else []
@@ -283,9 +281,16 @@ def _read_in_ranges(
             return _partition_value(part.split("/")[-2])
         return part if traced else quote(part, safe="/:")
 
-    rows = zip(sizes, sizes.values(), range(len(sizes)), map(source, sizes), accumulate(sizes.values(), initial=0))
-    columns = "location string, size_bytes bigint, part bigint, source string, bytes_before bigint"
-    records = read_records(small_table(spark, rows, columns), range_bytes, None if "" in stored.names else stored.names)
+    def as_files(own: Mapping[str, int]) -> DataFrame:
+        rows = zip(own, own.values(), map(numbers.get, own), map(source, own), accumulate(own.values(), initial=0))
+        return small_table(spark, rows, _FILE_FIELDS)
+
+    numbers, headings = {part: n for n, part in enumerate(sizes)}, None if "" in stored.names else stored.names
+    unpacked = {part: size for part, size in sizes.items() if size > range_bytes and _is_compressed(part)}
+    direct = {part: size for part, size in sizes.items() if part not in unpacked}
+    readings = [read_records(as_files(direct), range_bytes, headings)] if direct else []
+    readings += [read_compressed_records(as_files(unpacked), unpacked, range_bytes, headings)] if unpacked else []
+    records = reduce(DataFrame.union, readings)
     # Given a whole file with Windows line ends, the parser turns them into line feeds inside values too.
     text = F.col("record") if "lineSep" in options else F.replace("record", F.lit("\r\n"), F.lit("\n"))
     numbered = ", ".join(f"_{position} {field.dataType.simpleString()}" for position, field in enumerate(stored))

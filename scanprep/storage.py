@@ -84,6 +84,17 @@ def join(folder: str, relative: str) -> str:
     return f"{folder.rstrip('/')}/{relative}"
 
 
+def path_of(location: str) -> str:
+    """A location without its scheme and host."""
+    parts = _LOCATION.fullmatch(location)
+    return parts["path"] if parts else location
+
+
+def without_wildcards(location: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
+
+
 def is_folder(location: str) -> bool:
     return _info(location).type == fs.FileType.Directory
 
