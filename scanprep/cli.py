@@ -31,9 +31,11 @@ JOBS = (
     catalog.list_archive,
     catalog.summarize_bucket,
     catalog.catalog_archive,
+    catalog.refresh_archive,
     catalog.update_catalog,
     catalog.export_headers,
     catalog.export_typed_headers,
+    catalog.tabulate_headers,
     catalog.profile_frames,
     extraction.extract_bucket,
     extraction.extract_manifest,

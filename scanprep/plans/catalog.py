@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scanprep import schemas
+from scanprep import schemas, versions
 from scanprep.functions.names import is_dicom_name
 from scanprep.functions.scans import MANIFEST_ROUTES
 from scanprep.operators.catalog import archive_summary, catalog_files, filter_suffix, merge_catalog
+from scanprep.operators.headers import LIST_KEYWORDS, column_coverage, header_columns
+from scanprep.operators.inventory import ADDED, INVENTORY, MARKS, REMOVED, UNCHANGED, refresh_catalog
 from scanprep.operators.ordering import number_rows
 from scanprep.operators.profiling import group_counts
 from scanprep.operators.volumes import DARK_SHARE, frame_quality
-from scanprep.session import materialize
+from scanprep.session import materialize, qualify
 from scanprep.sinks.keyed import KeyedTable
-from scanprep.sinks.tables import publish, write_tables
+from scanprep.sinks.tables import publish, write_table, write_tables
 from scanprep.sources.dicom import read_dicom_elements, read_frame_stats
 from scanprep.sources.dicom_types import read_nested_elements, tag_types, tidy_dictionary, typed_elements, with_keywords
 from scanprep.sources.files import open_files
-from scanprep.sources.tables import read_input
+from scanprep.sources.tables import empty_table, read_input, read_published
 
 
 def list_archive(spark: SparkSession, archive: str, recursive: bool = True) -> DataFrame:
@@ -46,16 +51,35 @@ def catalog_archive(
     if limit is not None:
         first = number_rows(files.select("path"), ["path"], "position").where(F.col("position") < limit)
         files = files.join(materialize(first), "path", "left_semi")
-    catalog = publish(catalog_files(files), f"{out}/catalog")
-    rows, route = catalog.drop("error"), F.col("route")
-    write_tables(
-        out,
-        catalog_csv=rows,
-        unreadable=catalog.where(route == "error").select("path", "error"),
-        report=catalog_report(catalog),
-        **{f"manifests/{name}": rows.where(route == name).drop("route") for name in MANIFEST_ROUTES},
-    )
-    return catalog
+    return _publish_catalog(catalog_files(files), out)
+
+
+def refresh_archive(
+    spark: SparkSession, archive: str, out: str, recursive: bool = True, max_removed_share: float = 0.5
+) -> DataFrame:
+    """Bring an archive's catalog and manifests up to date, opening only the files that are new or changed.
+
+    Writes all that ``catalog_archive`` does and, as CSV, the ``changes`` since the last run and
+    ``new_manifests/<route>`` with just the files that were read now. The ``inventory`` that the next run compares
+    with is written last, so a run that stops loses no change. The first run reads everything.
+
+    Files are compared by size and time, so a replacement that keeps both goes unnoticed. If more than
+    ``max_removed_share`` of the known files are gone, as when a mount is missing, the job fails before it writes.
+    Returns the catalog rows with their ``change``, those of removed files included.
+    """
+    state = qualify(spark, f"{out}/inventory")
+    last, schema, change = versions.latest_version(state), StructType.fromDDL(INVENTORY), F.col("change")
+    known = read_published(spark, last, schema) if last else empty_table(spark, schema)
+    rows = materialize(refresh_catalog(known, open_files(spark, archive, recursive)))
+    n_removed, n_known = rows.agg(F.count_if(change == REMOVED), F.count_if(change != ADDED)).first()
+    if n_removed > max_removed_share * n_known:
+        raise ValueError(f"{n_removed} of {n_known} files have left {archive}; raise max_removed_share to accept that.")
+    present = rows.where(change != REMOVED)
+    _publish_catalog(present.drop("change", *MARKS), out)
+    new_manifests = _manifests(present.where(change != UNCHANGED).drop("change", *MARKS), "new_manifests")
+    write_tables(out, changes=rows.where(change != UNCHANGED).select("path", "change", "route"), **new_manifests)
+    write_table(present.drop("change"), state, "parquet")
+    return rows.drop(*MARKS)
 
 
 def catalog_report(catalog: DataFrame) -> DataFrame:
@@ -104,6 +128,27 @@ def export_typed_headers(spark: SparkSession, archive: str, out: str, types: str
     return typed
 
 
+def tabulate_headers(
+    spark: SparkSession,
+    archive: str,
+    out: str,
+    keywords: Sequence[str],
+    types: str | None = None,
+    lists: Sequence[str] = LIST_KEYWORDS,
+) -> DataFrame:
+    """Store chosen header elements as one row per file, with dates, times, ages and numbers in their own types.
+
+    A keyword may be a tag of eight hex digits, whose type comes from ``types``: a dictionary, or the ``tag_types``
+    that ``export_typed_headers`` has learned. Writes the ``header_table`` as Parquet, see ``header_columns``, and as
+    CSV the ``header_coverage`` with each column's good, garbled and missing values. Returns the table.
+    """
+    given = None if types is None else materialize(tag_types(tidy_dictionary(read_input(spark, types))))
+    files = filter_suffix(open_files(spark, archive))
+    table = publish(header_columns(files, keywords, given, lists), f"{out}/header_table")
+    write_tables(out, header_coverage=column_coverage(table))
+    return table
+
+
 def profile_frames(spark: SparkSession, archive: str, out: str, dark_share: float = DARK_SHARE) -> DataFrame:
     """Profile every frame of every scan, to find blank and dark frames and middle frames that mislead.
 
@@ -134,3 +179,20 @@ def update_catalog(spark: SparkSession, bucket: str, table: str) -> DataFrame:
     Returns the catalog with the ``action`` taken for each file.
     """
     return merge_catalog(stored_catalog(spark, table), open_files(spark, bucket))
+
+
+def _publish_catalog(rows: DataFrame, out: str) -> DataFrame:
+    catalog = publish(rows, f"{out}/catalog")
+    write_tables(
+        out,
+        catalog_csv=catalog.drop("error"),
+        unreadable=catalog.where(F.col("route") == "error").select("path", "error"),
+        report=catalog_report(catalog),
+        **_manifests(catalog, "manifests"),
+    )
+    return catalog
+
+
+def _manifests(catalog: DataFrame, folder: str) -> dict[str, DataFrame]:
+    rows = catalog.drop("error")
+    return {f"{folder}/{name}": rows.where(F.col("route") == name).drop("route") for name in MANIFEST_ROUTES}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanprep.operators import catalog, extraction, volumes
 from scanprep.plans import classification
-from scanprep.plans.catalog import export_headers, export_typed_headers, stored_catalog
+from scanprep.plans.catalog import export_headers, export_typed_headers, stored_catalog, tabulate_headers
 from scanprep.plans.extraction import export_oct_slices, extract_bucket
 from scanprep.queries import study
 from scanprep.session import scratch_folder
@@ -46,6 +46,13 @@ def typed_dicom_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_typed_headers(spark, study.location(data_dir, "archive_objects"), scratch_folder(spark, "headers"))
 
 
+def header_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ``OVERVIEW_KEYWORDS`` of every readable DICOM file as typed columns, and name its garbled ones."""
+    archive, out = study.location(data_dir, "archive_objects"), scratch_folder(spark, "headers")
+    table = tabulate_headers(spark, archive, out, OVERVIEW_KEYWORDS)
+    return table.where(F.isnull("error")).drop("error").withColumn("garbled", F.map_keys("garbled"))
+
+
 def dicom_tag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header elements the files of each modality carry, and how often."""
     return catalog.tag_census(study.archive(spark, data_dir))

@@ -41,6 +41,7 @@ MIN_PACKED_BYTES_PER_TASK = 64 * 1024
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 DIGEST_PIECE_BYTES = 1024 * 1024
 OUTPUT_EXISTS = "its output exists"
+CANNOT_BE_OPENED = "cannot be opened"
 
 _STATUS = "size_bytes bigint, modified_micros bigint"
 # A file, or what is left to list: a folder, or the keys after ``path`` and ``up_to`` another.
@@ -222,7 +223,7 @@ def _open(source: bytes | str) -> BinaryIO:
     try:
         return storage.open_file(source) if isinstance(source, str) else io.BytesIO(source)
     except (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError) as error:
-        raise DamagedFile(f"cannot be opened: {type(error).__name__}") from error
+        raise DamagedFile(f"{CANNOT_BE_OPENED}: {type(error).__name__}") from error
 
 
 def _spread_if_few_splits(files: DataFrame) -> DataFrame:
