@@ -14,56 +14,42 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from scanprep import storage
-from scanprep.llm.blocks import bytes_and_offsets, from_bytes, in_blocks, per_block, text_or_empty
+from scanprep.llm.blocks import bytes_and_offsets, from_bytes, per_block, text_or_empty
 from scanprep.llm.merges import Merges, replay_merges
+from scanprep.llm.pretokenizer import PIECE_BYTES, SPLIT_PATTERN, Pretokenizer
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# How the public 50k vocabularies cut a text into words, which no merge crosses.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A vocabulary is broadcast, at some forty bytes a token.
 MAX_TOKENS = 1 << 21
 REPLAY_BYTES = 8 << 20
-PIECE_BYTES = 1 << 19
 
 _PACKED_ID = np.dtype("<u4")
 
 
 class Vocabulary:
-    """Tokens by rank, their merges, and the pattern whose matches are encoded apart.
-
-    What counts as a letter follows the Unicode version of the ``regex`` package. A tokenizer with older tables may
-    cut differently around characters that it does not know yet.
-    """
+    """Tokens by rank, their merges, and the pattern whose matches are encoded apart; see ``pretokenizer``."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if not all(0 <= rank < MAX_TOKENS for rank in ranks.values()):
             raise ValueError(f"Ranks must lie between 0 and {MAX_TOKENS - 1}.")
-        self._pattern, self._merges = regex.compile(pattern), Merges(ranks)
-        if self._pattern.groups:
-            raise ValueError("The split pattern must have no capturing group.")
+        self._pretokenizer, self._merges = Pretokenizer(pattern), Merges(ranks)
         token_of = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(token_of.get, range(self._merges.no_token)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of a block of texts. A word that is itself a token is that token, whatever the merges would do."""
-        n_words, chunks = [0], []
-        for piece in in_blocks([texts], PIECE_BYTES):
-            words = pa.array(map(self._pattern.findall, piece.to_pylist()), pa.list_(pa.string()))
-            n_words.extend(words.value_lengths().to_pylist())
-            chunks.append(words.values.cast(pa.binary()))
-        words = pa.concat_arrays(chunks).dictionary_encode()
-        own_ids = pc.index_in(words.dictionary, self._tokens)
+        words, numbers = self._pretokenizer.split(texts)
+        own_ids = pc.index_in(words, self._tokens)
         whole, is_merged = own_ids.drop_null(), own_ids.is_null()
         single = pa.ListArray.from_arrays(np.arange(len(whole) + 1, dtype=np.int32), whole)
-        distinct = pa.concat_arrays([single, replay_merges(words.dictionary.filter(is_merged), self._merges)])
-        running = distinct.take(pc.sort_indices(pc.sort_indices(is_merged))).take(words.indices)
-        return pa.ListArray.from_arrays(running.offsets.take(np.cumsum(n_words)), running.values)
+        distinct = pa.concat_arrays([single, replay_merges(words.filter(is_merged), self._merges)])
+        running = distinct.take(pc.sort_indices(pc.sort_indices(is_merged))).take(numbers.values)
+        return pa.ListArray.from_arrays(running.offsets.take(numbers.offsets), running.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or holds anything but ids of this vocabulary."""

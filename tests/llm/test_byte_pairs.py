@@ -81,13 +81,20 @@ def test_runs_of_random_tokens_match_the_library(name):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1, max_size=5))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])), min_size=1, max_size=5))
 def test_any_text_matches_the_library_and_decodes_to_itself(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected_ids, texts))
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_cut_as_by_the_library(vocabulary, expected_ids):
+    # The ending is one token after a letter or number, and two after a symbol.
+    texts = [f"{chr(point)}'s" for point in (*range(0xD800), *range(0xE000, 0x110000))]
+    found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [f"{ord(text[0]):X}" for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_ranks_in_any_order_match_a_plain_loop(seed):
     rng = random.Random(seed)
