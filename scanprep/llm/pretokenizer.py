@@ -1,12 +1,18 @@
-"""Texts cut into the words that no BPE merge crosses. For use inside tasks."""
+"""Texts cut into the words that no BPE merge crosses. For use inside tasks.
+
+The pattern is the costly step. Under ``SPLIT_PATTERN`` a word always starts at a space that no white space follows,
+and nothing before that space depends on what comes after it. So texts are first cut there with array arithmetic,
+and the pattern sees each distinct stretch of a block once.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from scanprep.llm.blocks import in_blocks
+from scanprep.llm.blocks import SPACE, bytes_and_offsets, from_bytes, in_blocks
 
 # How the public 50k vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,6 +28,8 @@ PIECE_BYTES = 1 << 19
 
 _NEWER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", NEWER_CHARACTERS) + "]"
 _WORDS = pa.list_(pa.string())
+# The bytes that a white-space character can start with in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Pretokenizer:
@@ -34,7 +42,12 @@ class Pretokenizer:
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
         """The bytes of the distinct words in a block of texts, and each text as a list of their numbers."""
-        return self._numbered_matches(texts)
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return self._numbered_matches(texts)
+        stretches, firsts = _stretches(texts)
+        words, numbers = self._numbered_matches(stretches.dictionary)
+        running = numbers.take(stretches.indices)
+        return words, pa.ListArray.from_arrays(running.offsets.take(firsts), running.values)
 
     def _numbered_matches(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
         lists = pa.concat_arrays([pa.array([], _WORDS), *map(self._matches, in_blocks([texts], PIECE_BYTES))])
@@ -50,3 +63,13 @@ class Pretokenizer:
         affected = pc.if_else(pc.match_substring_regex(texts, _NEWER), texts, None)
         masks = pc.replace_substring_regex(affected, _NEWER, "\N{REPLACEMENT CHARACTER}")
         return pa.array(map(words, texts.to_pylist(), masks.to_pylist()), _WORDS)
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All stretches in running order, and the number of them before each text and at the end."""
+    data, offsets = bytes_and_offsets(texts)
+    codes, is_start = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    is_start[:-2] = (codes[:-1] == SPACE) & ~_MAY_START_SPACE[codes[1:]]
+    is_start[offsets] = True
+    starts = np.flatnonzero(is_start)
+    return from_bytes(data, starts, pa.large_string()).dictionary_encode(), starts.searchsorted(offsets)

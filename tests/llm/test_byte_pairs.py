@@ -88,6 +88,18 @@ def test_any_text_matches_the_library_and_decodes_to_itself(vocabulary, expected
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_runs_of_any_white_space_match_the_library(vocabulary, expected_ids):
+    rng, spaces = random.Random(2), [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    pieces = [*spaces, *" " * 20, *"\n" * 5, *"as1!'«€あ", "'s", "'ll"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(20_000)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
+def test_another_pattern_may_match_across_spaces():
+    vocabulary = Vocabulary(BYTE_RANKS | {b"a ": 256, b"a b": 257}, "[^,]+")
+    assert vocabulary.encode(pa.array(["a b,a b c", ""])).to_pylist() == [[257, 257, *b" c"], []]
+
+
 def test_every_code_point_is_cut_as_by_the_library(vocabulary, expected_ids):
     # The ending is one token after a letter or number, and two after a symbol.
     texts = [f"{chr(point)}'s" for point in (*range(0xD800), *range(0xE000, 0x110000))]
