@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanprep.operators.sketches import frequent_values
-from scanprep.session import estimated_bytes, shuffle_partitions
+from scanprep.session import broadcast_bytes, estimated_bytes, shuffle_partitions
 
 # A key is hot if it has this share of all rows, so at most some 200 are, and this share of one task's rows.
 HOT_SHARE = 0.005
@@ -21,8 +21,7 @@ SALTS_PER_TASK = 64
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= threshold
+    return estimated_bytes(df) <= broadcast_bytes(df.sparkSession)
 
 
 def join_skewed(

@@ -55,6 +55,21 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session broadcasts a side of a join."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def of_unknown_size(df: DataFrame) -> DataFrame:
+    """The same rows, which Spark will not broadcast before it has measured them.
+
+    It takes the rows that tasks read from a list of files to be about as small as that list. An empty table without
+    statistics cancels that estimate and adds no task.
+    """
+    spark = df.sparkSession
+    return df.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), df.schema))
+
+
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent steps side by side, so that one's small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:

@@ -1,9 +1,9 @@
 """Large compressed CSV files shared among tasks, even where quoted values hold line breaks.
 
 A compressed file cannot be entered at a byte of its text, so no task can read on to finish its last record, as in
-``csv_ranges``. Instead Spark's text source unpacks the file once, into stored chunks of whole lines. The same prefix
-scan then gives each chunk its first byte and its quote state. Records inside a chunk stay where they are, and only
-the loose ends of those that cross a seam are grouped and joined.
+``csv_ranges``. Instead the file is unpacked once, into stored chunks of whole lines. The same prefix scan then
+gives each chunk its first byte and its quote state. Records inside a chunk stay where they are, and only the loose
+ends of those that cross a seam are grouped and joined.
 
 Many tasks unpack a bzip2 file, each its own blocks. A gzip stream can only be unpacked from its start, so one task
 does that and deals out the chunks for others to parse.
@@ -14,7 +14,7 @@ from __future__ import annotations
 import codecs
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
+from functools import reduce
 from urllib.parse import unquote
 
 import numpy as np
@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanprep import storage
+from scanprep.operators.joins import fits_broadcast, join_skewed, side_by_side
 from scanprep.session import checkpoint, materialize, split_bytes
 from scanprep.sources import csv_ranges
 from scanprep.tasks import flat_map_rows
 
 _KEY = ["location", "split", "number"]
-_CHUNKS = "location string, split bigint, number bigint, lines binary, resets boolean, flips int, closes boolean"
+_CHUNK = "split bigint, number bigint, lines binary"
+_EFFECT = "lines binary, resets boolean, flips int, closes boolean"
 
 
 def read_compressed_records(
@@ -40,13 +42,24 @@ def read_compressed_records(
     ``files`` has the ``location``, ``part`` and ``source`` of each file in ``sizes``. About every ``range_bytes`` of
     the stored files make one task.
     """
-    spark = files.sparkSession
-    chunks = _unpack(spark, list(sizes), min(range_bytes, csv_ranges.CHUNK_BYTES))
-    if range_bytes < split_bytes(spark) or not all(location.endswith(".bz2") for location in sizes):
-        chunks = chunks.repartition(math.ceil(sum(sizes.values()) / range_bytes), *_KEY)
-    chunks = checkpoint(chunks)
-    places = materialize(_places(chunks).join(files.select("location", "part", "source"), "location"))
-    placed = chunks.select(*_KEY, "lines").join(places, _KEY)
+    spark, chunk_bytes, unpacked = files.sparkSession, min(range_bytes, csv_ranges.CHUNK_BYTES), []
+    blocked = [location for location in sizes if location.endswith(".bz2")]
+    if blocked:
+        unpacked.append(_unpack_blocks(spark, blocked, chunk_bytes))
+    if n_streams := len(sizes) - len(blocked):
+        streams = files.where(~F.col("location").endswith(".bz2")).repartitionByRange(n_streams, "part")
+        unpacked.append(_unpack_streams(streams, chunk_bytes))
+    chunks, n_tasks = reduce(DataFrame.union, unpacked), math.ceil(sum(sizes.values()) / range_bytes)
+    if n_streams or range_bytes < split_bytes(spark):
+        chunks = _dealt_in_turn(chunks, n_tasks).drop("task")
+    chunks = checkpoint(flat_map_rows(chunks, _with_effect, ["lines"], _EFFECT))
+    places = materialize(join_skewed(_places(chunks), files.select("location", "part", "source"), "location"))
+    # Spark's estimate of the chunks follows from the list of files, so left to itself it would broadcast them.
+    if fits_broadcast(places):
+        placed = chunks.select(*_KEY, "lines").join(F.broadcast(places), _KEY)
+    else:
+        both = chunks.select(*_KEY, "lines").unionByName(places, allowMissingColumns=True)
+        placed = side_by_side([_dealt_in_turn(both, n_tasks)], ["task", *_KEY])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in (row for batch in batches for row in batch.to_pylist()):
@@ -62,29 +75,36 @@ def read_compressed_records(
     return inside.withColumn("record", F.col("record").cast("string")).unionByName(_across_seams(placed))
 
 
-def _unpack(spark: SparkSession, locations: Sequence[str], chunk_bytes: int) -> DataFrame:
-    """The text in chunks of whole ``lines``, in the order of ``split`` and ``number``, with their effect on the state.
+def _unpack_streams(files: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The text of each ``location`` in chunks of whole ``lines``, in the order of ``split`` and ``number``.
 
-    ``closes`` says whether a record that is open at the start of a chunk would end in it.
+    A file's task does nothing else, since it has no help.
     """
+
+    def read(location: str) -> Iterator[tuple[int, int, bytes]]:
+        with csv_ranges.open_text(location) as stream:
+            for number, lines in enumerate(iter(lambda: stream.read(chunk_bytes) + stream.readline(), b"")):
+                yield 0, number, lines if lines.endswith(b"\n") else lines + b"\n"
+
+    return flat_map_rows(files.select("location"), read, ["location"], _CHUNK)
+
+
+def _unpack_blocks(spark: SparkSession, locations: Sequence[str], chunk_bytes: int) -> DataFrame:
+    """The same for files that Spark's text source can split."""
     by_path = {storage.path_of(location): location for location in locations}
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, last_location = count(), None
-        for batch in batches:
-            for path, split, lines in _runs_of_lines(batch, chunk_bytes):
-                location = by_path[storage.path_of(unquote(path))]
-                if split == 0 and location != last_location:
-                    lines, last_location = _byte_order_mark(location) + lines, location
-                resets, flips = csv_ranges.effect_of(lines)
-                closes = len(csv_ranges.record_ends(lines, True)[0]) > 0
-                key = {"location": [location], "split": [split], "number": [next(numbers)]}
-                effect = {"resets": [resets], "flips": pa.array([int(flips)], pa.int32()), "closes": [closes]}
-                yield pa.record_batch(key | {"lines": [lines]} | effect)
+        runs, last_location = (run for batch in batches for run in _runs_of_lines(batch, chunk_bytes)), None
+        for number, (path, split, lines) in enumerate(runs):
+            location = by_path[storage.path_of(unquote(path))]
+            if split == 0 and location != last_location:
+                lines, last_location = _byte_order_mark(location) + lines, location
+            yield pa.record_batch({"location": [location], "split": [split], "number": [number], "lines": [lines]})
 
     text = spark.read.text(list(map(storage.without_wildcards, locations)), lineSep="\n")
     line = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line")
-    return text.select("_metadata.file_path", "_metadata.file_block_start", line).mapInArrow(gather, _CHUNKS)
+    by_split = text.select("_metadata.file_path", "_metadata.file_block_start", line)
+    return by_split.mapInArrow(gather, f"location string, {_CHUNK}")
 
 
 def _runs_of_lines(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[tuple[str, int, bytes]]:
@@ -102,6 +122,18 @@ def _byte_order_mark(location: str) -> bytes:
         return codecs.BOM_UTF8 if stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else b""
 
 
+def _dealt_in_turn(chunks: DataFrame, n_tasks: int) -> DataFrame:
+    """Give consecutive chunks to consecutive tasks. There may be too few for a hash to spread them evenly."""
+    task = F.pmod(F.hash("location", "split") + F.col("number"), F.lit(n_tasks)).cast("int")
+    return chunks.withColumn("task", task).repartitionById(n_tasks, "task")
+
+
+def _with_effect(lines: bytes) -> Iterator[tuple[bytes, bool, int, bool]]:
+    """A chunk, its effect on the state, and whether a record that is open at its start would end in it."""
+    resets, flips = csv_ranges.effect_of(lines)
+    yield lines, resets, int(flips), len(csv_ranges.record_ends(lines, True)[0]) > 0
+
+
 def _places(chunks: DataFrame) -> DataFrame:
     """Each chunk's ``start`` and states and, if it starts inside a record, the first ``seam`` of that record."""
     in_order = Window.partitionBy("location").orderBy("split", "number")

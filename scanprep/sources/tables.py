@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from scanprep import schemas, storage, versions
 from scanprep.functions.names import percent_decoded
-from scanprep.session import qualify, split_bytes
+from scanprep.session import broadcast_bytes, of_unknown_size, qualify, split_bytes
 from scanprep.sources.csv_compressed import read_compressed_records
 from scanprep.sources.csv_ranges import DECOMPRESSORS, open_text, read_records
 from scanprep.storage import without_wildcards
@@ -291,6 +291,8 @@ def _read_in_ranges(
     readings = [read_records(as_files(direct), range_bytes, headings)] if direct else []
     readings += [read_compressed_records(as_files(unpacked), unpacked, range_bytes, headings)] if unpacked else []
     records = reduce(DataFrame.union, readings)
+    if sum(sizes.values()) > broadcast_bytes(spark):
+        records = of_unknown_size(records)
     # Given a whole file with Windows line ends, the parser turns them into line feeds inside values too.
     text = F.col("record") if "lineSep" in options else F.replace("record", F.lit("\r\n"), F.lit("\n"))
     numbered = ", ".join(f"_{position} {field.dataType.simpleString()}" for position, field in enumerate(stored))
