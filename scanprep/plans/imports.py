@@ -18,21 +18,23 @@ def import_csv(
     order_col: str = "row_id",
     schema: str | None = None,
     range_bytes: int | None = None,
+    mixed: bool = False,
 ) -> DataFrame:
     """Turn a CSV table into Parquet that remembers the order of its rows, and set its malformed records aside.
 
     Which entry of a file and which diagnosis of a patient counts depends on that order, and Spark keeps none. So
     the new column ``order_col`` rises with it. ``schema`` declares the columns to take; by default all, as text.
+    The parts of a ``mixed`` table may differ in their columns, separators and line ends; see ``read_table``.
 
     A record is malformed if it has too few or too many fields, or a value of the wrong type. Plain reading would
     pass it on with nulls or with values in the wrong columns. Writes the other ``rows`` as Parquet and, as CSV, the
     ``malformed_records`` with the file and the byte to look at, and a ``report`` per file that has records. No row is
     shuffled. Returns the rows.
     """
-    schema = schema or text_schema(spark, table)
+    schema = schema or text_schema(spark, table, mixed)
     if order_col.lower() in map(str.lower, column_names(schema)):
         raise ValueError(f"{table} has a column {order_col} already; choose another name for the order.")
-    traced = materialize(trace_table(spark, table, schema, keep_empty=True, range_bytes=range_bytes))
+    traced = materialize(trace_table(spark, table, schema, keep_empty=True, range_bytes=range_bytes, mixed=mixed))
     origins = traced.select(f"{ORIGIN}.*")
     malformed = origins.select("path", "byte", F.col("malformed").alias("record")).dropna()
     report = origins.groupBy("path").agg(F.count("*").alias("n_records"), F.count("malformed").alias("n_malformed"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import codecs
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 import numpy as np
@@ -35,7 +35,7 @@ _EFFECT = "lines binary, resets boolean, flips int, closes boolean"
 
 
 def read_compressed_records(
-    files: DataFrame, sizes: Mapping[str, int], range_bytes: int, headings: Sequence[str] | None = None
+    files: DataFrame, sizes: Mapping[str, int], range_bytes: int, headings: Sequence[str], separator: str = ","
 ) -> DataFrame:
     """What ``csv_ranges.read_records`` gives, for compressed files. ``byte`` counts in the unpacked text.
 
@@ -52,7 +52,7 @@ def read_compressed_records(
     chunks, n_tasks = reduce(DataFrame.union, unpacked), math.ceil(sum(sizes.values()) / range_bytes)
     if n_streams or range_bytes < split_bytes(spark):
         chunks = _dealt_in_turn(chunks, n_tasks).drop("task")
-    chunks = checkpoint(flat_map_rows(chunks, _with_effect, ["lines"], _EFFECT))
+    chunks = checkpoint(flat_map_rows(chunks, partial(_with_effect, separator), ["lines"], _EFFECT))
     places = materialize(join_skewed(_places(chunks), files.select("location", "part", "source"), "location"))
     # Spark's estimate of the chunks follows from the list of files, so left to itself it would broadcast them.
     if fits_broadcast(places):
@@ -63,16 +63,16 @@ def read_compressed_records(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in (row for batch in batches for row in batch.to_pylist()):
-            ends = csv_ranges.record_ends(own["lines"], own["in_quotes"])[0]
+            ends = csv_ranges.record_ends(own["lines"], own["in_quotes"], separator)[0]
             records = csv_ranges.records_between(own["lines"], own["start"] + np.append(0, ends))
             if own["start"] == 0:
-                csv_ranges.check_header(own["lines"].partition(b"\n")[0], headings, own["location"])
+                csv_ranges.check_header(own["lines"].partition(b"\n")[0], headings, separator, own["location"])
             records = records[int(own["start"] == 0 or own["in_quotes"]) :]
             of_file = [pa.repeat(own[name], len(records)) for name in ("part", "source")]
             yield pa.record_batch(records.columns + of_file, names=["record", "byte", "part", "source"])
 
     inside = placed.mapInArrow(cut, "record binary, byte bigint, part bigint, source string")
-    return inside.withColumn("record", F.col("record").cast("string")).unionByName(_across_seams(placed))
+    return inside.withColumn("record", F.col("record").cast("string")).unionByName(_across_seams(placed, separator))
 
 
 def _unpack_streams(files: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -128,10 +128,10 @@ def _dealt_in_turn(chunks: DataFrame, n_tasks: int) -> DataFrame:
     return chunks.withColumn("task", task).repartitionById(n_tasks, "task")
 
 
-def _with_effect(lines: bytes) -> Iterator[tuple[bytes, bool, int, bool]]:
+def _with_effect(separator: str, lines: bytes) -> Iterator[tuple[bytes, bool, int, bool]]:
     """A chunk, its effect on the state, and whether a record that is open at its start would end in it."""
-    resets, flips = csv_ranges.effect_of(lines)
-    yield lines, resets, int(flips), len(csv_ranges.record_ends(lines, True)[0]) > 0
+    resets, flips = csv_ranges.effect_of(lines, False, separator)
+    yield lines, resets, int(flips), len(csv_ranges.record_ends(lines, True, separator)[0]) > 0
 
 
 def _places(chunks: DataFrame) -> DataFrame:
@@ -149,19 +149,21 @@ def _places(chunks: DataFrame) -> DataFrame:
     return states.select(*_KEY, "start", "in_quotes", "ends_in_quotes", checked.alias("seam"))
 
 
-def _across_seams(placed: DataFrame) -> DataFrame:
+def _across_seams(placed: DataFrame, separator: str) -> DataFrame:
     """The records that lie in several chunks, joined from their pieces."""
     at_seams = placed.where(F.col("in_quotes") | F.col("ends_in_quotes"))
     arguments, schema = ["lines", "start", "in_quotes", "seam"], "seam bigint, byte bigint, piece binary"
-    pieces = flat_map_rows(at_seams, _loose_ends, arguments, schema, drop=["lines"])
+    pieces = flat_map_rows(at_seams, partial(_loose_ends, separator), arguments, schema, drop=["lines"])
     in_order = F.sort_array(F.collect_list(F.struct("byte", F.col("piece").cast("string").alias("text"))))
     whole = F.array_join(in_order["text"], "").alias("record"), F.min("byte").alias("byte")
     return pieces.groupBy("part", "source", "seam").agg(*whole).where(F.col("byte") > 0).drop("seam")
 
 
-def _loose_ends(lines: bytes, start: int, in_quotes: bool, seam: int | None) -> Iterator[tuple[int, int, bytes]]:
+def _loose_ends(
+    separator: str, lines: bytes, start: int, in_quotes: bool, seam: int | None
+) -> Iterator[tuple[int, int, bytes]]:
     """The pieces of a chunk that belong to records beyond it: their record's first seam, their byte and their text."""
-    ends, ends_in_quotes = csv_ranges.record_ends(lines, in_quotes)
+    ends, ends_in_quotes = csv_ranges.record_ends(lines, in_quotes, separator)
     starts = ends.tolist() if in_quotes else [0, *ends.tolist()]
     if in_quotes:
         yield seam, start, lines[: starts[0]] if starts else lines

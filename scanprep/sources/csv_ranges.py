@@ -16,6 +16,7 @@ import csv
 import gzip
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -33,11 +34,11 @@ TAIL_BYTES = 64 * 1024
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open}
 
-_QUOTE, _COMMA, _LINE_FEED = b'",\n'
+_QUOTE, _LINE_FEED = b'"\n'
 _END_OF_FILE = 1 << 62
 
 
-def read_records(files: DataFrame, range_bytes: int, headings: Sequence[str] | None = None) -> DataFrame:
+def read_records(files: DataFrame, range_bytes: int, headings: Sequence[str], separator: str = ",") -> DataFrame:
     """The text of each ``record`` below the header, with its line end, its first ``byte``, ``part`` and ``source``.
 
     ``files`` has a ``location``, ``size_bytes``, ``part`` number and ``source`` for each file, and ``bytes_before``
@@ -54,14 +55,16 @@ def read_records(files: DataFrame, range_bytes: int, headings: Sequence[str] | N
     n_tasks, is_any_shared = ranges.agg(F.max("task") + 1, F.max(start) > 0).first()
     states = ranges.withColumn("in_quotes", F.lit(False)).repartitionById(n_tasks, "task")
     if is_any_shared:
-        sums = flat_map_rows(states, _sum_up, ["location", "start", "stop"], "resets boolean, flips int")
+        sum_up = partial(_sum_up, separator=separator)
+        sums = flat_map_rows(states, sum_up, ["location", "start", "stop"], "resets boolean, flips int")
         states = materialize(with_starting_state(sums)).repartitionById(n_tasks, "task")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in (row for batch in batches for row in batch.to_pylist()):
-            for number, records in enumerate(_records(own["location"], own["start"], own["stop"], own["in_quotes"])):
+            chunks = _records(own["location"], own["start"], own["stop"], own["in_quotes"], separator)
+            for number, records in enumerate(chunks):
                 if own["start"] == number == 0:
-                    check_header(records["record"][0].as_py(), headings, own["location"])
+                    check_header(records["record"][0].as_py(), headings, separator, own["location"])
                     records = records[1:]
                 of_file = [pa.repeat(own[name], len(records)) for name in ("part", "source")]
                 yield pa.record_batch(records.columns + of_file, names=["record", "byte", "part", "source"])
@@ -87,15 +90,15 @@ def with_starting_state(sums: DataFrame) -> DataFrame:
     return ends.withColumn("in_quotes", F.lag("ends_in_quotes", default=False).over(of_file))
 
 
-def effect_of(lines: bytes, in_quotes: bool = False) -> tuple[bool, bool]:
+def effect_of(lines: bytes, in_quotes: bool, separator: str) -> tuple[bool, bool]:
     """Whether whole lines reset the state, and whether they end inside quotes."""
-    flips = _odd_runs(lines)[1]
+    flips = _odd_runs(lines, separator)[1]
     return not flips.all(), bool(_states(flips, in_quotes)[-1])
 
 
-def record_ends(lines: bytes, in_quotes: bool) -> tuple[np.ndarray, bool]:
+def record_ends(lines: bytes, in_quotes: bool, separator: str) -> tuple[np.ndarray, bool]:
     """The offset after each record that ends in whole lines, and whether they end inside quotes."""
-    places, flips = _odd_runs(lines)
+    places, flips = _odd_runs(lines, separator)
     states = _states(flips, in_quotes)
     line_feeds = np.flatnonzero(np.frombuffer(lines, np.uint8) == _LINE_FEED)
     return line_feeds[~states[places.searchsorted(line_feeds)]] + 1, bool(states[-1])
@@ -108,13 +111,13 @@ def records_between(text: bytes, bounds: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"record": records, "byte": bounds[:-1]})
 
 
-def check_header(header: bytes, headings: Sequence[str] | None, location: str) -> None:
-    found = next(csv.reader([header.decode("utf-8-sig", "replace")]))
-    if headings is not None and [name.lower() for name in found] != [name.lower() for name in headings]:
+def check_header(header: bytes, headings: Sequence[str], separator: str, location: str) -> None:
+    found = next(csv.reader([header.decode("utf-8-sig", "replace")], delimiter=separator))
+    if [name.lower() for name in found] != [name.lower() for name in headings]:
         raise ValueError(f"{location} has the headings {found}, unlike the other parts of its table.")
 
 
-def _sum_up(location: str, start: int, stop: int) -> Iterator[tuple[bool, int]]:
+def _sum_up(location: str, start: int, stop: int, separator: str = ",") -> Iterator[tuple[bool, int]]:
     """Whether the lines that start in a range reset the state, and their flips since. A reset in the tail is enough."""
     if stop == _END_OF_FILE:
         # No range follows that would need to know.
@@ -125,14 +128,14 @@ def _sum_up(location: str, start: int, stop: int) -> Iterator[tuple[bool, int]]:
             resets, in_quotes = False, False
             _seek_line(stream, first)
             while chunk := _whole_lines(stream, stop):
-                resets_here, in_quotes = effect_of(chunk, in_quotes)
+                resets_here, in_quotes = effect_of(chunk, in_quotes, separator)
                 resets |= resets_here
             if resets:
                 break
     yield resets, int(in_quotes)
 
 
-def _records(location: str, start: int, stop: int, in_quotes: bool) -> Iterator[pa.RecordBatch]:
+def _records(location: str, start: int, stop: int, in_quotes: bool, separator: str = ",") -> Iterator[pa.RecordBatch]:
     """Each ``record`` that starts in a range and its ``byte``, a chunk at a time. The last one is read to its end."""
     is_foreign, begun, first = in_quotes, [], start
     with open_text(location) as stream:
@@ -142,7 +145,7 @@ def _records(location: str, start: int, stop: int, in_quotes: bool) -> Iterator[
             first = first if begun else chunk_start
             if chunk_start - first > MAX_RECORD_BYTES:
                 raise ValueError(f"The record at byte {first} of {location} seems to open a quote that never closes.")
-            ends, in_quotes = record_ends(chunk, in_quotes)
+            ends, in_quotes = record_ends(chunk, in_quotes, separator)
             if len(ends):
                 bounds = np.append(first, chunk_start + ends)
                 yield records_between(b"".join([*begun, chunk]), bounds)[int(is_foreign) :]
@@ -153,13 +156,13 @@ def _records(location: str, start: int, stop: int, in_quotes: bool) -> Iterator[
         yield pa.record_batch({"record": [b"".join(begun)], "byte": [first]})
 
 
-def _odd_runs(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _odd_runs(lines: bytes, separator: str) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of an odd number of quotes starts, and whether it flips the state rather than resets it."""
     data = np.frombuffer(lines, np.uint8)
     quotes = np.flatnonzero(data == _QUOTE)
     firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
     places = quotes[firsts[np.diff(firsts, append=len(quotes)) % 2 == 1]]
-    return places, (places == 0) | np.isin(data[places - 1], (_COMMA, _LINE_FEED))
+    return places, (places == 0) | np.isin(data[places - 1], (ord(separator), _LINE_FEED))
 
 
 def _states(flips: np.ndarray, in_quotes: bool) -> np.ndarray:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import csv
 import re
 import uuid
 import warnings
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 from urllib.parse import quote, unquote
@@ -22,7 +21,8 @@ from scanprep import schemas, storage, versions
 from scanprep.functions.names import percent_decoded
 from scanprep.session import broadcast_bytes, of_unknown_size, qualify, split_bytes
 from scanprep.sources.csv_compressed import read_compressed_records
-from scanprep.sources.csv_ranges import DECOMPRESSORS, open_text, read_records
+from scanprep.sources.csv_layouts import Layout, by_layout, read_layout
+from scanprep.sources.csv_ranges import DECOMPRESSORS, read_records
 from scanprep.storage import without_wildcards
 
 # RFC 4180: quotes are doubled inside quoted fields, and spaces are part of a value.
@@ -68,12 +68,16 @@ def read_input(spark: SparkSession, location: str, order_col: str | None = None)
     return traced.select(F.col(f"{ORIGIN}.position").alias(order_col), "*").drop(ORIGIN)
 
 
-def text_schema(spark: SparkSession, path: str) -> str:
-    """The headings of a CSV table as text columns, except the ``schemas.ORDER_COLUMNS``; not an unnamed index."""
-    header = _header_line(_current(spark, path))
-    if header is None:
+def text_schema(spark: SparkSession, path: str, mixed: bool = False) -> str:
+    """The headings of a CSV table as text columns, except the ``schemas.ORDER_COLUMNS``; not an unnamed index.
+
+    For a ``mixed`` table they are those of all its parts, in the order in which they first occur.
+    """
+    location = _current(spark, path)
+    layouts = list(by_layout(spark, dict(_parts(location)))) if mixed else [_first_layout(location)]
+    if not any(layouts):
         raise FileNotFoundError(f"{path} is missing or has no header.")
-    names = [schemas.LEGACY_HEADINGS.get(heading, heading) for heading in next(csv.reader([header]))]
+    names = dict.fromkeys(name for layout in layouts for name in _column_names(layout))
     return ", ".join(f"`{name}` {'bigint' if name in schemas.ORDER_COLUMNS else 'string'}" for name in names if name)
 
 
@@ -85,6 +89,7 @@ def read_table(
     required: Sequence[str] | None = None,
     keep_empty: bool = False,
     range_bytes: int | None = None,
+    mixed: bool = False,
 ) -> DataFrame:
     """Read a headed CSV file, a folder of such parts, or the newest version that ``write_table`` wrote.
 
@@ -95,9 +100,13 @@ def read_table(
 
     A file or part of more than ``range_bytes``, by default the size of the session's splits, is read by several
     tasks, whatever its values hold; see ``csv_ranges``, and ``csv_compressed`` for the endings ``.gz`` and ``.bz2``.
+
+    The header tells whether commas, semicolons or tabs separate the values; see ``csv_layouts``. Parts with other
+    headings than the first fail the job, unless the table is declared ``mixed``. Then each part is read by its own
+    header, and a column, the index too, is null where a part lacks it. By default one part having it is then enough.
     """
     location = versions.current(qualify(spark, path))
-    return _read_alike(spark, [location], schema, index_col, required, keep_empty, range_bytes).drop(_SOURCE)
+    return _read_parts(spark, [location], schema, index_col, required, keep_empty, range_bytes, mixed).drop(_SOURCE)
 
 
 def trace_table(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
@@ -111,7 +120,7 @@ def trace_table(spark: SparkSession, path: str, schema: str, **options) -> DataF
     A position follows from the part and the byte alone. So it is the same however the table is cut into ranges, and
     takes neither a count of the rows nor a shuffle.
     """
-    traced = _read_alike(spark, [versions.current(qualify(spark, path))], schema, traced=True, **options)
+    traced = _read_parts(spark, [versions.current(qualify(spark, path))], schema, traced=True, **options)
     return traced.withColumnRenamed(_SOURCE, ORIGIN)
 
 
@@ -169,12 +178,12 @@ def read_named_tables(
             partitions.append(location)
         else:
             current = versions.current(location)
-            layouts[_header_line(current)].append(current)
+            layouts[_first_layout(current)].append(current)
     n_parents = re.sub(_SCHEME_AND_HOST, "", locations[0]).count("/") - 1
     stem = percent_decoded(F.regexp_extract(_SOURCE, rf"{_SCHEME_AND_HOST}(?:/[^/]*+){{{n_parents}}}/([^/]*)\.csv", 1))
-    tables = [_read_alike(spark, alike, schema, **options).withColumn(_SOURCE, stem) for alike in layouts.values()]
+    tables = [_read_parts(spark, alike, schema, **options).withColumn(_SOURCE, stem) for alike in layouts.values()]
     if partitions:
-        tables.append(_read_alike(spark, partitions, schema, partition_col=name_col, **options).fillna("", _SOURCE))
+        tables.append(_read_parts(spark, partitions, schema, partition_col=name_col, **options).fillna("", _SOURCE))
     return reduce(DataFrame.union, tables).select(F.col(_SOURCE).alias(name_col), "*").drop(_SOURCE)
 
 
@@ -201,7 +210,7 @@ def _holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
 
 
-def _read_alike(
+def _read_parts(
     spark: SparkSession,
     locations: Sequence[str],
     schema: str,
@@ -209,44 +218,73 @@ def _read_alike(
     required: Sequence[str] | None = None,
     keep_empty: bool = False,
     range_bytes: int | None = None,
+    mixed: bool = False,
     partition_col: str | None = None,
     traced: bool = False,
 ) -> DataFrame:
-    """One scan of CSV tables with the same header. A row's source is its file, its partition's value, or its origin."""
-    declared, header = StructType.fromDDL(schema), _header_line(locations[0])
-    if header is None:
+    """CSV tables in one scan per layout. A row's source is its file, its partition's value, or its origin."""
+    declared, limit = StructType.fromDDL(schema), range_bytes or split_bytes(spark)
+    sizes = dict(part for location in locations for part in _parts(location))
+    groups, numbers = _grouped_parts(spark, sizes, mixed), {part: number for number, part in enumerate(sizes)}
+    if not groups:
         return empty_table(spark, declared.add(_SOURCE, StructType.fromDDL(_ORIGIN_FIELDS) if traced else "string"))
-    headings = next(csv.reader([header]))
-    names = [schemas.LEGACY_HEADINGS.get(heading, heading) for heading in headings]
-    names = [heading if heading in declared.names else name for heading, name in zip(headings, names)]
-    if index_col is not None:
-        if headings[0] not in ("", index_col):
-            raise ValueError(f"{locations[0]} has no index column: its first heading is {headings[0]!r}.")
-        names[0] = index_col
-    missing = [name for name in (declared.names if required is None else required) if name not in names]
-    if missing:
-        raise ValueError(f"{locations[0]} lacks the column {', '.join(missing)}.")
-
-    types = [declared[name].dataType if name in declared.names else StringType() for name in names]
-    stored = StructType([StructField(heading, kind) for heading, kind in zip(headings, types)])
+    tables, found = [], set()
+    for layout, own in groups.items():
+        names, first = _column_names(layout, declared.names, index_col), next(iter(own))
+        if not mixed and index_col is not None and names[0] != index_col:
+            raise ValueError(f"{first} has no index column: its first heading is {layout.headings[0]!r}.")
+        _require(required or (), names, first)
+        found.update(names)
+
+        types = [declared[name].dataType if name in declared.names else StringType() for name in names]
+        stored = StructType([StructField(heading, kind) for heading, kind in zip(layout.headings, types)])
+        options = _parser_options(layout, keep_empty)
+        cut = {part: size for part, size in own.items() if traced or size > limit}
+        whole = [part for part in own if part not in cut] if cut or len(groups) > 1 else locations
+        scans = [_read_whole(spark, whole, stored, options, locations[0], partition_col)] if whole else []
+        scans += [_read_in_ranges(spark, cut, limit, stored, options, partition_col, traced, numbers)] if cut else []
+        columns = (F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in declared.names)
+        typed = [column.cast(field.dataType).alias(field.name) for column, field in zip(columns, declared)]
+        tables += [scan.toDF(*(f"_{n}" for n in range(len(names))), _SOURCE).select(*typed, _SOURCE) for scan in scans]
+    _require(declared.names if required is None else (), found, locations[0])
+    return reduce(DataFrame.union, tables)
+
+
+def _grouped_parts(spark: SparkSession, sizes: dict[str, int], mixed: bool) -> dict[Layout, dict[str, int]]:
+    """A table's parts by layout. Where Spark compares the headers as it reads, only the first is looked at here."""
+    first = next(filter(None, map(read_layout, sizes)), None)
+    if first is None:
+        return {}
+    if not mixed and "" not in first.headings:
+        return {first: sizes}
+    groups = by_layout(spark, sizes)
+    for layout, own in groups.items():
+        if not mixed and _column_names(layout) != _column_names(first):
+            raise ValueError(f"{next(iter(own))} has the headings {list(layout.headings)}, unlike its table's first.")
+    return groups
+
+
+def _column_names(layout: Layout, declared: Sequence[str] = (), index_col: str | None = None) -> list[str]:
+    """The column that each heading stands for. An unnamed first one is the ``index_col``, if that is given."""
+    names = [own if own in declared else schemas.LEGACY_HEADINGS.get(own, own) for own in layout.headings]
+    return [index_col, *names[1:]] if index_col is not None and names[:1] == [""] else names
+
+
+def _require(wanted: Iterable[str], found: Collection[str], location: str) -> None:
+    if missing := [name for name in wanted if name not in found]:
+        raise ValueError(f"{location} lacks the column {', '.join(missing)}.")
+
+
+def _parser_options(layout: Layout, keep_empty: bool) -> dict[str, str]:
     # With enforceSchema off, Spark checks the headings of every part; it cannot check an empty one.
-    options = {**CSV_DIALECT, "enforceSchema": str("" in headings)}
+    options = {**CSV_DIALECT, "sep": layout.separator, "enforceSchema": str("" in layout.headings)}
     # The parser's default here is NUL, which it then drops next to a quote; U+FFFE is never in a text.
     options["charToEscapeQuoteEscaping"] = chr(0xFFFE)
     if keep_empty:
         options["nullValue"] = uuid.uuid4().hex
-    if not header.endswith("\r\n"):
+    if not layout.has_windows_line_ends:
         options["lineSep"] = "\n"
-
-    sizes = dict(part for location in locations for part in _parts(location))
-    limit = range_bytes or split_bytes(spark)
-    cut = {part: size for part, size in sizes.items() if traced or size > limit}
-    whole = [part for part in sizes if part not in cut] if cut else locations
-    scans = [_read_whole(spark, whole, stored, options, locations[0], partition_col)] if whole else []
-    scans += [_read_in_ranges(spark, cut, limit, stored, options, partition_col, traced)] if cut else []
-    table = reduce(DataFrame.union, (scan.toDF(*(f"_{n}" for n in range(len(names))), _SOURCE) for scan in scans))
-    columns = (F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in declared.names)
-    return table.select(*(column.cast(f.dataType).alias(f.name) for column, f in zip(columns, declared)), _SOURCE)
+    return options
 
 
 def _read_whole(
@@ -273,8 +311,12 @@ def _read_in_ranges(
     options: Mapping[str, str],
     partition_col: str | None,
     traced: bool,
+    numbers: Mapping[str, int],
 ) -> DataFrame:
-    """The same for large or traced files, whose records go to Spark's parser one by one."""
+    """The same for large or traced files, whose records go to Spark's parser one by one.
+
+    ``numbers`` has the place of every part of the table, also of those that other scans read.
+    """
 
     def source(part: str) -> str:
         if partition_col is not None:
@@ -285,11 +327,11 @@ def _read_in_ranges(
         rows = zip(own, own.values(), map(numbers.get, own), map(source, own), accumulate(own.values(), initial=0))
         return small_table(spark, rows, _FILE_FIELDS)
 
-    numbers, headings = {part: n for n, part in enumerate(sizes)}, None if "" in stored.names else stored.names
+    header = stored.names, options["sep"]
     unpacked = {part: size for part, size in sizes.items() if size > range_bytes and _is_compressed(part)}
     direct = {part: size for part, size in sizes.items() if part not in unpacked}
-    readings = [read_records(as_files(direct), range_bytes, headings)] if direct else []
-    readings += [read_compressed_records(as_files(unpacked), unpacked, range_bytes, headings)] if unpacked else []
+    readings = [read_records(as_files(direct), range_bytes, *header)] if direct else []
+    readings += [read_compressed_records(as_files(unpacked), unpacked, range_bytes, *header)] if unpacked else []
     records = reduce(DataFrame.union, readings)
     if sum(sizes.values()) > broadcast_bytes(spark):
         records = of_unknown_size(records)
@@ -299,7 +341,7 @@ def _read_in_ranges(
     flagging = {**options, "columnNameOfCorruptRecord": "malformed"}
     fields = F.from_csv(F.rtrim(text, F.lit("\n")), f"{numbered}, malformed string", flagging).alias("fields")
     parsed = records.where(text != "\n").select(fields, "source", "part", "byte")
-    return parsed.select("fields.*", _origin(len(sizes)) if traced else "source").drop("malformed")
+    return parsed.select("fields.*", _origin(len(numbers)) if traced else "source").drop("malformed")
 
 
 def _origin(n_parts: int) -> Column:
@@ -334,16 +376,8 @@ def _is_compressed(part: str) -> bool:
     return part.rpartition(".")[2] in DECOMPRESSORS
 
 
-def _first_part(location: str) -> str | None:
-    return next((part for part, _ in _parts(location)), None)
-
-
-def _header_line(location: str) -> str | None:
-    part = _first_part(location)
-    if part is None:
-        return None
-    with open_text(part) as stream:
-        return stream.readline().decode("utf-8-sig") or None
+def _first_layout(location: str) -> Layout | None:
+    return next(filter(None, (read_layout(part) for part, _ in _parts(location))), None)
 
 
 def _is_hidden(name: str) -> bool:
