@@ -70,7 +70,7 @@ def refresh_archive(
     state = qualify(spark, f"{out}/inventory")
     last, schema, change = versions.latest_version(state), StructType.fromDDL(INVENTORY), F.col("change")
     known = read_published(spark, last, schema) if last else empty_table(spark, schema)
-    rows = materialize(refresh_catalog(known, open_files(spark, archive, recursive)))
+    rows = materialize(refresh_catalog(known, open_files(spark, archive, recursive, known)))
     n_removed, n_known = rows.agg(F.count_if(change == REMOVED), F.count_if(change != ADDED)).first()
     if n_removed > max_removed_share * n_known:
         raise ValueError(f"{n_removed} of {n_known} files have left {archive}; raise max_removed_share to accept that.")

@@ -28,7 +28,7 @@ from scanprep.functions.names import base_name, is_writable_name
 from scanprep.functions.numbers import total
 from scanprep.schemas import column_names
 from scanprep.session import estimated_bytes, materialize, qualify, split_bytes
-from scanprep.sources.key_ranges import list_range
+from scanprep.sources.key_ranges import even_ranges, list_range
 from scanprep.sources.tables import read_published
 from scanprep.tasks import flat_map_rows
 
@@ -48,22 +48,26 @@ _STATUS = "size_bytes bigint, modified_micros bigint"
 _ENTRIES = f"path string, is_folder boolean, {_STATUS}, up_to string"
 
 
-def scan_files(spark: SparkSession, root: str, recursive: bool = True, with_content: bool = False) -> DataFrame:
+def scan_files(
+    spark: SparkSession, root: str, recursive: bool = True, with_content: bool = False, known: DataFrame | None = None
+) -> DataFrame:
     """List the files under ``root`` with paths relative to it, as they are at this moment.
 
     Spark's ``binaryFile`` source skips empty files and names that start with ``.`` or ``_``, and keeps
     the whole listing in one process. Here tasks walk the tree. Each hands back the folders beyond its
     budget, and these are spread over the tasks of the next pass. On a mount the walk reads names only;
     sizes and times are fetched afterwards by all tasks, however flat the tree is. A store that lists in pages is
-    shared out by ranges of keys instead of folders; see ``key_ranges``. Names that are not UTF-8 are kept as
+    shared out by ranges of keys instead of folders; see ``key_ranges``. There the ``path`` column of an earlier
+    listing, ``known``, saves passes and requests, and never changes the result. Names that are not UTF-8 are kept as
     ``storage`` describes.
     """
     root = _existing_folder(spark, root)
+    folders = spark.range(1, numPartitions=1).selectExpr("'' AS path", "string(NULL) AS up_to")
     if storage.lists_in_pages(root):
         walk, bounds = partial(list_range, root, recursive, ENTRIES_PER_LISTING_TASK), ["path", "up_to"]
+        folders = folders if known is None else even_ranges(known, ENTRIES_PER_LISTING_TASK)
     else:
         walk, bounds = partial(_walk, root, recursive, FOLDERS_PER_LISTING_TASK, ENTRIES_PER_LISTING_TASK), ["path"]
-    folders = spark.range(1, numPartitions=1).selectExpr("'' AS path", "string(NULL) AS up_to")
     passes, n_unsized, cores = [], 0, spark.sparkContext.defaultParallelism
     is_file = ~F.col("is_folder")
     tallies = [F.count_if("is_folder").alias("folders"), F.count_if(is_file & F.isnull("size_bytes")).alias("unsized")]
@@ -119,14 +123,14 @@ def packed_files(table: DataFrame, path_col: str = "path") -> DataFrame:
     return table.withColumnRenamed(path_col, "path").withColumns(derived)
 
 
-def open_files(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:
+def open_files(spark: SparkSession, location: str, recursive: bool = True, known: DataFrame | None = None) -> DataFrame:
     """The files at a location: a folder tree or, if the name ends in ``.parquet``, a table.
 
     The table's first text column holds the paths. It is either packed, or an inventory with
-    ``size_bytes`` and ``location``, which spares listing a very large bucket.
+    ``size_bytes`` and ``location``, which spares listing a very large bucket. ``known`` is as for ``scan_files``.
     """
     if not is_table(location):
-        return scan_files(spark, location, recursive)
+        return scan_files(spark, location, recursive, known=known)
     table = read_published(spark, location)
     named = table.withColumnRenamed(next(name for name, kind in table.dtypes if kind == "string"), "path")
     files = packed_files(named) if is_packed(named) else named.withColumn("filename", base_name("path"))

@@ -3,6 +3,9 @@
 Nobody knows beforehand where the keys lie. A task therefore pages through its range until its budget is spent,
 and then cuts the rest by the shape of the keys that it has seen. The pieces go to the tasks of the next pass,
 so the number of passes grows with the logarithm of the number of keys.
+
+An earlier listing does know where the keys lie. Ranges cut from it are even from the start, so a store that has
+changed little is listed again in one pass.
 """
 
 from __future__ import annotations
@@ -11,9 +14,30 @@ import os
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from scanprep import storage
+from scanprep.functions.numbers import floor_div
+from scanprep.operators.ordering import number_rows
 
 MAX_BRANCHES = 64
+ROOM_FOR_GROWTH = 0.25
+
+
+def even_ranges(known: DataFrame, max_keys: int) -> DataFrame:
+    """Ranges after ``path`` and ``up_to`` another, one per task, that share an earlier listing's paths evenly.
+
+    Together they hold every possible key just once, so a listing that is stale or of another store costs only time.
+    Each has ``ROOM_FOR_GROWTH`` below ``max_keys``; one that has grown beyond is cut by ``list_range`` as usual.
+    """
+    paths, size = known.select("path").dropna(), max(int(max_keys * (1 - ROOM_FOR_GROWTH)), 1)
+    n_paths, number = paths.count(), F.col("number")
+    numbered = number_rows(paths, ["path"], "number", start=1, n_rows=n_paths)
+    cuts = numbered.where(number % size == 0).select(floor_div(number, F.lit(size)).alias("number"), "path")
+    starts = cuts.union(known.sparkSession.range(1).select("id", F.lit("")))
+    ends = cuts.select((number - 1).alias("number"), F.col("path").alias("up_to"))
+    return starts.join(ends, "number", "left").repartitionById(n_paths // size + 1, number.cast("int")).drop("number")
 
 
 def list_range(root: str, recursive: bool, max_keys: int, after: str, up_to: str | None) -> Iterator[tuple]:

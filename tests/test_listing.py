@@ -12,9 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scanprep import storage
+from scanprep.operators import ordering
 from scanprep.plans import catalog, extraction
 from scanprep.sources import files
-from scanprep.sources.key_ranges import list_range
+from scanprep.sources.key_ranges import even_ranges, list_range
+from scanprep.sources.tables import small_table
 from tests.support import builders
 from tests.support.checks import rows_of, written_tables
 
@@ -40,9 +42,9 @@ def paged_store(keys):
     return SimpleNamespace(client=lambda _: SimpleNamespace(list_objects_v2=list_objects_v2))
 
 
-def list_in_passes(keys, budget, recursive=True):
+def list_in_passes(keys, budget, recursive=True, ranges=(("", None),)):
     """The keys that are found, and the number of ranges in each pass."""
-    found, ranges, widths = [], [("", None)], []
+    found, widths = [], []
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(storage, "boto3", paged_store(keys))
         patch.setattr(storage, "KEYS_PER_PAGE", budget // 2 + 1)
@@ -91,6 +93,37 @@ def test_spark_shares_a_flat_prefix_among_tasks(spark, monkeypatch):
     assert 1 < len(passes) <= 4
 
 
+@pytest.mark.parametrize("max_rows_for_one_task", [0, 10**6])
+def test_ranges_from_an_earlier_listing_are_even_and_need_one_pass(spark, monkeypatch, max_rows_for_one_task):
+    monkeypatch.setattr(ordering, "MAX_ROWS_FOR_ONE_TASK", max_rows_for_one_task)
+    keys = [hashlib.sha1(b"%d" % n).hexdigest() for n in range(33_000)]
+    planned = even_ranges(small_table(spark, zip(keys[:30_000]), "path string"), 1000)
+    ranges = rows_of(planned)
+    assert planned.rdd.getNumPartitions() == len(ranges) == 41
+    assert sorted(low for low, _ in ranges) == ["", *sorted(keys[:30_000])[749::750]]
+    assert list_in_passes(keys, 1000, ranges=ranges) == (sorted(keys), [41])
+
+
+@pytest.mark.parametrize(
+    "known, is_current",
+    [
+        ([f"{n}.dcm" for n in range(900)], True),
+        ([], False),
+        ([None, "", *["5.dcm"] * 500, *(f"{mark}{n}" for mark in "é\uffee😀" for n in range(250))], False),
+    ],
+    ids=["current", "empty", "foreign"],
+)
+def test_an_earlier_listing_never_changes_the_result(spark, monkeypatch, known, is_current):
+    keys = [*(f"{n}.dcm" for n in range(20, 950)), "!first", "é/ü", "\uffee9", "😀1", "😀last"]
+    monkeypatch.setattr(storage, "boto3", paged_store(keys))
+    monkeypatch.setattr(files, "_existing_folder", lambda _, location: location)
+    monkeypatch.setattr(files, "ENTRIES_PER_LISTING_TASK", 300)
+    with written_tables() as passes:
+        listing = files.open_files(spark, ROOT, known=small_table(spark, zip(known), "path string"))
+    assert sorted(rows_of(listing.select("path"))) == sorted(zip(keys))
+    assert (len(passes) == 1) == is_current
+
+
 def test_latin_1_names_stay_distinct_and_are_read_and_written(spark, tmp_path):
     names = [b"M\xfcller.dcm", b"M\xf6ller.dcm", "Müller.dcm".encode(), "M\U0010fffcller.dcm".encode(), b"\xc3.dcm"]
     folder = os.fsencode(tmp_path) + b"/archive/s\xfcd"
