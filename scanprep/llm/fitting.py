@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,35 @@ def bounded_sample(texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes
     well covered. A text of over a hundredth of ``max_bytes`` is taken only if room is left at the end, or
     if its group has no shorter one.
     """
+    groups, hashes, found = _draw(texts, marks, max_texts, max_bytes)
+    text_of = dict(found.collect())
+    return groups, pa.array([text_of[own] for own in hashes], pa.string())
+
+
+def fit_on_sample(
+    texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes: int, fit: Callable[[list, pa.Array], np.ndarray]
+) -> np.ndarray:
+    """The vector of parameters that ``fit`` makes of the ``bounded_sample``, in a task.
+
+    Fitting takes many times the sample's size in memory. A worker is sized for such batches of text, whereas
+    Spark's driver receives no text and needs room only for the parameters.
+    """
+    groups, hashes, found = _draw(texts, marks, max_texts, max_bytes)
+    if not hashes:
+        return fit(groups, pa.array([], pa.string()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches)
+        places = pc.index_in(pa.array(hashes, pa.int64()), sample["text_hash"])
+        sample = sample["text"].take(places).combine_chunks().cast(pa.string())
+        yield pa.record_batch([[np.float64(fit(groups, sample)).tobytes()]], names=["parameters"])
+
+    [(parameters,)] = found.repartition(1).mapInArrow(run, "parameters binary").collect()
+    return np.frombuffer(parameters)
+
+
+def _draw(texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes: int) -> tuple[list, list[int], DataFrame]:
+    """The groups and hashes of the ``bounded_sample`` in its order, and a table of each ``text_hash`` and ``text``."""
     is_long = F.col("n_bytes") > max_bytes // 100
     preference = F.struct((F.col("n_bytes") * is_long.cast("int")).alias("excess"), "text_hash")
     per_group = [F.min(preference).alias("first"), F.count("*").alias("n_texts")]
@@ -42,8 +72,7 @@ def bounded_sample(texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes
             room -= row.n_bytes
     wanted = small_table(texts.sparkSession, [(row.text_hash,) for row in chosen], "text_hash bigint")
     found = texts.select(F.xxhash64("text").alias("text_hash"), "text").join(F.broadcast(wanted), "text_hash", "semi")
-    text_of = dict(found.distinct().collect())
-    return [row.group for row in chosen], pa.array([text_of[row.text_hash] for row in chosen], pa.string())
+    return [row.group for row in chosen], [row.text_hash for row in chosen], found.distinct()
 
 
 def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, max_steps: int) -> np.ndarray:

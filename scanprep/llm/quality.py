@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanprep.llm.fitting import bounded_sample, minimize, sigmoid, text_marks
+from scanprep.llm.fitting import fit_on_sample, minimize, sigmoid, text_marks
 from scanprep.llm.words import Words, per_text, pieces, scramble, split_words
 from scanprep.session import materialize
 
@@ -142,10 +142,14 @@ def fit_quality_model(
     # There are at most 3 ** len(LABELLERS) patterns.
     tally = marks.groupBy("group").count().toArrow().sort_by("group")
     labels = LabelModel.fit(_unpacked(tally["group"].to_pylist()), tally["count"].to_numpy())
-    patterns, sample = bounded_sample(texts, marks, max_texts, max_bytes)
-    spoilt = _without_spaces(sample[-SPOILT_EXAMPLES:])
-    targets = np.append(labels.posterior(_unpacked(patterns)), np.zeros(len(spoilt)))
-    return QualityModel(*_fit_scorer(pa.concat_arrays([sample, spoilt]), targets), labels)
+
+    def fit(patterns: list[int], sample: pa.Array) -> np.ndarray:
+        spoilt = _without_spaces(sample[-SPOILT_EXAMPLES:])
+        targets = np.append(labels.posterior(_unpacked(patterns)), np.zeros(len(spoilt)))
+        return np.append(*_fit_scorer(pa.concat_arrays([sample, spoilt]), targets))
+
+    parameters = fit_on_sample(texts, marks, max_texts, max_bytes, fit)
+    return QualityModel(np.float32(parameters[:-1]), float(parameters[-1]), labels)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -225,16 +229,18 @@ def _features(words: Words, bits: np.ndarray) -> np.ndarray:
 
 def _fit_scorer(texts: pa.Array, targets: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets. A feature's value is its count over the text's number of words."""
-    entries = []
+    entries, is_seen = [], np.zeros(N_FEATURES, bool)
     for piece in pieces(texts):
         words = split_words(texts.take(piece))
         traits, bulk, lengths = _traits(words)
         cells, places = np.unique(words.owners * N_FEATURES + _features(words, traits), return_inverse=True)
         owners, features = np.divmod(cells, N_FEATURES)
         counts = np.bincount(places.ravel(), np.broadcast_to(bulk, places.shape).ravel())
-        entries.append((piece[owners], features, counts / lengths[owners]))
+        entries.append((np.int32(piece[owners]), np.int32(features), counts / lengths[owners]))
+        is_seen[features] = True
     rows, features, values = map(np.concatenate, zip(*entries))
-    seen, columns = np.unique(features, return_inverse=True)
+    entries.clear()
+    seen, columns = np.flatnonzero(is_seen), (is_seen.cumsum(dtype=np.int32) - 1)[features]
     n = max(len(texts), 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:

@@ -2,13 +2,16 @@
 
 import base64
 import random
+import tracemalloc
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from scanprep.llm import quality, queries
-from scanprep.llm.fitting import bounded_sample, text_marks
+from scanprep.llm.fitting import bounded_sample, fit_on_sample, text_marks
 from scanprep.llm.quality import LabelModel, drop_junk, fit_quality_model, score_quality
 from scanprep.llm.words import split_words
 from tests.llm.corpus import junk, prose, sample_folder, sample_rows, texts_table, with_clashing_columns
@@ -113,3 +116,26 @@ def test_sample_keeps_its_bounds_and_covers_rare_groups(spark):
     groups, sample = bounded_sample(texts, texts.select(*text_marks(), "group"), max_texts=50, max_bytes=30_000)
     assert len(sample) == 50 and set(groups) == {0, 1, 2}
     assert set(zip(groups, sample.to_pylist())) <= set(rows)
+
+
+def test_fitting_needs_less_driver_memory_than_its_sample(spark, model):
+    texts = [prose(seed, 5000) for seed in range(400)]
+    docs = texts_table(spark, enumerate(texts))
+    tracemalloc.start()
+    try:
+        fitted = fit_quality_model(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.weights.any() and fitted.weights.shape == model.weights.shape
+    assert peak < sum(map(len, texts))
+
+
+@pytest.mark.parametrize("n_texts", [0, 90])
+def test_a_fit_gets_the_bounded_sample_in_its_order(spark, n_texts):
+    def fingerprint(groups, sample):
+        return np.float64([*groups, *(zlib.crc32(text.encode()) for text in sample.to_pylist())])
+
+    texts = texts_table(spark, [(n, prose(n % 20, 30)) for n in range(n_texts)])
+    arguments = texts, texts.select(*text_marks(), (F.col("doc_id") % 3).alias("group")), 50, 30_000
+    assert fit_on_sample(*arguments, fingerprint).tolist() == fingerprint(*bounded_sample(*arguments)).tolist()
