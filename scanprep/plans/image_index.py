@@ -20,7 +20,7 @@ from scanprep.operators.profiling import group_counts
 from scanprep.operators.reconciliation import IMAGE_STATE, MISSING, TO_EXTRACT, image_states
 from scanprep.plans.audit_trail import AuditTrail
 from scanprep.schemas import column_names
-from scanprep.session import qualify, shuffle_partitions
+from scanprep.session import qualify, shuffle_partitions, small_batches
 from scanprep.sinks.bucketed import append_bucketed, read_bucketed
 from scanprep.sinks.tables import write_tables
 from scanprep.sources.files import open_files
@@ -97,7 +97,8 @@ def reconcile_images(
     see ``image_states``.
     """
     index, stored = ImageIndex(spark, out, images), open_files(spark, images, recursive=False)
-    index.replace(image_states(open_files(spark, archive), stored, choose_format(image_format)))
+    with small_batches(spark):
+        index.replace(image_states(open_files(spark, archive), stored, choose_format(image_format)))
     states = index.read()
     wanted = states.where(F.col("state").isin(*TO_EXTRACT)).dropna(subset=["path"])
     manifest = wanted.select(base_name("path").alias("filename"), "path", "state")

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_STEPS_AT_ONCE = 8
+BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 4 * 1024 * 1024
 
 Result = TypeVar("Result")
 
@@ -89,6 +91,22 @@ def as_active(spark: SparkSession) -> Iterator[None]:
         sessions.setActiveSession(before.get() if before.isDefined() else None)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, hand rows to Python about ``SMALL_BATCH_BYTES`` at a time, unless the session sets its own size.
+
+    A worker holds two batches at once, and whole files fill Spark's default of 64 MB. A larger row still comes whole.
+    """
+    is_open = spark.conf.get(BYTES_PER_BATCH, None) is None
+    if is_open:
+        spark.conf.set(BYTES_PER_BATCH, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(BYTES_PER_BATCH)
+
+
 def scratch_folder(spark: SparkSession, purpose: str = "table") -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``, where every executor can reach it."""
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

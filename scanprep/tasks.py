@@ -32,8 +32,8 @@ def flat_map_rows(
     """Call ``function(*arguments)`` for each row and give one output row per tuple that it yields.
 
     The tuples fill the columns of ``schema``. The other columns of ``df``, less ``drop``, are carried
-    along without being converted to Python objects. Output is flushed by size, because one small input
-    row can decode into a large picture.
+    along without being converted to Python objects. Arguments may be whole files, so they are converted one row
+    at a time. Output is flushed by size, because one small input row can decode into a large picture.
     """
     added = StructType.fromDDL(schema)
     added_types = to_arrow_schema(added).types
@@ -50,8 +50,8 @@ def flat_map_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, results, size = [], [], 0
-            for row, values in enumerate(zip(*(c.to_pylist() for c in batch.columns[len(carried) :]))):
-                for result in function(*values):
+            for row, values in enumerate(zip(*batch.columns[len(carried) :])):
+                for result in function(*[value.as_py() for value in values]):
                     origins.append(row)
                     results.append(result)
                     for i in bulky:

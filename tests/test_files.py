@@ -1,5 +1,6 @@
 """Listing, opening and writing files."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from scanprep import storage, tasks
 from scanprep.functions.names import escape_segment, unescape_segment
-from scanprep.session import materialize, scratch_folder
+from scanprep.session import BYTES_PER_BATCH, materialize, scratch_folder, small_batches
 from scanprep.sources import files
 from scanprep.sources.dicom import read_dicom_catalog, read_dicom_tags
 from scanprep.sources.tables import small_table
 from tests.support import awkward, builders
-from tests.support.checks import plan_of, read_folder, rows_of, write_folder
+from tests.support.checks import plan_of, read_folder, rows_of, settings_changed, write_folder
 
 TREE = {"top": b"1", ".hidden": b"22", "_a/b/c/d/empty": b"", "ü %41+/[x]:y": b"333"}
 TREE |= {f"f{i}/g/h": b"4" for i in range(5)}
@@ -142,3 +143,30 @@ def test_output_batches_are_flushed_without_losing_rows(spark, monkeypatch):
 def test_vectors_are_summed_over_several_levels(spark, monkeypatch):
     monkeypatch.setattr(tasks, "MAX_SUMS_PER_TASK", 2)
     assert tasks.sum_over_rows(spark.range(0, 100, 1, 7), lambda n: np.array([1, n]), 2).tolist() == [100, 4950]
+
+
+def test_a_batch_of_files_is_not_copied_as_a_whole(spark):
+    n_rows, file_bytes = 32, 256 * 1024
+
+    def bytes_held(number, content):
+        # Tracing starts after the first batch, with which a new worker also imports its modules.
+        if number == n_rows:
+            tracemalloc.start()
+        yield tracemalloc.get_traced_memory()[:1]
+        if number == 3 * n_rows - 1:
+            tracemalloc.stop()
+
+    content = F.rpad(F.col("id").cast("string"), file_bytes, "x").cast("binary")
+    held = tasks.flat_map_rows(spark.range(0, 3 * n_rows, 1, 1), bytes_held, ["id", content], "n_bytes bigint")
+    with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(n_rows)}):
+        assert max(n_bytes for _, n_bytes in held.collect()) < 1.5 * n_rows * file_bytes
+
+
+def test_small_batches_leave_the_session_as_it_was(spark):
+    with pytest.raises(KeyError), small_batches(spark):
+        raise KeyError
+    assert spark.conf.get(BYTES_PER_BATCH, None) is None
+    with settings_changed(spark, {BYTES_PER_BATCH: "1m"}):
+        with small_batches(spark):
+            assert spark.conf.get(BYTES_PER_BATCH) == "1m"
+        assert spark.conf.get(BYTES_PER_BATCH) == "1m"

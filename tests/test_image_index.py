@@ -5,6 +5,8 @@ import os
 import signal
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from scanprep import storage
@@ -14,6 +16,7 @@ from scanprep.plans import extraction
 from scanprep.plans.image_index import ImageIndex, reconcile_images, repair_images
 from scanprep.sinks.images import ImageFolder, save_images
 from scanprep.sources.tables import read_table, small_table
+from scanprep.tasks import flat_map_rows
 from tests.support import brute_force as brute
 from tests.support import builders
 from tests.support.checks import (
@@ -166,3 +169,35 @@ def test_the_writer_clears_its_drafts_on_commit_and_on_abort(spark, tmp_path):
     assert {name: brute.decode_png(data).tolist() for name, data in read_folder(tmp_path).items()} == {
         "images/a/b.png": [[[1] * 3, [2] * 3]]
     }
+
+
+@pytest.fixture(scope="module")
+def heavy_archive(spark, tmp_path_factory):
+    """A packed archive of 48 scans of 1 MB each."""
+    table, scan = f"{tmp_path_factory.mktemp('heavy')}/archive.parquet", builders.dicom(builders.volume(4, 512, 512))
+    rows = [(f"{n}.dcm", scan) for n in range(48)]
+    pq.write_table(pa.table(list(zip(*rows)), names=["path", "content"]), table)
+    return table
+
+
+def record_batch_sizes(monkeypatch, log):
+    """From now on, every batch of files that reaches Python leaves its bytes in ``log``."""
+
+    def logged(batches):
+        for batch in batches:
+            with open(log, "a") as file:
+                file.write(f"{batch.nbytes}\n")
+            yield batch
+
+    def watched(df, *arguments, **options):
+        return flat_map_rows(df.mapInArrow(logged, df.schema), *arguments, **options)
+
+    monkeypatch.setattr("scanprep.sources.files.flat_map_rows", watched)
+
+
+def test_reconciling_takes_a_packed_archive_a_few_scans_at_a_time(spark, heavy_archive, tmp_path, monkeypatch):
+    images = write_folder(tmp_path / "images", {f"0.dcm{SUFFIX}": b""})
+    record_batch_sizes(monkeypatch, tmp_path / "sizes")
+    states = reconcile_images(spark, heavy_archive, images, f"{tmp_path}/out", "png")
+    assert_same_rows(states.groupBy("state").count(), [("damaged", 1), ("missing", 47)])
+    assert 1e6 < np.loadtxt(tmp_path / "sizes").max() < 8e6
