@@ -28,7 +28,7 @@ from scanprep.functions.names import image_name, is_dicom_name, is_writable_name
 from scanprep.operators.joins import fits_broadcast, join_skewed
 from scanprep.operators.ordering import first_per_key
 from scanprep.schemas import column_names
-from scanprep.session import materialize, qualify
+from scanprep.session import materialize, qualify, small_batches
 from scanprep.sinks.images import save_images
 from scanprep.sources.dicom import read_pictures
 from scanprep.sources.files import OUTPUT_EXISTS, is_packed
@@ -136,7 +136,8 @@ def judge_files(
     status = F.coalesce(skipped, rejected, F.when(failure.isNull(), SAVED).otherwise("error"))
     described = {"status": status, "frame_index": F.shiftright("frames", 1), "output_path": output_path}
     judged = pictures.withColumns(described).withColumn("error", F.when(F.col("status") == "error", failure))
-    return materialize(judged)
+    with small_batches(files.sparkSession):
+        return materialize(judged)
 
 
 def rejection(modalities: Sequence[str]) -> Column:
@@ -169,7 +170,8 @@ def save_pictures(judged: DataFrame, folder: str, image_format: str, winners: Da
         losers = materialize(pictures.select("path").join(winners.select("path"), "path", "left_anti"))
         pictures = pictures.join(F.broadcast(losers) if fits_broadcast(losers) else losers, "path", "left_anti")
     target = F.substr("output_path", F.lit(len(folder) + 2)).alias("image_name")
-    save_images(pictures.select("height", "width", "grey", target), folder, image_format)
+    with small_batches(judged.sparkSession):
+        save_images(pictures.select("height", "width", "grey", target), folder, image_format)
 
 
 def audit_of(judged: DataFrame, receipts: DataFrame) -> DataFrame:

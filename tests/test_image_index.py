@@ -201,3 +201,13 @@ def test_reconciling_takes_a_packed_archive_a_few_scans_at_a_time(spark, heavy_a
     states = reconcile_images(spark, heavy_archive, images, f"{tmp_path}/out", "png")
     assert_same_rows(states.groupBy("state").count(), [("damaged", 1), ("missing", 47)])
     assert 1e6 < np.loadtxt(tmp_path / "sizes").max() < 8e6
+
+
+def test_repairing_takes_a_packed_archive_a_few_scans_at_a_time(spark, heavy_archive, tmp_path, monkeypatch):
+    images = write_folder(tmp_path / "images", {f"0.dcm{SUFFIX}": b""})
+    arguments = spark, heavy_archive, images, f"{tmp_path}/out", "png"
+    reconcile_images(*arguments)
+    record_batch_sizes(monkeypatch, tmp_path / "sizes")
+    assert_same_rows(repair_images(*arguments).groupBy("status").count(), [("saved", 48)])
+    assert 1e6 < np.loadtxt(tmp_path / "sizes").max() < 8e6
+    assert_same_rows(reconcile_images(*arguments).groupBy("state").count(), [("current", 48)])
