@@ -1,5 +1,7 @@
 """Scoring with a caller's model, and fine-tuning the pretrained transformer."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -156,3 +158,18 @@ def test_finetuning_is_the_same_however_the_images_are_cut_up(spark, pretrained,
             reports.append(vision.finetune_vision_model(spark, tree, *pretrained, out, **options))
     assert_same_rows(reports[0].select("split_name", "n", "n_left_out"), [("train", 42, 0), ("val", 21, 0)])
     assert_same_rows(*reports, tolerance=1e-4)
+
+
+@pytest.mark.parametrize("shape", [(1, 1), (24, 32), (40, 224), (50, 300), (224, 224), (300, 50), (301, 257)])
+def test_inputs_are_written_into_their_batch_without_a_full_size_copy(shape):
+    picture = np.random.default_rng(0).integers(0, 256, (*shape, 3), np.uint8)
+    batch = np.zeros((2, 3, 224, 224), np.float32)
+    tracemalloc.start()
+    try:
+        network_input(picture, batch[1])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = np.float32(np.moveaxis(brute.resized(picture), 2, 0) / 255)
+    assert np.array_equal(batch[1], expected) and np.array_equal(network_input(picture), expected)
+    assert not batch[0].any() and peak < batch[1].nbytes
